@@ -3,3 +3,28 @@
 A job that writes files also takes ``out_dir``; without it, the files go to a new folder inside the
 session's shared folder. See :class:`clickmill.sources.workspace.Workspace` for their layout.
 """
+
+from __future__ import annotations
+
+import importlib
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+Job = Callable[..., DataFrame]
+
+_JOBS: dict[str, Job] = {}
+
+
+def job(function: Job) -> Job:
+    """Offer a function on the command line under its own name. The function itself is unchanged."""
+    _JOBS[function.__name__] = function
+    return function
+
+
+def catalog() -> dict[str, Job]:
+    """Every job by name."""
+    for module in pkgutil.iter_modules(__path__):
+        importlib.import_module(f"{__name__}.{module.name}")
+    return dict(sorted(_JOBS.items()))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.weights import class_weight, sample_weight
+from clickmill.jobs import job
 from clickmill.operators.ordering import with_position
 from clickmill.operators.profiling import describe_columns
 from clickmill.operators.sampling import (
@@ -33,6 +34,7 @@ BEST_SUBMISSION = "output/stacked.csv"
 UNLABELLED = 99
 
 
+@job
 def read_row_range(spark: SparkSession, data_dir: str, start: int | None = None, length: int | None = None) -> DataFrame:
     """Load ``length`` clicks from 0-based position ``start``. The default is a recent fifth of the log."""
     log = read_table(spark, data_dir, "train_log")
@@ -43,6 +45,7 @@ def read_row_range(spark: SparkSession, data_dir: str, start: int | None = None,
     return row_range(log, "row_id", start, length).select("row_id", "position", *CLICK_COLUMNS, LABEL)
 
 
+@job
 def pool_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack both logs into one numbered table that ``split`` takes apart again."""
     numbered = with_position(read_pool(spark, data_dir), ARRIVAL_ORDER)
@@ -50,6 +53,7 @@ def pool_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select(*CLICK_KEY, "position", *CLICK_COLUMNS, LABEL, filled)
 
 
+@job
 def split_by_class(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = datasets.NEGATIVE_SAMPLE_SEED
 ) -> DataFrame:
@@ -74,6 +78,7 @@ def split_by_class(
     )
 
 
+@job
 def halve_negatives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deal the negatives alternately into two CSV tables, each of which still spans the whole period."""
     workspace = Workspace(spark, out_dir)
@@ -84,6 +89,7 @@ def halve_negatives(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return halves.select("row_id", "position", "half", "ip", "click_time")
 
 
+@job
 def block_negatives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cut the negatives into two equal consecutive blocks and a remainder, written as three CSV tables."""
     negatives, n_negatives = _numbered(datasets.negatives(read_table(spark, data_dir, "train_log")))
@@ -93,18 +99,21 @@ def block_negatives(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return written.select("row_id", "position", "block_no")
 
 
+@job
 def build_named_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None, dataset: str = "set20") -> DataFrame:
     """Write one of the seven named training sets as CSV and return it as read back."""
     rows = datasets.numbered_dataset(read_table(spark, data_dir, "train_log"), dataset)
     return save_csv(Workspace(spark, out_dir), f"datasets/{dataset}", rows.select("row_id", "position", *CLICK_COLUMNS, LABEL))
 
 
+@job
 def named_dataset_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every click which of the named training sets hold it."""
     log = read_table(spark, data_dir, "train_log").select("row_id", LABEL)
     return datasets.with_memberships(log, [name for name in datasets.DATASET_NAMES if name != "setfull"]).drop(LABEL)
 
 
+@job
 def holdout_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the last 5%, 10% and 1/74 of the log for validation. Shuffling would let a model see the future."""
     log, n_rows = _numbered(read_table(spark, data_dir, "train_log").select("row_id"))
@@ -112,6 +121,7 @@ def holdout_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.withColumns({name: F.col("position") >= n_rows - size(n_rows) for name, size in tails.items()})
 
 
+@job
 def holdout_random(spark: SparkSession, data_dir: str, seed: int = 99) -> DataFrame:
     """Draw exactly a tenth of the log, rounded up, for validation and leave the rest for fitting."""
     log = read_table(spark, data_dir, "train_log")
@@ -119,6 +129,7 @@ def holdout_random(spark: SparkSession, data_dir: str, seed: int = 99) -> DataFr
     return log.select("row_id", LABEL, role.alias("role"))
 
 
+@job
 def stratified_shuffle_splits(spark: SparkSession, data_dir: str, draws: int = 3, seed: int = 182) -> DataFrame:
     """Draw independent validation sets that each hold exactly 5% of either class."""
     log = read_table(spark, data_dir, "train_log")
@@ -126,12 +137,14 @@ def stratified_shuffle_splits(spark: SparkSession, data_dir: str, draws: int = 3
     return log.select("row_id", LABEL, *(flag.alias(f"valid_{draw}") for draw, flag in enumerate(flags)))
 
 
+@job
 def stratified_folds(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 1) -> DataFrame:
     """Assign every click to a shuffled fold. Each class is spread as evenly as it can be."""
     log = read_table(spark, data_dir, "train_log")
     return log.select("row_id", LABEL, fold_number(log, "row_id", folds, seed, by=LABEL).alias("fold"))
 
 
+@job
 def make_pseudo_labels(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, submission: str = BEST_SUBMISSION
 ) -> DataFrame:
@@ -140,6 +153,7 @@ def make_pseudo_labels(
     return save_csv(Workspace(spark, out_dir), "datasets/pseudo", labelled)
 
 
+@job
 def augment_with_pseudo(spark: SparkSession, data_dir: str, submission: str = BEST_SUBMISSION) -> DataFrame:
     """Add pseudo-labelled test clicks to the fitting side of a tail split, and never to validation."""
     train = as_clicks(read_table(spark, data_dir, "train_log"))
@@ -149,6 +163,7 @@ def augment_with_pseudo(spark: SparkSession, data_dir: str, submission: str = BE
     return clicks.select(*CLICK_KEY, *CLICK_COLUMNS, F.col(LABEL).alias("label"), role.alias("role"), is_pseudo.alias("is_pseudo"))
 
 
+@job
 def row_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four weights per training click: by class and hour, by two fixed class weightings, and by class ratio."""
     log = read_table(spark, data_dir, "train_log")

@@ -7,14 +7,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.learning.boosting import ClassCounts, fit_trees
+from clickmill.jobs import job
+from clickmill.learning.boosting import fit_trees
 from clickmill.learning.cross_validation import CrossValidation, fold_report, with_fold_scores
-from clickmill.learning.inputs import Predictors
-from clickmill.learning.linear import fit_score_logistic, with_probability
+from clickmill.learning.inputs import ClassCounts, Predictors
+from clickmill.learning.stacking import fit_logistic, logistic_score
 from clickmill.operators.ensembles import rank_blend, score_matrix, weighted_blend
 from clickmill.operators.profiling import describe_columns
 from clickmill.plans import presets
-from clickmill.session import checkpointed, map_concurrently
+from clickmill.session import checkpointed, run_together
 from clickmill.sources.csv_tables import save_submission, submission_of
 from clickmill.sources.score_files import OOF, model_inventory, model_scores
 from clickmill.sources.tables import CLICK_KEY, LABEL, read_pool, read_table, unpool
@@ -24,6 +25,7 @@ BLEND_WEIGHTS = {"output/trees_a.csv": 3, "output/trees_b.csv": 4, "output/onlin
 STACKED_MODELS = ("factor", "net", "trees")
 
 
+@job
 def blend_weighted(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, weights: Mapping[str, float] | None = None
 ) -> DataFrame:
@@ -35,16 +37,19 @@ def blend_weighted(
     return blended
 
 
+@job
 def blend_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend all submissions by their mean normalised rank, so that their scales do not matter."""
     return rank_blend(_submissions(spark, data_dir), "click_id").withColumnRenamed("score", LABEL)
 
 
+@job
 def prediction_matrix(spark: SparkSession, data_dir: str, models: Sequence[str] = STACKED_MODELS) -> DataFrame:
     """The listed models' scores side by side for each click, with the log's label, as input for stacking."""
     return _matrix(read_pool(spark, data_dir), _model_scores(spark, data_dir), models)
 
 
+@job
 def stack_logistic(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, models: Sequence[str] = ("trees", "net")
 ) -> DataFrame:
@@ -57,20 +62,25 @@ def stack_logistic(
     label = F.max(F.when(F.col("model") == models[0], F.col(LABEL))).alias(LABEL)
     matrix = score_matrix(_model_scores(spark, data_dir), CLICK_KEY, columns, label)
     matrix = checkpointed(matrix.dropna(subset=list(columns)))
-    summary = describe_columns(matrix, [*columns, LABEL], ["split"]).where(F.col("n") > 0).collect()
-    workspace.report("stack_logistic", summary=[row.asDict() for row in sorted(summary)])
-
     train, test = unpool(matrix)
-    test = test.select(F.col("id").alias("click_id"), *columns)
-    counts = ClassCounts.of(train)
-    if counts.positives and counts.negatives:
-        stacked = with_probability(fit_score_logistic(train, list(columns), counts.rows), test, LABEL)
-    else:
-        stacked = test.withColumn(LABEL, F.lit(None).cast("double")).where(F.lit(False))
+
+    def fit() -> list[float] | None:
+        counts = ClassCounts.of(train)
+        return fit_logistic(train, list(columns)) if counts.positives and counts.negatives else None
+
+    def summarise() -> list[dict]:
+        summary = describe_columns(matrix, [*columns, LABEL], ["split"]).where(F.col("n") > 0)
+        return [row.asDict() for row in sorted(summary.collect())]
+
+    coefficients, summary = run_together(spark, fit, summarise)
+    workspace.report("stack_logistic", coefficients=coefficients, summary=summary)
+    score = logistic_score(list(columns), coefficients) if coefficients else F.lit(None).cast("double")
+    stacked = test.select(F.col("id").alias("click_id"), *columns, score.alias(LABEL)).dropna(subset=LABEL)
     save_submission(workspace, "stack_logistic", stacked, decimals=3)
     return stacked
 
 
+@job
 def stack_trees(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int | None = presets.FOLD_ROUNDS
 ) -> DataFrame:
@@ -87,8 +97,9 @@ def stack_trees(
     train, test = unpool(rows)
     folds = CrossValidation(train, predictors, folds=3)
     settings = presets.STACKER.within(rounds)
-    fits = [lambda: folds.fit([settings])[0], lambda: fit_trees(train, predictors, settings)]
-    fold_models, refitted = map_concurrently(spark, lambda fit: fit(), fits)
+    [fold_models], refitted = run_together(
+        spark, lambda: folds.fit([settings]), lambda: fit_trees(train, predictors, settings)
+    )
 
     scored = with_fold_scores(train.withColumn("fold", folds.fold), fold_models)
     scored = scored.unionByName(refitted.score(test), allowMissingColumns=True)

@@ -5,35 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickmill.jobs import job
 from clickmill.operators import metrics
 from clickmill.operators.profiling import SUMMARY_COLUMNS, approx_quartiles, describe
 from clickmill.sources.score_files import OOF_SCORE, model_scores
 from clickmill.sources.tables import LABEL, read_table
 
 
+@job
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact AUC and Gini coefficient of each out-of-fold file."""
     per_file = metrics.roc_auc(read_table(spark, data_dir, "oof_scores").distinct(), ["path"], score=OOF_SCORE)
     return per_file.withColumn("gini", metrics.gini(F.col("auc")))
 
 
+@job
 def auc_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact AUC of each fold of each out-of-fold file, beside the file's mean over its folds."""
     per_fold = metrics.roc_auc(read_table(spark, data_dir, "oof_scores").distinct(), ["path", "fold"], score=OOF_SCORE)
     return per_fold.withColumn("mean_auc", F.avg("auc").over(Window.partitionBy("path")))
 
 
+@job
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each out-of-fold file's AUC within 0.0005, from sketches instead of a sort."""
     return metrics.approx_roc_auc(read_table(spark, data_dir, "oof_scores").distinct(), ["path"], score=OOF_SCORE)
 
 
+@job
 def describe_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of every out-of-fold and test score file, to compare them before stacking."""
     scores = model_scores(read_table(spark, data_dir, "oof_scores"), read_table(spark, data_dir, "oof_test_scores"))
     return describe(scores.drop("model").distinct(), ["split", "path"], "score").select("split", "path", *SUMMARY_COLUMNS)
 
 
+@job
 def approx_score_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submission's exact count and extremes, and its quartiles to a rank error of 0.01%."""
     return approx_quartiles(read_table(spark, data_dir, "submissions").distinct(), ["path"], LABEL)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.functions.clock import with_clock_fields
+from clickmill.jobs import job
 from clickmill.plans import feature_sets
 from clickmill.plans.datasets import named_dataset
 from clickmill.plans.feature_sets import FeatureSet
@@ -15,6 +16,7 @@ from clickmill.sources.tables import CLICK_KEY, CODES, pool, read_pool, read_tab
 from clickmill.sources.workspace import Workspace
 
 
+@job
 def feature_table_reload(
     spark: SparkSession,
     data_dir: str,
@@ -28,6 +30,7 @@ def feature_table_reload(
     return save_feature_table(Workspace(spark, out_dir), feature_table_name(dataset, feature_set), features)
 
 
+@job
 def feature_table_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save a feature table, then add two hourly counts to it without going back to the logs."""
     workspace = Workspace(spark, out_dir)
@@ -48,6 +51,7 @@ def cached_features(spark: SparkSession, data_dir: str, out_dir: str, names: Seq
     return cache.attach(with_clock_fields(clicks), features).select(*CLICK_KEY, *names)
 
 
+@job
 def feature_cache_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build four features in two runs. The first saves two and stops; the second adds only the other two."""
     workspace = Workspace(spark, out_dir)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.clock import SECONDS_PER_DAY, days_to_month_end, text_parts, with_clock_fields
 from clickmill.functions.hashing import hash_bucket, key_text
 from clickmill.functions.statistics import scaled_rate
+from clickmill.jobs import job
 from clickmill.learning.inputs import Predictors
 from clickmill.operators.encoding import CodeBook
 from clickmill.operators.group_features import Feature, with_group_features, with_learned_features
@@ -35,26 +36,31 @@ EXAMPLE_SPECS = (
 )
 
 
+@job
 def features_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     """How active each click's ip was in that hour, with that app, and with that app and system."""
     return feature_sets.BASIC.build(read_pool(spark, data_dir))
 
 
+@job
 def features_app_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basic counts, and how popular the click's app is on its channel."""
     return feature_sets.APP_CHANNEL.build(read_pool(spark, data_dir))
 
 
+@job
 def features_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five hourly activity counts per ip, made within each log so that neither affects the other."""
     return feature_sets.HOURLY.build(read_pool(spark, data_dir))
 
 
+@job
 def features_hourly_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five hourly counts and the three basic counts, made over both logs together."""
     return feature_sets.HOURLY_POOLED.build(read_pool(spark, data_dir))
 
 
+@job
 def features_behavioural(spark: SparkSession, data_dir: str) -> DataFrame:
     """The widest set: conversion rates, counts, spreads, gaps to the next click and click history.
 
@@ -63,26 +69,31 @@ def features_behavioural(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_sets.BEHAVIOURAL.build(read_pool(spark, data_dir))
 
 
+@job
 def features_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday, hour band, seconds to the visitor's next click, and twelve group sizes."""
     return feature_sets.WEEKDAY.build(read_pool(spark, data_dir))
 
 
+@job
 def features_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How varied each ip's traffic is: distinct and running counts, click gaps, counts and spreads."""
     return feature_sets.DIVERSITY.build(read_pool(spark, data_dir))
 
 
+@job
 def features_ip_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the ip by its overall activity, and the time by weekday and day of the year."""
     return feature_sets.IP_CALENDAR.build(read_pool(spark, data_dir))
 
 
+@job
 def features_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each click by 18 tokens: values, crosses of values, and binned counts within its chunk."""
     return with_tokens(read_pool(spark, data_dir)).select(*CLICK_KEY, "tokens")
 
 
+@job
 def features_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash each click's tokens into a binary vector of 2^22 features, with no vocabulary to keep.
 
@@ -92,12 +103,14 @@ def features_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_tokens(read_pool(spark, data_dir)).select(*CLICK_KEY, "token_buckets", active)
 
 
+@job
 def aggregate_specs(spark: SparkSession, data_dir: str, specs: Sequence[Feature] = EXAMPLE_SPECS) -> DataFrame:
     """Attach any list of (keys, statistic, column) specifications to every click, each under its derived name."""
     clicks = with_clock_fields(read_pool(spark, data_dir))
     return with_group_features(clicks, specs).select(*CLICK_KEY, *(spec.name for spec in specs))
 
 
+@job
 def next_click_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds to the next click of the same ip and of the same visitor; quick repeats seldom convert.
 
@@ -112,18 +125,21 @@ def next_click_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate_specs(spark, data_dir, gaps).withColumn("visitor_gap_wrapped", F.col("visitor_gap") % SECONDS_PER_DAY)
 
 
+@job
 def click_history_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clicks of the same ip, ip and app, or identical kind come before and after each click."""
     histories = (*feature_sets.IP_HISTORY, *feature_sets.APP_HISTORY, *feature_sets.IDENTICAL_HISTORY)
     return aggregate_specs(spark, data_dir, histories)
 
 
+@job
 def approx_distinct_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct-count features, and the ips per app, from sketches of bounded size."""
     exact = (*feature_sets.DIVERSITY.features("x0", "x3", "x5", "x6", "x8"), per("app", "nunique", "ip", "app_ips"))
     return aggregate_specs(spark, data_dir, [replace(feature, statistic="approx_nunique") for feature in exact])
 
 
+@job
 def confidence_rate_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversion rate of every key of eight groupings, scaled down where few clicks support it."""
     totals = aggregate_groupings(
@@ -137,6 +153,7 @@ def confidence_rate_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select("key_columns", text.alias("key_text"), "n_clicks", "n_positives", rate.alias("conf_rate"))
 
 
+@job
 def confidence_rates_for_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn conversion rates on the first 95% of the log and give them to the rest and to the test clicks.
 
@@ -150,6 +167,7 @@ def confidence_rates_for_holdout(spark: SparkSession, data_dir: str) -> DataFram
     return rated.select(split, "id", LABEL, *(rate.name for rate in feature_sets.CONFIDENCE_RATES))
 
 
+@job
 def lookup_ip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each test click its ip's activity in the training log; null for an ip never seen there."""
     train, test = read_table(spark, data_dir, "train_log"), read_table(spark, data_dir, "test_log")
@@ -157,6 +175,7 @@ def lookup_ip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("click_id", "ip", "clicks_by_ip")
 
 
+@job
 def time_and_calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clock, calendar, hour-band and epoch field of each training click."""
     return with_clock_fields(read_table(spark, data_dir, "train_log")).select(
@@ -171,6 +190,7 @@ def time_and_calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace six categorical columns by dense codes that mean the same in both logs."""
     columns = (*AD_CODES, "hour", "day")
@@ -179,6 +199,7 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select(*CLICK_KEY, *(f"{column}_code" for column in columns))
 
 
+@job
 def hashed_visitor_key(spark: SparkSession, data_dir: str, buckets: int = VISITOR_BUCKETS) -> DataFrame:
     """Hash each visitor (ip, app, device, system) to a bucket and show how many visitors share it."""
     keys = VISITOR.split()
@@ -188,6 +209,7 @@ def hashed_visitor_key(spark: SparkSession, data_dir: str, buckets: int = VISITO
     return hashed.withColumn("keys_in_bucket", F.count("*").over(Window.partitionBy("bucket")))
 
 
+@job
 def assemble_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack five categories and three numbers into one vector per click, with no missing values.
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmill.jobs import job
 from clickmill.sources.click_files import ingest, number_data_lines, read_lines
 from clickmill.sources.tables import read_table
 from clickmill.sources.workspace import Workspace
 
 
+@job
 def ingest_click_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
@@ -20,6 +22,7 @@ def ingest_click_files(
     return ingest(Workspace(spark, out_dir), "ingested", _delivered_lines(spark, data_dir, csv_dir)).drop("line")
 
 
+@job
 def number_file_rows(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Give every data line its position within its file and over all files, to stand for source order."""
     return number_data_lines(_delivered_lines(spark, data_dir, csv_dir))

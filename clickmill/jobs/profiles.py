@@ -6,22 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.clock import with_clock_fields
+from clickmill.jobs import job
 from clickmill.operators.profiling import describe_columns, profile_codes, profile_group_sizes
 from clickmill.plans.feature_sets import RATE_GROUPINGS
 from clickmill.sources.tables import CODES, read_pool
 from clickmill.sources.workspace import Workspace
 
 
+@job
 def describe_pooled_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact count, mean, deviation, extremes and quartiles of the five codes and the hour over both logs."""
     return describe_columns(with_clock_fields(read_pool(spark, data_dir)), (*CODES, "hour"))
 
 
+@job
 def group_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large and how uneven the groups are, for the eight groupings that conversion rates use."""
     return profile_group_sizes(read_pool(spark, data_dir), RATE_GROUPINGS)
 
 
+@job
 def table_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rows, filled values and the largest code per log and column, to size types and embedding tables."""
     clicks = read_pool(spark, data_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.jobs import job
 from clickmill.operators.ensembles import align_by_position
 from clickmill.operators.lookups import attach_lookup
 from clickmill.session import checkpointed, map_concurrently
@@ -23,6 +24,7 @@ from clickmill.sources.tables import CLICK_COLUMNS, CLICK_KEY, LABEL, read_table
 from clickmill.sources.workspace import Workspace
 
 
+@job
 def write_submission(
     spark: SparkSession,
     data_dir: str,
@@ -43,6 +45,7 @@ def write_submission(
     return full.join(nine, "click_id").join(three, "click_id")
 
 
+@job
 def write_scored_clicks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, submission: str = "output/trees_b.csv"
 ) -> DataFrame:
@@ -51,6 +54,7 @@ def write_scored_clicks(
     return save_csv(Workspace(spark, out_dir), "scored_clicks", scored, decimals=3)
 
 
+@job
 def write_oof_file(spark: SparkSession, data_dir: str, out_dir: str | None = None, model: str = "net") -> DataFrame:
     """Write the log's label beside a model's out-of-fold score, matched by id, as input for stacking."""
     lines = read_table(spark, data_dir, "oof_scores").where(F.col("path") == OOF.file_of(model))
@@ -59,6 +63,7 @@ def write_oof_file(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return save_csv(Workspace(spark, out_dir), OOF.file_of(model), labelled)
 
 
+@job
 def pair_prediction_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
@@ -80,6 +85,7 @@ def pair_prediction_files(
     return paired.select("model", *CLICK_KEY, "score").distinct()
 
 
+@job
 def align_scores_by_position(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give ids to score files that have none, by pairing line i with the i-th test click.
 

@@ -12,21 +12,22 @@ import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import Protocol
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.functions.arrays import constant_array
 from clickmill.functions.weights import class_weight, sigmoid
-from clickmill.learning.inputs import InputLayout, Predictors, constant_array
+from clickmill.learning.inputs import ColumnLayout, Examples, Layout, Predictors
 from clickmill.operators.metrics import roc_auc
 from clickmill.session import shared_folder, small_table
 from clickmill.sources.tables import LABEL
 from clickmill.sources.workspace import Workspace
 
 MAX_DEPTH = 30
+MAX_BINS_TO_MERGE = 32
 # Every tree level is a Spark job, so partitions smaller than this cost more to schedule than to process.
 MIN_ROWS_PER_TASK = 125_000
 # MLlib does not shrink a model's first tree. Halving later legs keeps their first trees from overshooting.
@@ -54,6 +55,11 @@ class TreeSettings:
     positive_weight: float = 1.0
     seed: int = 0
 
+    @property
+    def merges_rows(self) -> bool:
+        """Whether alike rows are fitted as one. It pays with coarse bins, and would distort a row minimum."""
+        return self.bins <= MAX_BINS_TO_MERGE and self.min_leaf_rows == 1
+
     def within(self, rounds: int | None) -> TreeSettings:
         """These settings on a budget of at most ``rounds``; unchanged without a budget."""
         if rounds is not None and rounds < 1:
@@ -66,11 +72,6 @@ def depth_for_leaves(max_leaves: int) -> int:
     return max_leaves.bit_length() - 1
 
 
-class Layout(Protocol):
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add the vector column ``features``."""
-
-
 @dataclass(frozen=True)
 class Leg:
     """The first ``rounds`` trees of one MLlib model, with their log-odds multiplied by ``scale``."""
@@ -109,7 +110,7 @@ class BoostedTrees:
 
     @classmethod
     def untrained(cls, rows: DataFrame, predictors: Predictors, settings: TreeSettings) -> BoostedTrees:
-        return cls(InputLayout.learn(rows, predictors, settings.bins))
+        return cls(ColumnLayout.learn(rows, predictors, settings.bins, settings.merges_rows))
 
     @property
     def rounds(self) -> int:
@@ -125,20 +126,22 @@ class BoostedTrees:
 
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
         """Add each row's conversion probability."""
-        return self._with_log_odds(rows).select(*rows.columns, sigmoid(F.col("_log_odds")).alias(name))
+        scored = self._with_log_odds(self.layout.apply(rows))
+        return scored.select(*rows.columns, sigmoid(F.col("_log_odds")).alias(name))
 
-    def extended(self, rows: DataFrame, settings: TreeSettings, rounds: int, counts: ClassCounts | None = None) -> BoostedTrees:
-        """This model, unchanged, followed by ``rounds`` more rounds fitted on ``rows``."""
-        counts = counts or ClassCounts.of(rows)
-        if rounds <= 0 or counts.rows == 0:
+    def extended(self, examples: Examples, settings: TreeSettings, rounds: int) -> BoostedTrees:
+        """This model, unchanged, followed by ``rounds`` more rounds fitted on ``examples`` of its layout."""
+        if rounds <= 0 or examples.n_vectors == 0:
             return self
-        shared_folder(rows.sparkSession)
-        weight = class_weight(F.col(LABEL), settings.positive_weight)
+        # MLlib cuts the lineage of its running predictions only if the session has a checkpoint folder.
+        shared_folder(examples.vectors.sparkSession)
+        weight = F.col("copies") * class_weight(F.col(LABEL), settings.positive_weight)
         if self.legs:
             weight = weight * F.abs(F.col(LABEL) - sigmoid(F.col("_log_odds")))
-        examples = self._with_log_odds(rows).select("features", F.col(LABEL).alias("label"), weight.alias("weight"))
-        total_weight = counts.negatives + counts.positives * settings.positive_weight
+        weighted = self._with_log_odds(examples.vectors).withColumn("weight", weight)
+        total_weight = examples.counts.negatives + examples.counts.positives * settings.positive_weight
         learner = GBTClassifier(
+            labelCol=LABEL,
             weightCol="weight",
             maxIter=rounds,
             stepSize=settings.rate,
@@ -152,14 +155,14 @@ class BoostedTrees:
             checkpointInterval=CHECKPOINT_EVERY_ROUNDS,
             seed=settings.seed + self.rounds,
         )
-        trees = learner.fit(examples.coalesce(math.ceil(counts.rows / MIN_ROWS_PER_TASK)))
+        trees = learner.fit(weighted.coalesce(math.ceil(examples.n_vectors / MIN_ROWS_PER_TASK)))
         return replace(self, legs=(*self.legs, Leg(trees, rounds, LATER_LEG_SCALE if self.legs else 1.0)))
 
     def auc_by_round(self, rows: DataFrame, first_leg: int = 0) -> list[float | None]:
         """The exact AUC of the model cut after each round, with one pass over ``rows`` per leg."""
         aucs = []
         for index, leg in enumerate(self.legs[first_leg:], first_leg):
-            stepped = leg.with_steps(replace(self, legs=self.legs[:index])._with_log_odds(rows))
+            stepped = leg.with_steps(replace(self, legs=self.legs[:index])._with_log_odds(self.layout.apply(rows)))
             so_far = [" + ".join(["_log_odds", *(f"_steps[{i}]" for i in range(n + 1))]) for n in range(leg.rounds)]
             staged = stepped.select(LABEL, F.posexplode(F.expr(f"array({', '.join(so_far)})")).alias("step", "score"))
             by_step = {row.step: row.auc for row in roc_auc(staged, ["step"]).collect()}
@@ -183,29 +186,15 @@ class BoostedTrees:
             return None
         saved = workspace.read_json(f"{path}/model.json")
         legs = (Leg(GBTClassificationModel.load(f"{path}/leg-{index}"), **leg) for index, leg in enumerate(saved["legs"]))
-        return cls(InputLayout.from_json(saved["layout"]), tuple(legs))
+        return cls(ColumnLayout.from_json(saved["layout"]), tuple(legs))
 
-    def _with_log_odds(self, rows: DataFrame) -> DataFrame:
-        vectors = self.layout.apply(rows).withColumn("_log_odds", F.lit(0.0))
+    def _with_log_odds(self, vectors: DataFrame) -> DataFrame:
+        vectors = vectors.withColumn("_log_odds", F.lit(0.0))
         for leg in self.legs:
             vectors = leg.added_to(vectors)
         return vectors
 
 
-@dataclass(frozen=True)
-class ClassCounts:
-    positives: int
-    negatives: int
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> ClassCounts:
-        return cls(*rows.agg(F.count_if(F.col(LABEL) == 1), F.count_if(F.col(LABEL) == 0)).first())
-
-    @property
-    def rows(self) -> int:
-        return self.positives + self.negatives
-
-
 @dataclass(frozen=True)
 class Curve:
     """Validation AUC after each round, from round 1."""
@@ -236,18 +225,18 @@ class Curve:
 
 def fit_trees(rows: DataFrame, predictors: Predictors, settings: TreeSettings) -> BoostedTrees:
     """Fit ``settings.rounds`` rounds on all rows."""
-    return BoostedTrees.untrained(rows, predictors, settings).extended(rows, settings, settings.rounds)
+    start = BoostedTrees.untrained(rows, predictors, settings)
+    return start.extended(start.layout.examples(rows), settings, settings.rounds)
 
 
 def fit_until_stalled(
-    start: BoostedTrees, fit: DataFrame, valid: DataFrame, settings: TreeSettings, counts: ClassCounts | None = None
+    start: BoostedTrees, fit: Examples, valid: DataFrame, settings: TreeSettings
 ) -> tuple[BoostedTrees, Curve]:
     """Add rounds to ``start`` while validation AUC improves. The model has as many rounds as the curve."""
-    counts = counts or ClassCounts.of(fit)
     model, curve = start, Curve(tuple(start.auc_by_round(valid)))
-    while counts.rows and model.rounds < settings.rounds and not curve.has_stalled(settings.patience):
+    while fit.n_vectors and model.rounds < settings.rounds and not curve.has_stalled(settings.patience):
         rounds = min(settings.rounds - model.rounds, settings.patience or settings.rounds)
-        model = model.extended(fit, settings, rounds, counts)
+        model = model.extended(fit, settings, rounds)
         curve = curve.continued(model.auc_by_round(valid, first_leg=len(model.legs) - 1), settings.patience)
     return model.cut_after(len(curve.aucs)), curve
 

@@ -11,8 +11,8 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.learning.boosting import BoostedTrees, ClassCounts, TreeSettings, fit_until_stalled
-from clickmill.learning.inputs import Predictors
+from clickmill.learning.boosting import BoostedTrees, TreeSettings, fit_until_stalled
+from clickmill.learning.inputs import ClassCounts, Examples, Predictors
 from clickmill.operators.metrics import roc_auc
 from clickmill.operators.sampling import fold_number
 from clickmill.session import map_concurrently
@@ -54,21 +54,21 @@ class CrossValidation:
         self._predictors = predictors
         self._sizes = {(fold, label): n for fold, label, n in self._rows.groupBy("fold", LABEL).count().collect()}
         self._trials: dict[tuple[TreeSettings, bool], Trial] = {}
+        self._prepared: dict[tuple[int, bool], tuple[BoostedTrees, list[Examples]]] = {}
 
     def counts(self, *folds: int) -> ClassCounts:
         return ClassCounts(*(sum(self._sizes.get((fold, label), 0) for fold in folds) for label in (1, 0)))
 
     def fit(self, candidates: Sequence[TreeSettings]) -> list[list[BoostedTrees]]:
         """For each candidate its models in fold order; model k has not seen fold k."""
-        starts = {settings: BoostedTrees.untrained(self._rows, self._predictors, settings) for settings in candidates}
+        prepared = {settings: self._prepare(settings) for settings in candidates}
 
         def fit_without(settings: TreeSettings, fold: int) -> BoostedTrees:
-            fit, valid = self._rows.where(F.col("fold") != fold), self._rows.where(F.col("fold") == fold)
-            counts = self.counts(*(other for other in range(self.folds) if other != fold))
-            if settings.patience is not None and settings.rounds > settings.patience:
-                model, curve = fit_until_stalled(starts[settings], fit, valid, settings, counts)
-                return model.cut_after(curve.best_round)
-            return starts[settings].extended(fit, settings, settings.rounds, counts)
+            start, examples = prepared[settings]
+            if settings.patience is None or settings.rounds <= settings.patience:
+                return start.extended(examples[fold], settings, settings.rounds)
+            model, curve = fit_until_stalled(start, examples[fold], self._rows.where(F.col("fold") == fold), settings)
+            return model.cut_after(curve.best_round)
 
         tasks = product(candidates, range(self.folds))
         models = map_concurrently(self._rows.sparkSession, lambda task: fit_without(*task), tasks)
@@ -82,6 +82,19 @@ class CrossValidation:
             self._trials[trial.settings, with_train] = trial
         return [self._trials[settings, with_train] for settings in candidates]
 
+    def _prepare(self, settings: TreeSettings) -> tuple[BoostedTrees, list[Examples]]:
+        """An untrained model and each fold's training examples, shared by all settings that bin alike."""
+        key = (settings.bins, settings.merges_rows)
+        if key not in self._prepared:
+            start = BoostedTrees.untrained(self._rows, self._predictors, settings)
+
+            def examples_without(fold: int) -> Examples:
+                counts = self.counts(*(other for other in range(self.folds) if other != fold))
+                return start.layout.examples(self._rows.where(F.col("fold") != fold), counts)
+
+            self._prepared[key] = start, map_concurrently(self._rows.sparkSession, examples_without, range(self.folds))
+        return self._prepared[key]
+
     def _judge(self, settings: TreeSettings, models: Sequence[BoostedTrees], with_train: bool) -> Trial:
         def scored_by(fold: int) -> DataFrame:
             rows = self._rows.withColumns({"model": F.lit(fold), "held_out": F.col("fold") == fold})

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.learning.boosting import BoostedTrees, ClassCounts, Curve, TreeSettings, fit_until_stalled
-from clickmill.learning.inputs import Predictors
+from clickmill.learning.boosting import BoostedTrees, Curve, TreeSettings, fit_until_stalled
+from clickmill.learning.inputs import ClassCounts, Predictors
 from clickmill.operators.metrics import roc_auc
 from clickmill.sources.tables import LABEL
 from clickmill.sources.workspace import Workspace
@@ -41,11 +41,12 @@ def fit_by_role(
     counts = ClassCounts(positives, sum(sizes.get(role, 0) for role in FITTED_ROLES) - positives)
 
     start = (resume and BoostedTrees.load(workspace, name)) or BoostedTrees.untrained(fit, predictors, settings)
+    examples = start.layout.examples(fit, counts)
     if "valid" in sizes:
-        model, curve = fit_until_stalled(start, fit, valid, settings, counts)
+        model, curve = fit_until_stalled(start, examples, valid, settings)
         model = model.cut_after(curve.best_round)
     else:
-        model, curve = start.extended(fit, settings, settings.rounds - start.rounds, counts), Curve()
+        model, curve = start.extended(examples, settings, settings.rounds - start.rounds), Curve()
     model.save(workspace, name)
     workspace.report(name, rows=sizes, resumed_rounds=start.rounds, best_round=model.rounds, valid_auc=curve.best_auc)
     return model

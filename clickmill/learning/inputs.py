@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -11,12 +10,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from clickmill.functions.arrays import constant_array
+from clickmill.session import checkpointed_with_count
 from clickmill.sources.tables import LABEL
 
 # Codes, counts, gaps and variances are never negative, so a tree can split this value off.
 MISSING_NUMBER = -1.0
 # A value with fewer rows shares a level with the other rare values; alone it would only fit noise.
-MIN_LEVEL_ROWS = 20
+MIN_LEVEL_ROWS = 100
+BIN_EDGE_ACCURACY = 1_000
 
 
 @dataclass(frozen=True)
@@ -26,6 +28,11 @@ class Predictors:
     categorical: tuple[str, ...] = ()
     numeric: tuple[str, ...] = ()
 
+    @classmethod
+    def among(cls, columns: Sequence[str], categorical: Sequence[str] = ()) -> Predictors:
+        """All of ``columns``: the named ones as categories and the others as numbers."""
+        return cls(tuple(categorical), tuple(name for name in columns if name not in categorical))
+
     @property
     def names(self) -> tuple[str, ...]:
         return (*self.categorical, *self.numeric)
@@ -35,39 +42,97 @@ class Predictors:
         entries = [{"idx": index, "name": name} for index, name in enumerate(self.names)]
         nominal = [{**entry, "num_vals": n_levels[entry["name"]]} for entry in entries[: len(self.categorical)]]
         kinds = {"nominal": nominal, "numeric": entries[len(nominal) :]}
-        return {"ml_attr": {"attrs": {kind: found for kind, found in kinds.items() if found}, "num_attrs": len(entries)}}
+        attributes = {kind: found for kind, found in kinds.items() if found}
+        return {"ml_attr": {"attrs": attributes, "num_attrs": len(entries)}}
+
+
+@dataclass(frozen=True)
+class ClassCounts:
+    positives: int
+    negatives: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> ClassCounts:
+        return cls(*rows.agg(F.count_if(F.col(LABEL) == 1), F.count_if(F.col(LABEL) == 0)).first())
+
+    @property
+    def rows(self) -> int:
+        return self.positives + self.negatives
+
+
+@dataclass(frozen=True)
+class Examples:
+    """What a learner fits: ``n_vectors`` rows of ``features``, label, and the ``copies`` each stands for."""
+
+    vectors: DataFrame
+    n_vectors: int
+    counts: ClassCounts
+
+
+class Layout:
+    """How a tree model sees a row."""
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add the vector column ``features``."""
+        raise NotImplementedError
+
+    def examples(self, rows: DataFrame, counts: ClassCounts | None = None) -> Examples:
+        """Labelled ``rows`` ready for fitting. Pass their ``counts`` if they are known."""
+        counts = counts or ClassCounts.of(rows)
+        return Examples(self.apply(rows).select("features", LABEL, F.lit(1).alias("copies")), counts.rows, counts)
 
 
 @dataclass(frozen=True)
-class InputLayout:
-    """The vector layout of a tree model. Level 0 of a category holds its rare, unseen and null values."""
+class ColumnLayout(Layout):
+    """One vector entry per predictor. Level 0 of a category holds its rare, unseen and null values.
+
+    With ``edges``, a number is replaced by its bin. Rows that fall in the same bins are then fitted as one
+    weighted row, so the cost of a boosting round levels off while the log keeps growing.
+    """
 
     predictors: Predictors
     levels: Mapping[str, Sequence[int]]
+    edges: Mapping[str, Sequence[float]] | None = None
 
     @classmethod
-    def learn(cls, rows: DataFrame, predictors: Predictors, max_levels: int) -> InputLayout:
-        common = common_levels(rows, predictors.categorical, max_levels - 1)
-        return cls(predictors, {column: [level.value for level in levels] for column, levels in common.items()})
+    def learn(cls, rows: DataFrame, predictors: Predictors, bins: int, merge_alike: bool = False) -> ColumnLayout:
+        common = common_levels(rows, predictors.categorical, bins - 1)
+        levels = {column: [level.value for level in found] for column, found in common.items()}
+        return cls(predictors, levels, _bin_edges(rows, predictors.numeric, bins) if merge_alike else None)
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add the vector column ``features``."""
-        entries = [level_number(column, self.levels[column]) for column in self.predictors.categorical]
-        entries += [F.coalesce(column, F.lit(MISSING_NUMBER)) for column in self.predictors.numeric]
-        metadata = self.predictors.metadata({column: len(levels) + 1 for column, levels in self.levels.items()})
-        vector = array_to_vector(F.array(*(entry.cast("double") for entry in entries)))
-        return rows.select("*", vector.alias("features", metadata=metadata))
+        return rows.select("*", self._vector(self._entries()))
+
+    def examples(self, rows: DataFrame, counts: ClassCounts | None = None) -> Examples:
+        if self.edges is None:
+            return super().examples(rows, counts)
+        names = self.predictors.names
+        entries = (entry.alias(name) for entry, name in zip(self._entries(), names, strict=True))
+        merged = rows.groupBy(*entries, LABEL).agg(F.count("*").alias("copies")).sortWithinPartitions(*names, LABEL)
+        vectors = merged.select(self._vector([F.col(name) for name in names]), LABEL, "copies")
+        return Examples(*checkpointed_with_count(vectors), counts or ClassCounts.of(rows))
 
     def to_json(self) -> dict[str, Any]:
         return asdict(self)
 
     @classmethod
-    def from_json(cls, saved: Mapping[str, Any]) -> InputLayout:
-        return cls(Predictors(**{kind: tuple(names) for kind, names in saved["predictors"].items()}), saved["levels"])
+    def from_json(cls, saved: Mapping[str, Any]) -> ColumnLayout:
+        predictors = Predictors(**{kind: tuple(names) for kind, names in saved["predictors"].items()})
+        return cls(predictors, saved["levels"], saved["edges"])
+
+    def _entries(self) -> list[Column]:
+        categories = [level_number(column, self.levels[column]) for column in self.predictors.categorical]
+        if self.edges is None:
+            return categories + [_number(column) for column in self.predictors.numeric]
+        return categories + [_bin_number(column, self.edges[column]) for column in self.predictors.numeric]
+
+    def _vector(self, entries: Sequence[Column]) -> Column:
+        metadata = self.predictors.metadata({column: len(levels) + 1 for column, levels in self.levels.items()})
+        return array_to_vector(F.array(*entries).cast("array<double>")).alias("features", metadata=metadata)
 
 
 def common_levels(rows: DataFrame, columns: Sequence[str], limit: int) -> dict[str, list[Row]]:
-    """Per column, its ``limit`` most frequent values as ``(value, n, n_positives)``, most frequent first."""
+    """Per column, its ``limit`` most frequent values with their ``n`` and ``n_positives``, most frequent first."""
     levels = {column: [] for column in columns}
     if columns:
         by_frequency = Window.partitionBy("column_name").orderBy(F.desc("n"), "value")
@@ -89,6 +154,18 @@ def level_number(column: str, levels: Sequence[int]) -> Column:
     return F.coalesce(F.array_position(constant_array(levels, "bigint"), F.col(column)), F.lit(0)).cast("int")
 
 
-def constant_array(values: Sequence[float], element_type: str) -> Column:
-    """An array literal. ``lit`` would make one JVM call per element; Catalyst folds this into a constant."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+def _number(column: str) -> Column:
+    return F.coalesce(column, F.lit(MISSING_NUMBER))
+
+
+def _bin_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
+    """Per column, the upper ends of all but the last of at most ``bins`` equally filled bins."""
+    shares = constant_array([edge / bins for edge in range(1, bins)], "double")
+    quantiles = [F.percentile_approx(_number(column), shares, BIN_EDGE_ACCURACY) for column in columns]
+    found = rows.agg(*quantiles).first() if columns else ()
+    return {column: sorted(set(edges or ())) for column, edges in zip(columns, found, strict=True)}
+
+
+def _bin_number(column: str, edges: Sequence[float]) -> Column:
+    above = (f"int(coalesce(`{column}`, {MISSING_NUMBER}D) > {edge!r}D)" for edge in edges)
+    return F.expr(" + ".join(["0", *above]))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.statistics import STATISTICS, Statistic
 from clickmill.operators.lookups import Lookup
 from clickmill.operators.slicing import SLICE, Slices, slice_groups
-from clickmill.session import map_concurrently
+from clickmill.session import map_concurrently, run_together
 
 # Time order of pooled clicks: late rows take their place in time, and ties go to the training log.
 CLICK_ORDER = ("epoch_seconds", "log_no", "id")
@@ -105,7 +105,7 @@ def with_group_features(
     preparations = [partial(slice_groups, rows, [shuffle_key], order, n_rows) if windowed else Slices.none]
     for keys, group in by_key_set(feature for feature in others if not feature.is_sequence).items():
         preparations.append(partial(Lookup.prepare, rows, group_table(rows, group), keys))
-    slices, *lookups = map_concurrently(rows.sparkSession, lambda prepare: prepare(), preparations)
+    slices, *lookups = run_together(rows.sparkSession, *preparations)
 
     result = _with_windows(rows, windowed, [shuffle_key], order, slices) if windowed else rows
     for keys, group in by_key_set(feature for feature in others if feature.is_sequence).items():

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmill.functions.arrays import constant_array
 from clickmill.sources.tables import LABEL
 
 # Each class is summarised by this many quantiles of this accuracy. The AUC is then off by at most
@@ -43,8 +43,8 @@ def approx_roc_auc(rows: DataFrame, keys: Sequence[str], label: str = LABEL, sco
 
     Quantiles follow the scores wherever they crowd and keep ties as ties, which equal-width bins do not.
     """
-    shares = json.dumps([(point + 0.5) / SUMMARY_POINTS for point in range(SUMMARY_POINTS)])
-    quantiles = F.percentile_approx(score, F.from_json(F.lit(shares), "array<double>"), SUMMARY_ACCURACY)
+    shares = constant_array([(point + 0.5) / SUMMARY_POINTS for point in range(SUMMARY_POINTS)], "double")
+    quantiles = F.percentile_approx(score, shares, SUMMARY_ACCURACY)
     points = (
         rows.groupBy(*keys, label)
         .agg(F.count(score).alias("_rows"), quantiles.alias("_points"))

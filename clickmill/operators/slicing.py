@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from clickmill.functions.arrays import count_below
+
 SLICE = "_slice"
 
 ROWS_PER_TASK = 2_000_000
@@ -84,15 +86,5 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_r
 
     points = F.from_json(F.lit(cuts.json), ArrayType(sample.schema["point"].dataType), _EXACT_TIMES)
     is_split = group.isin(cuts.groups) if keys else F.lit(True)
-    below = _count_below(points, cuts.n, point)
+    below = count_below(points, cuts.n, point)
     return Slices(is_split, F.when(is_split, below + 1).otherwise(0), F.get(points, below).eqNullSafe(point), cuts.n)
-
-
-def _count_below(ascending: Column, length: int, value: Column) -> Column:
-    """How many entries of a sorted array lie below ``value``, by binary search."""
-    steps = F.lit([1 << power for power in reversed(range(length.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: F.when(F.get(ascending, found + step - 1) < value, found + step).otherwise(found),
-    )

@@ -23,7 +23,10 @@ DIVERSITY = replace(_SHALLOW, rate=0.2, depth=3, column_share=0.9, positive_weig
 BASIC = replace(_SHALLOW, rate=0.1, depth=8, positive_weight=99)
 WORKBENCH = replace(_SHALLOW, rate=0.3, depth=4, positive_weight=201)
 
-_DEEP = TreeSettings(rate=0.3, depth=depth_for_leaves(1400), bins=16, row_share=0.9, column_share=0.7, seed=99)
+# MLlib has no L1 penalty to silence tiny leaves, so deep trees get a least leaf weight instead.
+_DEEP = TreeSettings(
+    rate=0.3, depth=depth_for_leaves(1400), bins=16, min_leaf_weight=400, row_share=0.9, column_share=0.7, seed=99
+)
 
 IP_CALENDAR = replace(_DEEP, positive_weight=9, rounds=200, patience=25)
 WORKBENCH_DEEP = replace(_DEEP, positive_weight=99, rounds=1000, patience=50)
@@ -40,7 +43,7 @@ WORDS = TreeSettings(rate=0.1, depth=depth_for_leaves(31), rounds=500, bins=63,
 _TENTHS = tuple(step / 10 for step in range(10))
 _COLUMN_SHARES = tuple(percent / 100 for percent in range(20, 100, 5))
 
-TUNING_START = TreeSettings(rate=0.1, depth=5, rounds=1000, min_leaf_weight=1, row_share=0.8, column_share=0.8)
+TUNING_START = TreeSettings(rate=0.1, depth=5, rounds=1000, bins=16, min_leaf_weight=1, row_share=0.8, column_share=0.8)
 TREE_SIZE_GRID = {"depth": (2, 3, 10), "min_leaf_weight": (1, 3, 5)}
 TUNING_STAGES = (
     TREE_SIZE_GRID,
@@ -48,7 +51,7 @@ TUNING_STAGES = (
     {"column_share": _COLUMN_SHARES, "row_share": (0.6, 0.7, 0.8, 0.9)},
 )
 
-STACKER_TUNING_START = TreeSettings(rate=0.1, depth=3, rounds=125, min_leaf_rows=20, column_share=0.45)
+STACKER_TUNING_START = TreeSettings(rate=0.1, depth=3, rounds=125, bins=24, min_leaf_weight=24, column_share=0.45)
 STACKER_TUNING_STAGES = (
     {"depth": (3, 4, 5)},
     {"rate": (0.04, 0.05, 0.06, 0.07, 0.08, 0.09, 0.1, 0.12)},

@@ -8,12 +8,11 @@ import tempfile
 import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,7 +30,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     builder = SparkSession.builder.appName("clickmill").config(map={**defaults, **(settings or {})})
@@ -64,10 +62,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def checkpointed_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`checkpointed`, counting the rows on their way out."""
-    counter = Observation()
-    saved = checkpointed(rows.observe(counter, F.count("*").alias("n")))
-    return saved, counter.get["n"]
+    """Like :func:`checkpointed`, with the number of rows.
+
+    An ``Observation`` would save the second pass, but in Spark 4.1 it leaves the session unserializable,
+    which breaks every MLlib model that carries a training summary.
+    """
+    saved = checkpointed(rows)
+    return saved, saved.count()
 
 
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -83,6 +84,11 @@ def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
         return [job.result() for job in running]
 
 
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """:func:`map_concurrently` for a few different actions."""
+    return map_concurrently(spark, lambda action: action(), actions)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few Python tuples, such as one row per fold or trial."""
     fields = StructType.fromDDL(schema)
