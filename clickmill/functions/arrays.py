@@ -1,4 +1,4 @@
-"""Constant arrays and searches in them."""
+"""Array constants."""
 
 from __future__ import annotations
 
@@ -12,13 +12,3 @@ from pyspark.sql import functions as F
 def constant_array(values: Sequence[float], element_type: str) -> Column:
     """An array literal. ``lit`` would make one JVM call per element; Catalyst folds this into a constant."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
-
-
-def count_below(ascending: Column, length: int, value: Column) -> Column:
-    """How many entries of a sorted array lie below ``value``, by binary search."""
-    steps = F.lit([1 << power for power in reversed(range(length.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: F.when(F.get(ascending, found + step - 1) < value, found + step).otherwise(found),
-    )

@@ -35,16 +35,17 @@ def mean(value: Column, window: WindowSpec | None = None) -> Column:
 
 def variance(value: Column, window: WindowSpec | None = None) -> Column:
     """Sample variance: null for one value and exactly 0 for equal values."""
-    spread = F.when(_is_constant(value, window), 0.0).otherwise(over(F.var_samp(value), window))
-    return F.when(count(value, window) > 1, spread)
+    if window is not None:
+        return F.var_samp(value).over(window)
+    return F.when(F.count(value) > 1, F.when(_is_constant(value), 0.0).otherwise(F.var_samp(value)))
 
 
 def skew(value: Column, window: WindowSpec | None = None) -> Column:
     """Bias-adjusted sample skewness: null below three values and 0 for equal values."""
     n = count(value, window).cast("double")
-    adjusted = over(F.skewness(value), window) * F.try_divide(F.sqrt(n * (n - 1)), n - 2)
-    is_flat = _is_constant(value, window) | (F.abs(adjusted) < NEGLIGIBLE_SKEW)
-    return F.when(n > 2, F.when(is_flat, 0.0).otherwise(adjusted))
+    plain = F.when(~_is_constant(value), F.skewness(value)) if window is None else F.skewness(value).over(window)
+    adjusted = plain * F.try_divide(F.sqrt(n * (n - 1)), n - 2)
+    return F.when(n > 2, F.when(F.abs(adjusted) >= NEGLIGIBLE_SKEW, adjusted).otherwise(0.0))
 
 
 def distinct_count(value: Column, window: WindowSpec | None = None) -> Column:
@@ -79,8 +80,9 @@ def scaled_rate(positives: Column, clicks: Column, divisor: float = math.log(FUL
     return F.try_divide(positives, clicks) * F.least(F.lit(1.0), F.log(clicks) / divisor)
 
 
-def _is_constant(value: Column, window: WindowSpec | None) -> Column:
-    return over(F.min(value), window) == over(F.max(value), window)
+def _is_constant(value: Column) -> Column:
+    """Merging partial moments leaves rounding noise even for equal values. A window never merges."""
+    return F.min(value) == F.max(value)
 
 
 STATISTICS: dict[str, Statistic] = {
@@ -93,3 +95,5 @@ STATISTICS: dict[str, Statistic] = {
     "avgviewperdistinct": views_per_distinct,
     "confrate": confidence_rate,
 }
+# Over a window these would copy their large state into every row, so they are better looked up.
+BULKY_STATISTICS = ("approx_nunique",)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.weights import class_weight, sample_weight
 from clickmill.jobs import job
+from clickmill.jobs.profiles import describe_by_class
 from clickmill.operators.ordering import with_position
-from clickmill.operators.profiling import describe_columns
 from clickmill.operators.sampling import (
     fold_number,
     in_sample,
@@ -25,7 +25,7 @@ from clickmill.plans.feature_sets import ARRIVAL_ORDER
 from clickmill.session import map_concurrently
 from clickmill.sources.csv_tables import save_csv
 from clickmill.sources.score_files import submission_scores
-from clickmill.sources.tables import CLICK_COLUMNS, CLICK_KEY, CODES, LABEL, as_clicks, read_pool, read_table
+from clickmill.sources.tables import CLICK_COLUMNS, CLICK_KEY, LABEL, as_clicks, read_pool, read_table
 from clickmill.sources.workspace import Workspace
 
 # The submission that pseudo-labels come from unless another is named.
@@ -69,7 +69,7 @@ def split_by_class(
         "sampled_negatives": log.where(datasets.in_negative_sample(log, seed)),
     }
     positives, negatives, sample = map_concurrently(spark, lambda name: save_csv(workspace, name, tables[name]), tables)
-    summary = describe_columns(log, CODES, [LABEL]).collect()
+    summary = describe_by_class(spark, data_dir).collect()
     workspace.report("split_by_class", summary=[row.asDict() for row in sorted(summary)])
 
     marked = negatives.join(sample.select("row_id", F.lit(True).alias("sampled")), "row_id", "left")
@@ -82,10 +82,11 @@ def split_by_class(
 def halve_negatives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deal the negatives alternately into two CSV tables, each of which still spans the whole period."""
     workspace = Workspace(spark, out_dir)
-    negatives, n_negatives = _numbered(datasets.negatives(read_table(spark, data_dir, "train_log")))
+    negatives = with_position(datasets.negatives(read_table(spark, data_dir, "train_log")), ["row_id"])
     dealt = negatives.withColumn("half", (F.col("position") % 2).cast("int"))
     halves = save_csv(workspace, "negative_halves", dealt, partition_by=["half"])
-    workspace.report("halve_negatives", rows_per_half=[(n_negatives + 1) // 2, n_negatives // 2])
+    sizes = halves.agg(*(F.count_if(F.col("half") == half) for half in (0, 1))).first()
+    workspace.report("halve_negatives", rows_per_half=list(sizes))
     return halves.select("row_id", "position", "half", "ip", "click_time")
 
 

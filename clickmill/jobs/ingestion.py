@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.jobs import job
-from clickmill.sources.click_files import ingest, number_data_lines, read_lines
-from clickmill.sources.tables import read_table
+from clickmill.sources.click_files import as_logs, ingest, number_data_lines, read_lines
+from clickmill.sources.tables import read_pool, read_table
 from clickmill.sources.workspace import Workspace
 
 
@@ -22,6 +22,30 @@ def ingest_click_files(
     return ingest(Workspace(spark, out_dir), "ingested", _delivered_lines(spark, data_dir, csv_dir)).drop("line")
 
 
+@job
+def import_click_logs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    csv_dir: str | None = None,
+    chunk_rows: int = 10_000_000,
+) -> DataFrame:
+    """Turn delivered CSV click files into the ``train_log`` and ``test_log`` tables that the other jobs read.
+
+    Reports the folder to pass to them as ``data_dir``, and returns both logs as read back from it.
+    """
+    workspace = Workspace(spark, out_dir)
+    train, test = as_logs(ingest_click_files(spark, data_dir, workspace.root, csv_dir), chunk_rows)
+
+    def write(folder: str) -> None:
+        train.write.parquet(f"{folder}/train_log.parquet")
+        test.write.parquet(f"{folder}/test_log.parquet")
+
+    imported = workspace.publish("logs", write)
+    workspace.report("import_click_logs", data_dir=imported)
+    return read_pool(spark, imported).drop("log_no")
+
+
 @job
 def number_file_rows(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Give every data line its position within its file and over all files, to stand for source order."""

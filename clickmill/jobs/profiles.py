@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.clock import with_clock_fields
 from clickmill.jobs import job
+from clickmill.operators.narrowing import profile_integer_types
 from clickmill.operators.profiling import describe_columns, profile_codes, profile_group_sizes
-from clickmill.plans.feature_sets import RATE_GROUPINGS
-from clickmill.sources.tables import CODES, read_pool
+from clickmill.plans.feature_sets import MODEL_FEATURE_SETS, RATE_GROUPINGS
+from clickmill.sources.tables import CODES, LABEL, read_pool, read_table
 from clickmill.sources.workspace import Workspace
 
 
@@ -19,6 +20,19 @@ def describe_pooled_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_columns(with_clock_fields(read_pool(spark, data_dir)), (*CODES, "hour"))
 
 
+@job
+def describe_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact summary statistics of the five codes, for converting and other training clicks separately."""
+    return describe_columns(read_table(spark, data_dir, "train_log"), CODES, [LABEL])
+
+
+@job
+def feature_type_profile(spark: SparkSession, data_dir: str, feature_set: str = "hourly_pooled") -> DataFrame:
+    """The range of each whole-number feature and the narrowest type that holds it, to shrink a table safely."""
+    chosen = MODEL_FEATURE_SETS[feature_set]
+    return profile_integer_types(chosen.build(read_pool(spark, data_dir)).select(*chosen.columns))
+
+
 @job
 def group_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large and how uneven the groups are, for the eight groupings that conversion rates use."""

@@ -1,9 +1,5 @@
 WITH ${clicks}
 SELECT split, id, is_attributed, ip, app, device, os, channel, day, hour, minute, second,
-       count(channel) OVER (PARTITION BY ip, day, in_test_hh) AS nip_day_test_hh,
-       count(channel) OVER (PARTITION BY ip, day, hour) AS nip_day_hh,
-       count(channel) OVER (PARTITION BY ip, day, hour, os) AS nip_hh_os,
-       count(channel) OVER (PARTITION BY ip, day, hour, app) AS nip_hh_app,
-       count(channel) OVER (PARTITION BY ip, day, hour, device) AS nip_hh_dev,
+       ${hourly_counts},
        ${basic_counts}
 FROM clicks

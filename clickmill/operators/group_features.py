@@ -17,14 +17,13 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clickmill.functions.statistics import STATISTICS, Statistic
+from clickmill.functions.statistics import BULKY_STATISTICS, STATISTICS, Statistic
 from clickmill.operators.lookups import Lookup
-from clickmill.operators.slicing import SLICE, Slices, slice_groups
+from clickmill.operators.slicing import SLICE, Slices, slice_groups, task_count
 from clickmill.session import map_concurrently, run_together
 
 # Time order of pooled clicks: late rows take their place in time, and ties go to the training log.
@@ -99,17 +98,27 @@ def with_group_features(
 
     ``order`` must be unique and start with the time in seconds. Pass ``n_rows`` if it is known.
     """
-    windowed = [feature for feature in features if shuffle_key in feature.keys]
-    others = [feature for feature in features if shuffle_key not in feature.keys]
+    spark = rows.sparkSession
+    n_rows = rows.count() if n_rows is None else n_rows
+    windowed, looked_up = defaultdict(list), defaultdict(list)
+    for feature in features:
+        if shuffle_key in feature.keys and feature.statistic not in BULKY_STATISTICS:
+            windowed[(shuffle_key,)].append(feature)
+        else:
+            (windowed if feature.is_sequence else looked_up)[feature.key_set].append(feature)
+
+    def cut(keys: tuple[str, ...]) -> Slices:
+        return slice_groups(rows, keys, order, n_rows)
 
-    preparations = [partial(slice_groups, rows, [shuffle_key], order, n_rows) if windowed else Slices.none]
-    for keys, group in by_key_set(feature for feature in others if not feature.is_sequence).items():
-        preparations.append(partial(Lookup.prepare, rows, group_table(rows, group), keys))
-    slices, *lookups = run_together(rows.sparkSession, *preparations)
+    def look_up(keys: tuple[str, ...]) -> Lookup:
+        return Lookup.prepare(rows, group_table(rows, looked_up[keys]), keys, max_keys=n_rows)
 
-    result = _with_windows(rows, windowed, [shuffle_key], order, slices) if windowed else rows
-    for keys, group in by_key_set(feature for feature in others if feature.is_sequence).items():
-        result = _with_windows(result, group, keys, order, slice_groups(rows, keys, order, n_rows))
+    slicings, lookups = run_together(
+        spark, lambda: map_concurrently(spark, cut, windowed), lambda: map_concurrently(spark, look_up, looked_up)
+    )
+    result = rows
+    for (keys, group), slices in zip(windowed.items(), slicings, strict=True):
+        result = _with_windows(result, group, keys, order, slices, task_count(spark, n_rows))
     for lookup in lookups:
         result = lookup.attach(result, spread_by=order)
     return result.select(*rows.columns, *(feature.name for feature in features))
@@ -125,9 +134,10 @@ def with_learned_features(
     rows: DataFrame, learn_from: DataFrame, features: Sequence[Feature], spread_by: Sequence[str]
 ) -> DataFrame:
     """Add statistics computed on another table. Rows whose group it lacks get null."""
+    max_keys = learn_from.count()
     lookups = map_concurrently(
         rows.sparkSession,
-        lambda group: Lookup.prepare(rows, group_table(learn_from, group), group[0].keys),
+        lambda group: Lookup.prepare(rows, group_table(learn_from, group), group[0].keys, max_keys),
         by_key_set(features).values(),
     )
     for lookup in lookups:
@@ -143,28 +153,35 @@ def by_key_set(features: Iterable[Feature]) -> dict[tuple[str, ...], list[Featur
 
 
 def _with_windows(
-    rows: DataFrame, features: Sequence[Feature], shuffle_keys: Sequence[str], order: Sequence[str], slices: Slices
+    rows: DataFrame,
+    features: Sequence[Feature],
+    shuffle_keys: Sequence[str],
+    order: Sequence[str],
+    slices: Slices,
+    tasks: int,
 ) -> DataFrame:
-    placement = [*shuffle_keys, SLICE] if slices.n_cuts else list(shuffle_keys)
-    carriers = _Carriers(features if slices.n_cuts else (), dict(rows.dtypes))
+    placement = [*shuffle_keys, SLICE] if slices.cuts else list(shuffle_keys)
+    carriers = _Carriers(features if slices.cuts else (), dict(rows.dtypes))
     placed = rows
-    if slices.n_cuts:
-        placed = rows.withColumn(SLICE, slices.number)
-        for carried in carriers.tables(placed.where(slices.is_split), time=order[0]):
+    if slices.cuts:
+        placed = slices.assign(rows)
+        for carried in carriers.tables(placed.where(slices.is_split()), time=order[0]):
             placed = placed.unionByName(carried, allowMissingColumns=True)
 
-    columns = {}
+    # Clicks compress so well that adaptive execution, which goes by bytes, would leave cores idle here.
+    placed = placed.repartition(tasks, *placement)
     for keys, group in by_key_set(features).items():
         window = Window.partitionBy(*placement, *(key for key in keys if key not in shuffle_keys))
         if any(feature.is_sequence for feature in group):
-            window = window.orderBy(~carriers.is_click(), *order)
-        for feature in group:
-            compute = partial(_sequence_column, time=F.col(order[0])) if feature.is_sequence else _statistic_column
-            columns[feature.name] = compute(feature, window, carriers)
-    return placed.repartition(*placement).withColumns(columns).where(carriers.is_click()).select(*rows.columns, *columns)
+            window = window.orderBy(~carriers.is_click(), *order) if carriers else window.orderBy(*order)
+        # One key set at a time, so that its intermediate columns are gone before the next sort.
+        placed = placed.withColumns({one.name: _window_column(one, window, carriers, order[0]) for one in group})
+    return placed.where(carriers.is_click()).select(*rows.columns, *(feature.name for feature in features))
 
 
-def _statistic_column(feature: Feature, window: WindowSpec, carriers: _Carriers) -> Column:
+def _window_column(feature: Feature, window: WindowSpec, carriers: _Carriers, time: str) -> Column:
+    if feature.is_sequence:
+        return _sequence_column(feature, window, carriers, F.col(time))
     whole = window.rowsBetween(*_WHOLE)
     local = feature.aggregate(feature.value(), whole)
     if not carriers:

@@ -37,12 +37,15 @@ class Lookup:
     is_hot: Column | None
 
     @classmethod
-    def prepare(cls, rows: DataFrame, table: DataFrame, keys: Sequence[str], n_keys: int | None = None) -> Lookup:
-        """Size up ``table`` for a join to ``rows``. Without ``n_keys`` it is computed once and counted."""
-        if n_keys is None:
-            table, n_keys = checkpointed_with_count(table)
+    def prepare(cls, rows: DataFrame, table: DataFrame, keys: Sequence[str], max_keys: int | None = None) -> Lookup:
+        """Size up ``table`` for a join to ``rows``.
+
+        Unless a known bound ``max_keys`` already proves it small, the table is computed once and counted.
+        """
         limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-        return cls(table, tuple(keys), None if n_keys <= limit else slice_groups(rows, keys, ()).is_split)
+        if max_keys is None or max_keys > limit:
+            table, max_keys = checkpointed_with_count(table)
+        return cls(table, tuple(keys), None if max_keys <= limit else slice_groups(rows, keys, ()).is_split())
 
     def attach(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Add the table's values to every row; rows with an unknown key get nulls.

@@ -31,17 +31,17 @@ def with_running_totals(
     share a partition, so the result comes out sorted and files written from it follow ``order``.
     """
     slices = slices or slice_groups(rows, keys, order)
-    sliced = rows.withColumn(SLICE, slices.number)
+    sliced = slices.assign(rows)
     if keys:
         local = sliced.withColumns(_running_totals(amounts, [*keys, SLICE], order))
     else:
         placed = sliced.withColumn("_task", (F.col(SLICE) / SLICES_PER_TASK).cast("int"))
-        placed = placed.repartitionById((slices.n_cuts + 1) // SLICES_PER_TASK + 1, "_task")
+        placed = placed.repartitionById((len(slices.cuts) + 1) // SLICES_PER_TASK + 1, "_task")
         local = placed.withColumns(_running_totals(amounts, ["_task", SLICE], order)).drop("_task")
-    if slices.n_cuts == 0:
+    if not slices.cuts:
         return local.drop(SLICE)
 
-    sums = sliced.where(slices.is_split).groupBy(*keys, SLICE).agg(*(F.sum(a).alias(n) for n, a in amounts.items()))
+    sums = sliced.where(slices.is_split()).groupBy(*keys, SLICE).agg(*(F.sum(a).alias(n) for n, a in amounts.items()))
     across = _running_totals({f"_slices_{name}": F.col(name) for name in amounts}, [*keys, F.col(SLICE) > 0], [SLICE])
     carried = sums.withColumns(across).drop(*amounts)
     merged = {}
@@ -83,9 +83,10 @@ def with_previous_value(
     unique, and ``slices`` must have been cut from a table with the same ``order`` values.
     """
     slices = slices or slice_groups(rows, (), order)
-    placed = rows.withColumn("_ahead", F.explode(F.when(slices.closes, F.lit([0, 1])).otherwise(F.lit([0]))))
     return (
-        placed.withColumn(SLICE, slices.number + F.col("_ahead"))
+        slices.assign(rows)
+        .withColumn("_ahead", F.explode(F.sequence(F.lit(0), slices.closes().cast("int"))))
+        .withColumn(SLICE, F.col(SLICE) + F.col("_ahead"))
         .withColumn(name, F.lag(column).over(Window.partitionBy(SLICE).orderBy(*order)))
         .where(F.col("_ahead") == 0)
         .select(*rows.columns, name)

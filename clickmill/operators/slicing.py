@@ -11,17 +11,16 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
-
-from clickmill.functions.arrays import count_below
+from pyspark.sql.types import ArrayType, StructType
 
 SLICE = "_slice"
 
 ROWS_PER_TASK = 2_000_000
+MIN_ROWS_PER_TASK = 5_000
 MIN_TASKS = 8
-# With the next two, this bounds the sample and the cut points whatever the size of the table.
+# These three bound the sample and the cut points, whatever the size of the table.
 MAX_TASKS = 16_384
 SLICES_PER_TASK = 4
 SAMPLED_ROWS_PER_SLICE = 32
@@ -36,23 +35,56 @@ _EXACT_TIMES = {
 
 @dataclass(frozen=True)
 class Slices:
-    """Expressions that place a row in a slice of its group.
+    """Where the oversized groups of a table are cut. The default cuts nothing.
 
     Attributes:
-        is_split: whether the row's group was cut at all; it reads only the key columns.
-        number: 0 in a whole group; otherwise from 1, rising with the group's order.
-        closes: whether the row is itself a cut point, and so the last row of its slice.
-        n_cuts: the number of cut points in all groups together.
+        keys: the grouping columns.
+        hot_groups: the key hashes of the groups that are cut.
+        point_type: the key columns followed by the order columns.
+        cuts: the last point of each slice as JSON, in ascending order.
     """
 
-    is_split: Column
-    number: Column
-    closes: Column
-    n_cuts: int
-
-    @classmethod
-    def none(cls) -> Slices:
-        return cls(F.lit(False), F.lit(0), F.lit(False), 0)
+    keys: Sequence[str] = ()
+    hot_groups: Sequence[int] = ()
+    point_type: StructType | None = None
+    cuts: Sequence[str] = ()
+
+    def is_split(self) -> Column:
+        """Whether the row's group is cut. It reads only the key columns."""
+        if not self.cuts or not self.keys:
+            return F.lit(bool(self.cuts))
+        return F.xxhash64(*self.keys).isin(self.hot_groups)
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the column :data:`SLICE`: 0 in a whole group, otherwise from 1 and rising with the order.
+
+        This is a binary search with one projection per step. Unlike a lambda over the cuts, which Spark
+        would interpret, it stays within whole-stage code generation.
+        """
+        rows = rows.withColumn(SLICE, F.lit(0))
+        if not self.cuts:
+            return rows
+        rows = rows.withColumn("_point", F.when(self.is_split(), F.struct(*self.point_type.names)))
+        for power in reversed(range(len(self.cuts).bit_length())):
+            middles = self._as_array(self.cuts[2**power - 1 :: 2 ** (power + 1)])
+            goes_right = F.when(F.get(middles, SLICE) < F.col("_point"), 1).otherwise(0)
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + goes_right)
+        return rows.withColumn(SLICE, F.col(SLICE) + F.isnotnull("_point").cast("int")).drop("_point")
+
+    def closes(self) -> Column:
+        """Whether a row from :meth:`assign` is itself a cut point, and so the last row of its slice."""
+        if not self.cuts:
+            return F.lit(False)
+        return F.get(self._as_array(self.cuts), F.col(SLICE) - 1).eqNullSafe(F.struct(*self.point_type.names))
+
+    def _as_array(self, points: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(self.point_type), _EXACT_TIMES)
+
+
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should share the sorting of ``n_rows``: one per core, and more as the table grows."""
+    one_per_core = min(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK)
+    return max(1, one_per_core, math.ceil(n_rows / ROWS_PER_TASK))
 
 
 def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None) -> Slices:
@@ -62,29 +94,22 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_r
     rows that tie in the first order column is cut too. Pass ``n_rows`` if it is already known.
     """
     n_rows = rows.count() if n_rows is None else n_rows
-    if keys and n_rows <= SMALL_TABLE_ROWS:
-        return Slices.none()
-    parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(MAX_TASKS, max(MIN_TASKS, parallelism, math.ceil(n_rows / ROWS_PER_TASK)))
+    if n_rows == 0 or (keys and n_rows <= SMALL_TABLE_ROWS):
+        return Slices()
+    tasks = min(MAX_TASKS, max(MIN_TASKS, task_count(rows.sparkSession, n_rows)))
     sample_size = min(n_rows, tasks * SLICES_PER_TASK * SAMPLED_ROWS_PER_SLICE)
-    stride = max(1, math.ceil(sample_size / (tasks * SLICES_PER_TASK)))
-
-    point = F.struct(*keys, *order)
-    group = F.xxhash64(*keys) if keys else F.lit(0)
-    sample = rows.select(group.alias("group"), point.alias("point")).sample(sample_size / max(1, n_rows), seed=0)
-    every_stride = F.filter(F.sort_array(F.collect_list("point")), lambda _, index: (index + 1) % stride == 0)
-    cuts = (
-        sample.groupBy("group")
-        .agg(F.count("*").alias("n"), every_stride.alias("points"))
-        .where(F.col("n") > (stride * SLICES_PER_TASK if keys else 0))
-        .agg(F.collect_list("group").alias("groups"), F.sort_array(F.flatten(F.collect_list("points"))).alias("points"))
-        .select("groups", F.size("points").alias("n"), F.to_json("points", _EXACT_TIMES).alias("json"))
+    stride = math.ceil(sample_size / (tasks * SLICES_PER_TASK))
+
+    sample = rows.select(*keys, *order).sample(sample_size / n_rows, seed=0)
+    ascending = F.sort_array(F.collect_list(F.struct(*keys, *order)))
+    hot_groups, cuts = (
+        sample.groupBy((F.xxhash64(*keys) if keys else F.lit(0)).alias("_group"))
+        .agg(F.count("*").alias("_rows"), F.filter(ascending, lambda _, at: (at + 1) % stride == 0).alias("_cuts"))
+        .where(F.col("_rows") > (stride * SLICES_PER_TASK if keys else 0))
+        .agg(
+            F.collect_list("_group"),
+            F.transform(F.sort_array(F.flatten(F.collect_list("_cuts"))), lambda cut: F.to_json(cut, _EXACT_TIMES)),
+        )
         .first()
     )
-    if cuts.n == 0:
-        return Slices.none()
-
-    points = F.from_json(F.lit(cuts.json), ArrayType(sample.schema["point"].dataType), _EXACT_TIMES)
-    is_split = group.isin(cuts.groups) if keys else F.lit(True)
-    below = count_below(points, cuts.n, point)
-    return Slices(is_split, F.when(is_split, below + 1).otherwise(0), F.get(points, below).eqNullSafe(point), cuts.n)
+    return Slices(tuple(keys), hot_groups, sample.schema, cuts)

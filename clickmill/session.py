@@ -31,6 +31,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # A wide feature set, or one chunk of a stream, generates more classes than the default cache holds.
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("clickmill").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -13,6 +13,7 @@ from clickmill.operators.lookups import attach_lookup
 from clickmill.operators.ordering import with_position, with_running_totals
 from clickmill.operators.slicing import slice_groups
 from clickmill.session import checkpointed, checkpointed_with_count
+from clickmill.sources.tables import CLICK_COLUMNS, LABEL
 from clickmill.sources.workspace import Workspace
 
 MAX_ID = 2**32 - 1
@@ -128,6 +129,30 @@ def ingest(workspace: Workspace, name: str, lines: DataFrame) -> DataFrame:
     return stored()
 
 
+def as_logs(clicks: DataFrame, chunk_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Make a training log of the valid labelled lines and a test log of those with only a ``click_id``.
+
+    Training clicks are numbered in source order. A ``click_id`` that was delivered more than once keeps its
+    first line, because a submission has one score per id. Each log is cut into chunks of ``chunk_rows``.
+    """
+    valid = clicks.where("valid")
+    chunk_no = F.expr(f"int(position div {int(chunk_rows)})").alias("chunk_no")
+    train = with_position(valid.dropna(subset=LABEL), ["path", "line_no"]).select(
+        F.col("position").alias("row_id"),
+        *CLICK_COLUMNS,
+        F.lit(None).cast("timestamp_ntz").alias("attributed_time"),
+        LABEL,
+        chunk_no,
+    )
+    first_lines = (
+        valid.where(F.isnull(LABEL) & F.isnotnull("click_id"))
+        .groupBy("click_id")
+        .agg(F.min(F.struct("path", "line_no", *CLICK_COLUMNS)).alias("first"))
+        .select("click_id", "first.*")
+    )
+    return train, with_position(checkpointed(first_lines), ["click_id"]).select("click_id", *CLICK_COLUMNS, chunk_no)
+
+
 def number_data_lines(lines: DataFrame) -> DataFrame:
     """Give each line after a header its ``file_position`` and its ``position`` over all files by path."""
     content, n_lines = checkpointed_with_count(content_lines(lines).select("path", "line_no"))

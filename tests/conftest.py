@@ -48,7 +48,8 @@ def workspace(spark, tmp_path):
 
 @pytest.fixture
 def always_slice(monkeypatch):
-    """Cut hot groups even in tiny tables."""
+    """Cut hot groups and spread them over several tasks, even in tiny tables."""
+    monkeypatch.setattr(slicing, "MIN_ROWS_PER_TASK", 1)
     monkeypatch.setattr(slicing, "SMALL_TABLE_ROWS", 0)
 
 

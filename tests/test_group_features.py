@@ -1,5 +1,6 @@
 import math
 from datetime import datetime
+from itertools import pairwise
 
 import pandas as pd
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from clickmill.functions import statistics
 from clickmill.functions.clock import with_clock_fields
 from clickmill.jobs.features import approx_distinct_features
+from clickmill.operators import slicing
 from clickmill.operators.group_features import Feature, with_group_features
 from clickmill.plans.feature_sets import BEHAVIOURAL, DIVERSITY, HOURLY_POOLED, per
 from clickmill.session import small_table
@@ -79,16 +81,13 @@ def test_custom_statistics_text_values_and_a_nullable_shuffle_key(spark, awkward
     assert (found.device_cumcount == found.groupby("device").cumcount()).all()
 
 
-def test_copies_of_one_click_in_one_second_are_spread_over_tasks(spark):
+def test_copies_of_one_click_in_one_second_are_spread_over_tasks(spark, monkeypatch):
     n = 210_000
     copies = F.col("id") % 3 == 0
     rows = spark.range(n).withColumns({"ip": F.when(copies, -1).otherwise(F.col("id") % 5_000), "time": F.lit(7)})
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        found = with_group_features(rows, [per("ip", "count"), per("ip", "cumcount")], order=["time", "id"])
-        hot = frame(found.withColumn("task", F.spark_partition_id())).query("ip == -1")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    monkeypatch.setattr(slicing, "ROWS_PER_TASK", n // 10)
+    found = with_group_features(rows, [per("ip", "count"), per("ip", "cumcount")], order=["time", "id"])
+    hot = frame(found.withColumn("task", F.spark_partition_id())).query("ip == -1")
     assert (hot.ip_count == 70_000).all()
     assert (hot.ip_cumcount == hot.id // 3).all()
     assert hot.task.value_counts().max() < len(hot) / 2
@@ -97,7 +96,8 @@ def test_copies_of_one_click_in_one_second_are_spread_over_tasks(spark):
 def test_clicks_are_shuffled_once_however_many_features_there_are(spark, tiny_dir):
     for feature_set in (HOURLY_POOLED, BEHAVIOURAL):
         plan = plan_of(feature_set.build(read_pool(spark, tiny_dir)))
-        assert plan.count("Exchange hashpartitioning") == 1
+        shuffled = [below for line, below in pairwise(plan.splitlines()) if "- Exchange" in line]
+        assert sum("HashAggregate" not in operator for operator in shuffled) == 1
         assert "attributed_time" not in plan
 
 
@@ -114,8 +114,12 @@ def test_malformed_features_are_refused(arguments):
         Feature(*arguments)
 
 
-def test_estimated_distinct_counts_are_close_and_equal_within_a_group(spark, small_dir):
-    found = frame(approx_distinct_features(spark, small_dir)).merge(frame(read_pool(spark, small_dir)))
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+def test_estimated_distinct_counts_are_close_and_equal_within_a_group(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    found = frame(approx_distinct_features(spark, data_dir))
+    assert found.notna().all(axis=None)
+    found = found.merge(frame(read_pool(spark, data_dir)))
     definitions = {
         "x0": (["ip"], "channel"),
         "x3": (["ip"], "app"),

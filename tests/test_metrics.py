@@ -4,6 +4,7 @@ import pytest
 from clickmill.jobs import evaluation
 from clickmill.operators.ensembles import rank_blend, weighted_blend
 from clickmill.operators.metrics import approx_roc_auc, overall_auc, roc_auc
+from clickmill.operators.narrowing import narrowed
 from clickmill.operators.profiling import describe, describe_columns, profile_group_sizes
 from clickmill.session import small_table
 from tests.helpers import frame, pairwise_auc, table
@@ -75,6 +76,14 @@ def test_mean_group_size_is_rounded_half_to_even(spark):
     assert profile_group_sizes(nine_rows_in_eight_groups, [["key"]]).first() == ("key", 8, 1, 2, 1.12, 1.0)
 
 
+def test_narrowing_picks_the_smallest_type_and_changes_no_value(spark):
+    rows = [(-128, 128, 70_000, 2**31, None, 0.5), (127, 0, None, 0, None, 1.5)]
+    wide = small_table(spark, rows, "a bigint, b int, c bigint, d bigint, e int, f double")
+    narrow = narrowed(wide)
+    assert [kind for _, kind in narrow.dtypes] == ["tinyint", "smallint", "int", "bigint", "tinyint", "double"]
+    assert narrow.collect() == rows
+
+
 def test_blends(spark):
     schema = "id int, model string, score double"
     one_model = small_table(spark, [(n, "a", score) for n, score in enumerate([0.1, 0.5, 0.5, 0.9])], schema)

@@ -4,18 +4,18 @@ from pyspark.sql import functions as F
 
 from clickmill.operators.lookups import attach_lookup
 from clickmill.operators.ordering import cut_at_ranks, with_position, with_previous_value, with_running_totals
-from clickmill.operators.slicing import slice_groups
+from clickmill.operators.slicing import SLICE, slice_groups
 from clickmill.session import small_table
 from tests.helpers import frame, plan_of
 
 
 def test_only_oversized_groups_are_cut_and_their_slices_follow_the_order(spark):
     rows = spark.range(90_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 1_000))
-    sliced = frame(rows.withColumn("slice", slice_groups(rows, ["key"], ["id"]).number)).sort_values("id")
+    sliced = frame(slice_groups(rows, ["key"], ["id"]).assign(rows)).sort_values("id")
     hot = sliced[sliced.key.isna()]
-    assert (sliced.dropna().slice == 0).all()
-    assert hot.slice.is_monotonic_increasing
-    assert hot.slice.value_counts().max() < len(sliced) / 8
+    assert (sliced.dropna()[SLICE] == 0).all()
+    assert hot[SLICE].is_monotonic_increasing
+    assert hot[SLICE].value_counts().max() < len(sliced) / 8
 
 
 @pytest.mark.parametrize("n", [0, 1, 2, 5_000])
