@@ -1,3 +1 @@
 """Click-log feature engineering and conversion modelling on Apache Spark."""
-
-__version__ = "0.1.0"

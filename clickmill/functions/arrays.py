@@ -1,4 +1,4 @@
-"""Array constants."""
+"""Constant arrays, and sums along an array."""
 
 from __future__ import annotations
 
@@ -9,6 +9,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def constant_array(values: Sequence[float], element_type: str) -> Column:
+def constant_array(values: Sequence, element_type: str) -> Column:
     """An array literal. ``lit`` would make one JVM call per element; Catalyst folds this into a constant."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def array_sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def running_sums(values: Column, start: Column) -> Column:
+    """``start`` plus the first value, plus the first two values, and so on."""
+    sums = F.aggregate(values, F.array(start), lambda found, value: F.array_prepend(found, found[0] + value))
+    return F.slice(F.reverse(sums), 2, F.size(values))

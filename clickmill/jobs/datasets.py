@@ -14,7 +14,6 @@ from clickmill.operators.sampling import (
     in_sample,
     in_samples,
     in_tail,
-    row_range,
     share_down,
     share_rounded,
     share_up,
@@ -35,14 +34,17 @@ UNLABELLED = 99
 
 
 @job
-def read_row_range(spark: SparkSession, data_dir: str, start: int | None = None, length: int | None = None) -> DataFrame:
+def read_row_range(
+    spark: SparkSession, data_dir: str, start: int | None = None, length: int | None = None
+) -> DataFrame:
     """Load ``length`` clicks from 0-based position ``start``. The default is a recent fifth of the log."""
     log = read_table(spark, data_dir, "train_log")
     if start is None or length is None:
         n_rows = log.count()
         start = max(share_down(110, 185)(n_rows) - 1, 0) if start is None else start
         length = share_down(40, 185)(n_rows) if length is None else length
-    return row_range(log, "row_id", start, length).select("row_id", "position", *CLICK_COLUMNS, LABEL)
+    chosen = with_position(datasets.log_range(log, start, start + length), ["row_id"])
+    return chosen.select("row_id", (F.col("position") + start).alias("position"), *CLICK_COLUMNS, LABEL)
 
 
 @job
@@ -101,10 +103,13 @@ def block_negatives(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 @job
-def build_named_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None, dataset: str = "set20") -> DataFrame:
+def build_named_dataset(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, dataset: str = "set20"
+) -> DataFrame:
     """Write one of the seven named training sets as CSV and return it as read back."""
     rows = datasets.numbered_dataset(read_table(spark, data_dir, "train_log"), dataset)
-    return save_csv(Workspace(spark, out_dir), f"datasets/{dataset}", rows.select("row_id", "position", *CLICK_COLUMNS, LABEL))
+    rows = rows.select("row_id", "position", *CLICK_COLUMNS, LABEL)
+    return save_csv(Workspace(spark, out_dir), f"datasets/{dataset}", rows)
 
 
 @job
@@ -161,7 +166,8 @@ def augment_with_pseudo(spark: SparkSession, data_dir: str, submission: str = BE
     is_pseudo = F.col("split") == "test"
     role = F.when(~is_pseudo & in_tail(train, "id", share_up(1, 10)), "valid").otherwise("fit")
     clicks = train.unionByName(as_clicks(read_pseudo_labelled(spark, data_dir, submission)))
-    return clicks.select(*CLICK_KEY, *CLICK_COLUMNS, F.col(LABEL).alias("label"), role.alias("role"), is_pseudo.alias("is_pseudo"))
+    added = {"label": F.col(LABEL), "role": role, "is_pseudo": is_pseudo}
+    return clicks.withColumns(added).select(*CLICK_KEY, *CLICK_COLUMNS, *added)
 
 
 @job

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from clickmill.jobs import job
 from clickmill.learning.boosting import fit_trees
 from clickmill.learning.cross_validation import CrossValidation, fold_report, with_fold_scores
-from clickmill.learning.inputs import ClassCounts, Predictors
+from clickmill.learning.inputs import Predictors
 from clickmill.learning.stacking import fit_logistic, logistic_score
 from clickmill.operators.ensembles import rank_blend, score_matrix, weighted_blend
 from clickmill.operators.profiling import describe_columns
 from clickmill.plans import presets
-from clickmill.session import checkpointed, run_together
+from clickmill.session import materialized, run_together
 from clickmill.sources.csv_tables import save_submission, submission_of
 from clickmill.sources.score_files import OOF, model_inventory, model_scores
 from clickmill.sources.tables import CLICK_KEY, LABEL, read_pool, read_table, unpool
@@ -32,7 +32,7 @@ def blend_weighted(
     """Blend submission files by fixed ``weights`` into a new one. A click that any of them lacks gets null."""
     blend = weighted_blend(_submissions(spark, data_dir), "click_id", weights or BLEND_WEIGHTS)
     clicks = read_table(spark, data_dir, "test_log").select("click_id")
-    blended = checkpointed(clicks.join(blend.withColumnRenamed("score", LABEL), "click_id", "left"))
+    blended = materialized(clicks.join(blend.withColumnRenamed("score", LABEL), "click_id", "left"))
     save_submission(Workspace(spark, out_dir), "blend", blended, decimals=3)
     return blended
 
@@ -61,12 +61,11 @@ def stack_logistic(
     columns = {f"x{index}": model for index, model in enumerate(models)}
     label = F.max(F.when(F.col("model") == models[0], F.col(LABEL))).alias(LABEL)
     matrix = score_matrix(_model_scores(spark, data_dir), CLICK_KEY, columns, label)
-    matrix = checkpointed(matrix.dropna(subset=list(columns)))
+    matrix = materialized(matrix.dropna(subset=list(columns)))
     train, test = unpool(matrix)
 
     def fit() -> list[float] | None:
-        counts = ClassCounts.of(train)
-        return fit_logistic(train, list(columns)) if counts.positives and counts.negatives else None
+        return fit_logistic(train, list(columns)) if train.select(LABEL).distinct().count() == 2 else None
 
     def summarise() -> list[dict]:
         summary = describe_columns(matrix, [*columns, LABEL], ["split"]).where(F.col("n") > 0)
@@ -95,15 +94,15 @@ def stack_trees(
         raise ValueError(f"no model has both {OOF.file_of('MODEL')} and its test file")
     rows, predictors = complete_score_rows(read_pool(spark, data_dir), scores, models)
     train, test = unpool(rows)
-    folds = CrossValidation(train, predictors, folds=3)
+    folds = CrossValidation(train, predictors, n_folds=3)
     settings = presets.STACKER.within(rounds)
     [fold_models], refitted = run_together(
         spark, lambda: folds.fit([settings]), lambda: fit_trees(train, predictors, settings)
     )
 
-    scored = with_fold_scores(train.withColumn("fold", folds.fold), fold_models)
+    scored = with_fold_scores(train.withColumn("fold", folds.fold_number), fold_models)
     scored = scored.unionByName(refitted.score(test), allowMissingColumns=True)
-    scored = checkpointed(scored.select(*CLICK_KEY, LABEL, "fold", "score"))
+    scored = materialized(scored.select(*CLICK_KEY, LABEL, "fold", "score"))
     workspace.report("stack_trees", models=models, **fold_report(scored))
     save_submission(workspace, f"stack_trees_{len(models)}_models", submission_of(scored), decimals=3)
     return scored
@@ -112,11 +111,12 @@ def stack_trees(
 def complete_score_rows(clicks: DataFrame, scores: DataFrame, models: Sequence[str]) -> tuple[DataFrame, Predictors]:
     """The clicks that every model scores, computed once, and those scores as a meta-model's predictors."""
     names = tuple(_score_columns(models))
-    return checkpointed(_matrix(clicks, scores, models).dropna(subset=names)), Predictors(numeric=names)
+    return materialized(_matrix(clicks, scores, models).dropna(subset=names)), Predictors(numeric=names)
 
 
 def _matrix(clicks: DataFrame, scores: DataFrame, models: Sequence[str]) -> DataFrame:
-    return clicks.select(*CLICK_KEY, LABEL).join(score_matrix(scores, CLICK_KEY, _score_columns(models)), list(CLICK_KEY))
+    matrix = score_matrix(scores, CLICK_KEY, _score_columns(models))
+    return clicks.select(*CLICK_KEY, LABEL).join(matrix, list(CLICK_KEY))
 
 
 def _score_columns(models: Sequence[str]) -> dict[str, str]:

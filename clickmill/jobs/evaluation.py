@@ -36,7 +36,8 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of every out-of-fold and test score file, to compare them before stacking."""
     scores = model_scores(read_table(spark, data_dir, "oof_scores"), read_table(spark, data_dir, "oof_test_scores"))
-    return describe(scores.drop("model").distinct(), ["split", "path"], "score").select("split", "path", *SUMMARY_COLUMNS)
+    summary = describe(scores.select("split", "path", "id", "score").distinct(), ["split", "path"], "score")
+    return summary.select("split", "path", *SUMMARY_COLUMNS)
 
 
 @job

@@ -12,7 +12,7 @@ from clickmill.plans import feature_sets
 from clickmill.plans.datasets import named_dataset
 from clickmill.plans.feature_sets import FeatureSet
 from clickmill.sources.feature_store import FeatureCache, backfill, feature_table_name, save_feature_table
-from clickmill.sources.tables import CLICK_KEY, CODES, pool, read_pool, read_table
+from clickmill.sources.tables import CLICK_KEY, CODES, pool, read_logs, read_pool
 from clickmill.sources.workspace import Workspace
 
 
@@ -25,7 +25,8 @@ def feature_table_reload(
     feature_set: str = "behavioural",
 ) -> DataFrame:
     """Build a feature set for a named training set and the test log, save both tables, and reload them."""
-    clicks = pool(named_dataset(read_table(spark, data_dir, "train_log"), dataset), read_table(spark, data_dir, "test_log"))
+    train, test = read_logs(spark, data_dir)
+    clicks = pool(named_dataset(train, dataset), test)
     features = feature_sets.MODEL_FEATURE_SETS[feature_set].build(clicks)
     return save_feature_table(Workspace(spark, out_dir), feature_table_name(dataset, feature_set), features)
 

@@ -20,7 +20,7 @@ from clickmill.operators.sampling import in_tail, share_up
 from clickmill.plans import feature_sets
 from clickmill.plans.feature_sets import AD_CODES, RATE_GROUPINGS, VISITOR, per
 from clickmill.plans.tokens import with_tokens
-from clickmill.sources.tables import CLICK_KEY, LABEL, pool, read_pool, read_table, unpool
+from clickmill.sources.tables import CLICK_KEY, LABEL, pool, read_logs, read_pool, read_table, unpool
 
 VISITOR_BUCKETS = 2**26
 
@@ -122,7 +122,8 @@ def next_click_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         per(VISITOR, "nextclick", alias="visitor_gap"),
         per(VISITOR, "nextclick_filled", alias="visitor_gap_filled"),
     )
-    return aggregate_specs(spark, data_dir, gaps).withColumn("visitor_gap_wrapped", F.col("visitor_gap") % SECONDS_PER_DAY)
+    wrapped = F.col("visitor_gap") % SECONDS_PER_DAY
+    return aggregate_specs(spark, data_dir, gaps).withColumn("visitor_gap_wrapped", wrapped)
 
 
 @job
@@ -159,9 +160,9 @@ def confidence_rates_for_holdout(spark: SparkSession, data_dir: str) -> DataFram
 
     No click's own label reaches its rates, so validation on them is honest.
     """
-    train = read_table(spark, data_dir, "train_log")
+    train, test = read_logs(spark, data_dir)
     validates = in_tail(train, "row_id", share_up(5, 100))
-    held_out = pool(train.where(validates), read_table(spark, data_dir, "test_log"))
+    held_out = pool(train.where(validates), test)
     rated = with_learned_features(held_out, train.where(~validates), feature_sets.CONFIDENCE_RATES, CLICK_KEY)
     split = F.when(F.col("split") == "train", "valid").otherwise("test").alias("split")
     return rated.select(split, "id", LABEL, *(rate.name for rate in feature_sets.CONFIDENCE_RATES))
@@ -170,7 +171,7 @@ def confidence_rates_for_holdout(spark: SparkSession, data_dir: str) -> DataFram
 @job
 def lookup_ip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each test click its ip's activity in the training log; null for an ip never seen there."""
-    train, test = read_table(spark, data_dir, "train_log"), read_table(spark, data_dir, "test_log")
+    train, test = read_logs(spark, data_dir)
     counted = with_learned_features(test, train, [feature_sets.CLICKS_BY_IP], ["click_id"])
     return counted.select("click_id", "ip", "clicks_by_ip")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickmill.jobs import job
 from clickmill.operators.ensembles import align_by_position
 from clickmill.operators.lookups import attach_lookup
-from clickmill.session import checkpointed, map_concurrently
+from clickmill.session import map_concurrently, materialized
 from clickmill.sources.csv_tables import save_csv, save_submission
 from clickmill.sources.score_files import (
     OOF,
@@ -34,7 +34,7 @@ def write_submission(
 ) -> DataFrame:
     """Write a score per test click in full (gzipped), to 9 and to 3 decimals, and read all three back."""
     workspace = Workspace(spark, out_dir)
-    scores = checkpointed(_scored_test_log(spark, data_dir, submission).select("click_id", LABEL))
+    scores = materialized(_scored_test_log(spark, data_dir, submission).select("click_id", LABEL))
     formats = {"score_full": {"gzip": True}, "score_9": {"decimals": 9}, "score_3": {"decimals": 3}}
 
     def write(name: str) -> DataFrame:
@@ -79,7 +79,7 @@ def pair_prediction_files(
         tables = read_table(spark, data_dir, "oof_scores"), read_table(spark, data_dir, "oof_test_scores")
         place = export_score_folders(workspace, "score_files", *tables)
     scores = model_scores(*map_concurrently(spark, lambda folder: scan_score_folder(place, folder), (OOF, OOF_TEST)))
-    models = checkpointed(model_inventory(scores))
+    models = materialized(model_inventory(scores))
     save_csv(workspace, "reports/unpaired_files", models.where(~F.col("paired")).select("lone_path"))
     paired = attach_lookup(scores, models.select("model", "paired"), ["model"], CLICK_KEY).where("paired")
     return paired.select("model", *CLICK_KEY, "score").distinct()
@@ -94,8 +94,9 @@ def align_scores_by_position(spark: SparkSession, data_dir: str, out_dir: str |
     """
     workspace = Workspace(spark, out_dir)
     lines, test = read_table(spark, data_dir, "score_vectors"), read_table(spark, data_dir, "test_log")
-    aligned = checkpointed(align_by_position(lines, test, "click_id"))
-    accepted = aligned.where("accepted").select("click_id", F.col("score").alias(LABEL), F.url_encode("path").alias("file"))
+    aligned = materialized(align_by_position(lines, test, "click_id"))
+    file_name = F.url_encode("path").alias("file")
+    accepted = aligned.where("accepted").select("click_id", F.col("score").alias(LABEL), file_name)
     save_csv(workspace, "submissions/aligned", accepted, partition_by=["file"])
     rejected = aligned.where(~F.col("accepted")).groupBy("path").agg(F.count("*").alias("n_lines"))
     save_csv(workspace, "reports/rejected_files", rejected)

@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.arrays import constant_array
+from clickmill.functions.arrays import array_sum, constant_array, running_sums
 from clickmill.functions.weights import class_weight, sigmoid
 from clickmill.learning.inputs import ColumnLayout, Examples, Layout, Predictors
 from clickmill.operators.metrics import roc_auc
@@ -29,9 +29,11 @@ from clickmill.sources.workspace import Workspace
 MAX_DEPTH = 30
 MAX_BINS_TO_MERGE = 32
 # Every tree level is a Spark job, so partitions smaller than this cost more to schedule than to process.
-MIN_ROWS_PER_TASK = 125_000
+MIN_ROWS_PER_TASK = 64_000
 # MLlib does not shrink a model's first tree. Halving later legs keeps their first trees from overshooting.
 LATER_LEG_SCALE = 0.5
+# With validation, training pauses at least this often to look at the curve.
+MAX_LEG_ROUNDS = 50
 CHECKPOINT_EVERY_ROUNDS = 25
 
 
@@ -84,20 +86,22 @@ class Leg:
         """Add ``_steps``: what each round adds to the row's log-odds, which is twice MLlib's margin."""
         # The debug text is MLlib's only public view of leaf values. It lists them in leaf-index order.
         described = re.split(r"^  Tree \d+", self.trees.toDebugString, flags=re.MULTILINE)[1:]
-        steps = []
-        for index, weight in enumerate(self.trees.treeWeights[: self.rounds]):
-            values = [2 * self.scale * weight * float(leaf) for leaf in re.findall(r"Predict: (\S+)", described[index])]
-            steps.append(constant_array(values, "double")[F.col("_leaves")[index].cast("int")])
+        values = [
+            [2 * self.scale * weight * float(leaf) for leaf in re.findall(r"Predict: (\S+)", tree)]
+            for tree, weight in zip(described, self.trees.treeWeights, strict=True)
+        ]
+        per_tree = constant_array(values[: self.rounds], "array<double>")
+        reached = F.slice(vector_to_array("_leaves"), 1, self.rounds)
+        steps = F.zip_with(per_tree, reached, lambda leaves, leaf: leaves[leaf.cast("int")])
         routed = self.trees.transform(vectors, {self.trees.leafCol: "_leaves"})
-        routed = routed.withColumn("_leaves", vector_to_array("_leaves"))
-        return routed.select(*vectors.columns, F.array(*steps).alias("_steps"))
+        return routed.select(*vectors.columns, steps.alias("_steps"))
 
     def added_to(self, vectors: DataFrame) -> DataFrame:
         """Add this leg's share to the column ``_log_odds``."""
         if self.rounds == self.trees.getNumTrees:
             scored, share = self.trees.transform(vectors), 2 * self.scale * vector_to_array("rawPrediction")[1]
         else:
-            scored, share = self.with_steps(vectors), _total(F.col("_steps"))
+            scored, share = self.with_steps(vectors), array_sum(F.col("_steps"))
         return scored.withColumn("_log_odds", F.col("_log_odds") + share).select(*vectors.columns)
 
 
@@ -126,8 +130,11 @@ class BoostedTrees:
 
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
         """Add each row's conversion probability."""
-        scored = self._with_log_odds(self.layout.apply(rows))
-        return scored.select(*rows.columns, sigmoid(F.col("_log_odds")).alias(name))
+        return self.score_vectors(self.layout.apply(rows), name).select(*rows.columns, name)
+
+    def score_vectors(self, vectors: DataFrame, name: str = "score") -> DataFrame:
+        """Like :meth:`score`, for rows that already have this model's ``features``."""
+        return self._with_log_odds(vectors).select(*vectors.columns, sigmoid(F.col("_log_odds")).alias(name))
 
     def extended(self, examples: Examples, settings: TreeSettings, rounds: int) -> BoostedTrees:
         """This model, unchanged, followed by ``rounds`` more rounds fitted on ``examples`` of its layout."""
@@ -139,7 +146,7 @@ class BoostedTrees:
         if self.legs:
             weight = weight * F.abs(F.col(LABEL) - sigmoid(F.col("_log_odds")))
         weighted = self._with_log_odds(examples.vectors).withColumn("weight", weight)
-        total_weight = examples.counts.negatives + examples.counts.positives * settings.positive_weight
+        total_weight = examples.n_negatives + examples.n_positives * settings.positive_weight
         learner = GBTClassifier(
             labelCol=LABEL,
             weightCol="weight",
@@ -158,14 +165,14 @@ class BoostedTrees:
         trees = learner.fit(weighted.coalesce(math.ceil(examples.n_vectors / MIN_ROWS_PER_TASK)))
         return replace(self, legs=(*self.legs, Leg(trees, rounds, LATER_LEG_SCALE if self.legs else 1.0)))
 
-    def auc_by_round(self, rows: DataFrame, first_leg: int = 0) -> list[float | None]:
-        """The exact AUC of the model cut after each round, with one pass over ``rows`` per leg."""
+    def auc_by_round(self, examples: Examples, first_leg: int = 0) -> list[float | None]:
+        """The exact AUC of the model cut after each round, with one pass over the examples per leg."""
         aucs = []
         for index, leg in enumerate(self.legs[first_leg:], first_leg):
-            stepped = leg.with_steps(replace(self, legs=self.legs[:index])._with_log_odds(self.layout.apply(rows)))
-            so_far = [" + ".join(["_log_odds", *(f"_steps[{i}]" for i in range(n + 1))]) for n in range(leg.rounds)]
-            staged = stepped.select(LABEL, F.posexplode(F.expr(f"array({', '.join(so_far)})")).alias("step", "score"))
-            by_step = {row.step: row.auc for row in roc_auc(staged, ["step"]).collect()}
+            stepped = leg.with_steps(replace(self, legs=self.legs[:index])._with_log_odds(examples.vectors))
+            so_far = running_sums(F.col("_steps"), F.col("_log_odds"))
+            staged = stepped.select(LABEL, "copies", F.posexplode_outer(so_far).alias("step", "score"))
+            by_step = {row.step: row.auc for row in roc_auc(staged, ["step"], copies="copies").collect()}
             aucs += [by_step.get(step) for step in range(leg.rounds)]
         return aucs
 
@@ -185,7 +192,7 @@ class BoostedTrees:
         if path is None:
             return None
         saved = workspace.read_json(f"{path}/model.json")
-        legs = (Leg(GBTClassificationModel.load(f"{path}/leg-{index}"), **leg) for index, leg in enumerate(saved["legs"]))
+        legs = (Leg(GBTClassificationModel.load(f"{path}/leg-{at}"), **leg) for at, leg in enumerate(saved["legs"]))
         return cls(ColumnLayout.from_json(saved["layout"]), tuple(legs))
 
     def _with_log_odds(self, vectors: DataFrame) -> DataFrame:
@@ -230,12 +237,12 @@ def fit_trees(rows: DataFrame, predictors: Predictors, settings: TreeSettings) -
 
 
 def fit_until_stalled(
-    start: BoostedTrees, fit: Examples, valid: DataFrame, settings: TreeSettings
+    start: BoostedTrees, fit: Examples, valid: Examples, settings: TreeSettings
 ) -> tuple[BoostedTrees, Curve]:
     """Add rounds to ``start`` while validation AUC improves. The model has as many rounds as the curve."""
     model, curve = start, Curve(tuple(start.auc_by_round(valid)))
     while fit.n_vectors and model.rounds < settings.rounds and not curve.has_stalled(settings.patience):
-        rounds = min(settings.rounds - model.rounds, settings.patience or settings.rounds)
+        rounds = min(settings.rounds - model.rounds, settings.patience or MAX_LEG_ROUNDS, MAX_LEG_ROUNDS)
         model = model.extended(fit, settings, rounds)
         curve = curve.continued(model.auc_by_round(valid, first_leg=len(model.legs) - 1), settings.patience)
     return model.cut_after(len(curve.aucs)), curve
@@ -264,7 +271,3 @@ def saved_importances(workspace: Workspace, name: str, model: BoostedTrees) -> D
         [(predictor, n_splits[predictor], shares[predictor], rank) for rank, predictor in enumerate(ranked, 1)],
         "predictor string, n_splits bigint, gain_share double, importance_rank int",
     )
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

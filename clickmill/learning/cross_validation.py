@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import product
+from functools import partial, reduce
 from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.learning.boosting import BoostedTrees, TreeSettings, fit_until_stalled
-from clickmill.learning.inputs import ClassCounts, Examples, Predictors
+from clickmill.learning.inputs import Examples, Predictors
 from clickmill.operators.metrics import roc_auc
 from clickmill.operators.sampling import fold_number
-from clickmill.session import map_concurrently
+from clickmill.session import map_concurrently, run_together
 from clickmill.sources.tables import LABEL
 
 
@@ -41,38 +40,50 @@ class Trial:
         return mean_of_known(self.train_aucs)
 
 
+@dataclass(frozen=True)
+class Fold:
+    """An untrained model, the examples that it is fitted on, and those held out from it."""
+
+    start: BoostedTrees
+    fit: Examples
+    valid: Examples
+
+    def fitted(self, settings: TreeSettings) -> BoostedTrees:
+        if settings.patience is None or settings.rounds <= settings.patience:
+            return self.start.extended(self.fit, settings, settings.rounds)
+        model, curve = fit_until_stalled(self.start, self.fit, self.valid, settings)
+        return model.cut_after(curve.best_round)
+
+
 class CrossValidation:
-    """Fixed, class-balanced folds of labelled ``rows``, which should be saved or checkpointed.
+    """Fixed, class-balanced folds of labelled ``rows``, which should be cheap to read again.
 
     MLlib's ``CrossValidator`` reports neither the folds' own metrics nor out-of-fold scores.
     """
 
-    def __init__(self, rows: DataFrame, predictors: Predictors, folds: int = 5, seed: int = 1):
-        self.folds = folds
-        self.fold = fold_number(rows, "id", folds, seed, by=LABEL)
-        self._rows = rows.select(LABEL, *predictors.names, self.fold.alias("fold"))
+    def __init__(self, rows: DataFrame, predictors: Predictors, n_folds: int = 5, seed: int = 1):
+        self.fold_number = fold_number(rows, "id", n_folds, seed, by=LABEL)
+        self._rows = rows.withColumn("fold", self.fold_number)
         self._predictors = predictors
-        self._sizes = {(fold, label): n for fold, label, n in self._rows.groupBy("fold", LABEL).count().collect()}
+        self._n_folds = n_folds
+        self._folds: dict[tuple[int, bool], list[Fold]] = {}
         self._trials: dict[tuple[TreeSettings, bool], Trial] = {}
-        self._prepared: dict[tuple[int, bool], tuple[BoostedTrees, list[Examples]]] = {}
 
-    def counts(self, *folds: int) -> ClassCounts:
-        return ClassCounts(*(sum(self._sizes.get((fold, label), 0) for fold in folds) for label in (1, 0)))
+    def folds(self, settings: TreeSettings) -> list[Fold]:
+        """The folds' examples. They are prepared once for all settings that bin the rows alike."""
+        binning = (settings.bins, settings.merges_rows)
+        if binning not in self._folds:
+            start = BoostedTrees.untrained(self._rows, self._predictors, settings)
+            held_out = [F.col("fold") == number for number in range(self._n_folds)]
+            examples = start.layout.examples_of(self._rows, [part for flag in held_out for part in (~flag, flag)])
+            self._folds[binning] = [Fold(start, *pair) for pair in zip(examples[::2], examples[1::2], strict=True)]
+        return self._folds[binning]
 
     def fit(self, candidates: Sequence[TreeSettings]) -> list[list[BoostedTrees]]:
         """For each candidate its models in fold order; model k has not seen fold k."""
-        prepared = {settings: self._prepare(settings) for settings in candidates}
-
-        def fit_without(settings: TreeSettings, fold: int) -> BoostedTrees:
-            start, examples = prepared[settings]
-            if settings.patience is None or settings.rounds <= settings.patience:
-                return start.extended(examples[fold], settings, settings.rounds)
-            model, curve = fit_until_stalled(start, examples[fold], self._rows.where(F.col("fold") == fold), settings)
-            return model.cut_after(curve.best_round)
-
-        tasks = product(candidates, range(self.folds))
-        models = map_concurrently(self._rows.sparkSession, lambda task: fit_without(*task), tasks)
-        return [models[start : start + self.folds] for start in range(0, len(models), self.folds)]
+        fits = [partial(fold.fitted, settings) for settings in candidates for fold in self.folds(settings)]
+        models = run_together(self._rows.sparkSession, *fits)
+        return [models[start : start + self._n_folds] for start in range(0, len(models), self._n_folds)]
 
     def evaluate(self, candidates: Sequence[TreeSettings], with_train: bool = False) -> list[Trial]:
         """Cross-validate the candidates. Settings that were tried before are not fitted again."""
@@ -82,27 +93,16 @@ class CrossValidation:
             self._trials[trial.settings, with_train] = trial
         return [self._trials[settings, with_train] for settings in candidates]
 
-    def _prepare(self, settings: TreeSettings) -> tuple[BoostedTrees, list[Examples]]:
-        """An untrained model and each fold's training examples, shared by all settings that bin alike."""
-        key = (settings.bins, settings.merges_rows)
-        if key not in self._prepared:
-            start = BoostedTrees.untrained(self._rows, self._predictors, settings)
-
-            def examples_without(fold: int) -> Examples:
-                counts = self.counts(*(other for other in range(self.folds) if other != fold))
-                return start.layout.examples(self._rows.where(F.col("fold") != fold), counts)
-
-            self._prepared[key] = start, map_concurrently(self._rows.sparkSession, examples_without, range(self.folds))
-        return self._prepared[key]
-
     def _judge(self, settings: TreeSettings, models: Sequence[BoostedTrees], with_train: bool) -> Trial:
-        def scored_by(fold: int) -> DataFrame:
-            rows = self._rows.withColumns({"model": F.lit(fold), "held_out": F.col("fold") == fold})
-            return models[fold].score(rows if with_train else rows.where("held_out"))
-
-        scored = reduce(DataFrame.unionByName, map(scored_by, range(self.folds)))
-        aucs = {(row.model, row.held_out): row.auc for row in roc_auc(scored, ["model", "held_out"]).collect()}
-        return Trial(settings, *([aucs.get((fold, held)) for fold in range(self.folds)] for held in (True, False)))
+        parts = []
+        for number, (fold, model) in enumerate(zip(self.folds(settings), models, strict=True)):
+            for side, examples in {"valid": fold.valid, **({"fit": fold.fit} if with_train else {})}.items():
+                scored = model.score_vectors(examples.vectors)
+                parts.append(scored.withColumns({"fold": F.lit(number), "side": F.lit(side)}))
+        measured = roc_auc(reduce(DataFrame.unionByName, parts), ["fold", "side"], copies="copies")
+        aucs = {(row.side, row.fold): row.auc for row in measured.collect()}
+        valid, fit = ([aucs.get((side, number)) for number in range(self._n_folds)] for side in ("valid", "fit"))
+        return Trial(settings, valid, fit)
 
 
 def with_fold_scores(rows: DataFrame, models: Sequence[BoostedTrees]) -> DataFrame:
@@ -129,4 +129,5 @@ def fold_report(scored: DataFrame) -> dict:
     held_out = scored.where(F.col("fold").isNotNull()).withColumn("fold", F.explode(F.array("fold", F.lit(None))))
     aucs = {row.fold: row.auc for row in roc_auc(held_out, ["fold"]).collect()}
     overall = aucs.pop(None, None)
-    return {"fold_aucs": [aucs[fold] for fold in sorted(aucs)], "mean_auc": mean_of_known(aucs.values()), "auc": overall}
+    per_fold = [aucs[fold] for fold in sorted(aucs)]
+    return {"fold_aucs": per_fold, "mean_auc": mean_of_known(per_fold), "auc": overall}

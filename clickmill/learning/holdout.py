@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.learning.boosting import BoostedTrees, Curve, TreeSettings, fit_until_stalled
-from clickmill.learning.inputs import ClassCounts, Predictors
+from clickmill.learning.inputs import Predictors
 from clickmill.operators.metrics import roc_auc
+from clickmill.session import map_concurrently
 from clickmill.sources.tables import LABEL
 from clickmill.sources.workspace import Workspace
 
@@ -27,27 +28,29 @@ def fit_and_valid(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def fit_by_role(
-    workspace: Workspace, name: str, rows: DataFrame, predictors: Predictors, settings: TreeSettings, resume: bool = False
+    workspace: Workspace,
+    name: str,
+    rows: DataFrame,
+    predictors: Predictors,
+    settings: TreeSettings,
+    resume: bool = False,
 ) -> BoostedTrees:
     """Fit boosted trees, cut them at the best validation round if any row validates, and save them as ``name``.
 
     With ``resume``, training goes on from the model already saved under that name. Reports the size of
     each role, the rounds kept and their validation AUC.
     """
-    fit, valid = fit_and_valid(rows)
-    roles = rows.groupBy("role").agg(F.count("*").alias("n"), F.count_if(F.col(LABEL) == 1).alias("positives")).collect()
-    sizes = {row.role: row.n for row in roles}
-    positives = sum(row.positives for row in roles if row.role in FITTED_ROLES)
-    counts = ClassCounts(positives, sum(sizes.get(role, 0) for role in FITTED_ROLES) - positives)
-
-    start = (resume and BoostedTrees.load(workspace, name)) or BoostedTrees.untrained(fit, predictors, settings)
-    examples = start.layout.examples(fit, counts)
-    if "valid" in sizes:
-        model, curve = fit_until_stalled(start, examples, valid, settings)
+    start = BoostedTrees.load(workspace, name) if resume else None
+    start = start or BoostedTrees.untrained(fit_and_valid(rows)[0], predictors, settings)
+    # Prepared apart, so that validation labels cannot even change the order of the fitted rows.
+    fit, valid = map_concurrently(workspace.spark, start.layout.examples, fit_and_valid(rows))
+    if valid.n_rows:
+        model, curve = fit_until_stalled(start, fit, valid, settings)
         model = model.cut_after(curve.best_round)
     else:
-        model, curve = start.extended(examples, settings, settings.rounds - start.rounds), Curve()
+        model, curve = start.extended(fit, settings, settings.rounds - start.rounds), Curve()
     model.save(workspace, name)
+    sizes = dict(rows.groupBy("role").count().collect())
     workspace.report(name, rows=sizes, resumed_rounds=start.rounds, best_round=model.rounds, valid_auc=curve.best_auc)
     return model
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.arrays import constant_array
-from clickmill.session import checkpointed_with_count
+from clickmill.session import materialized
 from clickmill.sources.tables import LABEL
 
 # Codes, counts, gaps and variances are never negative, so a tree can split this value off.
@@ -46,27 +46,18 @@ class Predictors:
         return {"ml_attr": {"attrs": attributes, "num_attrs": len(entries)}}
 
 
-@dataclass(frozen=True)
-class ClassCounts:
-    positives: int
-    negatives: int
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> ClassCounts:
-        return cls(*rows.agg(F.count_if(F.col(LABEL) == 1), F.count_if(F.col(LABEL) == 0)).first())
-
-    @property
-    def rows(self) -> int:
-        return self.positives + self.negatives
-
-
 @dataclass(frozen=True)
 class Examples:
-    """What a learner fits: ``n_vectors`` rows of ``features``, label, and the ``copies`` each stands for."""
+    """What a learner fits: ``n_vectors`` rows of ``features`` and label, each standing for ``copies`` rows."""
 
     vectors: DataFrame
     n_vectors: int
-    counts: ClassCounts
+    n_positives: int
+    n_negatives: int
+
+    @property
+    def n_rows(self) -> int:
+        return self.n_positives + self.n_negatives
 
 
 class Layout:
@@ -76,10 +67,29 @@ class Layout:
         """Add the vector column ``features``."""
         raise NotImplementedError
 
-    def examples(self, rows: DataFrame, counts: ClassCounts | None = None) -> Examples:
-        """Labelled ``rows`` ready for fitting. Pass their ``counts`` if they are known."""
-        counts = counts or ClassCounts.of(rows)
-        return Examples(self.apply(rows).select("features", LABEL, F.lit(1).alias("copies")), counts.rows, counts)
+    def examples(self, rows: DataFrame) -> Examples:
+        """All labelled ``rows``, ready for fitting."""
+        return self.examples_of(rows, [F.lit(True)])[0]
+
+    def examples_of(self, rows: DataFrame, parts: Sequence[Column]) -> list[Examples]:
+        """The examples for each of several row filters, such as folds, prepared together."""
+        flags = {f"_copies_{index}": part for index, part in enumerate(parts)}
+        table = self._tally(rows, flags)
+        label = F.col(LABEL)
+        totals = (
+            F.array(F.count_if(F.col(name) > 0), F.sum(F.col(name) * label), F.sum(F.col(name) * (1 - label)))
+            for name in flags
+        )
+        examples = []
+        for name, sizes in zip(flags, table.agg(*totals).first(), strict=True):
+            vectors = table.where(F.col(name) > 0).select("features", LABEL, F.col(name).alias("copies"))
+            examples.append(Examples(vectors, *(size or 0 for size in sizes)))
+        return examples
+
+    def _tally(self, rows: DataFrame, flags: Mapping[str, Column]) -> DataFrame:
+        """``features``, label and, per flag, how many of the rows behind the vector have it."""
+        copies = (flag.cast("int").alias(name) for name, flag in flags.items())
+        return self.apply(rows).select("features", LABEL, *copies)
 
 
 @dataclass(frozen=True)
@@ -103,15 +113,6 @@ class ColumnLayout(Layout):
     def apply(self, rows: DataFrame) -> DataFrame:
         return rows.select("*", self._vector(self._entries()))
 
-    def examples(self, rows: DataFrame, counts: ClassCounts | None = None) -> Examples:
-        if self.edges is None:
-            return super().examples(rows, counts)
-        names = self.predictors.names
-        entries = (entry.alias(name) for entry, name in zip(self._entries(), names, strict=True))
-        merged = rows.groupBy(*entries, LABEL).agg(F.count("*").alias("copies")).sortWithinPartitions(*names, LABEL)
-        vectors = merged.select(self._vector([F.col(name) for name in names]), LABEL, "copies")
-        return Examples(*checkpointed_with_count(vectors), counts or ClassCounts.of(rows))
-
     def to_json(self) -> dict[str, Any]:
         return asdict(self)
 
@@ -120,6 +121,14 @@ class ColumnLayout(Layout):
         predictors = Predictors(**{kind: tuple(names) for kind, names in saved["predictors"].items()})
         return cls(predictors, saved["levels"], saved["edges"])
 
+    def _tally(self, rows: DataFrame, flags: Mapping[str, Column]) -> DataFrame:
+        if self.edges is None:
+            return super()._tally(rows, flags)
+        entries = {f"_entry_{index}": entry for index, entry in enumerate(self._entries())}
+        copies = (F.count_if(flag).alias(name) for name, flag in flags.items())
+        merged = rows.withColumns(entries).groupBy(*entries, LABEL).agg(*copies)
+        return materialized(merged).select(self._vector(list(map(F.col, entries))), LABEL, *flags)
+
     def _entries(self) -> list[Column]:
         categories = [level_number(column, self.levels[column]) for column in self.predictors.categorical]
         if self.edges is None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickmill.operators.lookups import Lookup
 from clickmill.operators.ordering import with_position
 from clickmill.operators.slicing import slice_groups
-from clickmill.session import checkpointed
+from clickmill.session import materialized
 
 
 @dataclass(frozen=True)
@@ -27,10 +27,10 @@ class CodeBook:
     @classmethod
     def learn(cls, rows: DataFrame, columns: Sequence[str]) -> CodeBook:
         """Build the dictionaries of all columns in one scan."""
-        values = checkpointed(rows.unpivot([], list(columns), "column_name", "value").dropna().distinct())
+        values = materialized(rows.unpivot([], list(columns), "column_name", "value").dropna().distinct())
         sizes = values.agg(*(F.count_if(F.col("column_name") == name).alias(name) for name in columns)).first().asDict()
         slices = slice_groups(values, ["column_name"], ["value"], sum(sizes.values()))
-        return cls(checkpointed(with_position(values, ["value"], ["column_name"], slices=slices)), sizes)
+        return cls(materialized(with_position(values, ["value"], ["column_name"], slices=slices)), sizes)
 
     def attach(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Add ``<column>_code`` for each column; null for a null or an unknown value."""

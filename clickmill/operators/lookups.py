@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.operators.slicing import slice_groups
-from clickmill.session import checkpointed_with_count
+from clickmill.session import materialized_with_count
 
 BROADCAST_SETTING = "spark.clickmill.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -44,7 +44,7 @@ class Lookup:
         """
         limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
         if max_keys is None or max_keys > limit:
-            table, max_keys = checkpointed_with_count(table)
+            table, max_keys = materialized_with_count(table)
         return cls(table, tuple(keys), None if max_keys <= limit else slice_groups(rows, keys, ()).is_split())
 
     def attach(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:

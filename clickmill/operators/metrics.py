@@ -16,19 +16,19 @@ SUMMARY_POINTS = 4_000
 SUMMARY_ACCURACY = 10_000
 
 
-def roc_auc(rows: DataFrame, keys: Sequence[str] = (), label: str = LABEL, score: str = "score") -> DataFrame:
+def roc_auc(
+    rows: DataFrame, keys: Sequence[str] = (), label: str = LABEL, score: str = "score", copies: str | None = None
+) -> DataFrame:
     """Per group: ``n_positives``, ``n_negatives`` and the exact ``auc``, ties counting half.
 
     Rows without a score do not count, and ``auc`` is null if a class is absent. Equal scores are tallied
     before the shuffle. The tallies are range-partitioned, each range is reduced to three numbers, and
-    only those meet in one place, so neither a huge group nor a heavy tie lands in one task.
+    only those meet in one place, so neither a huge group nor a heavy tie lands in one task. The column
+    ``copies``, if named, tells how many rows each row stands for.
     """
-    scored = F.col(score).isNotNull()
-    tallies = rows.groupBy(*keys, score).agg(
-        F.count_if(scored & (F.col(label) == 1)).alias("n_positives"),
-        F.count_if(scored & (F.col(label) == 0)).alias("n_negatives"),
-    )
-    ranged = tallies.repartitionByRange(*keys, score).withColumns({"_range": F.spark_partition_id(), "_wins": _pairs() / 2})
+    amount = F.when(F.isnull(score), 0).otherwise(F.col(copies) if copies else 1)
+    tallies = _tally(rows, keys, label, score, amount)
+    ranged = tallies.repartitionByRange(*keys, score).withColumn("_range", F.spark_partition_id())
     totals = _merge_ascending(_merge_ascending(ranged, [*keys, "_range"], score), keys, "_range")
     return totals.select(*keys, "n_positives", "n_negatives", F.try_divide("_wins", _pairs()).alias("auc"))
 
@@ -51,11 +51,7 @@ def approx_roc_auc(rows: DataFrame, keys: Sequence[str], label: str = LABEL, sco
         .select(*keys, label, "_rows", F.explode_outer("_points").alias(score))
     )
     # Every point counts as often as its class has rows, which scales both totals by SUMMARY_POINTS.
-    tallies = points.groupBy(*keys, score).agg(
-        F.sum(F.when(F.col(label) == 1, F.col("_rows")).otherwise(0)).alias("n_positives"),
-        F.sum(F.when(F.col(label) == 0, F.col("_rows")).otherwise(0)).alias("n_negatives"),
-    )
-    totals = _merge_ascending(tallies.withColumn("_wins", _pairs() / 2), keys, score)
+    totals = _merge_ascending(_tally(points, keys, label, score, F.col("_rows")), keys, score)
     counts = (F.expr(f"{name} div {SUMMARY_POINTS}").alias(name) for name in ("n_positives", "n_negatives"))
     return totals.select(*keys, *counts, F.try_divide("_wins", _pairs()).alias("auc"))
 
@@ -68,6 +64,15 @@ def _pairs() -> Column:
     return F.col("n_positives").cast("double") * F.col("n_negatives")
 
 
+def _tally(rows: DataFrame, keys: Sequence[str], label: str, score: str, amount: Column) -> DataFrame:
+    """Per distinct score: the size of each class, and half a win for each pair that ties there."""
+    sizes = (
+        F.sum(F.when(F.col(label) == value, amount).otherwise(0)).alias(name)
+        for name, value in (("n_positives", 1), ("n_negatives", 0))
+    )
+    return rows.groupBy(*keys, score).agg(*sizes).withColumn("_wins", _pairs() / 2)
+
+
 def _merge_ascending(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Merge disjoint score ranges: a range's positives also beat all negatives of the ranges below."""
     lower = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

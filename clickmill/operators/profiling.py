@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickmill.operators.ordering import with_running_totals
 from clickmill.operators.slicing import slice_groups
-from clickmill.session import checkpointed_with_count
+from clickmill.session import materialized_with_count
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 SUMMARY_COLUMNS = ("n", "mean", "stddev", "min_value", *QUARTILES, "max_value")
@@ -23,7 +23,7 @@ def describe(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """
     value, n = F.col("value"), F.col("n_total")
     tallies = rows.groupBy(*keys, F.col(column).cast("double").alias("_value")).agg(F.count(column).alias("n"))
-    tallies, n_tallies = checkpointed_with_count(tallies.withColumnRenamed("_value", "value"))
+    tallies, n_tallies = materialized_with_count(tallies.withColumnRenamed("_value", "value"))
     amounts = {"n": F.col("n"), "sum": F.col("n") * value}
     ranked = with_running_totals(tallies, amounts, ["value"], keys, slice_groups(tallies, keys, ["value"], n_tallies))
 
@@ -73,7 +73,7 @@ def aggregate_groupings(rows: DataFrame, groupings: Sequence[Sequence[str]], *ag
         return sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in grouping)
 
     name = F.coalesce(*(F.when(F.grouping_id() == grouping_id(grouping), "_".join(grouping)) for grouping in groupings))
-    return rows.groupingSets([list(grouping) for grouping in groupings], *keys).agg(name.alias("key_columns"), *aggregates)
+    return rows.groupingSets(list(map(list, groupings)), *keys).agg(name.alias("key_columns"), *aggregates)
 
 
 def profile_group_sizes(rows: DataFrame, groupings: Sequence[Sequence[str]]) -> DataFrame:

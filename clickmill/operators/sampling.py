@@ -10,12 +10,13 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.hashing import random_order
-from clickmill.operators.ordering import cut_at_ranks, with_position
+from clickmill.operators.ordering import cut_at_ranks
 from clickmill.session import map_concurrently
 
 # How many rows to take, given how many there are.
@@ -54,9 +55,11 @@ def in_sample(rows: DataFrame, id_column: str, size: Size, seed: int, by: str |
     return ~cut_at_ranks(rows, random_order(id_column, seed, draw), lambda n: [size(n)], by).reached()
 
 
-def in_samples(rows: DataFrame, id_column: str, size: Size, seed: int, draws: int, by: str | None = None) -> list[Column]:
+def in_samples(
+    rows: DataFrame, id_column: str, size: Size, seed: int, draws: int, by: str | None = None
+) -> list[Column]:
     """Several independent samples, which may overlap."""
-    return map_concurrently(rows.sparkSession, lambda draw: in_sample(rows, id_column, size, seed, by, draw), range(draws))
+    return map_concurrently(rows.sparkSession, partial(in_sample, rows, id_column, size, seed, by), range(draws))
 
 
 def fold_number(rows: DataFrame, id_column: str, folds: int, seed: int, by: str) -> Column:
@@ -64,15 +67,3 @@ def fold_number(rows: DataFrame, id_column: str, folds: int, seed: int, by: str)
     starts = [share_up(fold, folds) for fold in range(1, folds)]
     cuts = cut_at_ranks(rows, random_order(id_column, seed), lambda n: [start(n) for start in starts], by)
     return sum((cuts.reached(index).cast("int") for index in range(folds - 1)), F.lit(0))
-
-
-def in_row_range(rows: DataFrame, id_column: str, start: int, length: int) -> Column:
-    """True for ``length`` rows from 0-based position ``start``, as an id range that file scans can use."""
-    cuts = cut_at_ranks(rows, F.col(id_column), lambda _: [start, start + length])
-    return cuts.reached(0) & ~cuts.reached(1)
-
-
-def row_range(rows: DataFrame, id_column: str, start: int, length: int) -> DataFrame:
-    """The rows of :func:`in_row_range` with their ``position``. Only those rows are shuffled."""
-    chosen = with_position(rows.where(in_row_range(rows, id_column, start, length)), [id_column])
-    return chosen.withColumn("position", F.col("position") + start)

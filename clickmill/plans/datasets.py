@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.weights import hard_label
-from clickmill.operators.ordering import with_position
+from clickmill.operators.ordering import cut_at_ranks, with_position
 from clickmill.operators.sampling import in_head, in_sample, share_down
-from clickmill.session import checkpointed, map_concurrently
+from clickmill.session import map_concurrently, materialized
 from clickmill.sources.tables import LABEL
 
 # The sets' sizes as shares: 100, 40 and 60 million rows for a log of 185 million.
@@ -39,6 +39,12 @@ def negatives(log: DataFrame) -> DataFrame:
     return log.where(F.col(LABEL) == 0)
 
 
+def log_range(log: DataFrame, start: int, end: int) -> DataFrame:
+    """The clicks from 0-based position ``start`` up to ``end``, as an id range that file scans can use."""
+    cuts = cut_at_ranks(log, F.col("row_id"), lambda _: [start, end])
+    return log.where(cuts.reached(0) & ~cuts.reached(1))
+
+
 def in_negative_sample(log: DataFrame, seed: int = NEGATIVE_SAMPLE_SEED) -> Column:
     return (F.col(LABEL) == 0) & in_sample(negatives(log), "row_id", NEGATIVE_SAMPLE_SIZE, seed)
 
@@ -79,7 +85,7 @@ def with_memberships(log: DataFrame, names: Sequence[str]) -> DataFrame:
 def named_dataset(log: DataFrame, name: str) -> DataFrame:
     """The clicks of one named set, in a form that is cheap to read more than once."""
     rows = with_memberships(log, [name]).where(F.col(f"in_{name}")).select(*log.columns)
-    return checkpointed(rows) if name in _ALTERNATING else rows
+    return materialized(rows) if name in _ALTERNATING else rows
 
 
 def numbered_dataset(log: DataFrame, name: str) -> DataFrame:

@@ -146,7 +146,13 @@ BEHAVIOURAL = FeatureSet(
 # What models use of the behavioural set. The conversion rates contain each click's own label.
 BEHAVIOURAL_MODEL = FeatureSet(
     "behavioural",
-    ("app", "channel", "device", "os", "hour", "day", HOUR_BAND_COUNT, *BEHAVIOUR, HOURLY_OS_COUNT, HOURLY_DEVICE_COUNT),
+    (
+        *("app", "channel", "device", "os", "hour", "day"),
+        HOUR_BAND_COUNT,
+        *BEHAVIOUR,
+        HOURLY_OS_COUNT,
+        HOURLY_DEVICE_COUNT,
+    ),
 )
 
 WEEKDAY = FeatureSet(

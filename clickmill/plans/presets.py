@@ -11,8 +11,9 @@ from dataclasses import replace
 
 from clickmill.learning.boosting import TreeSettings, depth_for_leaves
 
-# For jobs that fit one model, a model per fold, and a model per fold and trial.
+# For jobs that fit one shallow model, deep models, a model per fold, and a model per fold and trial.
 MODEL_ROUNDS = 20
+DEEP_ROUNDS = 10
 FOLD_ROUNDS = 10
 SEARCH_ROUNDS = 6
 
@@ -32,11 +33,6 @@ IP_CALENDAR = replace(_DEEP, positive_weight=9, rounds=200, patience=25)
 WORKBENCH_DEEP = replace(_DEEP, positive_weight=99, rounds=1000, patience=50)
 GINI = replace(_DEEP, depth=5, positive_weight=9, rounds=20_000, patience=100)
 
-# The rounds to fit when a job uses every row and so has nothing to validate on.
-HOURLY_FIXED_ROUNDS = 680
-BASIC_FIXED_ROUNDS = 390
-IP_CALENDAR_FIXED_ROUNDS = 30
-
 STACKER = TreeSettings(rate=0.1, depth=depth_for_leaves(31), rounds=100, min_leaf_rows=20, positive_weight=403)
 WORDS = TreeSettings(rate=0.1, depth=depth_for_leaves(31), rounds=500, bins=63, row_share=0.8, column_share=0.8)
 

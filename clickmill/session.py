@@ -6,11 +6,13 @@ import atexit
 import shutil
 import tempfile
 import threading
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,6 +24,7 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
+_SCRATCH_NAME = f"clickmill-scratch-{uuid.uuid4().hex}"
 _folder_lock = threading.Lock()
 
 
@@ -30,7 +33,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # A wide feature set, or one chunk of a stream, generates more classes than the default cache holds.
         "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -58,20 +60,41 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that later readers survive lost executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialized(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, which outlives any executor.
 
+    Unlike a checkpoint, the table can be read column by column, and Spark knows its size.
+    """
+    spark = rows.sparkSession
+    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
-def checkpointed_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`checkpointed`, with the number of rows.
 
-    An ``Observation`` would save the second pass, but in Spark 4.1 it leaves the session unserializable,
-    which breaks every MLlib model that carries a training summary.
-    """
-    saved = checkpointed(rows)
-    return saved, saved.count()
+def materialized_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialized`, with the number of rows, which the files' footers give."""
+    table = materialized(rows)
+    return table, table.count()
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    """This process's own folder for intermediate tables. It is removed when the JVM exits."""
+    folder = f"{shared_folder(spark)}/{_SCRATCH_NAME}"
+    with _folder_lock:
+        files, path = file_system(spark, folder), hadoop_path(spark, folder)
+        if not files.exists(path):
+            files.mkdirs(path)
+            files.deleteOnExit(path)
+    return folder
+
+
+def hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+def file_system(spark: SparkSession, path: str) -> JavaObject:
+    """The Hadoop file system that holds ``path``. PySpark has no public way to list or rename files."""
+    return hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.operators.lookups import attach_lookup
+from clickmill.operators.lookups import Lookup, attach_lookup
 from clickmill.operators.ordering import with_position, with_running_totals
 from clickmill.operators.slicing import slice_groups
-from clickmill.session import checkpointed, checkpointed_with_count
+from clickmill.session import materialized, materialized_with_count
 from clickmill.sources.tables import CLICK_COLUMNS, LABEL
 from clickmill.sources.workspace import Workspace
 
@@ -60,7 +60,7 @@ MAY_BE_EMPTY = ("device", "os", "channel")
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read text files as ``(path, line_no, line)``, numbering each file's lines from 1.
 
-    Large files are read in many blocks at once. The order within a block is checkpointed before use,
+    Large files are read in many blocks at once. The order within a block is written down before use,
     because Spark does not promise the same row ids twice.
     """
     blocks = spark.read.text(folder).select(
@@ -69,7 +69,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
-    numbered = with_position(checkpointed(blocks), ["block", "place"], ["path"])
+    numbered = with_position(materialized(blocks), ["block", "place"], ["path"])
     return numbered.select("path", (F.col("position") + 1).alias("line_no"), "line")
 
 
@@ -150,18 +150,20 @@ def as_logs(clicks: DataFrame, chunk_rows: int) -> tuple[DataFrame, DataFrame]:
         .agg(F.min(F.struct("path", "line_no", *CLICK_COLUMNS)).alias("first"))
         .select("click_id", "first.*")
     )
-    return train, with_position(checkpointed(first_lines), ["click_id"]).select("click_id", *CLICK_COLUMNS, chunk_no)
+    return train, with_position(materialized(first_lines), ["click_id"]).select("click_id", *CLICK_COLUMNS, chunk_no)
 
 
 def number_data_lines(lines: DataFrame) -> DataFrame:
     """Give each line after a header its ``file_position`` and its ``position`` over all files by path."""
-    content, n_lines = checkpointed_with_count(content_lines(lines).select("path", "line_no"))
-    files, n_files = checkpointed_with_count(content.groupBy("path").agg((F.count("*") - 1).alias("lines")))
-    starts = with_running_totals(files, {"lines": F.col("lines")}, ["path"], (), slice_groups(files, (), ["path"], n_files))
+    content, n_lines = materialized_with_count(content_lines(lines).select("path", "line_no"))
+    files, n_files = materialized_with_count(content.groupBy("path").agg((F.count("*") - 1).alias("lines")))
+    file_slices = slice_groups(files, (), ["path"], n_files)
+    starts = with_running_totals(files, {"lines": F.col("lines")}, ["path"], slices=file_slices)
 
     slices = slice_groups(content, ["path"], ["line_no"], n_lines)
     data = with_position(content, ["line_no"], ["path"], "place", slices).where(F.col("place") > 0)
-    return attach_lookup(data, starts.select("path", "lines_before"), ["path"], ["line_no"]).select(
+    first_positions = Lookup.prepare(content, starts.select("path", "lines_before"), ["path"], n_files)
+    return first_positions.attach(data, ["line_no"]).select(
         "path",
         "line_no",
         (F.col("place") - 1).alias("file_position"),

@@ -89,6 +89,7 @@ class FeatureCache:
             rows = prepared.attach(rows, spread_by=CLICK_KEY)
         for feature in features:
             if feature.is_sequence:
+                # These have a row per click, so they must never be broadcast; the joins share one sort.
                 rows = rows.join(self._load(feature).hint("merge"), list(CLICK_KEY))
         return rows
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickmill.session import map_concurrently, small_table
 from clickmill.sources.csv_tables import save_csv, submission_of
-from clickmill.sources.tables import LABEL
+from clickmill.sources.tables import LABEL, unpool
 from clickmill.sources.workspace import Workspace
 
 OOF_SCORE = f"{LABEL}_oof"
@@ -63,7 +63,8 @@ def model_inventory(scores: DataFrame) -> DataFrame:
     files = scores.select("path", "split").distinct()
     model = F.when(F.col("split") == OOF.split, OOF.model_of(F.col("path"))).otherwise(OOF_TEST.model_of(F.col("path")))
     paired = F.count("*") == 2
-    inventory = files.groupBy(model.alias("model")).agg(paired.alias("paired"), F.when(~paired, F.max("path")).alias("lone_path"))
+    lone_path = F.when(~paired, F.max("path"))
+    inventory = files.groupBy(model.alias("model")).agg(paired.alias("paired"), lone_path.alias("lone_path"))
     return inventory.dropna(subset="model")
 
 
@@ -74,7 +75,7 @@ def submission_scores(submissions: DataFrame, path: str) -> DataFrame:
 
 def save_model_scores(workspace: Workspace, model: str, scored: DataFrame, decimals: int | None = None) -> None:
     """Publish the two files of a model from ``(split, id, label, score)`` rows, under names that pair up."""
-    train = scored.where(F.col("split") == "train").select(F.col("id").alias("row_id"), LABEL, F.col("score").alias(OOF_SCORE))
+    train = unpool(scored)[0].select(F.col("id").alias("row_id"), LABEL, F.col("score").alias(OOF_SCORE))
     save_csv(workspace, OOF.file_of(model), train, decimals=decimals)
     save_csv(workspace, OOF_TEST.file_of(model), submission_of(scored), decimals=decimals)
 

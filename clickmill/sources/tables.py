@@ -52,9 +52,14 @@ def pool(train: DataFrame, test: DataFrame) -> DataFrame:
     return as_clicks(train).unionByName(as_clicks(test))
 
 
+def read_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The training log and the test log."""
+    return read_table(spark, data_dir, "train_log"), read_table(spark, data_dir, "test_log")
+
+
 def read_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both whole logs, stacked."""
-    return pool(read_table(spark, data_dir, "train_log"), read_table(spark, data_dir, "test_log"))
+    return pool(*read_logs(spark, data_dir))
 
 
 def unpool(clicks: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -13,12 +13,13 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clickmill.session import shared_folder
+from clickmill.session import file_system, hadoop_path, shared_folder
 
 logger = logging.getLogger("clickmill")
 
@@ -35,8 +36,8 @@ class Workspace:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else f"{shared_folder(spark)}/clickmill-{uuid.uuid4().hex}"
-        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._as_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._as_path = partial(hadoop_path, spark)
+        self._files = file_system(spark, self.root)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

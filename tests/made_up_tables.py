@@ -118,11 +118,12 @@ def _clicks(rng, n: int, id_column: str, chunks: tuple[int, ...]) -> list[dict]:
     def pick(*values):
         return values[rng.integers(len(values))]
 
+    other_apps = (0, 2, 10, 11 if id_column == "row_id" else 77)
     clicks = []
     for place, click_id in enumerate(np.cumsum(rng.integers(1, 4, n)).tolist()):
         click = {
             "ip": HOT_IP if rng.random() < 0.3 else int(rng.integers(60)),
-            "app": pick(*CONVERTING_APPS) if rng.random() < 0.1 else pick(0, 2, 10, 11 if id_column == "row_id" else 77),
+            "app": pick(*(CONVERTING_APPS if rng.random() < 0.1 else other_apps)),
             "device": pick(0, 0, 0, 1, None),
             "os": pick(1, 2, 65535, None),
             "channel": pick(1, 5, 100, None),
@@ -131,7 +132,8 @@ def _clicks(rng, n: int, id_column: str, chunks: tuple[int, ...]) -> list[dict]:
         if place % 8 == 0:
             click = {"ip": HOT_IP, "app": 2, "device": None, "os": 1, "channel": None, "click_time": SKIPPED_TIME}
         label = int(rng.random() < (0.3 if click["app"] in CONVERTING_APPS else 0.003))
-        clicks.append({id_column: click_id, **click, "is_attributed": label, "chunk_no": chunks[place * len(chunks) // n]})
+        chunk_no = chunks[place * len(chunks) // n]
+        clicks.append({id_column: click_id, **click, "is_attributed": label, "chunk_no": chunk_no})
     return clicks
 
 
@@ -153,5 +155,5 @@ def _documents(rng) -> dict[str, list[dict]]:
         words = [f"word{number}" for number in rng.integers(50, size=30)] + ["Tidy"] * quality + ["grümpy!"] * toxic
         documents.append({"doc_id": doc_id, "text": " ".join(words)})
         if doc_id < 160:
-            labels.append({"doc_id": doc_id, "quality": 7 if doc_id == 0 else quality, "toxic": toxic if doc_id else None})
+            labels.append({"doc_id": doc_id, "quality": quality if doc_id else 7, "toxic": toxic if doc_id else None})
     return {"documents": documents, "labels": labels}

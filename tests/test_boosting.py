@@ -5,9 +5,16 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from clickmill.learning.boosting import BoostedTrees, Curve, TreeSettings, depth_for_leaves, fit_trees, fit_until_stalled
+from clickmill.learning.boosting import (
+    BoostedTrees,
+    Curve,
+    TreeSettings,
+    depth_for_leaves,
+    fit_trees,
+    fit_until_stalled,
+)
 from clickmill.learning.cross_validation import CrossValidation
-from clickmill.learning.inputs import ColumnLayout, Layout, Predictors
+from clickmill.learning.inputs import ColumnLayout, Predictors
 from clickmill.learning.search import expected_improvement, grid_settings
 from clickmill.sources.tables import as_clicks, read_table
 from tests.helpers import auc_of, frame
@@ -41,7 +48,8 @@ def weighted_loss(scored):
 
 def test_scores_are_those_of_the_mllib_model(clicks, first):
     own = first.legs[0].trees.transform(first.layout.apply(clicks)).orderBy("id")
-    np.testing.assert_allclose(scores(first, clicks).score, frame(own.select(vector_to_array("probability")[1])).squeeze())
+    expected = frame(own.select(vector_to_array("probability")[1])).squeeze()
+    np.testing.assert_allclose(scores(first, clicks).score, expected)
 
 
 def test_resuming_keeps_the_earlier_trees_and_lowers_the_loss(clicks, first, resumed):
@@ -53,7 +61,7 @@ def test_resuming_keeps_the_earlier_trees_and_lowers_the_loss(clicks, first, res
 
 def test_the_curve_is_the_auc_of_the_model_cut_after_each_round(clicks, resumed):
     expected = [auc_of(scores(resumed.cut_after(rounds), clicks)) for rounds in range(1, 6)]
-    assert resumed.auc_by_round(clicks) == pytest.approx(expected, abs=1e-9)
+    assert resumed.auc_by_round(resumed.layout.examples(clicks)) == pytest.approx(expected, abs=1e-9)
 
 
 def test_a_reloaded_model_scores_alike_also_for_unseen_and_null_values(clicks, resumed, workspace):
@@ -67,9 +75,11 @@ def test_a_reloaded_model_scores_alike_also_for_unseen_and_null_values(clicks, r
 
 def test_merging_alike_rows_does_not_change_the_model(clicks):
     layout = ColumnLayout.learn(clicks, PREDICTORS, bins=8, merge_alike=True)
-    merged, separate = layout.examples(clicks), Layout.examples(layout, clicks)
+    merged = layout.examples(clicks)
+    separate = replace(merged, vectors=layout.apply(clicks).withColumn("copies", F.lit(1)), n_vectors=clicks.count())
     assert merged.n_vectors < separate.n_vectors / 2
-    left, right = (scores(BoostedTrees(layout).extended(rows, SETTINGS, 3), clicks).score for rows in (merged, separate))
+    models = (BoostedTrees(layout).extended(examples, SETTINGS, 3) for examples in (merged, separate))
+    left, right = (scores(model, clicks).score for model in models)
     np.testing.assert_allclose(left, right)
 
 
@@ -84,13 +94,13 @@ def test_fitting_stops_early_when_validation_stalls(clicks):
     settings = replace(SETTINGS, rounds=1_000, patience=2)
     fit, valid = clicks.where("id % 2 = 0"), clicks.where("id % 2 = 1")
     start = BoostedTrees.untrained(fit, PREDICTORS, settings)
-    model, curve = fit_until_stalled(start, start.layout.examples(fit), valid, settings)
+    model, curve = fit_until_stalled(start, start.layout.examples(fit), start.layout.examples(valid), settings)
     assert model.rounds == len(curve.aucs) == curve.best_round + 2
 
 
 def test_a_held_out_fold_is_never_fitted(clicks):
     noise = clicks.withColumns({"is_attributed": F.pmod(F.xxhash64("id"), F.lit(2)).cast("int"), "serial": F.col("id")})
-    folds = CrossValidation(noise, Predictors(numeric=("serial", "ip", "app")), folds=3)
+    folds = CrossValidation(noise, Predictors(numeric=("serial", "ip", "app")), n_folds=3)
     [trial] = folds.evaluate([TreeSettings(depth=14, rounds=1)], with_train=True)
     assert trial.train_auc > 0.7
     assert trial.auc == pytest.approx(0.5, abs=0.05)
@@ -106,7 +116,8 @@ def test_budgets_and_leaf_limits():
 def test_a_thinned_grid_keeps_both_ends():
     grid = {"depth": (2, 3, 10), "min_leaf_weight": (1, 3, 5)}
     assert len(grid_settings(SETTINGS, grid)) == 9
-    assert [(point.depth, point.min_leaf_weight) for point in grid_settings(SETTINGS, grid, 3)] == [(2, 1), (3, 3), (10, 5)]
+    thinned = [(point.depth, point.min_leaf_weight) for point in grid_settings(SETTINGS, grid, 3)]
+    assert thinned == [(2, 1), (3, 3), (10, 5)]
 
 
 def test_expected_improvement_prefers_the_neighbourhood_of_the_better_trial():

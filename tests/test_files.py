@@ -86,7 +86,8 @@ def test_lines_keep_their_order_when_a_file_is_read_in_blocks(spark, tmp_path, a
 def test_published_and_plain_score_files_pair_up_by_name(spark, workspace):
     schema = "split string, id bigint, is_attributed int, score double"
     for score in (0.9, 0.25):
-        save_model_scores(workspace, "ours", small_table(spark, [("train", 1, 0, score), ("test", 1, None, 0.5)], schema))
+        scored = small_table(spark, [("train", 1, 0, score), ("test", 1, None, 0.5)], schema)
+        save_model_scores(workspace, "ours", scored)
     root = Path(workspace.root)
     (root / "oof/a+b c_oof.csv").write_text("row_id,is_attributed,is_attributed_oof\n7,1,0.75\n")
     (root / "oof_test/a+b c_oof_test.csv").write_text("click_id,is_attributed\n8,\n")

@@ -139,6 +139,7 @@ def test_estimated_distinct_counts_are_close_and_equal_within_a_group(spark, req
 def test_estimates_ignore_repeats_order_and_partitioning(spark):
     values = spark.range(0, 200_000, numPartitions=1)
     shuffled = values.union(values.where("id % 3 = 0")).repartition(7)
-    estimates = pd.Series(rows.agg(statistics.approx_distinct_count(F.col("id"))).first()[0] for rows in (values, shuffled))
+    estimate = statistics.approx_distinct_count(F.col("id"))
+    estimates = pd.Series(rows.agg(estimate).first()[0] for rows in (values, shuffled))
     assert estimates.nunique() == 1
     assert estimates[0] == pytest.approx(200_000, rel=0.03)

@@ -34,7 +34,8 @@ def test_exact_and_estimated_auc_against_all_pairs(spark):
     scored = small_table(spark, rows, SCORED).repartition(5)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        exact, estimated = (frame(measure(scored, ["path"])).set_index("path").auc for measure in (roc_auc, approx_roc_auc))
+        exact = dict(roc_auc(scored, ["path"]).select("path", "auc").collect())
+        estimated = dict(approx_roc_auc(scored, ["path"]).select("path", "auc").collect())
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     for path, scores in files.items():
@@ -44,7 +45,8 @@ def test_exact_and_estimated_auc_against_all_pairs(spark):
 
 def test_estimated_auc_job_counts_repeated_lines_once(spark, awkward_dir):
     exact, estimated = (
-        frame(job(spark, awkward_dir)).set_index("path").sort_index() for job in (evaluation.roc_auc, evaluation.approx_roc_auc)
+        frame(job(spark, awkward_dir)).set_index("path").sort_index()
+        for job in (evaluation.roc_auc, evaluation.approx_roc_auc)
     )
     assert estimated[["n_positives", "n_negatives"]].equals(exact[["n_positives", "n_negatives"]])
     np.testing.assert_allclose(estimated.auc, exact.auc, atol=0.0005)

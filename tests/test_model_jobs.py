@@ -73,7 +73,8 @@ def test_a_restart_on_a_row_range_reuses_its_features(spark, awkward_dir, worksp
     for output_no, computed in ((1, 10), (2, 0)):
         predictions.predict_diversity_trees(spark, awkward_dir, workspace.root, 1, (1_000, 1_740), output_no)
         assert len(workspace.read_report("feature_cache")["computed"]) == computed
-        assert workspace.read_report(f"diversity_trees_{output_no}")["rows"] == {"fit": 730, "valid": 10, "test": N_TEST}
+        sizes = workspace.read_report(f"diversity_trees_{output_no}")["rows"]
+        assert sizes == {"fit": 730, "valid": 10, "test": N_TEST}
     assert list(Path(workspace.require("submissions/diversity_trees_2")).glob("*.csv.gz"))
 
 
@@ -116,7 +117,8 @@ def test_pseudo_labelled_clicks_are_fitted_but_never_validate(spark, awkward_dir
     confident = table(awkward_dir, "submissions").query("path == 'output/stacked.csv' and is_attributed >= 0.5")
     pseudo = found[found.split == "test"]
     assert (pseudo.label == pseudo.id.isin(confident.click_id)).all()
-    assert workspace.read_report("pseudo_trees_basic_setfull")["rows"] == {"fit": 10_800, "valid": 1_200, "pseudo": N_TEST}
+    sizes = workspace.read_report("pseudo_trees_basic_setfull")["rows"]
+    assert sizes == {"fit": 10_800, "valid": 1_200, "pseudo": N_TEST}
     assert auc_of(found[found.role == "valid"], "label") > GOOD_AUC
     assert len(csv_rows(workspace.require("datasets/pseudo"))) == N_TEST
 

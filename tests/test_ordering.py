@@ -53,7 +53,8 @@ def test_rank_cuts_are_exact_for_clustered_and_extreme_values(spark):
     for side in (0, 1):
         own = values[side::2]
         assert cuts.sizes[side] == len(own)
-        assert [cuts.cuts.get((side, index)) for index in range(5)] == [own[0], own[137], own[len(own) // 2], own[-1], None]
+        found = [cuts.cuts.get((side, index)) for index in range(5)]
+        assert found == [own[0], own[137], own[len(own) // 2], own[-1], None]
 
 
 @pytest.mark.parametrize("broadcast", [True, False])

@@ -25,7 +25,15 @@ def test_on_awkward_tables_with_hot_groups_sliced(spark, awkward_dir, always_sli
 
 @pytest.mark.parametrize(
     "name",
-    ["features_app_channel", "feature_cache_resume", "label_encode", "lookup_ip_counts", "ingest_click_files", "blend_rank"],
+    [
+        "features_app_channel",
+        "feature_cache_resume",
+        "label_encode",
+        "lookup_ip_counts",
+        "ingest_click_files",
+        "number_file_rows",
+        "blend_rank",
+    ],
 )
 def test_when_lookups_are_too_large_to_broadcast(spark, awkward_dir, always_slice, never_broadcast, name):
     assert_job_matches(spark, name, awkward_dir)

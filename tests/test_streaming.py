@@ -50,7 +50,8 @@ def learned_by_hand(tokenised):
         buckets = np.stack(chunk.token_buckets)
         clicks.loc[chunk.index, "expected"] = scores = 1 / (1 + np.exp(-weights[buckets].sum(axis=1)))
         if chunk.split.iloc[0] == "train":
-            row_weights = np.where(chunk.is_attributed == 1, 1, 0.2) * np.where(chunk.hour.isin([4, 5, 10, 13, 14]), 1, 0.5)
+            hour_weights = np.where(chunk.hour.isin([4, 5, 10, 13, 14]), 1, 0.5)
+            row_weights = np.where(chunk.is_attributed == 1, 1, 0.2) * hour_weights
             gradients = np.repeat(row_weights * (scores - chunk.is_attributed.to_numpy()), 18)
             seen, places = np.unique(buckets.ravel(), return_inverse=True)
             squares[seen] += np.bincount(places, gradients**2)
@@ -59,7 +60,9 @@ def learned_by_hand(tokenised):
     return weights, clicks
 
 
-@pytest.mark.parametrize("name", ["stream_append_log", "stream_chunk_counts", "stream_hourly_count_upsert", "stream_running_auc"])
+@pytest.mark.parametrize(
+    "name", ["stream_append_log", "stream_chunk_counts", "stream_hourly_count_upsert", "stream_running_auc"]
+)
 def test_a_crash_and_restart_do_not_change_the_result(run_with_a_crash, awkward_dir, name):
     assert_same_rows(run_with_a_crash(catalog()[name]).toArrow(), run_sql(awkward_dir, statement(name)))
 
@@ -93,7 +96,8 @@ def test_streamed_scores_equal_those_of_the_whole_table(spark, awkward_dir, work
     streams.stream_score(spark, awkward_dir, workspace.root)
     streamed = frame(streams.stream_score(spark, awkward_dir, workspace.root)).sort_values("click_id")
     test = with_tokens(read_pool(spark, awkward_dir)).where(F.col("split") == "test")
-    at_once = frame(token_models.with_probability(token_models.load(workspace, "token_logistic"), test)).sort_values("id")
+    model = token_models.load(workspace, "token_logistic")
+    at_once = frame(token_models.with_probability(model, test)).sort_values("id")
     np.testing.assert_allclose(streamed.score, at_once.score)
     converting = at_once.app.isin(CONVERTING_APPS)
     assert at_once.score[converting].mean() > 5 * at_once.score[~converting].mean()
