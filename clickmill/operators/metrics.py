@@ -15,6 +15,8 @@ from clickmill.sources.tables import LABEL
 SUMMARY_POINTS = 4_000
 SUMMARY_ACCURACY = 10_000
 
+_TOTALS = ("n_positives", "n_negatives", "wins")
+
 
 def roc_auc(
     rows: DataFrame, keys: Sequence[str] = (), label: str = LABEL, score: str = "score", copies: str | None = None
@@ -29,8 +31,14 @@ def roc_auc(
     amount = F.when(F.isnull(score), 0).otherwise(F.col(copies) if copies else 1)
     tallies = _tally(rows, keys, label, score, amount)
     ranged = tallies.repartitionByRange(*keys, score).withColumn("_range", F.spark_partition_id())
-    totals = _merge_ascending(_merge_ascending(ranged, [*keys, "_range"], score), keys, "_range")
-    return totals.select(*keys, "n_positives", "n_negatives", F.try_divide("_wins", _pairs()).alias("auc"))
+    lower = Window.partitionBy(*keys, "_range").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    beaten = F.coalesce(F.sum("n_negatives").over(lower), F.lit(0))
+    per_range = (
+        ranged.withColumn("wins", F.col("wins") + _pairs(F.col("n_positives"), beaten))
+        .groupBy(*keys, "_range")
+        .agg(*(F.sum(name).alias(name) for name in _TOTALS))
+    )
+    return _combine(per_range, keys, "_range")
 
 
 def overall_auc(rows: DataFrame) -> float | None:
@@ -51,17 +59,17 @@ def approx_roc_auc(rows: DataFrame, keys: Sequence[str], label: str = LABEL, sco
         .select(*keys, label, "_rows", F.explode_outer("_points").alias(score))
     )
     # Every point counts as often as its class has rows, which scales both totals by SUMMARY_POINTS.
-    totals = _merge_ascending(_tally(points, keys, label, score, F.col("_rows")), keys, score)
-    counts = (F.expr(f"{name} div {SUMMARY_POINTS}").alias(name) for name in ("n_positives", "n_negatives"))
-    return totals.select(*keys, *counts, F.try_divide("_wins", _pairs()).alias("auc"))
+    totals = _combine(_tally(points, keys, label, score, F.col("_rows")), keys, score)
+    return totals.withColumns({name: F.expr(f"{name} div {SUMMARY_POINTS}") for name in ("n_positives", "n_negatives")})
 
 
 def gini(auc: Column) -> Column:
     return 2 * auc - 1
 
 
-def _pairs() -> Column:
-    return F.col("n_positives").cast("double") * F.col("n_negatives")
+def _pairs(positives: Column, negatives: Column) -> Column:
+    """As a double, because the product of two row counts can exceed 64 bits."""
+    return positives.cast("double") * negatives
 
 
 def _tally(rows: DataFrame, keys: Sequence[str], label: str, score: str, amount: Column) -> DataFrame:
@@ -70,13 +78,19 @@ def _tally(rows: DataFrame, keys: Sequence[str], label: str, score: str, amount:
         F.sum(F.when(F.col(label) == value, amount).otherwise(0)).alias(name)
         for name, value in (("n_positives", 1), ("n_negatives", 0))
     )
-    return rows.groupBy(*keys, score).agg(*sizes).withColumn("_wins", _pairs() / 2)
+    ties = _pairs(F.col("n_positives"), F.col("n_negatives"))
+    return rows.groupBy(*keys, score).agg(*sizes).withColumn("wins", ties / 2)
+
+
+def _combine(ranges: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add up a bounded number of disjoint score ranges. A range's positives beat all negatives below it."""
 
+    def add(below: Column, part: Column) -> Column:
+        totals = {name: below[name] + part[name] for name in _TOTALS}
+        totals["wins"] += _pairs(part["n_positives"], below["n_negatives"])
+        return F.struct(*(total.alias(name) for name, total in totals.items()))
 
-def _merge_ascending(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Merge disjoint score ranges: a range's positives also beat all negatives of the ranges below."""
-    lower = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    beaten = F.coalesce(F.sum("n_negatives").over(lower), F.lit(0)).cast("double")
-    merged = parts.withColumn("_wins", F.col("_wins") + beaten * F.col("n_positives"))
-    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_positives", "n_negatives", "_wins"))
-    return merged.groupBy(*keys).agg(*totals)
+    nothing = F.expr("named_struct('n_positives', 0L, 'n_negatives', 0L, 'wins', 0D)")
+    total = F.aggregate(F.sort_array(F.collect_list(F.struct(order, *_TOTALS))), nothing, add)
+    auc = F.try_divide("wins", _pairs(F.col("n_positives"), F.col("n_negatives")))
+    return ranges.groupBy(*keys).agg(total.alias("total")).select(*keys, "total.*").withColumn("auc", auc).drop("wins")

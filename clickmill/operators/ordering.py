@@ -98,7 +98,7 @@ class RankCuts:
     """The values found at chosen ranks of each stratum. A rank past the end has no entry."""
 
     value: Column
-    stratum: Column
+    by: str | None
     sizes: Mapping[Hashable, int]
     cuts: Mapping[tuple[Hashable, int], int]
 
@@ -110,7 +110,8 @@ class RankCuts:
         found = F.lit(False)
         for (stratum, cut_index), cut in self.cuts.items():
             if cut_index == index:
-                found = found | (self.stratum.eqNullSafe(stratum) & (self.value >= cut))
+                in_stratum = F.col(self.by).eqNullSafe(stratum) if self.by else F.lit(True)
+                found = found | (in_stratum & (self.value >= cut))
         return found
 
 
@@ -139,7 +140,7 @@ def cut_at_ranks(
         searches = {key: search.narrowed(bins) for key, search in searches.items()}
         unfinished = [search for search in searches.values() if search.low < search.high]
         if not unfinished:
-            return RankCuts(value, stratum, sizes, {key: search.low for key, search in searches.items()})
+            return RankCuts(value, by, sizes, {key: search.low for key, search in searches.items()})
         in_any_range = F.lit(False)
         for search in unfinished:
             in_any_range = in_any_range | search.covers()

@@ -17,15 +17,19 @@ from pyspark.sql.types import ArrayType, StructType
 
 SLICE = "_slice"
 
-ROWS_PER_TASK = 2_000_000
+# A task should sort at most the first number of rows. It needs the second to be worth an idle core, and
+# the third to be worth queueing for a busy one.
+MAX_ROWS_PER_TASK = 2_000_000
 MIN_ROWS_PER_TASK = 5_000
+MIN_ROWS_PER_QUEUED_TASK = 100_000
+
+# Groups are cut for this range of task counts, which bounds the sample and the cut points for any table.
 MIN_TASKS = 8
-# These three bound the sample and the cut points, whatever the size of the table.
 MAX_TASKS = 16_384
 SLICES_PER_TASK = 4
 SAMPLED_ROWS_PER_SLICE = 32
-# No group of a table this small can hold up a stage.
-SMALL_TABLE_ROWS = 20_000
+# A group this small cannot hold up a stage, so it is never cut.
+SMALL_GROUP_ROWS = 10_000
 
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -82,9 +86,13 @@ class Slices:
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
-    """How many tasks should share the sorting of ``n_rows``: one per core, and more as the table grows."""
-    one_per_core = min(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK)
-    return max(1, one_per_core, math.ceil(n_rows / ROWS_PER_TASK))
+    """How many tasks should share the sorting of ``n_rows``. It grows with the table, past the session's setting."""
+    return max(
+        1,
+        min(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK),
+        min(int(spark.conf.get("spark.sql.shuffle.partitions")), n_rows // MIN_ROWS_PER_QUEUED_TASK),
+        math.ceil(n_rows / MAX_ROWS_PER_TASK),
+    )
 
 
 def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None) -> Slices:
@@ -94,18 +102,19 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_r
     rows that tie in the first order column is cut too. Pass ``n_rows`` if it is already known.
     """
     n_rows = rows.count() if n_rows is None else n_rows
-    if n_rows == 0 or (keys and n_rows <= SMALL_TABLE_ROWS):
+    if n_rows == 0 or (keys and n_rows <= SMALL_GROUP_ROWS):
         return Slices()
     tasks = min(MAX_TASKS, max(MIN_TASKS, task_count(rows.sparkSession, n_rows)))
     sample_size = min(n_rows, tasks * SLICES_PER_TASK * SAMPLED_ROWS_PER_SLICE)
     stride = math.ceil(sample_size / (tasks * SLICES_PER_TASK))
+    hot_size = max(stride * SLICES_PER_TASK, SMALL_GROUP_ROWS * sample_size // n_rows) if keys else 0
 
     sample = rows.select(*keys, *order).sample(sample_size / n_rows, seed=0)
     ascending = F.sort_array(F.collect_list(F.struct(*keys, *order)))
     hot_groups, cuts = (
         sample.groupBy((F.xxhash64(*keys) if keys else F.lit(0)).alias("_group"))
         .agg(F.count("*").alias("_rows"), F.filter(ascending, lambda _, at: (at + 1) % stride == 0).alias("_cuts"))
-        .where(F.col("_rows") > (stride * SLICES_PER_TASK if keys else 0))
+        .where(F.col("_rows") > hot_size)
         .agg(
             F.collect_list("_group"),
             F.transform(F.sort_array(F.flatten(F.collect_list("_cuts"))), lambda cut: F.to_json(cut, _EXACT_TIMES)),

@@ -24,14 +24,20 @@ def feature_table_name(dataset: str, feature_set: str) -> str:
 
 def save_feature_table(workspace: Workspace, name: str, features: DataFrame) -> DataFrame:
     """Publish a train and a test table together, and return both as reloaded with their declared types."""
-    workspace.publish(name, features.write.partitionBy("split").parquet)
-    return load_feature_table(workspace, name, features.schema)
 
+    def write(path: str) -> None:
+        features.write.partitionBy("split").parquet(path)
+        workspace.write_json(f"{path}/_schema.json", features.schema.jsonValue())
 
-def load_feature_table(workspace: Workspace, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read a saved feature table: all of it, or only the columns that ``schema`` declares."""
-    table = workspace.load_table(name, schema)
-    return table.select(*(schema.names if schema else dict.fromkeys(["split", *table.columns])))
+    workspace.publish(name, write)
+    return load_feature_table(workspace, name, features.columns)
+
+
+def load_feature_table(workspace: Workspace, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Read all of a saved feature table, or only some ``columns``, with the types that were saved with it."""
+    path = workspace.require(name)
+    schema = StructType.fromJson(workspace.read_json(f"{path}/_schema.json"))
+    return workspace.spark.read.schema(schema).parquet(path).select(*(columns or schema.names))
 
 
 def backfill(workspace: Workspace, name: str, features: Sequence[Feature]) -> DataFrame:

@@ -17,7 +17,6 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from clickmill.session import file_system, hadoop_path, shared_folder
 
@@ -89,9 +88,8 @@ class Workspace:
         """Publish ``rows`` as Parquet and return them as read back."""
         return self.spark.read.schema(rows.schema).parquet(self.publish(name, rows.write.parquet))
 
-    def load_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.require(name))
+    def load_table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.require(name))
 
     def write_json(self, path: str, content: Any) -> None:
         stream = self._files.create(self._as_path(path), False)

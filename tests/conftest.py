@@ -54,7 +54,7 @@ def workspace(spark, tmp_path):
 def always_slice(monkeypatch):
     """Cut hot groups and spread them over several tasks, even in tiny tables."""
     monkeypatch.setattr(slicing, "MIN_ROWS_PER_TASK", 1)
-    monkeypatch.setattr(slicing, "SMALL_TABLE_ROWS", 0)
+    monkeypatch.setattr(slicing, "SMALL_GROUP_ROWS", 0)
 
 
 @pytest.fixture
@@ -63,3 +63,11 @@ def never_broadcast(spark):
     spark.conf.set(BROADCAST_SETTING, "0")
     yield
     spark.conf.unset(BROADCAST_SETTING)
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep every shuffle partition, so that tiny tables are still spread over several tasks."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

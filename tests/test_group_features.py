@@ -85,7 +85,7 @@ def test_copies_of_one_click_in_one_second_are_spread_over_tasks(spark, monkeypa
     n = 210_000
     copies = F.col("id") % 3 == 0
     rows = spark.range(n).withColumns({"ip": F.when(copies, -1).otherwise(F.col("id") % 5_000), "time": F.lit(7)})
-    monkeypatch.setattr(slicing, "ROWS_PER_TASK", n // 10)
+    monkeypatch.setattr(slicing, "MAX_ROWS_PER_TASK", n // 10)
     found = with_group_features(rows, [per("ip", "count"), per("ip", "cumcount")], order=["time", "id"])
     hot = frame(found.withColumn("task", F.spark_partition_id())).query("ip == -1")
     assert (hot.ip_count == 70_000).all()

@@ -28,16 +28,12 @@ def test_auc_counts_ties_half_and_is_undefined_for_one_class(spark):
     assert overall_auc(small_table(spark, [], SCORED)) is None
 
 
-def test_exact_and_estimated_auc_against_all_pairs(spark):
+def test_exact_and_estimated_auc_against_all_pairs(spark, uncoalesced):
     labels, files = difficult_scores()
     rows = [(path, *pair) for path in files for pair in zip(labels.tolist(), files[path].tolist(), strict=True)]
     scored = small_table(spark, rows, SCORED).repartition(5)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        exact = dict(roc_auc(scored, ["path"]).select("path", "auc").collect())
-        estimated = dict(approx_roc_auc(scored, ["path"]).select("path", "auc").collect())
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    exact = dict(roc_auc(scored, ["path"]).select("path", "auc").collect())
+    estimated = dict(approx_roc_auc(scored, ["path"]).select("path", "auc").collect())
     for path, scores in files.items():
         assert exact[path] == pytest.approx(pairwise_auc(labels, scores), abs=1e-12)
         assert estimated[path] == pytest.approx(exact[path], abs=0.0005)
