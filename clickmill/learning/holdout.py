@@ -42,7 +42,6 @@ def fit_by_role(
     """
     start = BoostedTrees.load(workspace, name) if resume else None
     start = start or BoostedTrees.untrained(fit_and_valid(rows)[0], predictors, settings)
-    # Prepared apart, so that validation labels cannot even change the order of the fitted rows.
     fit, valid = map_concurrently(workspace.spark, start.layout.examples, fit_and_valid(rows))
     if valid.n_rows:
         model, curve = fit_until_stalled(start, fit, valid, settings)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -111,7 +113,7 @@ class ColumnLayout(Layout):
         return cls(predictors, levels, _bin_edges(rows, predictors.numeric, bins) if merge_alike else None)
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        return rows.select("*", self._vector(self._entries()))
+        return self._with_entries(rows).select(*rows.columns, self._vector())
 
     def to_json(self) -> dict[str, Any]:
         return asdict(self)
@@ -124,20 +126,24 @@ class ColumnLayout(Layout):
     def _tally(self, rows: DataFrame, flags: Mapping[str, Column]) -> DataFrame:
         if self.edges is None:
             return super()._tally(rows, flags)
-        entries = {f"_entry_{index}": entry for index, entry in enumerate(self._entries())}
         copies = (F.count_if(flag).alias(name) for name, flag in flags.items())
-        merged = rows.withColumns(entries).groupBy(*entries, LABEL).agg(*copies)
-        return materialized(merged).select(self._vector(list(map(F.col, entries))), LABEL, *flags)
-
-    def _entries(self) -> list[Column]:
-        categories = [level_number(column, self.levels[column]) for column in self.predictors.categorical]
-        if self.edges is None:
-            return categories + [_number(column) for column in self.predictors.numeric]
-        return categories + [_bin_number(column, self.edges[column]) for column in self.predictors.numeric]
-
-    def _vector(self, entries: Sequence[Column]) -> Column:
+        merged = self._with_entries(rows).groupBy(*map(_entry, self.predictors.names), LABEL).agg(*copies)
+        return materialized(merged).select(self._vector(), LABEL, *flags)
+
+    def _with_entries(self, rows: DataFrame) -> DataFrame:
+        numeric = self.predictors.numeric
+        categories = {_entry(column): level_number(column, levels) for column, levels in self.levels.items()}
+        if not self.edges:
+            return rows.withColumns(categories | {_entry(column): _number(column) for column in numeric})
+        numbers = {f"_number_{column}": _number(column) for column in numeric}
+        splits = [[-math.inf, *self.edges[column], math.inf] for column in numeric]
+        binning = Bucketizer(splitsArray=splits, inputCols=list(numbers), outputCols=list(map(_entry, numeric)))
+        return binning.transform(rows.withColumns(categories | numbers))
+
+    def _vector(self) -> Column:
+        entries = F.array(*(F.col(_entry(column)).cast("double") for column in self.predictors.names))
         metadata = self.predictors.metadata({column: len(levels) + 1 for column, levels in self.levels.items()})
-        return array_to_vector(F.array(*entries).cast("array<double>")).alias("features", metadata=metadata)
+        return array_to_vector(entries).alias("features", metadata=metadata)
 
 
 def common_levels(rows: DataFrame, columns: Sequence[str], limit: int) -> dict[str, list[Row]]:
@@ -163,18 +169,20 @@ def level_number(column: str, levels: Sequence[int]) -> Column:
     return F.coalesce(F.array_position(constant_array(levels, "bigint"), F.col(column)), F.lit(0)).cast("int")
 
 
+def _entry(column: str) -> str:
+    return f"_entry_{column}"
+
+
 def _number(column: str) -> Column:
     return F.coalesce(column, F.lit(MISSING_NUMBER))
 
 
 def _bin_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
-    """Per column, the upper ends of all but the last of at most ``bins`` equally filled bins."""
+    """Per column, the borders of at most ``bins`` equally filled bins. Each lies just above a quantile."""
     shares = constant_array([edge / bins for edge in range(1, bins)], "double")
     quantiles = [F.percentile_approx(_number(column), shares, BIN_EDGE_ACCURACY) for column in columns]
     found = rows.agg(*quantiles).first() if columns else ()
-    return {column: sorted(set(edges or ())) for column, edges in zip(columns, found, strict=True)}
-
-
-def _bin_number(column: str, edges: Sequence[float]) -> Column:
-    above = (f"int(coalesce(`{column}`, {MISSING_NUMBER}D) > {edge!r}D)" for edge in edges)
-    return F.expr(" + ".join(["0", *above]))
+    return {
+        column: sorted({math.nextafter(value, math.inf) for value in values or [MISSING_NUMBER]})
+        for column, values in zip(columns, found, strict=True)
+    }

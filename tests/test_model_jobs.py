@@ -4,6 +4,7 @@ In the made-up tables two apps convert a hundred times as often as the others.
 """
 
 import re
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -13,8 +14,8 @@ from clickmill.jobs import ensembles, models, multilabel, predictions, tuning, w
 from clickmill.learning.boosting import BoostedTrees
 from clickmill.learning.neural import Network
 from clickmill.sources.feature_store import load_feature_table
-from tests.helpers import auc_of, csv_parts, csv_rows, frame, table
-from tests.made_up_tables import CONVERTING_APPS, N_TEST, N_TRAIN, ODD_MODEL
+from tests.helpers import assert_same_rows, auc_of, csv_parts, csv_rows, frame, table
+from tests.made_up_tables import CONVERTING_APPS, N_TEST, N_TRAIN, ODD_MODEL, write_table
 
 GOOD_AUC = 0.8
 
@@ -62,6 +63,16 @@ def test_trees_validated_on_the_end_of_the_log(spark, awkward_dir, workspace, jo
     assert_submission(workspace, name, decimals)
 
 
+def test_the_test_log_has_no_effect_on_the_hourly_model(spark, awkward_dir, tmp_path):
+    shutil.copy(f"{awkward_dir}/train_log.parquet", tmp_path)
+    write_table(tmp_path, "test_log", [])
+    with_test, without = (
+        predictions.predict_hourly_trees(spark, data_dir, rounds=2).where("split = 'valid'").toArrow()
+        for data_dir in (awkward_dir, str(tmp_path))
+    )
+    assert_same_rows(with_test, without)
+
+
 def test_without_validation_every_row_is_fitted(spark, awkward_dir, workspace):
     found = frame(predictions.predict_hourly_trees(spark, awkward_dir, workspace.root, rounds=2, validate=False))
     report = workspace.read_report("hourly_trees")
