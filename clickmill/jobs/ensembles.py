@@ -21,6 +21,7 @@ from clickmill.sources.score_files import OOF, model_inventory, model_scores
 from clickmill.sources.tables import CLICK_KEY, LABEL, read_pool, read_table, unpool
 from clickmill.sources.workspace import Workspace
 
+# The default blend: each submission file and its weight.
 BLEND_WEIGHTS = {"output/trees_a.csv": 3, "output/trees_b.csv": 4, "output/online.csv": 5, "output/stacked.csv": 6}
 STACKED_MODELS = ("factor", "net", "trees")
 

@@ -17,12 +17,13 @@ DEEP_ROUNDS = 10
 FOLD_ROUNDS = 10
 SEARCH_ROUNDS = 6
 
-_SHALLOW = TreeSettings(rounds=1000, patience=50, bins=100, min_leaf_rows=100, row_share=0.7, column_share=0.7)
+# Trees that treat codes as categories.
+_CATEGORICAL = TreeSettings(rounds=1000, patience=50, bins=100, min_leaf_rows=100, row_share=0.7, column_share=0.7)
 
-HOURLY = replace(_SHALLOW, rate=0.1, depth=4, positive_weight=99.7)
-DIVERSITY = replace(_SHALLOW, rate=0.2, depth=3, column_share=0.9, positive_weight=200, patience=30)
-BASIC = replace(_SHALLOW, rate=0.1, depth=8, positive_weight=99)
-WORKBENCH = replace(_SHALLOW, rate=0.3, depth=4, positive_weight=201)
+HOURLY = replace(_CATEGORICAL, rate=0.1, depth=4, positive_weight=99.7)
+DIVERSITY = replace(_CATEGORICAL, rate=0.2, depth=3, column_share=0.9, positive_weight=200, patience=30)
+BASIC = replace(_CATEGORICAL, rate=0.1, depth=8, positive_weight=99)
+WORKBENCH = replace(_CATEGORICAL, rate=0.3, depth=4, positive_weight=201)
 
 # MLlib has no L1 penalty to silence tiny leaves, so deep trees get a least leaf weight instead.
 _DEEP = TreeSettings(
@@ -33,9 +34,11 @@ IP_CALENDAR = replace(_DEEP, positive_weight=9, rounds=200, patience=25)
 WORKBENCH_DEEP = replace(_DEEP, positive_weight=99, rounds=1000, patience=50)
 GINI = replace(_DEEP, depth=5, positive_weight=9, rounds=20_000, patience=100)
 
+# Trees on other models' scores, and on word counts.
 STACKER = TreeSettings(rate=0.1, depth=depth_for_leaves(31), rounds=100, min_leaf_rows=20, positive_weight=403)
 WORDS = TreeSettings(rate=0.1, depth=depth_for_leaves(31), rounds=500, bins=63, row_share=0.8, column_share=0.8)
 
+# Where each staged search starts, and the grid of each of its stages.
 _TENTHS = tuple(step / 10 for step in range(10))
 _COLUMN_SHARES = tuple(percent / 100 for percent in range(20, 100, 5))
 

@@ -1,9 +1,10 @@
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from clickmill.jobs import ingestion, score_files
+from clickmill.jobs import features, ingestion, score_files
 from clickmill.session import shared_folder, small_table
 from clickmill.sources.click_files import ingest, read_lines
 from clickmill.sources.csv_tables import read_csv, save_submission
@@ -36,6 +37,13 @@ def test_outputs_default_to_the_folder_that_the_cluster_names(spark):
     assert Workspace(spark).root != Workspace(spark).root
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 @pytest.mark.parametrize(
     ("decimals", "expected"),
     [(3, ["1,0.000", "2,0.062", "3,1.000", "4,"]), (9, ["1,0.000000001", "2,0.062500000", "3,1.000000000", "4,"])],
@@ -72,6 +80,13 @@ def test_real_files_are_bound_by_their_own_headers(spark, tmp_path):
     assert [(row.line_no, row.valid, row.ip, row.app) for row in found] == [(2, True, 1, 2)] * 2
 
 
+def test_imported_logs_are_chunked_and_feed_the_other_jobs(spark, awkward_dir, workspace):
+    imported = frame(ingestion.import_click_logs(spark, awkward_dir, workspace.root, chunk_rows=25))
+    assert imported[imported.split == "test"].chunk_no.value_counts().to_dict() == {0: 25, 1: 25, 2: 10}
+    data_dir = workspace.read_report("import_click_logs")["data_dir"]
+    assert features.features_basic(spark, data_dir).count() == N_VALID_LINES
+
+
 def test_lines_keep_their_order_when_a_file_is_read_in_blocks(spark, tmp_path, always_slice):
     (tmp_path / "long.csv").write_text("".join(f"{number}\n" for number in range(1, 3_001)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
