@@ -9,12 +9,12 @@ However many features there are, the rows are shuffled once:
   pre-aggregated and travels into the slice as extra *carrier* rows in the same shuffle. The windows
   pick the values up and the carriers are dropped. This needs neither a join nor a broadcast.
 * Key sets without the shuffle key (app, channel, ...) have few and huge groups. They are aggregated
-  map-side and attached as lookups.
+  map-side and attached as lookups. Only a lookup that is too large to broadcast adds a shuffle.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
@@ -98,6 +98,9 @@ def with_group_features(
 
     ``order`` must be unique and start with the time in seconds. Pass ``n_rows`` if it is known.
     """
+    names = Counter([*rows.columns, *(feature.name for feature in features)])
+    if clashes := [name for name, uses in names.items() if uses > 1]:
+        raise ValueError(f"these column names would occur twice: {clashes}")
     spark = rows.sparkSession
     n_rows = rows.count() if n_rows is None else n_rows
     windowed, looked_up = defaultdict(list), defaultdict(list)

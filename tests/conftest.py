@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
+        # The recovery tests lose every shuffle of a query, so one stage can fail several times in a row.
+        "spark.stage.maxConsecutiveAttempts": "20",
         # The tables are tiny, so these trade throughput for less overhead per Spark job.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC",
         "spark.sql.ui.explainMode": "simple",

@@ -114,6 +114,12 @@ def test_malformed_features_are_refused(arguments):
         Feature(*arguments)
 
 
+@pytest.mark.parametrize("features", [[per("id", "count", alias="id")], [per("id", "count")] * 2])
+def test_a_feature_may_not_take_a_name_that_is_in_use(spark, features):
+    with pytest.raises(ValueError, match="twice"):
+        with_group_features(spark.range(1), features)
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
 def test_estimated_distinct_counts_are_close_and_equal_within_a_group(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
