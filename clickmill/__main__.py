@@ -6,10 +6,10 @@ import argparse
 import ast
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
-from clickmill.jobs import catalog
+from clickmill.jobs import Job, catalog
 from clickmill.session import build_session
 from clickmill.sources.workspace import Workspace
 
@@ -25,11 +25,11 @@ def parse_setting(text: str) -> tuple[str, Any]:
         return name, value
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = catalog()
-    parser = argparse.ArgumentParser(prog="clickmill", description="Run a click-log job. Without a job, list them.")
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    jobs = jobs or catalog()
+    parser = argparse.ArgumentParser(prog="clickmill", description="Run a job. Without a job, list them.")
     parser.add_argument("job", nargs="?", help="the job to run; without DATA_DIR, describe it")
-    parser.add_argument("data_dir", nargs="?", help="the folder that holds train_log.parquet and the other tables")
+    parser.add_argument("data_dir", nargs="?", help="the folder that holds the input tables, each as NAME.parquet")
     parser.add_argument("--out", metavar="DIR", help="keep the job's files and its result in this folder")
     parser.add_argument("--set", metavar="NAME=VALUE", type=parse_setting, action="append", help="a job parameter")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not give one")
@@ -50,11 +50,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     parameters = dict(arguments.set or ())
     if unknown := parameters.keys() - {option.name for option in accepted}:
         parser.error(f"{arguments.job} has no parameter {', '.join(sorted(unknown))}")
-    if arguments.out and any(option.name == "out_dir" for option in accepted):
-        parameters["out_dir"] = arguments.out
 
     logging.basicConfig(format="%(message)s")
-    logging.getLogger("clickmill").setLevel(logging.INFO)
+    logger = logging.getLogger("clickmill")
+    logger.setLevel(logging.INFO)
+    if any(option.name == "out_dir" for option in accepted) and not parameters.setdefault("out_dir", arguments.out):
+        logger.warning("%s writes files; without --out they go to a scratch folder that may not last", arguments.job)
     spark = build_session(arguments.master)
     result = job(spark, arguments.data_dir, **parameters)
     if arguments.out:

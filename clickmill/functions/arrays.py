@@ -1,9 +1,10 @@
-"""Constant arrays, and sums along an array."""
+"""Constant arrays, and running results along an array."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,7 +19,30 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, even where ``use`` reads it for each element of an array."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running results of an associative ``combine`` along an array.
+
+    Each pass doubles how far back an element reaches, so n elements take n log n steps. Appending to
+    an array inside ``aggregate`` would copy it n times.
+    """
+
+    def widen(found: Column, power: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(
+            found, lambda value, at: F.when(at < reach, value).otherwise(combine(F.get(found, at - reach), value))
+        )
+
+    def scanned(items: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(items) + 0.5).cast("int")), items, widen)
+
+    return bind(values, scanned)
+
+
 def running_sums(values: Column, start: Column) -> Column:
     """``start`` plus the first value, plus the first two values, and so on."""
-    sums = F.aggregate(values, F.array(start), lambda found, value: F.array_prepend(found, found[0] + value))
-    return F.slice(F.reverse(sums), 2, F.size(values))
+    return F.transform(scan(values, operator.add), lambda total: start + total)

@@ -95,16 +95,19 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     )
 
 
-def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None) -> Slices:
+def slice_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None, min_tasks: int = MIN_TASKS
+) -> Slices:
     """Find the groups that exceed one task's fair share of ``rows`` and cut them along ``order``.
 
     Without ``keys`` the whole table is one group. Cut points are full ``order`` values, so a burst of
-    rows that tie in the first order column is cut too. Pass ``n_rows`` if it is already known.
+    rows that tie in the first order column is cut too. Pass ``n_rows`` if it is already known, and
+    raise ``min_tasks`` for rows so wide that their number understates the work.
     """
     n_rows = rows.count() if n_rows is None else n_rows
     if n_rows == 0 or (keys and n_rows <= SMALL_GROUP_ROWS):
         return Slices()
-    tasks = min(MAX_TASKS, max(MIN_TASKS, task_count(rows.sparkSession, n_rows)))
+    tasks = min(MAX_TASKS, max(min_tasks, task_count(rows.sparkSession, n_rows)))
     sample_size = min(n_rows, tasks * SLICES_PER_TASK * SAMPLED_ROWS_PER_SLICE)
     stride = math.ceil(sample_size / (tasks * SLICES_PER_TASK))
     hot_size = max(stride * SLICES_PER_TASK, SMALL_GROUP_ROWS * sample_size // n_rows) if keys else 0

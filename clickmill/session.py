@@ -60,14 +60,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def materialized(rows: DataFrame) -> DataFrame:
+def materialized(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, which outlives any executor.
 
     Unlike a checkpoint, the table can be read column by column, and Spark knows its size.
     """
     spark = rows.sparkSession
     path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
