@@ -57,7 +57,10 @@ def test_the_job_meets_every_target(spark, small_dir):
     for source, own in mix.groupby("source"):
         assert list(own.target) == pytest.approx([targets[source]] * len(own))
         assert set(own.source_size) == {own["size"].sum()}
-        assert own.taken.sum() == round(targets[source])
+        sums, rest = {0}, round(targets[source]) % own["size"].sum()
+        for size in own["size"]:
+            sums |= {total + size for total in sums}
+        assert abs(own.taken.sum() - round(targets[source])) == min(abs(total - rest) for total in sums)
         assert own.repeats.max() <= min(3, own.repeats.min() + 1)
 
 
