@@ -7,9 +7,12 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
@@ -26,6 +29,8 @@ CONCURRENT_JOBS = 8
 
 _SCRATCH_NAME = f"clickmill-scratch-{uuid.uuid4().hex}"
 _folder_lock = threading.Lock()
+_scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope_tables: ContextVar[list[DataFrame]] = ContextVar("scope_tables")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -66,9 +71,41 @@ def materialized(rows: DataFrame, compression: str | None = None) -> DataFrame:
     Unlike a checkpoint, the table can be read column by column, and Spark knows its size.
     """
     spark = rows.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    path = _new_scratch_path(spark)
     rows.write.parquet(path, compression=compression)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _scratch_paths[table] = path
+    _scope_tables.get([]).append(table)
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Free the files of a table that :func:`materialized` returned. Any other DataFrame is left alone."""
+    if path := _scratch_paths.pop(table, None):
+        _remove_scratch(table.sparkSession, path)
+
+
+@contextmanager
+def scratch_path(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder, for files that are needed only inside the block."""
+    path = _new_scratch_path(spark)
+    try:
+        yield path
+    finally:
+        _remove_scratch(spark, path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard, at its end, every table that is materialized inside the block."""
+    tables: list[DataFrame] = []
+    outer = _scope_tables.set(tables)
+    try:
+        yield
+    finally:
+        _scope_tables.reset(outer)
+        for table in tables:
+            discard(table)
 
 
 def materialized_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -77,15 +114,19 @@ def materialized_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, table.count()
 
 
-def _scratch_folder(spark: SparkSession) -> str:
-    """This process's own folder for intermediate tables. It is removed when the JVM exits."""
+def _new_scratch_path(spark: SparkSession) -> str:
+    """An unused name in this process's own folder for intermediate files, which is removed when the JVM exits."""
     folder = f"{shared_folder(spark)}/{_SCRATCH_NAME}"
     with _folder_lock:
         files, path = file_system(spark, folder), hadoop_path(spark, folder)
         if not files.exists(path):
             files.mkdirs(path)
             files.deleteOnExit(path)
-    return folder
+    return f"{folder}/{uuid.uuid4().hex}"
+
+
+def _remove_scratch(spark: SparkSession, path: str) -> None:
+    file_system(spark, path).delete(hadoop_path(spark, path), True)
 
 
 def hadoop_path(spark: SparkSession, path: str) -> JavaObject:
@@ -106,7 +147,7 @@ def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
     if len(items) < 2:
         return [action(item) for item in items]
     with ThreadPoolExecutor(min(len(items), CONCURRENT_JOBS)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]
 
 
