@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 Statistic = Callable[[Column, WindowSpec | None], Column]
@@ -49,10 +49,13 @@ def skew(value: Column, window: WindowSpec | None = None) -> Column:
 
 
 def distinct_count(value: Column, window: WindowSpec | None = None) -> Column:
-    """Distinct non-null values. Windows reject ``COUNT(DISTINCT)``, so there a set stands in."""
+    """Distinct non-null values. Windows reject ``COUNT(DISTINCT)``, so there the highest dense rank stands in."""
     if window is None:
         return F.count_distinct(value)
-    return F.size(F.collect_set(value).over(window)).cast("long")
+    by_value = window.orderBy(value.asc_nulls_last())
+    rank = F.dense_rank().over(by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    whole = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.max(F.when(value.isNotNull(), rank).otherwise(0)).over(whole).cast("long")
 
 
 def approx_distinct_count(value: Column, window: WindowSpec | None = None) -> Column:

@@ -9,13 +9,13 @@ However many features there are, the rows are shuffled once:
   pre-aggregated and travels into the slice as extra *carrier* rows in the same shuffle. The windows
   pick the values up and the carriers are dropped. This needs neither a join nor a broadcast.
 * Key sets without the shuffle key (app, channel, ...) have few and huge groups. They are aggregated
-  map-side and attached as lookups. Only a lookup that is too large to broadcast adds a shuffle.
+  map-side, all in one pass, and attached as lookups. Only one that is too large to broadcast adds a shuffle.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.statistics import BULKY_STATISTICS, STATISTICS, Statistic
 from clickmill.operators.lookups import Lookup
 from clickmill.operators.slicing import SLICE, Slices, slice_groups, task_count
-from clickmill.session import map_concurrently, run_together
+from clickmill.session import map_concurrently, materialized_with_count, run_together
 
 # Time order of pooled clicks: late rows take their place in time, and ties go to the training log.
 CLICK_ORDER = ("epoch_seconds", "log_no", "id")
@@ -113,11 +113,8 @@ def with_group_features(
     def cut(keys: tuple[str, ...]) -> Slices:
         return slice_groups(rows, keys, order, n_rows)
 
-    def look_up(keys: tuple[str, ...]) -> Lookup:
-        return Lookup.prepare(rows, group_table(rows, looked_up[keys]), keys, max_keys=n_rows)
-
     slicings, lookups = run_together(
-        spark, lambda: map_concurrently(spark, cut, windowed), lambda: map_concurrently(spark, look_up, looked_up)
+        spark, lambda: map_concurrently(spark, cut, windowed), lambda: _lookups(rows, rows, looked_up, n_rows)
     )
     result = rows
     for (keys, group), slices in zip(windowed.items(), slicings, strict=True):
@@ -137,13 +134,7 @@ def with_learned_features(
     rows: DataFrame, learn_from: DataFrame, features: Sequence[Feature], spread_by: Sequence[str]
 ) -> DataFrame:
     """Add statistics computed on another table. Rows whose group it lacks get null."""
-    max_keys = learn_from.count()
-    lookups = map_concurrently(
-        rows.sparkSession,
-        lambda group: Lookup.prepare(rows, group_table(learn_from, group), group[0].keys, max_keys),
-        by_key_set(features).values(),
-    )
-    for lookup in lookups:
+    for lookup in _lookups(rows, learn_from, by_key_set(features), learn_from.count()):
         rows = lookup.attach(rows, spread_by)
     return rows
 
@@ -155,6 +146,31 @@ def by_key_set(features: Iterable[Feature]) -> dict[tuple[str, ...], list[Featur
     return groups
 
 
+def _lookups(
+    rows: DataFrame, learn_from: DataFrame, groups: Mapping[tuple[str, ...], Sequence[Feature]], n_learned: int
+) -> list[Lookup]:
+    """A lookup for ``rows`` per key set, all from one pass over the ``n_learned`` rows of ``learn_from``."""
+    if len(groups) < 2:
+        return [Lookup.prepare(rows, group_table(learn_from, group), keys, n_learned) for keys, group in groups.items()]
+    # Unlike grouping sets, this hides each value from the other key sets, so a distinct count is paid for only once.
+    number, numbered = F.col("_key_set"), list(enumerate(groups.items()))
+    blanked = (
+        F.when(number.isin([at for at, (keys, _) in numbered if key in keys]), F.col(key)).alias(key)
+        for key in sorted(set().union(*groups))
+    )
+    values = (
+        feature.aggregate(F.when(number == at, feature.value())).alias(feature.name)
+        for at, (_, group) in numbered
+        for feature in group
+    )
+    copies = learn_from.withColumn("_key_set", F.explode(F.lit(list(range(len(groups))))))
+    table, n_groups = materialized_with_count(copies.groupBy(number, *blanked).agg(*values))
+    return [
+        Lookup.prepare(rows, table.where(number == at).select(*keys, *(one.name for one in group)), keys, n_groups)
+        for at, (keys, group) in numbered
+    ]
+
+
 def _with_windows(
     rows: DataFrame,
     features: Sequence[Feature],
@@ -208,17 +224,24 @@ def _sequence_column(feature: Feature, window: WindowSpec, carriers: _Carriers,
 
 
 class _Carriers:
-    """Builds and reads the carrier rows: one per slice, feature and group that occurs in the slice.
+    """Builds and reads the carrier rows: one per slice, key set and group that occurs in the slice.
 
-    A carrier has its group's keys, the number of the feature it serves, and the carried values. Sequence
-    features with the same keys share a number. Statistics of the same kind and input type share a
-    value column, which keeps the shuffled rows narrow and lets one aggregation serve them all.
+    A carrier has its group's keys, a number that tells which features it serves, and the carried values.
+    Statistics of the same kind and input type share a value column, which keeps the shuffled rows narrow and
+    lets one aggregation serve them all. So a key set needs a further carrier only for its sequence features,
+    or for a second statistic of one kind.
     """
 
     def __init__(self, features: Sequence[Feature], types: dict[str, str]):
         self._types = types
         self._served = list(dict.fromkeys(map(self._served_as, features)))
         self._kinds = list(dict.fromkeys(map(self._kind, self._served)))
+        uses, carriers = Counter(), {}
+        self._number_of = {}
+        for feature in self._served:
+            uses[feature.key_set, self._kind(feature)] += 1
+            carrier = feature.key_set, feature.is_sequence, uses[feature.key_set, self._kind(feature)]
+            self._number_of[feature] = carriers.setdefault(carrier, len(carriers))
 
     def __bool__(self) -> bool:
         return bool(self._served)
@@ -287,7 +310,7 @@ class _Carriers:
         return F.col(_CARRIER).isin(self._numbers(features))
 
     def _numbers(self, features: Sequence[Feature]) -> list[int]:
-        return [self._served.index(self._served_as(feature)) for feature in features]
+        return sorted({self._number_of[self._served_as(feature)] for feature in features})
 
     def _kind(self, feature: Feature) -> tuple:
         return feature.statistic, self._types.get(feature.column, "int")

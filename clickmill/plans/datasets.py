@@ -90,6 +90,11 @@ def named_dataset(log: DataFrame, name: str) -> DataFrame:
 
 def numbered_dataset(log: DataFrame, name: str) -> DataFrame:
     """A named set with a ``position``: log order, except that thinned sets put their positives first."""
+    if name in _ALTERNATING:
+        # The numbers that choose the negatives also give their positions, so they are numbered only once.
+        kept = with_position(negatives(log), ["row_id"], name="negative_no").where(_KEPT_NEGATIVES[name](log))
+        position = (positives(log).count() + F.expr("negative_no div 2")).alias("position")
+        return with_position(positives(log), ["row_id"]).union(kept.select(*log.columns, position))
     rows = named_dataset(log, name).withColumn("_part", 1 - F.col(LABEL))
     return with_position(rows, ["_part", "row_id"] if name in _KEPT_NEGATIVES else ["row_id"]).drop("_part")
 

@@ -101,6 +101,15 @@ def test_clicks_are_shuffled_once_however_many_features_there_are(spark, tiny_di
         assert "attributed_time" not in plan
 
 
+def test_distinct_counts_copy_no_sets_and_all_lookups_share_one_pass(spark, tiny_dir):
+    clicks = read_pool(spark, tiny_dir)
+    assert "collect_set" not in plan_of(DIVERSITY.build(clicks))
+    features = BEHAVIOURAL.build(clicks)
+    assert sum("click_time" in line for line in plan_of(features).splitlines() if "FileScan" in line) == 2
+    assert len({path.rpartition("/")[0] for path in features.inputFiles() if "_log.parquet" not in path}) == 1
+    assert "HashAggregate" not in plan_of(features)
+
+
 def test_no_clicks_give_no_rows_and_the_full_schema(spark, tiny_dir):
     clicks = read_pool(spark, tiny_dir)
     empty = DIVERSITY.build(clicks.where("id < 0"))
