@@ -2,19 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickmill.functions.clock import with_clock_fields
 from clickmill.jobs import job
+from clickmill.operators.narrowing import INTEGER_BITS, safe_types
 from clickmill.plans import feature_sets
 from clickmill.plans.datasets import named_dataset
 from clickmill.plans.feature_sets import FeatureSet
-from clickmill.sources.feature_store import FeatureCache, backfill, feature_table_name, save_feature_table
-from clickmill.sources.tables import CLICK_KEY, CODES, pool, read_logs, read_pool
+from clickmill.session import discard, materialized
+from clickmill.sources.feature_store import (
+    FeatureCache,
+    backfill,
+    feature_table_name,
+    load_feature_table,
+    save_feature_table,
+)
+from clickmill.sources.tables import CLICK_KEY, CODES, LABEL, pool, read_logs, read_pool
 from clickmill.sources.workspace import Workspace
 
+# In the default type map, these counts and codes need 32 bits and the others 16.
+_LARGE_COLUMNS = ("ip", "app_count_channel", "channel_count_app", "prev_app_clicks", "future_app_clicks")
+# These have a fixed range that a byte holds, however large the log.
+_BYTE_COLUMNS = (LABEL, *feature_sets.CLOCK)
+
 
 @job
 def feature_table_reload(
@@ -24,11 +38,53 @@ def feature_table_reload(
     dataset: str = "set20",
     feature_set: str = "behavioural",
 ) -> DataFrame:
-    """Build a feature set for a named training set and the test log, save both tables, and reload them."""
+    """Build a feature set for a named training set and the test log, save both tables, and reload what models use.
+
+    The saved tables also keep every code and clock field, so that further features can be back-filled later.
+    """
+    workspace, name = Workspace(spark, out_dir), feature_table_name(dataset, feature_set)
     train, test = read_logs(spark, data_dir)
-    clicks = pool(named_dataset(train, dataset), test)
-    features = feature_sets.MODEL_FEATURE_SETS[feature_set].build(clicks)
-    return save_feature_table(Workspace(spark, out_dir), feature_table_name(dataset, feature_set), features)
+    chosen = feature_sets.MODEL_FEATURE_SETS[feature_set]
+    saved = FeatureSet(chosen.name, tuple(dict.fromkeys((*chosen.parts, *CODES, *feature_sets.CLOCK))))
+    save_feature_table(workspace, name, saved.build(pool(named_dataset(train, dataset), test)))
+    return load_feature_table(workspace, name, [*CLICK_KEY, LABEL, *chosen.columns])
+
+
+@job
+def feature_table_narrow(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    types: Mapping[str, str] | None = None,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Save the widest feature table in the narrow ``types`` of a map, and reload only the ``columns`` that models use.
+
+    A column with a value beyond its mapped integer type is saved wider instead of wrapping around, and
+    ``widened`` names all such columns. Codes and counts come back in their usual types, so that a reader's schema
+    does not depend on which of them had to be widened.
+    """
+    workspace, full = Workspace(spark, out_dir), feature_sets.BEHAVIOURAL
+    features = materialized(full.build(read_pool(spark, data_dir)))
+    usual = dict(features.drop(*CLICK_KEY).dtypes)
+    types = types or {column: _narrow_type(column, kind) for column, kind in usual.items()}
+    saved = safe_types(features, types)
+    name = feature_table_name("setfull", f"{full.name}_narrow")
+    save_feature_table(workspace, name, features.withColumns({one: F.col(one).cast(saved[one]) for one in saved}))
+    discard(features)
+    workspace.report("feature_types", types={one: {"mapped": types[one], "saved": saved[one]} for one in types})
+
+    columns = columns or [LABEL, *(column for column in feature_sets.BEHAVIOURAL_MODEL.columns if column in usual)]
+    whole = (column for column in columns if saved.get(column) in INTEGER_BITS and column not in _BYTE_COLUMNS)
+    widened = ",".join(f"{column}:{kind}" for column, kind in sorted(saved.items()) if kind != types[column])
+    restored = {column: F.col(column).cast(usual[column]) for column in whole} | {"widened": F.lit(widened)}
+    return load_feature_table(workspace, name, [*CLICK_KEY, *columns]).withColumns(restored)
+
+
+def _narrow_type(column: str, kind: str) -> str:
+    if kind == "double" or column.endswith("nextclick"):
+        return "float"
+    return "tinyint" if column in _BYTE_COLUMNS else "int" if column in _LARGE_COLUMNS else "smallint"
 
 
 @job

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +36,15 @@ def narrowed(rows: DataFrame) -> DataFrame:
     """``rows`` with every whole-number column cast to its narrowest type."""
     types = profile_integer_types(rows).collect()
     return rows.withColumns({found.column_name: F.col(found.column_name).cast(found.narrowest_type) for found in types})
+
+
+def safe_types(rows: DataFrame, wanted: Mapping[str, str]) -> dict[str, str]:
+    """The type map ``wanted``, with ``int`` or else ``bigint`` for each column that its integer type cannot hold."""
+    kinds = dict(rows.dtypes)
+    if unfit := [name for name, kind in wanted.items() if kind in INTEGER_BITS and kinds.get(name) not in INTEGER_BITS]:
+        raise ValueError(f"these are not whole-number columns of the table: {unfit}")
+    types = dict(wanted)
+    for column, _, _, narrowest in profile_integer_types(rows).collect():
+        if INTEGER_BITS[narrowest] > INTEGER_BITS.get(wanted.get(column), 64):
+            types[column] = max(narrowest, "int", key=INTEGER_BITS.get)
+    return types

@@ -25,10 +25,11 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """The same columns, types and rows, in any row order. Doubles may differ by rounding only."""
+    """The same columns, types and rows, in any row order. Floats may differ by rounding only."""
     assert actual.schema.names == expected.schema.names
     assert actual.num_rows == expected.num_rows
-    exact = [field.name for field in actual.schema if field.type != pa.float64() and not pa.types.is_list(field.type)]
+    rounding = {pa.float64(): 1e-10, pa.float32(): 2e-7}
+    exact = [field.name for field in actual.schema if field.type not in rounding and not pa.types.is_list(field.type)]
     actual, expected = (rows.sort_by([(name, "ascending") for name in exact]) for rows in (actual, expected))
     for name in actual.schema.names:
         left, right = actual[name].combine_chunks(), expected[name].combine_chunks()
@@ -36,9 +37,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             assert left.value_lengths().equals(right.value_lengths()), name
             left, right = left.flatten(), right.flatten()
         assert left.type == right.type, name
-        if left.type == pa.float64():
+        if left.type in rounding:
             assert left.is_null().equals(right.is_null()), name
-            np.testing.assert_allclose(left.fill_null(0), right.fill_null(0), rtol=1e-10, atol=1e-12, err_msg=name)
+            np.testing.assert_allclose(left.fill_null(0), right.fill_null(0), rounding[left.type], 1e-12, err_msg=name)
         else:
             assert left.to_pylist() == right.to_pylist(), name
 
