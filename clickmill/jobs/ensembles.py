@@ -82,7 +82,7 @@ def stack_logistic(
 
 @job
 def stack_trees(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int | None = presets.FOLD_ROUNDS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int | None = None
 ) -> DataFrame:
     """Stack every model that has both score files with boosted trees.
 

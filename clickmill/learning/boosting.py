@@ -4,25 +4,26 @@
 each an ordinary ``GBTClassificationModel``, whose log-odds add up. A new leg is fitted with every row
 weighted by the error ``|label - p|`` of the legs before it. The log-odds of that reweighted problem are
 exactly those that the earlier legs still miss (Fithian and Hastie, "Local case-control sampling", 2014).
+The rows' log-odds are stored between legs, so a leg costs the same however many came before it.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.arrays import array_sum, constant_array, running_sums
 from clickmill.functions.weights import class_weight, sigmoid
 from clickmill.learning.inputs import ColumnLayout, Examples, Layout, Predictors
 from clickmill.operators.metrics import roc_auc
-from clickmill.session import shared_folder, small_table
+from clickmill.session import discard, materialized, scratch_path, shared_folder, small_table
 from clickmill.sources.tables import LABEL
 from clickmill.sources.workspace import Workspace
 
@@ -30,17 +31,21 @@ MAX_DEPTH = 30
 MAX_BINS_TO_MERGE = 32
 # Every tree level is a Spark job, so partitions smaller than this cost more to schedule than to process.
 MIN_ROWS_PER_TASK = 64_000
-# MLlib does not shrink a model's first tree. Halving later legs keeps their first trees from overshooting.
-LATER_LEG_SCALE = 0.5
-# With validation, training pauses at least this often to look at the curve.
-MAX_LEG_ROUNDS = 50
-CHECKPOINT_EVERY_ROUNDS = 25
+# With validation, training pauses to look at the curve when it could first have stalled, within these limits.
+MIN_LEG_ROUNDS = 25
+MAX_LEG_ROUNDS = 125
+# One unlucky round on a few watched rows can look like convergence, so no model is taken to converge before this.
+MIN_CONVERGED_ROUNDS = 10
+CHECKPOINT_EVERY_ROUNDS = 15
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How trees are grown. ``rounds`` is an upper limit; ``patience`` applies when there is validation.
+    """How trees are grown. ``rounds`` is an upper limit.
 
+    With validation, training stops after ``patience`` rounds without a new best AUC. Without, it stops when a
+    round lowers the loss on a watched tenth of the rows by less than the share ``tolerance``. If that is ``None``,
+    it runs all rounds.
     ``min_leaf_weight`` and ``min_gain`` are in units of row weight, whatever the size of the table.
     """
 
@@ -48,6 +53,7 @@ class TreeSettings:
     depth: int = 4
     rounds: int = 100
     patience: int | None = None
+    tolerance: float | None = None
     bins: int = 100
     min_leaf_rows: int = 1
     min_leaf_weight: float = 0.0
@@ -59,8 +65,8 @@ class TreeSettings:
 
     @property
     def merges_rows(self) -> bool:
-        """Whether alike rows are fitted as one. It pays with coarse bins, and would distort a row minimum."""
-        return self.bins <= MAX_BINS_TO_MERGE and self.min_leaf_rows == 1
+        """Whether alike rows are fitted as one. It pays with coarse bins, unless rows are counted or drawn."""
+        return self.bins <= MAX_BINS_TO_MERGE and self.min_leaf_rows == 1 and self.row_share == 1
 
     def within(self, rounds: int | None) -> TreeSettings:
         """These settings on a budget of at most ``rounds``; unchanged without a budget."""
@@ -76,32 +82,43 @@ def depth_for_leaves(max_leaves: int) -> int:
 
 @dataclass(frozen=True)
 class Leg:
-    """The first ``rounds`` trees of one MLlib model, with their log-odds multiplied by ``scale``."""
+    """The first ``rounds`` trees of one MLlib model.
+
+    MLlib gives a model's first tree weight 1 instead of the rate. ``first_weight`` takes its place.
+    """
 
     trees: GBTClassificationModel
     rounds: int
-    scale: float
-
-    def with_steps(self, vectors: DataFrame) -> DataFrame:
-        """Add ``_steps``: what each round adds to the row's log-odds, which is twice MLlib's margin."""
-        # The debug text is MLlib's only public view of leaf values. It lists them in leaf-index order.
-        described = re.split(r"^  Tree \d+", self.trees.toDebugString, flags=re.MULTILINE)[1:]
-        values = [
-            [2 * self.scale * weight * float(leaf) for leaf in re.findall(r"Predict: (\S+)", tree)]
-            for tree, weight in zip(described, self.trees.treeWeights, strict=True)
-        ]
-        per_tree = constant_array(values[: self.rounds], "array<double>")
-        reached = F.slice(vector_to_array("_leaves"), 1, self.rounds)
-        steps = F.zip_with(per_tree, reached, lambda leaves, leaf: leaves[leaf.cast("int")])
+    first_weight: float
+
+    @property
+    def tree_weights(self) -> list[float]:
+        return [self.first_weight, *self.trees.treeWeights[1 : self.rounds]]
+
+    def with_leaves(self, vectors: DataFrame) -> DataFrame:
+        """Add ``_leaves``: the number of the leaf that the row reaches in each round."""
         routed = self.trees.transform(vectors, {self.trees.leafCol: "_leaves"})
-        return routed.select(*vectors.columns, steps.alias("_steps"))
+        return routed.select(*vectors.columns, F.slice(vector_to_array("_leaves"), 1, self.rounds).alias("_leaves"))
+
+    @cached_property
+    def steps(self) -> Column:
+        """What each round adds to the log-odds of a row with ``_leaves``, which is twice MLlib's margin."""
+        spark = SparkSession.active()
+        with scratch_path(spark) as path:
+            self.trees.save(path)
+            leaves = _nodes(spark, path, self.rounds).where(F.col("leftChild") < 0)
+            found = sorted(leaves.select("treeID", "id", "prediction").collect())
+        weights, values = self.tree_weights, [[] for _ in range(self.rounds)]
+        for tree, _, prediction in found:
+            values[tree].append(2 * weights[tree] * prediction)
+        return F.zip_with(constant_array(values, "array<double>"), "_leaves", lambda tree, leaf: tree[leaf.cast("int")])
 
     def added_to(self, vectors: DataFrame) -> DataFrame:
         """Add this leg's share to the column ``_log_odds``."""
-        if self.rounds == self.trees.getNumTrees:
-            scored, share = self.trees.transform(vectors), 2 * self.scale * vector_to_array("rawPrediction")[1]
+        if self.first_weight == 1 and self.rounds == self.trees.getNumTrees:
+            scored, share = self.trees.transform(vectors), 2 * vector_to_array("rawPrediction")[1]
         else:
-            scored, share = self.with_steps(vectors), array_sum(F.col("_steps"))
+            scored, share = self.with_leaves(vectors), array_sum(self.steps)
         return scored.withColumn("_log_odds", F.col("_log_odds") + share).select(*vectors.columns)
 
 
@@ -124,7 +141,7 @@ class BoostedTrees:
         legs = []
         for leg in self.legs:
             if rounds > 0:
-                legs.append(replace(leg, rounds=min(leg.rounds, rounds)))
+                legs.append(leg if rounds >= leg.rounds else replace(leg, rounds=rounds))
             rounds -= leg.rounds
         return replace(self, legs=tuple(legs))
 
@@ -134,10 +151,17 @@ class BoostedTrees:
 
     def score_vectors(self, vectors: DataFrame, name: str = "score") -> DataFrame:
         """Like :meth:`score`, for rows that already have this model's ``features``."""
-        return self._with_log_odds(vectors).select(*vectors.columns, sigmoid(F.col("_log_odds")).alias(name))
+        scored = self._with_legs_from(0, vectors.withColumn("_log_odds", F.lit(0.0)))
+        return scored.select(*vectors.columns, sigmoid(F.col("_log_odds")).alias(name))
 
-    def extended(self, examples: Examples, settings: TreeSettings, rounds: int) -> BoostedTrees:
-        """This model, unchanged, followed by ``rounds`` more rounds fitted on ``examples`` of its layout."""
+    def extended(
+        self, examples: Examples, settings: TreeSettings, rounds: int, tolerance: float | None = None
+    ) -> BoostedTrees:
+        """This model, unchanged, followed by ``rounds`` more rounds fitted on ``examples`` of its layout.
+
+        With a ``tolerance``, the watched examples are not fitted, and training ends before the first round that
+        lowers their loss by less than that share.
+        """
         if rounds <= 0 or examples.n_vectors == 0:
             return self
         # MLlib cuts the lineage of its running predictions only if the session has a checkpoint folder.
@@ -145,8 +169,15 @@ class BoostedTrees:
         weight = F.col("copies") * class_weight(F.col(LABEL), settings.positive_weight)
         if self.legs:
             weight = weight * F.abs(F.col(LABEL) - sigmoid(F.col("_log_odds")))
-        weighted = self._with_log_odds(examples.vectors).withColumn("weight", weight)
+        vectors = self._with_legs_from(examples.legs_added, examples.vectors)
+        if tolerance is not None:
+            sides = F.posexplode(F.array(F.col("copies") - F.col("watched"), "watched")).alias("side", "copies")
+            vectors = vectors.select("features", LABEL, "_log_odds", sides).where(F.col("copies") > 0)
+            vectors = vectors.withColumn("is_watched", F.col("side") == 1)
+        weighted = vectors.withColumn("weight", weight)
         total_weight = examples.n_negatives + examples.n_positives * settings.positive_weight
+        if self.legs and (settings.min_leaf_weight or settings.min_gain):
+            total_weight = weighted.agg(F.sum("weight")).first()[0]
         learner = GBTClassifier(
             labelCol=LABEL,
             weightCol="weight",
@@ -162,25 +193,53 @@ class BoostedTrees:
             checkpointInterval=CHECKPOINT_EVERY_ROUNDS,
             seed=settings.seed + self.rounds,
         )
+        if tolerance is not None:
+            learner.setParams(validationIndicatorCol="is_watched", validationTol=tolerance)
         trees = learner.fit(weighted.coalesce(math.ceil(examples.n_vectors / MIN_ROWS_PER_TASK)))
-        return replace(self, legs=(*self.legs, Leg(trees, rounds, LATER_LEG_SCALE if self.legs else 1.0)))
-
-    def auc_by_round(self, examples: Examples, first_leg: int = 0) -> list[float | None]:
-        """The exact AUC of the model cut after each round, with one pass over the examples per leg."""
-        aucs = []
-        for index, leg in enumerate(self.legs[first_leg:], first_leg):
-            stepped = leg.with_steps(replace(self, legs=self.legs[:index])._with_log_odds(examples.vectors))
-            so_far = running_sums(F.col("_steps"), F.col("_log_odds"))
-            staged = stepped.select(LABEL, "copies", F.posexplode_outer(so_far).alias("step", "score"))
+        return replace(self, legs=(*self.legs, Leg(trees, trees.getNumTrees, settings.rate if self.legs else 1.0)))
+
+    def converged(self, examples: Examples, settings: TreeSettings, refit: bool = True) -> BoostedTrees:
+        """This model, trained on until its loss has converged or the round limit is reached.
+
+        The examples' watched tenth tells how many rounds that takes, and then all examples are fitted for so
+        many. A search that only compares settings can save itself that ``refit``.
+        """
+        rounds = settings.rounds - self.rounds
+        if settings.tolerance is None or rounds <= MIN_CONVERGED_ROUNDS:
+            return self.extended(examples, settings, rounds)
+        can_watch = 0 < examples.n_watched < examples.n_rows
+        probe = self.extended(examples, settings, rounds, settings.tolerance) if can_watch else self
+        needed = probe.rounds - self.rounds
+        if needed >= MIN_CONVERGED_ROUNDS and not refit:
+            return probe
+        return self.extended(examples, settings, max(needed, MIN_CONVERGED_ROUNDS))
+
+    def carried_into(self, examples: Examples) -> Examples:
+        """The examples with this model's log-odds stored. The table that they were last stored in is freed."""
+        if examples.legs_added == len(self.legs):
+            return examples
+        stored = materialized(self._with_legs_from(examples.legs_added, examples.vectors))
+        discard(examples.vectors)
+        return replace(examples, vectors=stored, legs_added=len(self.legs))
+
+    def auc_by_round(self, examples: Examples) -> list[float | None]:
+        """The exact AUC of the model cut after each round of the legs that the examples do not hold yet."""
+        aucs, current = [], replace(examples, vectors=examples.vectors.select("*"))
+        for index, leg in enumerate(self.legs[examples.legs_added :], examples.legs_added):
+            current = replace(self, legs=self.legs[:index]).carried_into(current)
+            alike = leg.with_leaves(current.vectors).groupBy(LABEL, "_log_odds", "_leaves")
+            so_far = F.posexplode_outer(running_sums(leg.steps, F.col("_log_odds"))).alias("step", "score")
+            staged = alike.agg(F.sum("copies").alias("copies")).select(LABEL, "copies", so_far)
             by_step = {row.step: row.auc for row in roc_auc(staged, ["step"], copies="copies").collect()}
             aucs += [by_step.get(step) for step in range(leg.rounds)]
+        discard(current.vectors)
         return aucs
 
     def save(self, workspace: Workspace, name: str) -> None:
         def write(path: str) -> None:
             for index, leg in enumerate(self.legs):
                 leg.trees.save(f"{path}/leg-{index}")
-            legs = [{"rounds": leg.rounds, "scale": leg.scale} for leg in self.legs]
+            legs = [{"rounds": leg.rounds, "first_weight": leg.first_weight} for leg in self.legs]
             workspace.write_json(f"{path}/model.json", {"layout": self.layout.to_json(), "legs": legs})
 
         workspace.publish(f"models/{name}", write)
@@ -195,9 +254,8 @@ class BoostedTrees:
         legs = (Leg(GBTClassificationModel.load(f"{path}/leg-{at}"), **leg) for at, leg in enumerate(saved["legs"]))
         return cls(ColumnLayout.from_json(saved["layout"]), tuple(legs))
 
-    def _with_log_odds(self, vectors: DataFrame) -> DataFrame:
-        vectors = vectors.withColumn("_log_odds", F.lit(0.0))
-        for leg in self.legs:
+    def _with_legs_from(self, first_leg: int, vectors: DataFrame) -> DataFrame:
+        for leg in self.legs[first_leg:]:
             vectors = leg.added_to(vectors)
         return vectors
 
@@ -231,9 +289,9 @@ class Curve:
 
 
 def fit_trees(rows: DataFrame, predictors: Predictors, settings: TreeSettings) -> BoostedTrees:
-    """Fit ``settings.rounds`` rounds on all rows."""
+    """Fit on all rows, without validation."""
     start = BoostedTrees.untrained(rows, predictors, settings)
-    return start.extended(start.layout.examples(rows), settings, settings.rounds)
+    return start.converged(start.layout.examples(rows), settings)
 
 
 def fit_until_stalled(
@@ -242,9 +300,13 @@ def fit_until_stalled(
     """Add rounds to ``start`` while validation AUC improves. The model has as many rounds as the curve."""
     model, curve = start, Curve(tuple(start.auc_by_round(valid)))
     while fit.n_vectors and model.rounds < settings.rounds and not curve.has_stalled(settings.patience):
-        rounds = min(settings.rounds - model.rounds, settings.patience or MAX_LEG_ROUNDS, MAX_LEG_ROUNDS)
-        model = model.extended(fit, settings, rounds)
-        curve = curve.continued(model.auc_by_round(valid, first_leg=len(model.legs) - 1), settings.patience)
+        patience = settings.patience or MAX_LEG_ROUNDS
+        wanted = curve.best_round + patience - model.rounds + min(patience, MIN_LEG_ROUNDS) - 1
+        fit, valid = model.carried_into(fit), model.carried_into(valid)
+        model = model.extended(fit, settings, min(wanted, MAX_LEG_ROUNDS, settings.rounds - model.rounds))
+        curve = curve.continued(model.auc_by_round(valid), settings.patience)
+    discard(fit.vectors)
+    discard(valid.vectors)
     return model.cut_after(len(curve.aucs)), curve
 
 
@@ -257,10 +319,10 @@ def saved_importances(workspace: Workspace, name: str, model: BoostedTrees) -> D
     names = model.layout.predictors.names
     n_splits, gains = dict.fromkeys(names, 0), dict.fromkeys(names, 0.0)
     for index, leg in enumerate(model.legs):
-        nodes = workspace.spark.read.parquet(f"{workspace.require(f'models/{name}')}/leg-{index}/data")
-        splits = nodes.select("treeID", "nodeData.*").where((F.col("treeID") < leg.rounds) & (F.col("leftChild") >= 0))
-        tree_weight = constant_array(leg.trees.treeWeights, "double")[F.col("treeID")]
-        gain = F.sum(leg.scale * tree_weight * F.col("gain") * F.col("impurityStats")[0])
+        nodes = _nodes(workspace.spark, f"{workspace.require(f'models/{name}')}/leg-{index}", leg.rounds)
+        splits = nodes.where(F.col("leftChild") >= 0)
+        tree_weight = constant_array(leg.tree_weights, "double")[F.col("treeID")]
+        gain = F.sum(tree_weight * F.col("gain") * F.col("impurityStats")[0])
         for predictor, n, total in splits.groupBy("split.featureIndex").agg(F.count("*"), gain).collect():
             n_splits[names[predictor]] += n
             gains[names[predictor]] += total
@@ -271,3 +333,8 @@ def saved_importances(workspace: Workspace, name: str, model: BoostedTrees) -> D
         [(predictor, n_splits[predictor], shares[predictor], rank) for rank, predictor in enumerate(ranked, 1)],
         "predictor string, n_splits bigint, gain_share double, importance_rank int",
     )
+
+
+def _nodes(spark: SparkSession, path: str, rounds: int) -> DataFrame:
+    """The nodes of the first trees of a saved MLlib model. Ids run depth first, so they order the leaves too."""
+    return spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").where(F.col("treeID") < rounds)

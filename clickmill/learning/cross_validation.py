@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.learning.boosting import BoostedTrees, TreeSettings, fit_until_stalled
@@ -48,9 +48,9 @@ class Fold:
     fit: Examples
     valid: Examples
 
-    def fitted(self, settings: TreeSettings) -> BoostedTrees:
-        if settings.patience is None or settings.rounds <= settings.patience:
-            return self.start.extended(self.fit, settings, settings.rounds)
+    def fitted(self, settings: TreeSettings, refit: bool) -> BoostedTrees:
+        if settings.patience is None:
+            return self.start.converged(self.fit, settings, refit)
         model, curve = fit_until_stalled(self.start, self.fit, self.valid, settings)
         return model.cut_after(curve.best_round)
 
@@ -58,11 +58,19 @@ class Fold:
 class CrossValidation:
     """Fixed, class-balanced folds of labelled ``rows``, which should be cheap to read again.
 
-    MLlib's ``CrossValidator`` reports neither the folds' own metrics nor out-of-fold scores.
+    MLlib's ``CrossValidator`` reports neither the folds' own metrics nor out-of-fold scores. Rows that have
+    been dealt into folds before keep them if ``given_folds`` is their fold number.
     """
 
-    def __init__(self, rows: DataFrame, predictors: Predictors, n_folds: int = 5, seed: int = 1):
-        self.fold_number = fold_number(rows, "id", n_folds, seed, by=LABEL)
+    def __init__(
+        self,
+        rows: DataFrame,
+        predictors: Predictors,
+        n_folds: int = 5,
+        seed: int = 1,
+        given_folds: Column | None = None,
+    ):
+        self.fold_number = fold_number(rows, "id", n_folds, seed, by=LABEL) if given_folds is None else given_folds
         self._rows = rows.withColumn("fold", self.fold_number)
         self._predictors = predictors
         self._n_folds = n_folds
@@ -73,26 +81,34 @@ class CrossValidation:
         """The folds' examples. They are prepared once for all settings that bin the rows alike."""
         binning = (settings.bins, settings.merges_rows)
         if binning not in self._folds:
-            start = BoostedTrees.untrained(self._rows, self._predictors, settings)
             held_out = [F.col("fold") == number for number in range(self._n_folds)]
-            examples = start.layout.examples_of(self._rows, [part for flag in held_out for part in (~flag, flag)])
-            self._folds[binning] = [Fold(start, *pair) for pair in zip(examples[::2], examples[1::2], strict=True)]
+            # The levels of categories come from labels, so each fold must learn its own. Bins of numbers are shared.
+            if self._predictors.categorical:
+                prepare = (partial(self._prepared, self._rows.where(~flag), [flag], settings) for flag in held_out)
+                self._folds[binning] = [fold for [fold] in run_together(self._rows.sparkSession, *prepare)]
+            else:
+                self._folds[binning] = self._prepared(self._rows, held_out, settings)
         return self._folds[binning]
 
-    def fit(self, candidates: Sequence[TreeSettings]) -> list[list[BoostedTrees]]:
+    def fit(self, candidates: Sequence[TreeSettings], refit: bool = True) -> list[list[BoostedTrees]]:
         """For each candidate its models in fold order; model k has not seen fold k."""
-        fits = [partial(fold.fitted, settings) for settings in candidates for fold in self.folds(settings)]
+        fits = [partial(fold.fitted, settings, refit) for settings in candidates for fold in self.folds(settings)]
         models = run_together(self._rows.sparkSession, *fits)
         return [models[start : start + self._n_folds] for start in range(0, len(models), self._n_folds)]
 
     def evaluate(self, candidates: Sequence[TreeSettings], with_train: bool = False) -> list[Trial]:
         """Cross-validate the candidates. Settings that were tried before are not fitted again."""
         new = [settings for settings in dict.fromkeys(candidates) if (settings, with_train) not in self._trials]
-        fitted = zip(new, self.fit(new), strict=True)
+        fitted = zip(new, self.fit(new, refit=False), strict=True)
         for trial in map_concurrently(self._rows.sparkSession, lambda pair: self._judge(*pair, with_train), fitted):
             self._trials[trial.settings, with_train] = trial
         return [self._trials[settings, with_train] for settings in candidates]
 
+    def _prepared(self, layout_rows: DataFrame, held_out: Sequence[Column], settings: TreeSettings) -> list[Fold]:
+        start = BoostedTrees.untrained(layout_rows, self._predictors, settings)
+        examples = start.layout.examples_of(self._rows, [part for flag in held_out for part in (~flag, flag)])
+        return [Fold(start, *pair) for pair in zip(examples[::2], examples[1::2], strict=True)]
+
     def _judge(self, settings: TreeSettings, models: Sequence[BoostedTrees], with_train: bool) -> Trial:
         parts = []
         for number, (fold, model) in enumerate(zip(self.folds(settings), models, strict=True)):

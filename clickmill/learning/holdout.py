@@ -47,7 +47,7 @@ def fit_by_role(
         model, curve = fit_until_stalled(start, fit, valid, settings)
         model = model.cut_after(curve.best_round)
     else:
-        model, curve = start.extended(fit, settings, settings.rounds - start.rounds), Curve()
+        model, curve = start.converged(fit, settings), Curve()
     model.save(workspace, name)
     sizes = dict(rows.groupBy("role").count().collect())
     workspace.report(name, rows=sizes, resumed_rounds=start.rounds, best_round=model.rounds, valid_auc=curve.best_auc)

@@ -9,19 +9,22 @@ from typing import Any
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.arrays import constant_array
+from clickmill.learning.categories import CodeTable, code_counts, code_table, with_looked_up
 from clickmill.session import materialized
 from clickmill.sources.tables import LABEL
 
 # Codes, counts, gaps and variances are never negative, so a tree can split this value off.
 MISSING_NUMBER = -1.0
-# A value with fewer rows shares a level with the other rare values; alone it would only fit noise.
+# A value with fewer rows shares a level with values of a similar rate; alone it would only fit noise.
 MIN_LEVEL_ROWS = 100
 BIN_EDGE_ACCURACY = 1_000
 
+_ENTRY = "_entry_"
+
 
 @dataclass(frozen=True)
 class Predictors:
@@ -50,12 +53,18 @@ class Predictors:
 
 @dataclass(frozen=True)
 class Examples:
-    """What a learner fits: ``n_vectors`` rows of ``features`` and label, each standing for ``copies`` rows."""
+    """What a learner fits: ``n_vectors`` rows of ``features`` and label, each standing for ``copies`` rows.
+
+    Of those, ``watched`` belong to a random tenth that can tell when to stop, ``n_watched`` in all.
+    The column ``_log_odds`` holds what the first ``legs_added`` legs of the model in training say of the row.
+    """
 
     vectors: DataFrame
     n_vectors: int
     n_positives: int
     n_negatives: int
+    n_watched: int
+    legs_added: int = 0
 
     @property
     def n_rows(self) -> int:
@@ -75,16 +84,22 @@ class Layout:
 
     def examples_of(self, rows: DataFrame, parts: Sequence[Column]) -> list[Examples]:
         """The examples for each of several row filters, such as folds, prepared together."""
-        flags = {f"_copies_{index}": part for index, part in enumerate(parts)}
+        is_watched = F.pmod(F.xxhash64(*rows.columns), F.lit(10)) == 0
+        names = [(f"_copies_{index}", f"_watched_{index}") for index in range(len(parts))]
+        flags = {}
+        for (copies, watched), part in zip(names, parts, strict=True):
+            flags |= {copies: part, watched: part & is_watched}
         table = self._tally(rows, flags)
-        label = F.col(LABEL)
-        totals = (
-            F.array(F.count_if(F.col(name) > 0), F.sum(F.col(name) * label), F.sum(F.col(name) * (1 - label)))
-            for name in flags
-        )
+
+        def totals(copies: Column, watched: Column) -> Column:
+            positives = F.sum(copies * F.col(LABEL))
+            return F.array(F.count_if(copies > 0), positives, F.sum(copies) - positives, F.sum(watched))
+
         examples = []
-        for name, sizes in zip(flags, table.agg(*totals).first(), strict=True):
-            vectors = table.where(F.col(name) > 0).select("features", LABEL, F.col(name).alias("copies"))
+        found = table.agg(*(totals(*map(F.col, pair)) for pair in names)).first()
+        for (copies, watched), sizes in zip(names, found, strict=True):
+            columns = {"copies": F.col(copies), "watched": F.col(watched), "_log_odds": F.lit(0.0)}
+            vectors = table.where(F.col(copies) > 0).withColumns(columns).select("features", LABEL, *columns)
             examples.append(Examples(vectors, *(size or 0 for size in sizes)))
         return examples
 
@@ -96,20 +111,20 @@ class Layout:
 
 @dataclass(frozen=True)
 class ColumnLayout(Layout):
-    """One vector entry per predictor. Level 0 of a category holds its rare, unseen and null values.
+    """One vector entry per predictor. A category becomes a level, learned from the labels of the fitting rows.
 
     With ``edges``, a number is replaced by its bin. Rows that fall in the same bins are then fitted as one
     weighted row, so the cost of a boosting round levels off while the log keeps growing.
     """
 
     predictors: Predictors
-    levels: Mapping[str, Sequence[int]]
+    levels: Mapping[str, CodeTable]
     edges: Mapping[str, Sequence[float]] | None = None
 
     @classmethod
     def learn(cls, rows: DataFrame, predictors: Predictors, bins: int, merge_alike: bool = False) -> ColumnLayout:
-        common = common_levels(rows, predictors.categorical, bins - 1)
-        levels = {column: [level.value for level in found] for column, found in common.items()}
+        counts = code_counts(rows, predictors.categorical)
+        levels = {column: code_table(found.levels(bins, MIN_LEVEL_ROWS)) for column, found in counts.items()}
         return cls(predictors, levels, _bin_edges(rows, predictors.numeric, bins) if merge_alike else None)
 
     def apply(self, rows: DataFrame) -> DataFrame:
@@ -132,45 +147,22 @@ class ColumnLayout(Layout):
 
     def _with_entries(self, rows: DataFrame) -> DataFrame:
         numeric = self.predictors.numeric
-        categories = {_entry(column): level_number(column, levels) for column, levels in self.levels.items()}
+        rows = with_looked_up(rows, self.levels, _ENTRY)
         if not self.edges:
-            return rows.withColumns(categories | {_entry(column): _number(column) for column in numeric})
+            return rows.withColumns({_entry(column): _number(column) for column in numeric})
         numbers = {f"_number_{column}": _number(column) for column in numeric}
         splits = [[-math.inf, *self.edges[column], math.inf] for column in numeric]
         binning = Bucketizer(splitsArray=splits, inputCols=list(numbers), outputCols=list(map(_entry, numeric)))
-        return binning.transform(rows.withColumns(categories | numbers))
+        return binning.transform(rows.withColumns(numbers))
 
     def _vector(self) -> Column:
         entries = F.array(*(F.col(_entry(column)).cast("double") for column in self.predictors.names))
-        metadata = self.predictors.metadata({column: len(levels) + 1 for column, levels in self.levels.items()})
+        metadata = self.predictors.metadata({column: max(levels) + 1 for column, (_, levels) in self.levels.items()})
         return array_to_vector(entries).alias("features", metadata=metadata)
 
 
-def common_levels(rows: DataFrame, columns: Sequence[str], limit: int) -> dict[str, list[Row]]:
-    """Per column, its ``limit`` most frequent values with their ``n`` and ``n_positives``, most frequent first."""
-    levels = {column: [] for column in columns}
-    if columns:
-        by_frequency = Window.partitionBy("column_name").orderBy(F.desc("n"), "value")
-        top = (
-            rows.unpivot([LABEL], list(columns), "column_name", "value")
-            .groupBy("column_name", "value")
-            .agg(F.count("value").alias("n"), F.sum(LABEL).alias("n_positives"))
-            .where(F.col("n") >= MIN_LEVEL_ROWS)
-            .withColumn("place", F.row_number().over(by_frequency))
-            .where(F.col("place") <= limit)
-        )
-        for level in sorted(top.collect(), key=lambda level: level.place):
-            levels[level.column_name].append(level)
-    return levels
-
-
-def level_number(column: str, levels: Sequence[int]) -> Column:
-    """The value's place in ``levels`` from 1, or 0 if it is not there."""
-    return F.coalesce(F.array_position(constant_array(levels, "bigint"), F.col(column)), F.lit(0)).cast("int")
-
-
 def _entry(column: str) -> str:
-    return f"_entry_{column}"
+    return _ENTRY + column
 
 
 def _number(column: str) -> Column:

@@ -1,8 +1,7 @@
-"""Tuned settings for the boosted models, and the default budgets under which jobs run them.
+"""Tuned settings for the boosted models.
 
-A preset's ``rounds`` is the most it should ever run. On Spark each round is a pass over the whole log
-per tree level, and validation AUC flattens early, so jobs take a ``rounds`` budget with the defaults
-below. Pass ``rounds=None`` to run a preset to its own limit, with early stopping.
+A preset's ``rounds`` is the most it should ever run. It ends sooner by its patience where rows validate, and
+otherwise when its loss has converged. A job's ``rounds`` parameter can set a lower limit for a trial run.
 """
 
 from __future__ import annotations
@@ -11,14 +10,10 @@ from dataclasses import replace
 
 from clickmill.learning.boosting import TreeSettings, depth_for_leaves
 
-# For jobs that fit one shallow model, deep models, a model per fold, and a model per fold and trial.
-MODEL_ROUNDS = 20
-DEEP_ROUNDS = 10
-FOLD_ROUNDS = 10
-SEARCH_ROUNDS = 6
+_BASE = TreeSettings(tolerance=0.002)
 
 # Trees that treat codes as categories.
-_CATEGORICAL = TreeSettings(rounds=1000, patience=50, bins=100, min_leaf_rows=100, row_share=0.7, column_share=0.7)
+_CATEGORICAL = replace(_BASE, rounds=1000, patience=50, bins=100, min_leaf_rows=100, row_share=0.7, column_share=0.7)
 
 HOURLY = replace(_CATEGORICAL, rate=0.1, depth=4, positive_weight=99.7)
 DIVERSITY = replace(_CATEGORICAL, rate=0.2, depth=3, column_share=0.9, positive_weight=200, patience=30)
@@ -26,23 +21,23 @@ BASIC = replace(_CATEGORICAL, rate=0.1, depth=8, positive_weight=99)
 WORKBENCH = replace(_CATEGORICAL, rate=0.3, depth=4, positive_weight=201)
 
 # MLlib has no L1 penalty to silence tiny leaves, so deep trees get a least leaf weight instead.
-_DEEP = TreeSettings(
-    rate=0.3, depth=depth_for_leaves(1400), bins=16, min_leaf_weight=400, row_share=0.9, column_share=0.7, seed=99
+_DEEP = replace(
+    _BASE, rate=0.3, depth=depth_for_leaves(1400), bins=16, min_leaf_weight=400, row_share=0.9, column_share=0.7, seed=99
 )
 
 IP_CALENDAR = replace(_DEEP, positive_weight=9, rounds=200, patience=25)
 WORKBENCH_DEEP = replace(_DEEP, positive_weight=99, rounds=1000, patience=50)
-GINI = replace(_DEEP, depth=5, positive_weight=9, rounds=20_000, patience=100)
+GINI = replace(_DEEP, depth=5, min_leaf_weight=0, positive_weight=9, rounds=20_000, patience=100)
 
 # Trees on other models' scores, and on word counts.
-STACKER = TreeSettings(rate=0.1, depth=depth_for_leaves(31), rounds=100, min_leaf_rows=20, positive_weight=403)
-WORDS = TreeSettings(rate=0.1, depth=depth_for_leaves(31), rounds=500, bins=63, row_share=0.8, column_share=0.8)
+STACKER = replace(_BASE, rate=0.1, depth=depth_for_leaves(31), rounds=100, min_leaf_rows=20, positive_weight=403)
+WORDS = replace(_BASE, rate=0.1, depth=depth_for_leaves(31), rounds=500, bins=63, row_share=0.8, column_share=0.8)
 
 # Where each staged search starts, and the grid of each of its stages.
 _TENTHS = tuple(step / 10 for step in range(10))
 _COLUMN_SHARES = tuple(percent / 100 for percent in range(20, 100, 5))
 
-TUNING_START = TreeSettings(rate=0.1, depth=5, rounds=1000, bins=16, min_leaf_weight=1, row_share=0.8, column_share=0.8)
+TUNING_START = replace(_BASE, rate=0.1, depth=5, rounds=1000, bins=16, min_leaf_weight=1, row_share=0.8, column_share=0.8)
 TREE_SIZE_GRID = {"depth": (2, 3, 10), "min_leaf_weight": (1, 3, 5)}
 TUNING_STAGES = (
     TREE_SIZE_GRID,
@@ -50,7 +45,7 @@ TUNING_STAGES = (
     {"column_share": _COLUMN_SHARES, "row_share": (0.6, 0.7, 0.8, 0.9)},
 )
 
-STACKER_TUNING_START = TreeSettings(rate=0.1, depth=3, rounds=125, bins=24, min_leaf_weight=24, column_share=0.45)
+STACKER_TUNING_START = replace(_BASE, rate=0.1, depth=3, rounds=125, bins=24, min_leaf_weight=24, column_share=0.45)
 STACKER_TUNING_STAGES = (
     {"depth": (3, 4, 5)},
     {"rate": (0.04, 0.05, 0.06, 0.07, 0.08, 0.09, 0.1, 0.12)},

@@ -1,4 +1,5 @@
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -6,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from clickmill.learning.boosting import (
+    MIN_CONVERGED_ROUNDS,
     BoostedTrees,
     Curve,
     TreeSettings,
@@ -13,11 +15,13 @@ from clickmill.learning.boosting import (
     fit_trees,
     fit_until_stalled,
 )
-from clickmill.learning.cross_validation import CrossValidation
+from clickmill.learning.cross_validation import CrossValidation, Trial
 from clickmill.learning.inputs import ColumnLayout, Predictors
-from clickmill.learning.search import expected_improvement, grid_settings
+from clickmill.learning.search import expected_improvement, grid_settings, staged_search
+from clickmill.learning.words import WordLayout, with_word_counts
+from clickmill.plans import presets, recipes
 from clickmill.sources.tables import as_clicks, read_table
-from tests.helpers import auc_of, frame
+from tests.helpers import assert_near_share, auc_of, frame, plan_of
 
 PREDICTORS = Predictors(("app", "device"), ("ip", "channel"))
 SETTINGS = TreeSettings(rate=0.3, depth=2, rounds=3, positive_weight=5)
@@ -59,6 +63,22 @@ def test_resuming_keeps_the_earlier_trees_and_lowers_the_loss(clicks, first, res
     assert losses[0] > losses[1] > losses[2]
 
 
+def test_resumed_trees_keep_the_stated_rate(clicks, first, resumed):
+    later = resumed.legs[1]
+    assert later.tree_weights == [0.3, 0.3]
+    vectors = first.layout.apply(clicks).orderBy("id")
+    margin = sum(frame(tree.transform(vectors).select("prediction")).prediction for tree in later.trees.trees)
+    before, after = (scores(model, clicks).score.to_numpy() for model in (first, resumed))
+    np.testing.assert_allclose(np.log(after / (1 - after) / before * (1 - before)), 2 * 0.3 * margin, atol=1e-9)
+
+
+def test_a_new_leg_scores_no_earlier_leg_again(clicks, resumed):
+    carried = resumed.carried_into(resumed.layout.examples(clicks))
+    assert "UDF" not in plan_of(carried.vectors)
+    longer = resumed.extended(carried, SETTINGS, 1)
+    assert longer.auc_by_round(carried) == pytest.approx([auc_of(scores(longer, clicks))], abs=1e-9)
+
+
 def test_the_curve_is_the_auc_of_the_model_cut_after_each_round(clicks, resumed):
     expected = [auc_of(scores(resumed.cut_after(rounds), clicks)) for rounds in range(1, 6)]
     assert resumed.auc_by_round(resumed.layout.examples(clicks)) == pytest.approx(expected, abs=1e-9)
@@ -83,6 +103,43 @@ def test_merging_alike_rows_does_not_change_the_model(clicks):
     np.testing.assert_allclose(left, right)
 
 
+def test_a_row_share_draws_rows_and_not_whole_cells(spark):
+    rows = spark.range(20_000).selectExpr("id % 10 AS value", "int(id div 10 % 100 < 10 + 3 * (id % 10)) AS is_attributed")
+    model = fit_trees(rows, Predictors(numeric=("value",)), TreeSettings(depth=5, rounds=6, bins=16, row_share=0.8))
+    assert frame(model.score(rows.where("id < 10"))).sort_values("value").score.is_monotonic_increasing
+
+
+def test_a_converting_app_is_learned_however_many_apps_are_commoner(spark):
+    common = spark.range(18_000).selectExpr("id % 150 AS app", "int(id % 49 = 0) AS is_attributed")
+    rare = spark.range(2_000).selectExpr("1000 + id % 50 AS app", "int(id % 50 = 7 OR id % 49 = 0) AS is_attributed")
+    model = fit_trees(common.union(rare), Predictors(("app",)), TreeSettings(depth=2, rounds=1))
+    by_app = frame(model.score(rare)).groupby("app").score.first()
+    assert by_app[1007] > 0.8 > 0.2 > by_app.drop(1007).max()
+
+
+def test_a_signal_spread_over_many_words_is_learned(spark):
+    texts = spark.range(640).selectExpr("concat('word', id % 320) AS text", "int(id % 320 < 160) AS is_attributed")
+    rows, start = with_word_counts(texts, 2**11), BoostedTrees(WordLayout())
+    model = start.extended(start.layout.examples(rows), TreeSettings(rate=1.0, depth=25), 8)
+    assert model.legs[0].trees.featureImportances.numNonzeros() > 128
+    assert auc_of(frame(model.score(rows).drop("word_counts"))) > 0.9
+
+
+def test_without_validation_fitting_ends_when_the_loss_has_converged(clicks):
+    settings = TreeSettings(depth=1, rounds=1_000, tolerance=0.005)
+    start = BoostedTrees.untrained(clicks, PREDICTORS, settings)
+    examples = start.layout.examples(clicks)
+    probe, model = (start.converged(examples, settings, refit) for refit in (False, True))
+    assert_near_share(examples.n_watched, examples.n_rows, 0.1)
+    assert MIN_CONVERGED_ROUNDS < probe.rounds == model.rounds < 100
+    assert not model.legs[0].trees.isDefined("validationIndicatorCol")
+
+
+def test_the_fixed_round_modes_run_their_full_length():
+    fixed = [recipe.settings(validate=False) for recipe in (recipes.HOURLY, recipes.BASIC, recipes.IP_CALENDAR)]
+    assert [(settings.rounds, settings.tolerance) for settings in fixed] == [(680, None), (390, None), (30, None)]
+
+
 def test_a_curve_ends_when_patience_runs_out():
     curve = Curve().continued([0.7, 0.9, 0.9, 0.8, 0.99], patience=2)
     assert (curve.aucs, curve.best_round, curve.best_auc) == ((0.7, 0.9, 0.9, 0.8), 2, 0.9)
@@ -120,6 +177,14 @@ def test_a_thinned_grid_keeps_both_ends():
     assert thinned == [(2, 1), (3, 3), (10, 5)]
 
 
+def test_winners_never_get_worse_from_stage_to_stage():
+    def evaluate(candidates):
+        return [Trial(one, [0.9 - abs(one.column_share - 0.8) - abs(one.row_share - 0.8)], []) for one in candidates]
+
+    history = staged_search(Mock(evaluate=evaluate), presets.TUNING_START, presets.TUNING_STAGES, budget=2)
+    assert [(len(trials), max(trial.auc for trial in trials)) for trials in history] == [(2, 0.9)] * 3
+
+
 def test_expected_improvement_prefers_the_neighbourhood_of_the_better_trial():
     tried, results = np.array([[0.1], [0.9]]), np.array([0.6, 0.8])
     near_worse, near_better, repeat = expected_improvement(tried, results, np.array([[0.25], [0.75], [0.9]]))

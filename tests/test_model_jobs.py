@@ -3,6 +3,7 @@
 In the made-up tables two apps convert a hundred times as often as the others.
 """
 
+import inspect
 import re
 import shutil
 from pathlib import Path
@@ -10,7 +11,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from clickmill.jobs import ensembles, models, multilabel, predictions, tuning, workbench
+from clickmill.jobs import catalog, ensembles, models, multilabel, predictions, tuning, workbench
 from clickmill.learning.boosting import BoostedTrees
 from clickmill.learning.neural import Network
 from clickmill.sources.feature_store import load_feature_table
@@ -145,6 +146,18 @@ def test_three_splits_are_averaged(spark, awkward_dir, workspace):
         assert workspace.latest(f"models/deep_trees_app_channel_setfull_{split}")
 
 
+def test_three_shallow_models_are_each_validated_on_their_own_twentieth(spark, awkward_dir, workspace):
+    found = frame(workbench.workbench_averaged_trees(spark, awkward_dir, workspace.root, rounds=2))
+    name = "averaged_trees_hourly_pooled_setfull"
+    np.testing.assert_allclose(found.score, found[["score_0", "score_1", "score_2"]].mean(axis=1))
+    for split in range(3):
+        held_out = found[found[f"held_out_{split}"]]
+        assert held_out.is_attributed.value_counts().equals((found.is_attributed.value_counts() + 10) // 20)
+        auc = auc_of(held_out, score=f"score_{split}")
+        assert auc > GOOD_AUC and workspace.read_report(f"{name}_{split}")["valid_auc"] == pytest.approx(auc)
+    assert_submission(workspace, name, decimals=3)
+
+
 def test_the_network_with_the_lowest_validation_loss_is_kept(spark, awkward_dir, workspace):
     name = "neural_behavioural_set20"
     found = frame(workbench.workbench_neural(spark, awkward_dir, workspace.root)).sort_values(["split", "id"])
@@ -191,6 +204,13 @@ def test_the_curve_names_the_round_at_which_the_model_is_kept(spark, awkward_dir
     assert BoostedTrees.load(workspace, "hourly_trees").rounds == curve.round_no[curve.is_best].item()
 
 
+def test_by_default_no_job_cuts_its_rounds_and_a_run_ends_by_patience(spark, awkward_dir):
+    limits = {name: inspect.signature(job).parameters.get("rounds") for name, job in catalog().items()}
+    assert [name for name, rounds in limits.items() if rounds and rounds.default is not None] == ["resume_boosting"]
+    curve = frame(models.early_stopping_curve(spark, awkward_dir))
+    assert len(curve) == curve.round_no[curve.is_best].item() + 50
+
+
 def test_the_planted_predictor_is_the_most_important(spark, awkward_dir):
     found = frame(models.feature_importance(spark, awkward_dir, rounds=2)).sort_values("importance_rank")
     assert list(found.importance_rank) == list(range(1, 10))
@@ -224,6 +244,19 @@ def test_multilabel_models_find_the_telling_words(spark, awkward_dir, workspace)
     assert csv_parts(workspace.require("multilabel_oof"))[0][0] == "doc_id,quality,toxic,quality_oof,toxic_oof"
 
 
+def test_labels_are_stacked_on_their_own_folds_and_blended_by_rank(spark, awkward_dir, workspace):
+    found = frame(multilabel.stack_multilabel(spark, awkward_dir, workspace.root, trials=2, rounds=1))
+    assert len(found) == 2 * 201 and found.stacked_score.between(0, 1).all()
+    groups = found.groupby(["label_name", found.label.isna()])
+    np.testing.assert_allclose(found.blended_score, groups[["base_score", "stacked_score"]].rank(pct=True).mean(axis=1))
+    for label, rows in found.dropna().groupby("label_name"):
+        assert_balanced_folds(rows, 5, "label")
+        assert auc_of(rows, "label", "stacked_score") > 0.99
+        assert len(csv_rows(workspace.require(f"tuning/parameters_{label}"))) == 1
+        assert len(workspace.read_report(f"trials_{label}")["trials"]) == 6
+    assert csv_parts(workspace.require("multilabel_base_scores"))[0][0] == "doc_id,quality_oof,toxic_oof"
+
+
 def test_cross_validation_reports_gap_and_gini(spark, awkward_dir):
     found = frame(tuning.cross_validate_gini(spark, awkward_dir, rounds=1))
     assert found.n_positives.sum() + found.n_negatives.sum() == N_TRAIN
