@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.jobs import job
-from clickmill.sources.click_files import as_logs, ingest, number_data_lines, read_lines
-from clickmill.sources.tables import read_pool, read_table
+from clickmill.session import small_table
+from clickmill.sources.click_files import as_logs, ingest, number_data_lines, read_batches, read_lines
+from clickmill.sources.tables import SCHEMAS, read_logs, read_pool, read_table
 from clickmill.sources.workspace import Workspace
 
 
@@ -32,17 +33,28 @@ def import_click_logs(
 ) -> DataFrame:
     """Turn delivered CSV click files into the ``train_log`` and ``test_log`` tables that the other jobs read.
 
-    Reports the folder to pass to them as ``data_dir``, and returns both logs as read back from it.
+    Reports the folder to pass to them as ``data_dir``, and returns both logs as read back from it. A rerun gives
+    new lines new ids and new chunks, and leaves every earlier click as it was. Valid lines that fit neither log
+    go to the table ``set_aside`` in the same folder, and are counted in the report.
     """
     workspace = Workspace(spark, out_dir)
-    train, test = as_logs(ingest_click_files(spark, data_dir, workspace.root, csv_dir), chunk_rows)
+    clicks = ingest_click_files(spark, data_dir, workspace.root, csv_dir)
+    batches = list(workspace.published("ingested"))
+    logs = [small_table(spark, [], SCHEMAS[name]) for name in ("train_log", "test_log")]
+    if earlier := workspace.latest("logs"):
+        new_batches = batches[: -workspace.read_json(f"{earlier}/_import.json")["batches"]]
+        clicks, logs = read_batches(spark, new_batches, clicks.schema), read_logs(spark, earlier)
 
     def write(folder: str) -> None:
-        train.write.parquet(f"{folder}/train_log.parquet")
-        test.write.parquet(f"{folder}/test_log.parquet")
+        for name, rows in zip(("train_log", "test_log", "set_aside"), as_logs(clicks, chunk_rows, *logs), strict=True):
+            if earlier:
+                rows = spark.read.schema(rows.schema).parquet(f"{earlier}/{name}.parquet").union(rows)
+            rows.write.parquet(f"{folder}/{name}.parquet")
+        workspace.write_json(f"{folder}/_import.json", {"batches": len(batches)})
 
     imported = workspace.publish("logs", write)
-    workspace.report("import_click_logs", data_dir=imported)
+    set_aside = spark.read.parquet(f"{imported}/set_aside.parquet").groupBy("reason").count()
+    workspace.report("import_click_logs", data_dir=imported, set_aside=dict(set_aside.collect()))
     return read_pool(spark, imported).drop("log_no")
 
 

@@ -6,8 +6,11 @@ one schema by position to all files, so the lines are bound to their headers her
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickmill.operators.lookups import Lookup, attach_lookup
 from clickmill.operators.ordering import with_position, with_running_totals
@@ -120,8 +123,7 @@ def ingest(workspace: Workspace, name: str, lines: DataFrame) -> DataFrame:
     parsed = parse_clicks(lines).withColumn("line", F.when(~F.col("valid"), F.col("line")))
 
     def stored() -> DataFrame:
-        reader = workspace.spark.read.schema(parsed.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*workspace.published(name))
+        return read_batches(workspace.spark, list(workspace.published(name)), parsed.schema)
 
     new = parsed.join(stored(), ["path", "line_no"], "left_anti") if workspace.latest(name) else parsed
     batch = new.withColumn("table", F.when(F.col("valid"), "clicks").otherwise("quarantine"))
@@ -129,28 +131,47 @@ def ingest(workspace: Workspace, name: str, lines: DataFrame) -> DataFrame:
     return stored()
 
 
-def as_logs(clicks: DataFrame, chunk_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Make a training log of the valid labelled lines and a test log of those with only a ``click_id``.
+def read_batches(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """The clicks and the quarantine of some batches that :func:`ingest` published."""
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+
+def as_logs(
+    clicks: DataFrame, chunk_rows: int, train_log: DataFrame, test_log: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What newly parsed ``clicks`` add to a training log and to a test log, and the valid lines that fit neither.
 
-    Training clicks are numbered in source order. A ``click_id`` that was delivered more than once keeps its
-    first line, because a submission has one score per id. Each log is cut into chunks of ``chunk_rows``.
+    Labelled lines are numbered in source order after the training log's last id. Lines with only a
+    ``click_id`` go to the test log. Both open new chunks of ``chunk_rows``, so no earlier id or chunk changes.
+    A line is set aside, with a ``reason``, if it has neither a label nor an id, or if an earlier line has its
+    ``click_id``: a submission has one score per id.
     """
-    valid = clicks.where("valid")
-    chunk_no = F.expr(f"int(position div {int(chunk_rows)})").alias("chunk_no")
-    train = with_position(valid.dropna(subset=LABEL), ["path", "line_no"]).select(
-        F.col("position").alias("row_id"),
+
+    def after_last(log: DataFrame, column: str) -> int:
+        return log.agg(F.coalesce(F.max(column) + 1, F.lit(0))).first()[0]
+
+    def chunk_no(log: DataFrame) -> Column:
+        return F.expr(f"int({after_last(log, 'chunk_no')} + position div {int(chunk_rows)})").alias("chunk_no")
+
+    valid, line = clicks.where("valid"), ["path", "line_no"]
+    train = with_position(valid.dropna(subset=LABEL), line).select(
+        (after_last(train_log, "row_id") + F.col("position")).alias("row_id"),
         *CLICK_COLUMNS,
         F.lit(None).cast("timestamp_ntz").alias("attributed_time"),
         LABEL,
-        chunk_no,
+        chunk_no(train_log),
     )
-    first_lines = (
-        valid.where(F.isnull(LABEL) & F.isnotnull("click_id"))
+    unlabelled = valid.where(F.isnull(LABEL))
+    first_lines = materialized(
+        unlabelled.dropna(subset="click_id")
         .groupBy("click_id")
-        .agg(F.min(F.struct("path", "line_no", *CLICK_COLUMNS)).alias("first"))
+        .agg(F.min(F.struct(*line, *CLICK_COLUMNS)).alias("first"))
         .select("click_id", "first.*")
+        .join(test_log, "click_id", "left_anti")
     )
-    return train, with_position(materialized(first_lines), ["click_id"]).select("click_id", *CLICK_COLUMNS, chunk_no)
+    test = with_position(first_lines, ["click_id"]).select("click_id", *CLICK_COLUMNS, chunk_no(test_log))
+    reason = F.when(F.isnull("click_id"), "no label or id").otherwise("repeated click_id").alias("reason")
+    return train, test, unlabelled.join(first_lines, line, "left_anti").select(*line, "click_id", *CLICK_COLUMNS, reason)
 
 
 def number_data_lines(lines: DataFrame) -> DataFrame:

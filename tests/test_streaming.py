@@ -1,22 +1,36 @@
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from clickmill.jobs import catalog, streams
+from clickmill.functions.clock import with_clock_fields
+from clickmill.jobs import catalog, ingestion, streams
 from clickmill.jobs.sql import statement
 from clickmill.learning import token_models
+from clickmill.learning.online import STEPS_PER_CHUNK, batch_number
 from clickmill.plans.tokens import TOKEN_BUCKETS, with_tokens
+from clickmill.session import materialized
 from clickmill.sources.tables import SCHEMAS, read_pool, read_table
 from clickmill.sources.workspace import Workspace
 from clickmill.streaming.chunks import ChunkStream
 from clickmill.streaming.monitoring import smoothed
+from clickmill.streaming.sinks import ChunkTable, CountTable
 from tests.helpers import assert_same_rows, auc_of, csv_rows, frame, run_sql
 from tests.made_up_tables import CONVERTING_APPS, N_TEST, N_TRAIN, TRAIN_CHUNKS
 
 
+def scores_by(weights, clicks):
+    return 1 / (1 + np.exp(-weights[np.stack(clicks.token_buckets)].sum(axis=1)))
+
+
+def row_weights(clicks):
+    return np.where(clicks.is_attributed == 1, 1, 0.2) * np.where(clicks.hour.isin([4, 5, 10, 13, 14]), 1, 0.5)
+
+
 @pytest.fixture
 def run_with_a_crash(spark, awkward_dir, workspace, monkeypatch):
     """Run a job that dies after writing its second chunk but before marking it finished, then restart it."""
@@ -38,7 +52,7 @@ def run_with_a_crash(spark, awkward_dir, workspace, monkeypatch):
 
 @pytest.fixture(scope="module")
 def tokenised(spark, awkward_dir):
-    return frame(with_tokens(read_pool(spark, awkward_dir)))
+    return frame(with_tokens(read_pool(spark, awkward_dir)).withColumn("batch", batch_number(STEPS_PER_CHUNK)))
 
 
 @pytest.fixture(scope="module")
@@ -47,12 +61,10 @@ def learned_by_hand(tokenised):
     weights, squares = np.zeros(TOKEN_BUCKETS), np.zeros(TOKEN_BUCKETS)
     clicks = tokenised.copy()
     for (_, _), chunk in clicks.groupby(["log_no", "chunk_no"]):
-        buckets = np.stack(chunk.token_buckets)
-        clicks.loc[chunk.index, "expected"] = scores = 1 / (1 + np.exp(-weights[buckets].sum(axis=1)))
-        if chunk.split.iloc[0] == "train":
-            hour_weights = np.where(chunk.hour.isin([4, 5, 10, 13, 14]), 1, 0.5)
-            row_weights = np.where(chunk.is_attributed == 1, 1, 0.2) * hour_weights
-            gradients = np.repeat(row_weights * (scores - chunk.is_attributed.to_numpy()), 18)
+        clicks.loc[chunk.index, "expected"] = scores_by(weights, chunk)
+        for _, batch in chunk[chunk.split == "train"].groupby("batch"):
+            buckets = np.stack(batch.token_buckets)
+            gradients = np.repeat(row_weights(batch) * (scores_by(weights, batch) - batch.is_attributed.to_numpy()), 18)
             seen, places = np.unique(buckets.ravel(), return_inverse=True)
             squares[seen] += np.bincount(places, gradients**2)
             resistance = (0.1 + np.sqrt(squares[seen])) / 0.05 + 9 * np.bincount(places, np.abs(gradients))
@@ -92,6 +104,22 @@ def test_online_scores_come_from_earlier_chunks_only(run_with_a_crash, learned_b
     assert len(csv_rows(workspace.require("online/train_scores"))) == positives + (N_TRAIN - positives + 1) // 2
 
 
+def test_learning_in_batches_is_nearly_as_good_as_click_by_click(learned_by_hand):
+    train = learned_by_hand[1].query("split == 'train'").sort_values(["chunk_no", "id"])
+    earlier, last = train[train.chunk_no < TRAIN_CHUNKS[-1]], train[train.chunk_no == TRAIN_CHUNKS[-1]]
+    z, n = np.zeros(TOKEN_BUCKETS), np.zeros(TOKEN_BUCKETS)
+    for buckets, label, weight in zip(earlier.token_buckets, earlier.is_attributed, row_weights(earlier), strict=True):
+        own = -z[buckets] * 0.05 / (0.1 + np.sqrt(n[buckets]))
+        gradient = weight * (1 / (1 + np.exp(-own.sum())) - label)
+        z[buckets] += gradient - own * (np.sqrt(n[buckets] + gradient**2) - np.sqrt(n[buckets])) / 0.05
+        n[buckets] += gradient**2
+
+    def loss(scores):
+        return np.average(-np.log(np.where(last.is_attributed == 1, scores, 1 - scores)), weights=row_weights(last))
+
+    assert loss(last.expected) < 1.1 * loss(scores_by(-z * 0.05 / (0.1 + np.sqrt(n)), last))
+
+
 def test_streamed_scores_equal_those_of_the_whole_table(spark, awkward_dir, workspace):
     streams.stream_score(spark, awkward_dir, workspace.root)
     streamed = frame(streams.stream_score(spark, awkward_dir, workspace.root)).sort_values("click_id")
@@ -102,6 +130,8 @@ def test_streamed_scores_equal_those_of_the_whole_table(spark, awkward_dir, work
     converting = at_once.app.isin(CONVERTING_APPS)
     assert at_once.score[converting].mean() > 5 * at_once.score[~converting].mean()
     assert len(list(workspace.published("models/token_logistic"))) == 1
+    tiny_model = token_models.fit_token_logistic(with_tokens(read_pool(spark, awkward_dir)).dropna().limit(50), steps=1)
+    assert tiny_model.stages[0].getNumFeatures() == model.stages[0].getNumFeatures() == token_models.HASH_WIDTH
 
 
 def test_a_backlog_is_handled_in_order_and_a_redelivered_chunk_is_ignored(spark, awkward_dir, workspace):
@@ -116,6 +146,65 @@ def test_a_backlog_is_handled_in_order_and_a_redelivered_chunk_is_ignored(spark,
     assert handled == [(None, 2, 3_000), (2, 3, 3_000), (3, 10, 3_000), (10, 11, 3_000)]
 
 
+def test_other_rows_for_a_finished_chunk_are_refused_or_quarantined(spark, awkward_dir, workspace):
+    log = read_table(spark, awkward_dir, "train_log").where(F.col("chunk_no") == TRAIN_CHUNKS[0])
+    early, late = log.where("app = 9"), log.where("app <> 9")
+    handled = []
+    ChunkStream(workspace, "clicks", SCHEMAS["train_log"]).replay(early, handled.append)
+    stream = ChunkStream(workspace, "clicks", SCHEMAS["train_log"])
+    with pytest.raises(ValueError, match="new chunk numbers"):
+        stream.replay(log, handled.append)
+
+    late.write.parquet(f"{stream.inbox}/late")
+    query = stream.start(handled.append)
+    query.processAllAvailable()
+    query.stop()
+    assert len(handled) == 1
+    assert_same_rows(spark.read.parquet(*stream.quarantined()).toArrow(), late.toArrow())
+
+
+def test_a_late_click_rewrites_only_its_hour_and_scratch_does_not_grow(spark, awkward_dir, workspace):
+    log = with_clock_fields(read_table(spark, awkward_dir, "train_log")).select("ip", "day", "hour", F.lit(1).alias("n"))
+    log = log.withColumn("chunk_no", F.lit(0)).union(log.orderBy("ip").limit(1).withColumn("chunk_no", F.lit(1)))
+    counts = CountTable(workspace, "counts", "ip bigint, day int, hour int, n bigint", log.columns[:3], ["day", "hour"])
+    scratch_files = []
+
+    def merge(chunk):
+        rows = materialized(chunk.rows)
+        scratch_files.extend(rows.inputFiles())
+        counts.merge(chunk, rows)
+
+    ChunkStream(workspace, "counts", log.schema).replay(log, merge)
+    first, second = (list(Path(workspace.require(f"counts/chunk-{number}")).glob("part=*")) for number in (0, 1))
+    assert len(first) > 3 and len(second) == 1
+    assert counts.after(1).agg(F.sum("n")).first()[0] == N_TRAIN + 1
+    assert scratch_files and not any(Path(urlparse(path).path).exists() for path in scratch_files)
+
+
+def test_no_click_is_lost_or_renumbered_between_imports_and_streams(spark, workspace, tmp_path):
+    # These click files are made up for the test.
+    labelled, unlabelled, time = "ip,app,click_time,is_attributed", "click_id,ip,app,click_time", "2024-01-01 04:00:00"
+    deliveries = [
+        {"m.csv": [labelled, f"1,1,{time},0", f"2,1,{time},1", f"3,1,{time},0"], "n.csv": [unlabelled, f"7,5,1,{time}"]},
+        {
+            "a.csv": [labelled, f"4,1,{time},0"],
+            "b.csv": [unlabelled, f"7,6,1,{time}", f"3,7,1,{time}"],
+            "c.csv": ["ip,app,click_time", f"8,1,{time}"],
+        },
+    ]
+    (inbox := tmp_path / "csv").mkdir()
+    for files in deliveries:
+        for name, lines in files.items():
+            (inbox / name).write_text("\n".join(lines))
+        clicks = ingestion.import_click_logs(spark, "", workspace.root, str(inbox), chunk_rows=2)
+        report = workspace.read_report("import_click_logs")
+        streams.stream_append_log(spark, report["data_dir"], workspace.root)
+    streamed = ChunkTable(workspace, "click_log", SCHEMAS["train_log"]).read().select("row_id", "ip", "chunk_no")
+    assert sorted(streamed.collect()) == [(0, 1, 0), (1, 2, 0), (2, 3, 1), (3, 4, 2)]
+    assert sorted(clicks.where("split = 'test'").select("id", "ip", "chunk_no").collect()) == [(3, 7, 1), (7, 5, 0)]
+    assert report["set_aside"] == {"repeated click_id": 1, "no label or id": 1}
+
+
 def test_the_running_mean_skips_undefined_values():
     running, history = None, []
     for auc in (None, 0.9, 0.8, None, 0.7):
