@@ -19,8 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmill.functions.arrays import bind
 from clickmill.llm.batches import Words, bounds_of, chained, list_array, numpy_lists, per_text, sorted_set
-from clickmill.llm.set_matching import DistinctSets, sizes_allow
+from clickmill.llm.rows import or_empty
+from clickmill.llm.set_matching import DistinctSets
 from clickmill.session import materialized
 
 # The commonest articles, prepositions, conjunctions and auxiliaries of English, French, German and Spanish.
@@ -31,8 +33,9 @@ COMMON_WORDS = frozenset(
     al con del el es las lo los no para por se su una y""".split()
 )
 
-# A signature is a hash of this many bytes, which base64 writes as eight characters.
+# A signature is a hash of this many bytes, which base64 writes as this many characters.
 _SIGNATURE_BYTES = 6
+_SIGNATURE_CHARACTERS = 8
 _SIGNATURE_MASK = np.uint64(256**_SIGNATURE_BYTES - 1)
 
 
@@ -88,11 +91,17 @@ def likeness(left: Column, right: Column, floor: float = 0.0) -> Column:
     A similarity below ``floor`` is given as 0. Pairs whose lengths already show that are not compared.
     """
 
-    def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        pairs = zip(lefts.cast(pa.binary()).to_pylist(), rights.cast(pa.binary()).to_pylist(), strict=True)
-        return pa.array([_pruned_jaccard(one or b"", other or b"", floor) for one, other in pairs], pa.float64())
+    def compare(pair: Column) -> Column:
+        sizes = [F.octet_length(pair[side]) / _SIGNATURE_CHARACTERS for side in (0, 1)]
+        sets = [F.regexp_extract_all(pair[side], F.lit("." * _SIGNATURE_CHARACTERS), 0) for side in (0, 1)]
+        jaccard = bind(F.size(F.array_intersect(*sets)), lambda shared: shared / (sizes[0] + sizes[1] - shared))
+        return (
+            F.when(pair[0] == pair[1], 1.0)
+            .when(F.least(*sizes) / F.greatest(*sizes) < floor, 0.0)
+            .otherwise(bind(jaccard, lambda value: F.when(value >= floor, value).otherwise(0.0)))
+        )
 
-    return F.arrow_udf(compare, "double")(left, right)
+    return bind(F.array(or_empty(left), or_empty(right)), compare)
 
 
 def match_fingerprints(documents: DataFrame, threshold: float = 0.8, spots: Spots = Spots()) -> DataFrame:
@@ -118,18 +127,6 @@ def _character_spots(text: str, length: int = 6, one_in: int = 4) -> np.ndarray:
     return np.concatenate([chains[:1], chains[chains % one_in == 0]])
 
 
-def _pruned_jaccard(one: bytes, other: bytes, floor: float) -> float:
-    if one == other:
-        return 1.0
-    if floor and not sizes_allow(len(one), len(other), floor):
-        return 0.0
-    # Eight characters are one signature, so they can be compared as 64-bit numbers without being decoded.
-    both = np.frombuffer(one + other, np.uint64)
-    union = len(sorted_set(both))
-    similarity = (len(both) - union) / union
-    return similarity if similarity >= floor else 0.0
-
-
 def _candidate_groups(summaries: DataFrame, threshold: float) -> DataFrame:
     """Overlapping groups, ``group`` and ``set_id``, such that every matching pair shares one.
 
