@@ -20,14 +20,14 @@ DIVERSITY = replace(_CATEGORICAL, rate=0.2, depth=3, column_share=0.9, positive_
 BASIC = replace(_CATEGORICAL, rate=0.1, depth=8, positive_weight=99)
 WORKBENCH = replace(_CATEGORICAL, rate=0.3, depth=4, positive_weight=201)
 
+# Trees that treat codes as numbers.
+_NUMERIC = replace(_BASE, rate=0.3, bins=16, row_share=0.9, column_share=0.7, seed=99)
 # MLlib has no L1 penalty to silence tiny leaves, so deep trees get a least leaf weight instead.
-_DEEP = replace(
-    _BASE, rate=0.3, depth=depth_for_leaves(1400), bins=16, min_leaf_weight=400, row_share=0.9, column_share=0.7, seed=99
-)
+_DEEP = replace(_NUMERIC, depth=depth_for_leaves(1400), min_leaf_weight=400)
 
 IP_CALENDAR = replace(_DEEP, positive_weight=9, rounds=200, patience=25)
 WORKBENCH_DEEP = replace(_DEEP, positive_weight=99, rounds=1000, patience=50)
-GINI = replace(_DEEP, depth=5, min_leaf_weight=0, positive_weight=9, rounds=20_000, patience=100)
+GINI = replace(_NUMERIC, depth=5, positive_weight=9, rounds=20_000, patience=100)
 
 # Trees on other models' scores, and on word counts.
 STACKER = replace(_BASE, rate=0.1, depth=depth_for_leaves(31), rounds=100, min_leaf_rows=20, positive_weight=403)
@@ -37,7 +37,9 @@ WORDS = replace(_BASE, rate=0.1, depth=depth_for_leaves(31), rounds=500, bins=63
 _TENTHS = tuple(step / 10 for step in range(10))
 _COLUMN_SHARES = tuple(percent / 100 for percent in range(20, 100, 5))
 
-TUNING_START = replace(_BASE, rate=0.1, depth=5, rounds=1000, bins=16, min_leaf_weight=1, row_share=0.8, column_share=0.8)
+TUNING_START = replace(
+    _BASE, rate=0.1, depth=5, rounds=1000, bins=16, min_leaf_weight=1, row_share=0.8, column_share=0.8
+)
 TREE_SIZE_GRID = {"depth": (2, 3, 10), "min_leaf_weight": (1, 3, 5)}
 TUNING_STAGES = (
     TREE_SIZE_GRID,

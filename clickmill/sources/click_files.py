@@ -171,7 +171,8 @@ def as_logs(
     )
     test = with_position(first_lines, ["click_id"]).select("click_id", *CLICK_COLUMNS, chunk_no(test_log))
     reason = F.when(F.isnull("click_id"), "no label or id").otherwise("repeated click_id").alias("reason")
-    return train, test, unlabelled.join(first_lines, line, "left_anti").select(*line, "click_id", *CLICK_COLUMNS, reason)
+    set_aside = unlabelled.join(first_lines, line, "left_anti")
+    return train, test, set_aside.select(*line, "click_id", *CLICK_COLUMNS, reason)
 
 
 def number_data_lines(lines: DataFrame) -> DataFrame:

@@ -104,7 +104,8 @@ def test_merging_alike_rows_does_not_change_the_model(clicks):
 
 
 def test_a_row_share_draws_rows_and_not_whole_cells(spark):
-    rows = spark.range(20_000).selectExpr("id % 10 AS value", "int(id div 10 % 100 < 10 + 3 * (id % 10)) AS is_attributed")
+    label = "int(id div 10 % 100 < 10 + 3 * (id % 10)) AS is_attributed"
+    rows = spark.range(20_000).selectExpr("id % 10 AS value", label)
     model = fit_trees(rows, Predictors(numeric=("value",)), TreeSettings(depth=5, rounds=6, bins=16, row_share=0.8))
     assert frame(model.score(rows.where("id < 10"))).sort_values("value").score.is_monotonic_increasing
 

@@ -164,7 +164,8 @@ def test_other_rows_for_a_finished_chunk_are_refused_or_quarantined(spark, awkwa
 
 
 def test_a_late_click_rewrites_only_its_hour_and_scratch_does_not_grow(spark, awkward_dir, workspace):
-    log = with_clock_fields(read_table(spark, awkward_dir, "train_log")).select("ip", "day", "hour", F.lit(1).alias("n"))
+    clicks = with_clock_fields(read_table(spark, awkward_dir, "train_log"))
+    log = clicks.select("ip", "day", "hour", F.lit(1).alias("n"))
     log = log.withColumn("chunk_no", F.lit(0)).union(log.orderBy("ip").limit(1).withColumn("chunk_no", F.lit(1)))
     counts = CountTable(workspace, "counts", "ip bigint, day int, hour int, n bigint", log.columns[:3], ["day", "hour"])
     scratch_files = []
@@ -185,7 +186,10 @@ def test_no_click_is_lost_or_renumbered_between_imports_and_streams(spark, works
     # These click files are made up for the test.
     labelled, unlabelled, time = "ip,app,click_time,is_attributed", "click_id,ip,app,click_time", "2024-01-01 04:00:00"
     deliveries = [
-        {"m.csv": [labelled, f"1,1,{time},0", f"2,1,{time},1", f"3,1,{time},0"], "n.csv": [unlabelled, f"7,5,1,{time}"]},
+        {
+            "m.csv": [labelled, f"1,1,{time},0", f"2,1,{time},1", f"3,1,{time},0"],
+            "n.csv": [unlabelled, f"7,5,1,{time}"],
+        },
         {
             "a.csv": [labelled, f"4,1,{time},0"],
             "b.csv": [unlabelled, f"7,6,1,{time}", f"3,7,1,{time}"],
