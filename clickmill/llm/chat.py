@@ -88,7 +88,8 @@ def _perspectives(outline: DataFrame) -> DataFrame:
 
 def _message(turn: Column, perspective: Column) -> Column:
     role = F.when(turn.speaker == SYSTEM, "system").when(turn.speaker == perspective, "assistant").otherwise("user")
-    return F.struct(role.alias("role"), F.when(role == "user", turn.speaker).alias("name"), turn.content.alias("content"))
+    name = F.when(role == "user", turn.speaker)
+    return F.struct(role.alias("role"), name.alias("name"), turn.content.alias("content"))
 
 
 def _rendered(messages: Column) -> Column:

@@ -50,6 +50,6 @@ def _downward(edges: DataFrame) -> DataFrame:
 def _flattened(parents: DataFrame) -> DataFrame:
     while True:
         parents = materialized(parents)
-        if parents.select("component").distinct().join(parents.select(F.col("node").alias("component")), "component").isEmpty():
+        if parents.select(F.col("component").alias("node")).distinct().join(parents, "node", "left_semi").isEmpty():
             return parents
         parents = relabelled(parents, "component", parents)

@@ -150,7 +150,7 @@ class Forest:
         nodes = chained(np.zeros((len(sets), 1), np.uint64), np.arange(1, self.trees + 1, dtype=np.uint64))
         for level in range(self.depth):
             nodes = np.where(level < shortest, chained(nodes, minima[:, :, level]), nodes)
-        subtrees = [row if count >= 0 else row[:0] for row, count in zip(nodes.view(np.int64), shortenings, strict=True)]
+        subtrees = [row if shortenings[at] >= 0 else row[:0] for at, row in enumerate(nodes.view(np.int64))]
         columns = [pa.array([row.tobytes() for row in labels], pa.binary()), shortenings, list_array(subtrees)]
         return pa.StructArray.from_arrays(columns, ["signature", "shortenings", "subtrees"])
 

@@ -81,7 +81,10 @@ def source_targets(sources: DataFrame, budget_share: float, max_repeats: int) ->
     while True:
         is_capped = cap <= weight * level
         total, capped_size, open_weight, now_capped = sources.agg(
-            F.sum("source_size"), F.sum(F.when(is_capped, cap)), F.sum(F.when(~is_capped, weight)), F.count_if(is_capped)
+            F.sum("source_size"),
+            F.sum(F.when(is_capped, cap)),
+            F.sum(F.when(~is_capped, weight)),
+            F.count_if(is_capped),
         ).first()
         if now_capped == n_capped or not open_weight:
             return sources.withColumn("target", F.least(cap.cast("double"), weight * level))

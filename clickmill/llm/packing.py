@@ -42,7 +42,8 @@ def binary_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, max_le
 
         def piece(start: Column, length: Column) -> Column:
             content = ids.substr((start * ID_TYPE.itemsize + 1).cast("int"), (length * ID_TYPE.itemsize).cast("int"))
-            return F.struct(start.alias("start"), length.alias("length"), total.alias("doc_tokens"), content.alias("ids"))
+            fields = {"start": start, "length": length, "doc_tokens": total, "ids": content}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
 
         longest = F.array_repeat(F.lit(max_length).cast("long"), (total / max_length).cast("int"))
         shorter = F.filter(digits, lambda length: total.bitwiseAND(length) != 0)
@@ -52,7 +53,8 @@ def binary_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, max_le
         )
 
     ids = token_ids(documents.sparkSession, F.col("text"), tokenizer_path, end_id)
-    return documents.select("doc_id", ids.alias("all_ids")).select("doc_id", F.inline(bind(F.col("all_ids"), decomposed)))
+    tokenised = documents.select("doc_id", ids.alias("all_ids"))
+    return tokenised.select("doc_id", F.inline(bind(F.col("all_ids"), decomposed)))
 
 
 def bucket_sequences(pieces: DataFrame, seed: int = 0) -> DataFrame:

@@ -131,7 +131,7 @@ class PermutationIndex:
         truth = self.brute_force(sample, k).select("query_id", "vec_id").collect()
         if not truth:
             return Effort(len(self.pivots), 1.0)
-        neighbours = self.entries.where(F.array_contains(constant_array({row[1] for row in truth}, "long"), F.col("vec_id")))
+        neighbours = self.entries.where(f"vec_id IN ({', '.join(str(neighbour) for _, neighbour in truth)})")
         files_of = dict(neighbours.groupBy("vec_id").agg(F.min(F.slice("order", 1, FILES_PER_VECTOR))).collect())
         orders = _pivot_orders(sample["embedding"], self.pivots, len(self.pivots))
         places = dict(zip(sample["vec_id"].to_pylist(), np.argsort(orders, axis=1), strict=True))
@@ -185,8 +185,8 @@ def _fit_pivots(sample: np.ndarray, count: int, steps: int = 4) -> np.ndarray:
 
 def _pivot_orders(embeddings: pa.Array, pivots: np.ndarray, length: int) -> np.ndarray:
     vectors = _matrix(embeddings, pivots.shape[1])
-    orders = [np.argsort(-vectors[rows] @ pivots.T, axis=1)[:, :length] for rows in _stretches(len(vectors), len(pivots))]
-    return np.concatenate(orders, dtype=np.int16)
+    orders = (np.argsort(-vectors[rows] @ pivots.T, axis=1) for rows in _stretches(len(vectors), len(pivots)))
+    return np.concatenate([order[:, :length].astype(np.int16) for order in orders])
 
 
 def _nearest_pivots(pivots: np.ndarray, length: int) -> Column:
@@ -238,7 +238,8 @@ def _searched(entries: pa.Table, queries: pa.Table, k: int, shortlist: int, n_pi
     shortlist = min(shortlist, len(ids))
     chosen = np.broadcast_to(np.arange(shortlist), (len(query_ids), shortlist))
     if shortlist < len(ids):
-        orders, query_orders = (_matrix(side["order"], min(ORDER_LENGTH, n_pivots), np.int16) for side in (entries, queries))
+        length = min(ORDER_LENGTH, n_pivots)
+        orders, query_orders = (_matrix(side["order"], length, np.int16) for side in (entries, queries))
         chosen = np.empty(chosen.shape, np.int32)
         for rows in _stretches(len(query_ids), len(ids)):
             distances = footrule(orders, query_orders[rows], n_pivots) * len(ids) + np.arange(len(ids))

@@ -82,9 +82,9 @@ def redact_secrets(
     Spans that overlap or touch share one marker. Texts without a secret, null ones too, stay as they are.
     """
     cleaned = F.when(F.size("secrets") > 0, _without(or_empty(carried(text)), F.col("secrets"), marker))
-    return _scanned(documents, rules, text, id_column, None).select(
-        *((cleaned.otherwise(carried(name)) if name == text else carried(name)).alias(name) for name in documents.columns)
-    )
+    columns = {name: carried(name) for name in documents.columns} | {text: cleaned.otherwise(carried(text))}
+    scanned = _scanned(documents, rules, text, id_column, None)
+    return scanned.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def index_documents(documents: DataFrame, text: str = "text", id_column: str = "doc_id") -> DataFrame:
@@ -118,17 +118,18 @@ def _scanned(
             for number, rule in enumerate(rules)
         ]
         ordered = F.sort_array(F.flatten(F.array_compact(F.array(*per_rule))))
-        return F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
+        return F.transform(ordered, lambda span: span["span"])
 
     return rows.select("*", fields_of(F.struct(bind(or_empty(carried(text)), verified).alias("secrets"))))
 
 
 def _matches(text: Column, rule: Rule, number: int) -> Column:
-    """A rule's spans, or null. Spark reports no places, so they are summed from the matches and the gaps between."""
+    """A rule's spans behind their sort keys, or null. Spark reports no places, so they are summed from lengths."""
 
     def span(match: Column, end: Column) -> Column:
         start = end - F.length(match)
-        return F.struct(start.alias("start"), F.lit(number).alias("rule"), F.lit(rule.kind).alias("kind"), end.alias("end"))
+        found = F.struct(F.lit(rule.kind).alias("kind"), start.alias("start"), end.alias("end"))
+        return F.struct(start.alias("start"), F.lit(number).alias("rule"), found.alias("span"))
 
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))

@@ -39,7 +39,7 @@ class DistinctSets:
     Attributes:
         texts: ``doc_id`` and ``text``. The sets are too large to keep, and are made again for candidates only.
         to_sets: makes an ascending list of distinct 64-bit features from each text.
-        members: ``doc_id``, ``set_id``, ``copies`` (the documents with that set) and ``n_rows`` (the rows with that id).
+        members: ``doc_id``, ``set_id``, ``size``, ``copies`` (documents with that set) and ``n_rows`` (of that id).
         summaries: ``set_id``, ``size``, and the ``summary`` in which candidates are searched.
     """
 

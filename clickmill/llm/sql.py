@@ -3,7 +3,8 @@
 CHAT_EXAMPLES = r"""
 WITH turns AS (
     SELECT *, row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, speaker, md5(said)) - 1 AS place
-    FROM (SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS speaker, coalesce(text, '') AS said FROM conversations)
+    FROM (SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS speaker, coalesce(text, '') AS said
+        FROM conversations)
 ), seen AS (
     SELECT turns.conv_id, perspective, place, place // 256 AS part, speaker = perspective AS is_own,
         regexp_replace(said, '<\|(im_start|im_end)\|>', '<_\1_>', 'g') || '<|im_end|>' AS content,

@@ -7,7 +7,7 @@ from clickmill.session import small_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their own columns.
-CLASHING = ("_row", "_slice", "block", "bit", "draw", "group", "set_id", "stays", "position", "size", "score", "rejected")
+CLASHING = "_row _slice block bit draw group set_id stays position size score rejected".split()
 
 
 def documents(spark, texts, ids=None, langs=None, sources=None):

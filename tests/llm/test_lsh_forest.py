@@ -45,7 +45,8 @@ def test_large_groups_chains_and_odd_texts_across_tiles(spark, monkeypatch, neve
 def test_pairs_right_at_the_threshold_meet_with_the_target_recall():
     forest, chance = Forest(threshold=0.8, recall=0.8, trees=4), np.random.default_rng(0)
     unions = chance.integers(0, 2**64, (3000, 100), np.uint64)
-    nodes = [np.array(forest.summarise(list(sets)).field("subtrees").to_pylist()) for sets in (unions[:, :90], unions[:, 10:])]
+    sides = (unions[:, :90], unions[:, 10:])
+    nodes = [np.array(forest.summarise(list(sets)).field("subtrees").to_pylist()) for sets in sides]
     assert 0.89 <= (nodes[0] == nodes[1]).any(axis=1).mean() <= 0.94
 
 

@@ -66,7 +66,8 @@ def test_the_job_meets_every_target(spark, small_dir):
 
 def test_caps_odd_rows_and_one_hot_length(spark, always_slice, never_broadcast):
     chance = random.Random(0)
-    rows = [("x y z", "b")] * 600 + [("w " * chance.randrange(1, 40), chance.choice(["é", "Z", None])) for _ in range(300)]
+    rows = [("x y z", "b")] * 600
+    rows += [("w " * chance.randrange(1, 40), chance.choice(["é", "Z", None])) for _ in range(300)]
     rows += [("one two\x0bthree", "A"), (None, "b"), ("", "empty"), ("w " * 200_000, "long")]
     docs = with_clashing_columns(documents(spark, [text for text, _ in rows], sources=[source for _, source in rows]))
     weights = jobs.repeating_weights(docs)
@@ -90,7 +91,7 @@ def test_caps_odd_rows_and_one_hot_length(spark, always_slice, never_broadcast):
 def test_seeds_repeated_rows_unweighted_sources_and_no_rows(spark):
     docs = documents(spark, ["a"] * 44, ids=[*range(40), 50, 50, None, 60], sources=["web"] * 43 + ["other"])
     weights = small_table(spark, [("web", 1.0)], "source string, weight double")
-    mixes = [Counter(row.doc_id for row in mix_sources(docs, weights, budget_share=0.5, seed=n).collect()) for n in (0, 1)]
+    mixes = [Counter(frame(mix_sources(docs, weights, budget_share=0.5, seed=n)).doc_id.fillna(-1)) for n in (0, 1)]
     assert mixes[0] != mixes[1]
     assert all(mix.total() in (22, 23) and mix[50] in (0, 2) and not mix[60] for mix in mixes)
     assert mix_sources(docs.limit(0), weights).collect() == []

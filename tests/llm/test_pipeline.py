@@ -21,7 +21,8 @@ def test_every_stage_takes_effect(spark, tiny_dir):
     sample = table(tiny_dir, "documents")
     original = sample[sample.lang == "en"].sort_values("n_chars").text.iloc[-5]
     # The password is made up for the test.
-    planted = [None, "", "1234", "Это совсем другой язык", original, edited(original, 0, 1), f"{original[:300]} password=madeup1"]
+    leaking = f"{original[:300]} password=madeup1"
+    planted = [None, "", "1234", "Это совсем другой язык", original, edited(original, 0, 1), leaking]
     docs = documents(
         spark,
         [*sample.text, *planted],

@@ -40,9 +40,14 @@ def plain_spans(text, rules=RULES):
     return [(kind, start, end) for start, _, kind, end in sorted(spans)]
 
 
+def written(spans):
+    return ",".join(":".join(map(str, span)) for span in spans)
+
+
 def jumbled_texts():
     chance = random.Random(0)
-    parts = [*SAMPLES.values(), "token", "PassWd", "toKen", "=", ":", " ", "\n", "'", "😀", "é", "abc", "AKIA", HEX[:12]]
+    parts = [*SAMPLES.values()]
+    parts += ["token", "PassWd", "to\u212aen", "=", ":", " ", "\n", "'", "😀", "é", "abc", "AKIA", HEX[:12]]
     jumbles = ["".join(chance.choices(parts, k=chance.randrange(1, 12))) for _ in range(400)]
     return [None, "", "token=token = abcdefg", f"😀 {HEX} " * 20_000, *SAMPLES.values(), *jumbles]
 
@@ -61,8 +66,8 @@ def test_the_report_equals_a_plain_scan_of_every_text(spark, small_dir, tmp_path
     found = by_id(report)
     for number, text in enumerate(texts):
         base, row = plain_spans(text, base_rules), found[number]
-        assert row["spans"] == ",".join(":".join(map(str, span)) for span in plain_spans(text))
-        assert row["base_sha256"] == hashlib.sha256(",".join(":".join(map(str, span)) for span in base).encode()).hexdigest()
+        assert row["spans"] == written(plain_spans(text))
+        assert row["base_sha256"] == hashlib.sha256(written(base).encode()).hexdigest()
         assert all(row[f"n_{rule.kind}"] == sum(span[0] == rule.kind for span in base) for rule in base_rules)
 
 
@@ -71,7 +76,9 @@ def test_each_rule_finds_its_sample_and_only_hex_scans_fully():
     assert [rule.kind for rule in RULES if trigram_query(rule.pattern) == FULL_SCAN] == ["hex"]
 
 
-@pytest.mark.parametrize("pattern", ["ab", "abc|d", "(abc)?", "[^a]bc", r"\Qabc\E", "[a-z&&[^b]]cde", "(?iu)key", "(abc)*"])
+@pytest.mark.parametrize(
+    "pattern", ["ab", "abc|d", "(abc)?", "[^a]bc", r"\Qabc\E", "[a-z&&[^b]]cde", "(?iu)key", "(abc)*"]
+)
 def test_patterns_without_a_provable_trigram_scan_fully(pattern):
     assert trigram_query(pattern) == FULL_SCAN
 
@@ -96,9 +103,10 @@ def test_a_query_never_rules_out_a_matching_text(pattern, data):
 def test_a_stored_index_narrows_the_candidates_of_a_new_rule(spark):
     rows = documents(spark, ["a PIN-1234", "spin-off", "pin 1234", None], ids=[-1, 63, 64, 2**62])
     index, rule = index_documents(rows), Rule("pin", r"(?i)pin-\d{4}")
-    assert sorted(candidate_blocks(index, [trigram_query(rule.pattern)]).collect()) == [(-1, [-(2**63)]), (0, [-(2**63)])]
-    found = by_id(find_secrets(rows, [rule], index=index))
-    assert {key: row["secrets"] for key, row in found.items() if row["secrets"]} == {-1: [{"kind": "pin", "start": 2, "end": 10}]}
+    candidates = candidate_blocks(index, [trigram_query(rule.pattern)])
+    assert sorted(candidates.collect()) == [(-1, [-(2**63)]), (0, [-(2**63)])]
+    found = find_secrets(rows, [rule], index=index).where("size(secrets) > 0")
+    assert found.select("doc_id", "secrets").collect() == [(-1, [("pin", 2, 10)])]
 
 
 def test_redaction_removes_exactly_the_covered_characters(spark):
@@ -106,13 +114,13 @@ def test_redaction_removes_exactly_the_covered_characters(spark):
     found = by_id(redact_secrets(documents(spark, texts), marker="§"))
     for number, text in enumerate(texts):
         covered = {at for _, start, end in plain_spans(text) for at in range(start, end)}
-        masked = text and re.sub("§+", "§", "".join("§" if at in covered else letter for at, letter in enumerate(text)))
-        assert found[number]["text"] == masked
+        masked = "".join("§" if at in covered else letter for at, letter in enumerate(text or ""))
+        assert found[number]["text"] == (text and re.sub("§+", "§", masked))
 
 
 def test_null_and_repeated_ids_clashing_columns_and_no_rows(spark, never_broadcast):
     texts = [SAMPLES["access"], "clean", SAMPLES["slack"], SAMPLES["slack"], "clean"]
     rows = with_clashing_columns(documents(spark, texts, ids=[None, None, 1, 1, 1]))
-    found = find_secrets(rows).collect()
-    assert sorted((row.text, row.secrets, row.block) for row in found) == sorted((text, plain_spans(text), "mine") for text in texts)
+    found = find_secrets(rows).select("text", "secrets", "block").collect()
+    assert sorted(found) == sorted((text, plain_spans(text), "mine") for text in texts)
     assert redact_secrets(rows.limit(0)).collect() == []

@@ -22,13 +22,14 @@ def plain_spots(text, spots):
 
 def likenesses(spark, pairs, spots=Spots(), floor=0.0):
     prints = (fingerprint(F.col(name), spots) for name in ("one", "other"))
-    return [row[0] for row in small_table(spark, pairs, "one string, other string").select(likeness(*prints, floor)).collect()]
+    rows = small_table(spark, pairs, "one string, other string")
+    return [row[0] for row in rows.select(likeness(*prints, floor)).collect()]
 
 
 def assert_equals_brute_force(matched, texts, threshold):
     sets = Spots().signatures(pa.array([text or "" for text in texts.values()])).to_pylist()
     expected = brute_force_classes(dict(zip(texts, map(set, sets), strict=True)), threshold)
-    assert {key: row["class_id"] for key, row in by_id(matched).items()} == {key: found[0] for key, found in expected.items()}
+    assert {key: row["class_id"] for key, row in by_id(matched).items()} == {key: expected[key][0] for key in texts}
 
 
 @pytest.mark.parametrize("spots", [Spots(), Spots(chain_length=3, distance=2)])
