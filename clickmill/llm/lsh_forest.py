@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from clickmill.llm import set_matching
 from clickmill.llm.batches import Words, byte_matrix, chained, list_array, run_bounds, sorted_set, whole_groups
-from clickmill.llm.components import connected_components, merged_roots
+from clickmill.llm.components import merged_roots
 from clickmill.llm.rows import packed, unpacked
-from clickmill.llm.set_matching import DistinctSets, sizes_allow, tiled
-from clickmill.operators.lookups import Lookup
+from clickmill.llm.set_matching import DistinctSets, linked_components, sizes_allow, tiled
+from clickmill.operators.lookups import Lookup, attach_lookup
 from clickmill.session import materialized
 
 _SUMMARY = "struct<signature: binary, shortenings: int, subtrees: array<long>>"
@@ -50,11 +50,9 @@ def jaccard_join(
     shingle. Null, empty and blank texts are copies of one another. Rows without an id are left out, and rows
     that share an id are one document, with one of their texts. No rows give none. Other columns are ignored.
     """
-    sets, verified = _verified(documents, Forest(threshold, recall, trees), shingle_words)
-    links = verified.groupBy("set_id").agg(F.sum("links").alias("links"))
-    n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
-    classes = sets.classes(verified).join(links, "set_id", "left")
-    return classes.select("doc_id", "class_id", n_links.alias("n_links"), F.col("set_id").alias("copy_of"))
+    sets, neighbourhoods = _searched(documents, Forest(threshold, recall, trees), shingle_words)
+    joined = sets.classes_and_links(neighbourhoods, threshold)
+    return joined.select("doc_id", "class_id", "n_links", F.col("set_id").alias("copy_of"))
 
 
 def drop_near_duplicates(
@@ -64,9 +62,9 @@ def drop_near_duplicates(
 
     Rows without an id belong to no class and stay.
     """
-    sets, verified = _verified(documents, Forest(threshold, recall, trees), shingle_words)
+    sets, neighbourhoods = _searched(documents, Forest(threshold, recall, trees), shingle_words)
     # Only the exceptions are looked up: the ids that go, and those that stay but have several rows.
-    fates = sets.classes(verified).withColumn("stays", F.col("doc_id") == F.col("class_id"))
+    fates = sets.classes(neighbourhoods, threshold).withColumn("stays", F.col("doc_id") == F.col("class_id"))
     exceptions = fates.where(~F.col("stays") | (F.col("n_rows") > 1)).select("doc_id", "stays")
     rows = packed(documents, doc_id=F.col("doc_id").cast("long"), version=F.xxhash64("text"))
     lookup = Lookup.prepare(rows, exceptions, ["doc_id"])
@@ -198,9 +196,9 @@ def _min_hashes(sets: Sequence[np.ndarray], count: int) -> np.ndarray:
     return minima.astype(np.uint64)
 
 
-def _verified(documents: DataFrame, forest: Forest, shingle_words: int) -> tuple[DistinctSets, DataFrame]:
+def _searched(documents: DataFrame, forest: Forest, shingle_words: int) -> tuple[DistinctSets, DataFrame]:
     sets = DistinctSets.of(documents, partial(shingle_sets, shingle_words=shingle_words), forest.summarise, _SUMMARY)
-    return sets, sets.verify(_neighbourhoods(sets.summaries, forest), forest.threshold)
+    return sets, _neighbourhoods(sets.summaries, forest)
 
 
 def _neighbourhoods(summaries: DataFrame, forest: Forest) -> DataFrame:
@@ -209,25 +207,22 @@ def _neighbourhoods(summaries: DataFrame, forest: Forest) -> DataFrame:
     leaves = summaries.select("set_id", F.posexplode("summary.subtrees").alias("tree", "group"))
     shared = leaves.groupBy("group").count().where(F.col("count") > 1)
     shared = shared.select("group", F.ceil(F.col("count") / set_matching.BLOCK_SETS).alias("blocks"))
-    places = (
-        Lookup.prepare(leaves, shared, ["group"])
-        .attach(leaves, ["set_id"])
-        .where(F.col("blocks").isNotNull())
-        .groupBy("set_id")
-        .agg(F.collect_set(F.struct("tree", "group", "blocks")).alias("places"))
-    )
-    signed = (
-        summaries.select("set_id", "size", "summary.signature", "summary.shortenings")
-        .join(places, "set_id")
-        .dropDuplicates(["set_id"])
-        .select("set_id", "size", "signature", "shortenings", F.inline("places"))
-        .withColumn("path", F.substring("signature", F.col("tree") * forest.depth + 1, forest.depth))
-    )
+    found = attach_lookup(leaves, shared, ["group"], ["set_id"])
+    members = materialized(found.where(F.col("blocks").isNotNull()).distinct())
 
     def climb(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(forest.climb, whole_groups(batches, "tile"))
 
-    tries = tiled(signed, "path", "set_id", "size", "tree", "shortenings", "signature")
-    edges = materialized(tries.mapInArrow(climb, "set_id long, root long").distinct())
-    joined = connected_components(edges).toDF("set_id", "group")
+    def search(placed: DataFrame) -> DataFrame:
+        signed = (
+            summaries.select("set_id", "size", "summary.signature", "summary.shortenings")
+            .join(placed.select("set_id").distinct(), "set_id")
+            .dropDuplicates(["set_id"])
+            .join(placed, "set_id")
+            .withColumn("path", F.substring("signature", F.col("tree") * forest.depth + 1, forest.depth))
+        )
+        tries = tiled(signed, "path", "set_id", "size", "tree", "shortenings", "signature")
+        return materialized(tries.mapInArrow(climb, "set_id long, root long").distinct())
+
+    joined = linked_components(members, search).toDF("set_id", "group")
     return joined.union(joined.select("group", "group").distinct())

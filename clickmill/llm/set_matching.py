@@ -3,18 +3,21 @@
 Documents with equal sets are first reduced to one, so a group of copies costs no more than a single text.
 A group of candidates that is too large for one task is dealt into blocks, and every pair of blocks is a tile
 of its own. A tile is compared as a matrix product and answers with one row per member, never one per pair.
+Where only classes are wanted, tiles between sets that are already connected are left out, so that even a huge
+group of near copies takes linear work.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.llm.batches import PerText, in_slices, numpy_lists, per_text, run_bounds, whole_groups
@@ -70,17 +73,32 @@ class DistinctSets:
         members = materialized(sets.attach(identities, ["doc_id"]).drop("digest"))
         return cls(texts, to_sets, members, originals.select("set_id", "size", "summary"))
 
-    def verify(self, groups: DataFrame, threshold: float) -> DataFrame:
-        """Compare all sets within each of the ``groups``, which are distinct rows of ``group`` and ``set_id``.
+    def classes(self, groups: DataFrame, threshold: float) -> DataFrame:
+        """The ``members`` with ``class_id``, the smallest ``doc_id`` that a chain of links leads to.
 
-        A set gets a row from each tile in which it has a link: ``set_id``, ``links`` (the documents behind its
-        partners there) and ``root`` (a set that it is connected with).
+        ``groups`` are distinct rows of ``group`` and ``set_id``, and every link must lie within one group.
         """
+        return self._labelled(linked_components(self._sized(groups), partial(self._verified, threshold=threshold)))
+
+    def classes_and_links(self, groups: DataFrame, threshold: float) -> DataFrame:
+        """:meth:`classes` with ``n_links``, for which the groups must be disjoint and are compared in full."""
+        verified = self._verified(_placed(self._sized(groups), F.sequence(F.lit(0), F.col("blocks") - 1)), threshold)
+        links = verified.groupBy("set_id").agg(F.sum("links").alias("links"))
+        classes = self._labelled(connected_components(verified.select("set_id", "root"))).join(links, "set_id", "left")
+        return classes.withColumn("n_links", F.col("copies") - 1 + F.coalesce("links", F.lit(0)))
+
+    def _labelled(self, components: DataFrame) -> DataFrame:
+        return relabelled(self.members.withColumn("class_id", F.col("set_id")), "class_id", components)
+
+    def _sized(self, groups: DataFrame) -> DataFrame:
         originals = self.members.where(F.col("doc_id") == F.col("set_id")).select("set_id", "size", "copies")
         groups = materialized(groups.join(originals, "set_id"))
         load = F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_FEATURES)
-        loads = groups.groupBy("group").agg(F.least(F.ceil(load), F.count("*")).alias("blocks"))
-        wanted = groups.select(F.col("set_id").alias("doc_id"), "set_id").distinct()
+        return groups.join(groups.groupBy("group").agg(F.least(F.ceil(load), F.count("*")).alias("blocks")), "group")
+
+    def _verified(self, placed: DataFrame, threshold: float) -> DataFrame:
+        """Per set and tile with a link: a ``root`` that it is connected with, and the documents it ``links`` to."""
+        wanted = placed.select(F.col("set_id").alias("doc_id"), "set_id").distinct()
         texts = (
             attach_lookup(self.texts, wanted, ["doc_id"], ["text"])
             .where(F.col("set_id").isNotNull())
@@ -93,24 +111,44 @@ class DistinctSets:
             for tiles in whole_groups(batches, "tile"):
                 yield _compared(tiles, numpy_lists(in_slices(to_sets, tiles["text"])), threshold)
 
-        tiles = tiled(groups.join(loads, "group").join(texts, "set_id"), "size", "set_id", "copies", "text")
+        tiles = tiled(placed.join(texts, "set_id"), "size", "set_id", "copies", "text")
         return materialized(tiles.mapInArrow(compare, "set_id long, root long, links long"))
 
-    def classes(self, verified: DataFrame) -> DataFrame:
-        """The ``members`` with ``class_id``, the smallest ``doc_id`` that a chain of links leads to."""
-        components = connected_components(verified.select("set_id", "root"))
-        return relabelled(self.members.withColumn("class_id", F.col("set_id")), "class_id", components)
+
+def linked_components(members: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The connected components of the links that lie within groups, for rows of ``group``, ``blocks`` and ``set_id``.
+
+    ``search`` takes such rows, ready to be :func:`tiled`, and returns edges from ``set_id`` to ``root``. At first
+    each block meets only itself and its two neighbours in a ring, which unites most of a dense group. Then only
+    the strays outside a group's largest component need to meet all the rest.
+    """
+    blocks = F.col("blocks")
+    ring = F.array_distinct(F.array(*(F.pmod(F.col("block") + step, blocks) for step in (-1, 0, 1))))
+    components = connected_components(search(_placed(members, ring)).select("set_id", "root"))
+    crowded = members.where(blocks > 3)
+    if crowded.isEmpty():
+        return components
+
+    labelled = materialized(relabelled(crowded.withColumn("label", F.col("set_id")), "label", components))
+    largest = F.max_by("label", F.struct("count", "label")).alias("largest")
+    stray_share = (1 - F.max("count") / F.sum("count")).alias("stray_share")
+    divided = labelled.groupBy("group", "label").count().groupBy("group").agg(largest, stray_share)
+    is_stray, stray_blocks = F.col("label") != F.col("largest"), F.ceil(blocks * F.col("stray_share"))
+    own = F.when(is_stray, _block_among(stray_blocks)).otherwise(stray_blocks + _block_among(blocks))
+    others = F.sequence(F.lit(0), stray_blocks + F.when(is_stray, blocks).otherwise(0) - 1)
+    placed = labelled.join(divided.where("stray_share > 0"), "group").withColumns({"block": own, "others": others})
+    return connected_components(components.union(search(placed).select("set_id", "root")))
 
 
 def tiled(rows: DataFrame, order: str, *columns: str) -> DataFrame:
-    """Send each row of ``group``, ``blocks`` and ``set_id`` to the tiles of its block, sorted there by ``order``.
+    """Send each row to the tiles that its ``block`` of its ``group`` forms with the ``others``, sorted by ``order``.
 
-    Two rows of a ``tile`` are to be compared if their ``side`` values add up to 0. That is so in exactly one
+    Two rows of a ``tile`` are to be compared if their ``side`` values add up to 0. That is so in at most one
     tile for every pair of a group.
     """
-    own, other = F.pmod(F.xxhash64("set_id"), "blocks"), F.col("other")
+    own, other = F.col("block"), F.col("other")
     return (
-        rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        rows.withColumn("other", F.explode("others"))
         .select(
             F.xxhash64("group", F.least(own, other), F.greatest(own, other)).alias("tile"),
             F.signum(own - other).cast("byte").alias("side"),
@@ -127,6 +165,14 @@ def sizes_allow(left: np.ndarray, right: np.ndarray, threshold: float) -> np.nda
     return np.minimum(left, right) / np.maximum(np.maximum(left, right), 1) >= threshold
 
 
+def _block_among(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("set_id"), blocks)
+
+
+def _placed(members: DataFrame, others: Column) -> DataFrame:
+    return members.withColumn("block", _block_among(F.col("blocks"))).withColumn("others", others)
+
+
 def _compared(tiles: pa.RecordBatch, sets: Sequence[np.ndarray], threshold: float) -> pa.RecordBatch:
     ids, sides, copies = (tiles[name].to_numpy() for name in ("set_id", "side", "copies"))
     roots, links = ids.copy(), np.zeros(len(ids), np.int64)

@@ -114,8 +114,8 @@ def match_fingerprints(documents: DataFrame, threshold: float = 0.8, spots: Spot
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie in (0, 1]")
     sets = DistinctSets.of(documents, spots.signatures, list_array, "array<long>")
-    verified = sets.verify(_candidate_groups(sets.summaries, threshold), threshold)
-    return sets.classes(verified).select("doc_id", "class_id", F.col("size").alias("n_signatures"))
+    classes = sets.classes(_candidate_groups(sets.summaries, threshold), threshold)
+    return classes.select("doc_id", "class_id", F.col("size").alias("n_signatures"))
 
 
 def _character_spots(text: str, length: int = 6, one_in: int = 4) -> np.ndarray:

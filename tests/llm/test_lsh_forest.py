@@ -2,11 +2,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickmill.llm import jobs, set_matching
 from clickmill.llm.components import connected_components
 from clickmill.llm.lsh_forest import Forest, drop_near_duplicates, jaccard_join
-from clickmill.session import small_table
+from clickmill.session import materialized, small_table
 from tests.helpers import table
 from tests.llm.helpers import brute_force_classes, by_id, documents, edited, prose, with_clashing_columns
 
@@ -73,6 +74,22 @@ def test_no_documents_give_no_rows(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
 
 
+def test_a_dense_group_takes_linear_work_and_its_strays_still_meet_everyone(spark):
+    members = spark.range(2_000).selectExpr("0 AS group", "100L AS blocks", "id AS set_id")
+    rows_sent = []
+
+    def search(placed):
+        """The ids from 10 up are all linked. Each lower one has a single partner, except 0."""
+        tiles = set_matching.tiled(placed, "set_id")
+        rows_sent.append(tiles.count())
+        pairs = tiles.join(tiles.toDF("tile", "root_side", "root"), "tile").where("side + root_side = 0")
+        linked = pairs.where("least(set_id, root) >= 10 OR root = 200 * set_id")
+        return materialized(linked.groupBy("tile", "set_id").agg(F.min("root").alias("root")))
+
+    assert dict(set_matching.linked_components(members, search).collect()) == dict.fromkeys(range(2, 2_000), 1)
+    assert sum(rows_sent) < 5 * 2_000
+
+
 def test_components_of_a_long_shuffled_path(spark):
     path = random.Random(0).sample(range(200), 200)
     edges = small_table(spark, [*zip(path, path[1:], strict=False), (500, 501), (600, 600)], "a long, b long")
