@@ -51,6 +51,8 @@ _FURNITURE_WORDS = frozenset(
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
+# Classes such as "has-sidebar" and "tag-social" speak of something other than the element itself.
+_ASIDE_REMARK = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PUNCTUATION = ".,;:!?。，、！？"
 
@@ -110,7 +112,9 @@ class _Path:
     below: _Amounts = field(default_factory=_Amounts)
 
     def child(self, tag: str, attributes: dict[str, str | None]) -> _Path:
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+        # A heading's id repeats its words, and says nothing about the layout.
+        naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+        names = _ASIDE_REMARK.sub("", " ".join(attributes.get(name) or "" for name in naming))
         words = {word.lower() for word in _NAME_WORD.findall(names)}
         is_header = tag == "header" or bool(words & {"head", "header"})
         is_furniture = (
@@ -156,6 +160,8 @@ class _PageReader(HTMLParser):
                 self.paths[step] = path.child(tag, attributes)
             path = self.paths[step]
             path.elements += 1
+        elif tag == "a" and "href" not in attributes:
+            return
         self._open.append((tag, path, is_hidden))
         self._open_tags[tag] += 1
 

@@ -32,6 +32,8 @@ LAYOUTS = {
     "furniture inside the article": f"<article>{BODY}<form><label>Mail</label><p>Sign up, now.</p></form>"
     f"<div class=more>{LINKS}</div><p hidden>No.</p><article><p>{CHATTER}</p></article></article>",
     "headline apart": "<div class=a><h1>A new harbour</h1>" + f"<div class=b>{BODY.partition('</h1>')[2]}</div></div>",
+    "misleading names": f"<a name=top><div class='has-sidebar tag-social'>{BODY.replace('<h2>', '<h2 id=share>')}</div>"
+    f"<aside>{CHATTER * 9}</aside>",
     "bare": BODY,
 }
 
