@@ -32,6 +32,8 @@ MAX_LANGUAGES = 1_000
 PASSAGE_LENGTHS = (12, 40, 120, 400)
 # One sampled document in this many is set aside for calibration.
 CALIBRATION_STRIDE = 5
+# Quotations and boilerplate put about this share of all passages in another language than their document's.
+FOREIGN_SHARE = 0.05
 
 
 @dataclass(frozen=True)
@@ -106,15 +108,15 @@ def fit_language_model(
     text: str = "text",
     label: str = "lang",
     max_documents: int = 5_000,
-    max_error: float = 0.01,
+    min_score: float = 0.6,
     epochs: int = 3,
     seed: int = 0,
 ) -> LanguageModel:
     """Fit a model on passages from at most ``max_documents`` rows, shared evenly between the languages.
 
-    The rejection threshold is the lowest at which at most ``max_error`` of the accepted calibration passages
-    are wrong. Rows without a label or a letter teach nothing, and a repeated text counts once. Without any
-    other row, the model knows no language. The model does not depend on how the rows are partitioned.
+    The model rejects answers whose calibrated probability is below ``min_score``. Rows without a label or a
+    letter teach nothing, and a repeated text counts once. Without any other row, the model knows no language.
+    The model does not depend on how the rows are partitioned.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("string").alias("label")).dropna()
     sample = _sample_passages(rows.where(F.col("text").rlike(r"\p{L}")), max_documents, seed)
@@ -124,7 +126,7 @@ def fit_language_model(
         for place, passages in enumerate(sample[language], 1):
             (fitting if place % CALIBRATION_STRIDE else calibration).extend((passage, number) for passage in passages)
     model = _descend(languages, fitting, epochs, np.random.default_rng(seed))
-    return _calibrated(model, calibration, max_error) if calibration else model
+    return replace(_calibrated(model, calibration) if calibration else model, min_score=min_score)
 
 
 def _sample_passages(rows: DataFrame, max_documents: int, seed: int) -> dict[str, list[list[str]]]:
@@ -203,7 +205,7 @@ def _descend(
     first_rate: float = 0.5,
     min_steps: int = 10_000,
 ) -> LanguageModel:
-    """Minimise the log loss one example at a time, at a rate that falls to zero."""
+    """Minimise the labels' log loss one example at a time, at a rate that falls to zero."""
     embeddings = np.zeros((BUCKETS, DIMENSIONS), np.float32)
     weights = chance.normal(0, 1, (DIMENSIONS, len(languages))).astype(np.float32)
     is_known = np.zeros(BUCKETS, bool)
@@ -215,8 +217,9 @@ def _descend(
         rows = embeddings[buckets]
         mean = shares @ rows
         error = _softmax(mean @ weights)
+        trust = (1 - FOREIGN_SHARE) * error[language] / _label_chance(error[language], len(languages))
         error[language] -= 1
-        error *= first_rate * (1 - step / len(order))
+        error *= trust * first_rate * (1 - step / len(order))
         embeddings[buckets] = rows - shares[:, None] * (weights @ error)
         weights -= mean[:, None] * error
         is_known[buckets] = True
@@ -225,25 +228,24 @@ def _descend(
     return LanguageModel(languages, basis.T @ embeddings.T, weights, is_known)
 
 
-def _calibrated(model: LanguageModel, examples: Sequence[tuple[str, int]], max_error: float) -> LanguageModel:
-    """Choose the temperature with the least log loss on held-out passages, then both rejection thresholds."""
+def _calibrated(model: LanguageModel, examples: Sequence[tuple[str, int]]) -> LanguageModel:
+    """Choose the temperature with the least log loss on held-out passages, and the least share of known subwords."""
     passages, truth = zip(*examples, strict=True)
     logits, counts, known_shares = model.logits(pa.array(passages, pa.string()))
-    # As in Platt scaling, the targets stop short of certainty, so that a flawless sample has a finite optimum.
-    targets = (np.eye(len(model.languages))[list(truth)] * len(truth) + 1) / (len(truth) + len(model.languages))
-    grid = product(2 ** np.arange(-6, 3.5, 0.5), (0, 0.25, 0.5, 0.75))
-    model = min(
-        (replace(model, sharpness=float(sharpness), growth=growth) for sharpness, growth in grid),
-        key=lambda trial: -np.sum(targets * np.log(trial.probabilities(logits, counts) + 1e-12)),
-    )
-    chances = model.probabilities(logits, counts)
-    surest_first = np.argsort(-chances.max(axis=1), kind="stable")
-    surest_first = surest_first[counts[surest_first] > 0]
-    errors = np.cumsum((chances.argmax(axis=1) != truth)[surest_first])
-    within_limit = np.flatnonzero(errors <= max_error * np.arange(1, len(errors) + 1))
-    accepted = within_limit.max(initial=0) + 1
-    min_score = chances[surest_first[accepted - 1]].max() if accepted < len(errors) else 0
-    return replace(model, min_score=float(min_score), min_known_share=float(np.quantile(known_shares, max_error)) / 2)
+
+    def log_loss(trial: LanguageModel) -> float:
+        chances = trial.probabilities(logits, counts)[np.arange(len(truth)), truth]
+        return -np.log(_label_chance(chances, len(model.languages))).sum()
+
+    grid = product(2 ** np.arange(-6, 2.5, 0.5), (0.25, 0.5, 0.75))
+    model = min((replace(model, sharpness=float(sharpness), growth=growth) for sharpness, growth in grid), key=log_loss)
+    usual_shares = known_shares[counts > 0] if counts.any() else 0
+    return replace(model, min_known_share=float(np.quantile(usual_shares, 0.01)) / 2)
+
+
+def _label_chance(chance: np.ndarray, n_languages: int) -> np.ndarray:
+    """The chance of a document's label, given the ``chance`` that a passage of it is in that language."""
+    return (1 - FOREIGN_SHARE) * chance + FOREIGN_SHARE / n_languages
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
