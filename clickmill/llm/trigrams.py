@@ -11,7 +11,6 @@ import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
 from re import _parser as regex_syntax
 from typing import Any
 
@@ -72,11 +71,15 @@ def trigram_index(rows: DataFrame, text_id: Column, text: Column, only: Iterable
     An index of all trigrams can be stored and serves any later pattern. For a single scan, ``only`` names the
     trigrams that its queries ask for, which makes the index a tiny fraction of the texts.
     """
-    wanted = "..." if only is None else _alternation(only)
-    found = F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?is)(?=({wanted}))")))
+    # Queries hold only ASCII trigrams, so these can be cut from the bytes, where every place is reached at once.
+    contents = rows.select(text_id.alias("id"), F.lower(text).cast("binary").alias("content"))
+    places = F.explode_outer(F.sequence(F.lit(1), F.octet_length("content")))
+    trigram = F.substring("content", F.col("place"), 3).cast("string")
     return (
-        rows.select(text_id.alias("id"), F.explode(found).alias("trigram"))
-        .groupBy(F.lower("trigram").alias("trigram"), block_of(F.col("id")).alias("block"))
+        contents.withColumn("place", places)
+        .select("id", trigram.alias("trigram"))
+        .where(F.col("trigram").rlike(r"\p{ASCII}{3}") if only is None else F.col("trigram").isin(sorted(only)))
+        .groupBy("trigram", block_of(F.col("id")).alias("block"))
         .agg(F.bit_or(bit_of(F.col("id"))).alias("bitmap"))
     )
 
@@ -93,12 +96,6 @@ def candidate_blocks(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
     )
 
 
-def _alternation(trigrams: Iterable[str]) -> str:
-    """A pattern for any of the trigrams that tests each first character only once."""
-    groups = groupby(sorted(trigrams), key=lambda trigram: trigram[0])
-    return "|".join(f"{re.escape(first)}(?:{'|'.join(re.escape(one[1:]) for one in same)})" for first, same in groups)
-
-
 def _combined(needs_all: bool, queries: Iterable[Query]) -> Query:
     parts = list(dict.fromkeys(queries))
     if FULL_SCAN in parts and not needs_all:
