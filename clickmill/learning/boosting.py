@@ -21,14 +21,13 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.arrays import array_sum, constant_array, running_sums
 from clickmill.functions.weights import class_weight, sigmoid
-from clickmill.learning.inputs import ColumnLayout, Examples, Layout, Predictors
+from clickmill.learning.inputs import MAX_COARSE_BINS, ColumnLayout, Examples, Layout, Predictors
 from clickmill.operators.metrics import roc_auc
 from clickmill.session import discard, materialized, scratch_path, shared_folder, small_table
 from clickmill.sources.tables import LABEL
 from clickmill.sources.workspace import Workspace
 
 MAX_DEPTH = 30
-MAX_BINS_TO_MERGE = 32
 # Every tree level is a Spark job, so partitions smaller than this cost more to schedule than to process.
 MIN_ROWS_PER_TASK = 64_000
 # With validation, training pauses to look at the curve when it could first have stalled, within these limits.
@@ -66,7 +65,7 @@ class TreeSettings:
     @property
     def merges_rows(self) -> bool:
         """Whether alike rows are fitted as one. It pays with coarse bins, unless rows are counted or drawn."""
-        return self.bins <= MAX_BINS_TO_MERGE and self.min_leaf_rows == 1 and self.row_share == 1
+        return self.bins <= MAX_COARSE_BINS and self.min_leaf_rows == 1 and self.row_share == 1
 
     def within(self, rounds: int | None) -> TreeSettings:
         """These settings on a budget of at most ``rounds``; unchanged without a budget."""
@@ -224,6 +223,7 @@ class BoostedTrees:
 
     def auc_by_round(self, examples: Examples) -> list[float | None]:
         """The exact AUC of the model cut after each round of the legs that the examples do not hold yet."""
+        # The projection is a new DataFrame, so that the caller's stored table is not freed along the way.
         aucs, current = [], replace(examples, vectors=examples.vectors.select("*"))
         for index, leg in enumerate(self.legs[examples.legs_added :], examples.legs_added):
             current = replace(self, legs=self.legs[:index]).carried_into(current)

@@ -21,6 +21,8 @@ from clickmill.sources.tables import LABEL
 MISSING_NUMBER = -1.0
 # A value with fewer rows shares a level with values of a similar rate; alone it would only fit noise.
 MIN_LEVEL_ROWS = 100
+# With bins this coarse every border matters, so they are found on all rows rather than on MLlib's sample.
+MAX_COARSE_BINS = 32
 BIN_EDGE_ACCURACY = 1_000
 
 _ENTRY = "_entry_"
@@ -113,19 +115,21 @@ class Layout:
 class ColumnLayout(Layout):
     """One vector entry per predictor. A category becomes a level, learned from the labels of the fitting rows.
 
-    With ``edges``, a number is replaced by its bin. Rows that fall in the same bins are then fitted as one
-    weighted row, so the cost of a boosting round levels off while the log keeps growing.
+    With ``edges``, a number is replaced by its bin. If the layout also ``merges``, rows that fall in the same bins
+    are fitted as one weighted row, so the cost of a boosting round levels off while the log keeps growing.
     """
 
     predictors: Predictors
     levels: Mapping[str, CodeTable]
     edges: Mapping[str, Sequence[float]] | None = None
+    merges: bool = False
 
     @classmethod
     def learn(cls, rows: DataFrame, predictors: Predictors, bins: int, merge_alike: bool = False) -> ColumnLayout:
         counts = code_counts(rows, predictors.categorical)
         levels = {column: code_table(found.levels(bins, MIN_LEVEL_ROWS)) for column, found in counts.items()}
-        return cls(predictors, levels, _bin_edges(rows, predictors.numeric, bins) if merge_alike else None)
+        edges = _bin_edges(rows, predictors.numeric, bins) if merge_alike or bins <= MAX_COARSE_BINS else None
+        return cls(predictors, levels, edges, merge_alike)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         return self._with_entries(rows).select(*rows.columns, self._vector())
@@ -136,10 +140,10 @@ class ColumnLayout(Layout):
     @classmethod
     def from_json(cls, saved: Mapping[str, Any]) -> ColumnLayout:
         predictors = Predictors(**{kind: tuple(names) for kind, names in saved["predictors"].items()})
-        return cls(predictors, saved["levels"], saved["edges"])
+        return cls(predictors, saved["levels"], saved["edges"], saved["merges"])
 
     def _tally(self, rows: DataFrame, flags: Mapping[str, Column]) -> DataFrame:
-        if self.edges is None:
+        if not self.merges:
             return super()._tally(rows, flags)
         copies = (F.count_if(flag).alias(name) for name, flag in flags.items())
         merged = self._with_entries(rows).groupBy(*map(_entry, self.predictors.names), LABEL).agg(*copies)
