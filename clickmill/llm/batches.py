@@ -26,17 +26,19 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 PerText = Callable[[pa.Array], pa.Array]
 
 
-def in_slices(compute: PerText, texts: pa.Array) -> pa.Array:
+def in_slices(compute: PerText, texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> pa.Array:
     """``compute(texts)``, done one bounded slice at a time."""
-    slice_numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SLICE_BYTES
+    slice_numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // slice_bytes
     return pa.concat_arrays([compute(texts[start:stop]) for start, stop in pairwise(run_bounds(slice_numbers))])
 
 
-def per_text(compute: PerText, result_type: str, text: Column) -> Column:
+def per_text(compute: PerText, result_type: str, text: Column, slice_bytes: int = SLICE_BYTES) -> Column:
     """The column that ``compute`` makes from arrays of texts. A null text reaches it as the empty text."""
 
     def compute_batch(texts: pa.Array) -> pa.Array:
-        return in_slices(compute, texts)
+        results = in_slices(compute, texts, slice_bytes)
+        pa.default_memory_pool().release_unused()
+        return results
 
     return F.arrow_udf(compute_batch, result_type)(or_empty(text))
 
@@ -118,7 +120,12 @@ class Words:
     def where(self, keep: np.ndarray) -> Words:
         """Only the words for which ``keep``, a flag per entry of the vocabulary, is set."""
         kept = keep[self.codes]
-        return Words(self.vocabulary, self.codes[kept], bounds_of(kept)[self.bounds])
+        dropped_before = np.searchsorted(np.flatnonzero(~kept), self.bounds)
+        return Words(self.vocabulary, self.codes[kept], self.bounds - dropped_before)
+
+    def joined(self, per_entry: pa.Array) -> pa.Array:
+        """For each text, the bytes that ``per_entry`` gives its words, laid end to end."""
+        return pc.binary_join(pa.ListArray.from_arrays(self.bounds, per_entry.take(self.codes)), b"")
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word."""

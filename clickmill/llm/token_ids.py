@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
 from typing import Any
@@ -19,12 +18,15 @@ from tokenizers import Tokenizer
 from clickmill.llm.batches import Words, per_text, shipped
 
 ID_TYPE = np.dtype("<u4")
-# A worker forgets the words it has met when they pass this number, which bounds its memory.
-MAX_REMEMBERED_WORDS = 600_000
+# A worker forgets half of the words it has met when they pass this number, which bounds its memory.
+MAX_REMEMBERED_WORDS = 1_500_000
+# Looking words up costs a pass over all remembered ones, so it pays to take large slices.
+SLICE_BYTES = 4 << 20
 
 # The split pattern of tokenizers that drop white space and keep letters apart from punctuation.
 _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_LETTERS_THEN_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?@]*)")
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+_MARKS = "[!-&(-/:;?@]+"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -38,29 +40,29 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_path: str, end_id: in
     A null text counts as empty. The tokenizer file, a few megabytes, is read here and sent to the executors.
     """
     encoder = shipped(spark, Encoder(Path(tokenizer_path).read_text(encoding="utf-8"), end_id))
-    return per_text(lambda texts: encoder.value.encode(texts), "binary", text)
+    return per_text(lambda texts: encoder.value.encode(texts), "binary", text, SLICE_BYTES)
 
 
 class Encoder:
     """A tokenizer that encodes each distinct word only once, where that provably gives the same ids.
 
-    That holds for tokenizers that lower-case their input and split it by :data:`_WORD_SPLIT`, and makes them
-    about ten times faster. Any other tokenizer is given whole texts.
+    That holds for tokenizers that lower-case their input, split it by :data:`_WORD_SPLIT` and mark word ends, and
+    makes them about ten times faster. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str, end_id: int):
         self._definition = definition
         self._end = np.array([end_id], ID_TYPE).tobytes()
-        self._remembered: dict[str, bytes] = {}
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
         self.goes_by_word = _goes_by_word(json.loads(definition))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if self.goes_by_word:
             words = Words.of(texts)
-            per_word = pa.array(self._word_ids(words.vocabulary.to_numpy(zero_copy_only=False)), pa.binary())
-            ids = pc.binary_join(pa.ListArray.from_arrays(words.bounds, per_word.take(words.codes)), b"")
+            parts = Words.of(_simplified(words.vocabulary.cast(pa.string())))
+            ids = words.joined(parts.joined(self._remembered_ids(parts.vocabulary)))
         else:
-            ids = pa.array(self._ids(texts.to_pylist()), pa.binary())
+            ids = self._ids(texts.to_pylist())
         return pc.binary_join_element_wise(ids, self._end, b"")
 
     @cached_property
@@ -72,27 +74,48 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-    def _word_ids(self, words: Sequence[str]) -> list[bytes]:
-        known = self._remembered
-        if len(known) > MAX_REMEMBERED_WORDS:
-            known.clear()
-        found = list(map(known.get, words))
-        parts = {at: _stem_and_marks(words[at]) for at, ids in enumerate(found) if ids is None}
-        new = list({part for pair in parts.values() for part in pair if part not in known})
-        known.update(zip(new, self._ids(new), strict=True))
-        for at, (stem, marks) in parts.items():
-            found[at] = known[stem] + known[marks]
-        return found
-
-
-def _stem_and_marks(word: str) -> tuple[str, str]:
-    """``Word,`` has the ids of ``word`` and of ``,``. Anything less plain is left whole."""
-    plain = _LETTERS_THEN_MARKS.fullmatch(word)
-    return (plain[1].lower(), plain[2]) if plain else (word, "")
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        suffix, vocabulary = self._tokenizer.model.end_of_word_suffix, self._tokenizer.get_vocab()
+        last_tokens = [number for token, number in vocabulary.items() if token.endswith(suffix)]
+        return np.isin(np.arange(max(vocabulary.values()) + 1), last_tokens)
+
+    def _ids(self, texts: list[str]) -> pa.Array:
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.binary())
+
+    def _stem_ids(self, stems: pa.Array, at_once: int = 500) -> pa.Array:
+        """Runs of letters are encoded many at a time, and told apart again by the tokens that end a word."""
+        words = stems.to_numpy(zero_copy_only=False)
+        texts = [" ".join(words[start : start + at_once]) for start in range(0, len(words), at_once)]
+        ids = b"".join(self._ids(texts).to_pylist())
+        ends = np.flatnonzero(self._ends_word[np.frombuffer(ids, ID_TYPE)]) + 1
+        if len(ends) != len(words):
+            return self._ids(words.tolist())
+        offsets = np.append(0, ends * ID_TYPE.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
+    def _remembered_ids(self, words: pa.Array) -> pa.Array:
+        if len(self._known) > MAX_REMEMBERED_WORDS:
+            # The words that were met first are mostly the common ones.
+            kept = MAX_REMEMBERED_WORDS // 2
+            self._known, self._known_ids = self._known[:kept], self._known_ids[:kept]
+        asked = pc.index_in(self._known, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = np.flatnonzero(places < 0)
+        is_stem = pc.match_substring_regex(words.take(new), f"^{_LETTERS}$").to_numpy(zero_copy_only=False)
+        stems, others = words.take(new[is_stem]), words.take(new[~is_stem])
+        places[np.append(new[is_stem], new[~is_stem])] = len(self._known) + np.arange(len(new))
+        self._known_ids = pa.concat_arrays([self._known_ids, self._stem_ids(stems), self._ids(others.to_pylist())])
+        self._known = pa.concat_arrays([self._known, stems, others])
+        return self._known_ids.take(places)
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """``Word,`` becomes ``word ,``, which has the same ids. Anything less plain is left as it is."""
+    apart = pc.utf8_lower(pc.replace_substring_regex(words, _MARKS, r" \0"))
+    return pc.if_else(pc.match_substring_regex(words, f"^{_LETTERS}(?:{_MARKS})?$"), apart, words)
 
 
 def _goes_by_word(definition: dict[str, Any]) -> bool:
@@ -103,5 +126,6 @@ def _goes_by_word(definition: dict[str, Any]) -> bool:
         normalizers == [{"type": "NFC"}, one_space, {"type": "Lowercase"}]
         and split == {"type": "Split", "pattern": {"Regex": _WORD_SPLIT}, "behavior": "Removed", "invert": True}
         and all(step["type"] == "ByteLevel" for step in later)
+        and bool(definition["model"].get("end_of_word_suffix"))
         and all(re.fullmatch(r"<\S+>", token["content"]) for token in definition["added_tokens"])
     )

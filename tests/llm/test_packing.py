@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from clickmill.llm import jobs
+from clickmill.llm import jobs, token_ids
 from clickmill.llm.packing import pack_documents
 from clickmill.llm.token_ids import Encoder, tokenizer_file
 from tests.helpers import frame, table
@@ -38,6 +38,12 @@ def test_encoding_word_by_word_changes_no_id(tokenizer, encoder, texts):
     assert encoder.encode(pa.array(texts)).to_pylist() == [id_bytes(tokenizer, text) for text in texts]
 
 
+def test_forgetting_words_changes_no_id(tokenizer, encoder, monkeypatch):
+    monkeypatch.setattr(token_ids, "MAX_REMEMBERED_WORDS", 20)
+    for text in (prose(seed // 2, 100) for seed in range(6)):
+        assert encoder.encode(pa.array([text])).to_pylist() == [id_bytes(tokenizer, text)]
+
+
 @pytest.mark.parametrize("name", [jobs.TOKENIZER, "byte_bpe_50k.json"])
 def test_pieces_join_up_to_the_documents(spark, name):
     texts = [None, "", "a " * 63, "a " * 64, prose(0, 30_000), *(prose(seed, seed) for seed in range(40))]
@@ -68,7 +74,7 @@ def test_the_job_checksums_the_right_ids_however_it_is_partitioned(spark, tiny_d
 
 def test_repeated_and_null_ids_and_no_rows(spark):
     rows, path = documents(spark, ["a"] * 4, ids=[7, 7, 7, None]), tokenizer_file(jobs.TOKENIZER)
-    assert sorted((row.sequence_id, row.length) for row in pack_documents(rows, path, 1).collect()) == [(n, 2) for n in range(4)]
+    assert sorted(pack_documents(rows, path, 1).select("sequence_id", "length").collect()) == [*enumerate([2] * 4)]
     assert pack_documents(rows.limit(0), path, 1).collect() == []
     with pytest.raises(ValueError, match="power of two"):
         pack_documents(rows, path, 1, max_length=1000)
