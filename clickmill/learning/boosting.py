@@ -35,7 +35,8 @@ MIN_LEG_ROUNDS = 25
 MAX_LEG_ROUNDS = 125
 # One unlucky round on a few watched rows can look like convergence, so no model is taken to converge before this.
 MIN_CONVERGED_ROUNDS = 10
-CHECKPOINT_EVERY_ROUNDS = 15
+# Every task carries all trees since the last checkpoint, so deep trees are checkpointed more often.
+CHECKPOINT_EVERY_LEVELS = 30
 
 
 @dataclass(frozen=True)
@@ -189,7 +190,7 @@ class BoostedTrees:
             minInfoGain=settings.min_gain / total_weight,
             subsamplingRate=settings.row_share,
             featureSubsetStrategy=str(float(settings.column_share)),
-            checkpointInterval=CHECKPOINT_EVERY_ROUNDS,
+            checkpointInterval=max(2, CHECKPOINT_EVERY_LEVELS // max(settings.depth, 1)),
             seed=settings.seed + self.rounds,
         )
         if tolerance is not None:
