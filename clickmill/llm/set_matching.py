@@ -3,8 +3,10 @@
 Documents with equal sets are first reduced to one, so a group of copies costs no more than a single text.
 A group of candidates that is too large for one task is dealt into blocks, and every pair of blocks is a tile
 of its own. A tile is compared as a matrix product and answers with one row per member, never one per pair.
-Where only classes are wanted, tiles between sets that are already connected are left out, so that even a huge
-group of near copies takes linear work.
+
+A crowded group has a *core*, whose members need not meet one another, so that even a huge group of near copies
+takes linear work. Where only classes are wanted, the core is what is already connected. Where links are counted,
+it is the sets so near the group's centre that the triangle inequality links every two of them.
 """
 
 from __future__ import annotations
@@ -24,11 +26,13 @@ from clickmill.llm.batches import PerText, in_slices, numpy_lists, per_text, run
 from clickmill.llm.components import connected_components, merged_roots, relabelled
 from clickmill.llm.rows import fields_of
 from clickmill.operators.lookups import Lookup, attach_lookup
-from clickmill.session import materialized
+from clickmill.session import discard, materialized
 
 # A block holds about this many sets, or this many features if that is reached first. A tile is two blocks.
 BLOCK_SETS = 1_000
 BLOCK_FEATURES = 500_000
+# A group of more blocks than this is crowded.
+CROWDED_BLOCKS = 3
 # The size of the slabs in which a tile's table of sets by features is multiplied.
 SLAB_CELLS = 4_000_000
 
@@ -81,37 +85,84 @@ class DistinctSets:
         return self._labelled(linked_components(self._sized(groups), partial(self._verified, threshold=threshold)))
 
     def classes_and_links(self, groups: DataFrame, threshold: float) -> DataFrame:
-        """:meth:`classes` with ``n_links``, for which the groups must be disjoint and are compared in full."""
-        verified = self._verified(_placed(self._sized(groups), F.sequence(F.lit(0), F.col("blocks") - 1)), threshold)
-        links = verified.groupBy("set_id").agg(F.sum("links").alias("links"))
-        classes = self._labelled(connected_components(verified.select("set_id", "root"))).join(links, "set_id", "left")
-        return classes.withColumn("n_links", F.col("copies") - 1 + F.coalesce("links", F.lit(0)))
+        """:meth:`classes` with the exact ``n_links``, for which the groups must be disjoint."""
+        found = self._counted(self._sized(groups), threshold)
+        links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
+        classes = self._labelled(connected_components(found.select("set_id", "root")))
+        counted = Lookup.prepare(self.members, links, ["set_id"]).attach(classes, ["doc_id"])
+        return counted.withColumn("n_links", F.col("copies") - 1 + F.coalesce("links", F.lit(0)))
 
     def _labelled(self, components: DataFrame) -> DataFrame:
-        return relabelled(self.members.withColumn("class_id", F.col("set_id")), "class_id", components)
+        labelled = attach_lookup(self.members, components.toDF("set_id", "class_id"), ["set_id"], ["doc_id"])
+        return labelled.withColumn("class_id", F.coalesce("class_id", "set_id"))
 
     def _sized(self, groups: DataFrame) -> DataFrame:
         originals = self.members.where(F.col("doc_id") == F.col("set_id")).select("set_id", "size", "copies")
         groups = materialized(groups.join(originals, "set_id"))
         load = F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_FEATURES)
-        return groups.join(groups.groupBy("group").agg(F.least(F.ceil(load), F.count("*")).alias("blocks")), "group")
+        return _with_group_totals(groups, F.least(F.ceil(load), F.count("*")).alias("blocks"))
+
+    def _counted(self, members: DataFrame, threshold: float) -> DataFrame:
+        """Rows like those of :meth:`_verified` that count every link within a group exactly once for each end."""
+        crowded = members.where(F.col("blocks") > CROWDED_BLOCKS)
+        if crowded.isEmpty():
+            return self._verified(_placed(members, F.sequence(F.lit(0), F.col("blocks") - 1)), threshold)
+        cores = self._cores(crowded, threshold)
+        totalled = _with_group_totals(cores, F.min("set_id").alias("root"), F.sum("copies").alias("documents"))
+        within_cores = totalled.select("set_id", "root", (F.col("documents") - F.col("copies")).alias("links"))
+        marked = materialized(members.join(cores.select("set_id", F.lit(True).alias("in_core")), "set_id", "left"))
+        return self._verified(_around_cores(marked, F.isnull("in_core")), threshold).union(within_cores)
+
+    def _cores(self, members: DataFrame, threshold: float) -> DataFrame:
+        """The members whose Jaccard distance from their group's centre is under half of what a link allows.
+
+        The centre is what most sets of the first block have. Any centre gives exact results; a good one saves work.
+        """
+        placed = materialized(self._with_texts(members.withColumn("block", _block_among(F.col("blocks")))), "zstd")
+        to_sets = self.to_sets
 
-    def _verified(self, placed: DataFrame, threshold: float) -> DataFrame:
-        """Per set and tile with a link: a ``root`` that it is connected with, and the documents it ``links`` to."""
-        wanted = placed.select(F.col("set_id").alias("doc_id"), "set_id").distinct()
+        def sets_of(block: pa.Table) -> list[np.ndarray]:
+            return numpy_lists(in_slices(to_sets, block["text"].combine_chunks()))
+
+        def find_centre(block: pa.Table) -> pa.Table:
+            features, holders = np.unique(np.concatenate(sets_of(block)), return_counts=True)
+            centre = features[2 * holders > block.num_rows].tobytes()
+            return block.select(["group", "blocks"])[:1].append_column("centre", pa.array([centre], pa.binary()))
+
+        def keep_core(block: pa.Table, centres: pa.Table) -> pa.Table:
+            rows = block.select(["group", "set_id", "copies"])
+            if not (block.num_rows and centres.num_rows):
+                return rows[:0]
+            return rows.filter(_similarities(sets_of(block), centres["centre"][0].as_py()) > (1 + threshold) / 2 + 1e-9)
+
+        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+        first_blocks = placed.where(F.col("block") == 0).groupBy("group")
+        centres = first_blocks.applyInArrow(find_centre, "group long, blocks long, centre binary")
+        centres = materialized(centres).select("group", every_block, "centre")
+        blocks = placed.groupBy("group", "block").cogroup(centres.groupBy("group", "block"))
+        cores = materialized(blocks.applyInArrow(keep_core, "group long, set_id long, copies long"))
+        discard(placed)
+        return cores
+
+    def _with_texts(self, rows: DataFrame) -> DataFrame:
+        wanted = rows.select(F.col("set_id").alias("doc_id"), "set_id").distinct()
         texts = (
             attach_lookup(self.texts, wanted, ["doc_id"], ["text"])
             .where(F.col("set_id").isNotNull())
             .groupBy("set_id")
             .agg(F.make_valid_utf8(F.min_by("text", F.xxhash64("text"))).alias("text"))
         )
+        return rows.join(texts.hint("merge"), "set_id")
+
+    def _verified(self, placed: DataFrame, threshold: float) -> DataFrame:
+        """Per set and tile with a link: a ``root`` that it is connected with, and the documents it ``links`` to."""
         to_sets = self.to_sets
 
         def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for tiles in whole_groups(batches, "tile"):
                 yield _compared(tiles, numpy_lists(in_slices(to_sets, tiles["text"])), threshold)
 
-        tiles = tiled(placed.join(texts, "set_id"), "size", "set_id", "copies", "text")
+        tiles = tiled(self._with_texts(placed), "size", "set_id", "copies", "text")
         return materialized(tiles.mapInArrow(compare, "set_id long, root long, links long"))
 
 
@@ -125,18 +176,14 @@ def linked_components(members: DataFrame, search: Callable[[DataFrame], DataFram
     blocks = F.col("blocks")
     ring = F.array_distinct(F.array(*(F.pmod(F.col("block") + step, blocks) for step in (-1, 0, 1))))
     components = connected_components(search(_placed(members, ring)).select("set_id", "root"))
-    crowded = members.where(blocks > 3)
+    crowded = members.where(blocks > CROWDED_BLOCKS)
     if crowded.isEmpty():
         return components
 
     labelled = materialized(relabelled(crowded.withColumn("label", F.col("set_id")), "label", components))
     largest = F.max_by("label", F.struct("count", "label")).alias("largest")
-    stray_share = (1 - F.max("count") / F.sum("count")).alias("stray_share")
-    divided = labelled.groupBy("group", "label").count().groupBy("group").agg(largest, stray_share)
-    is_stray, stray_blocks = F.col("label") != F.col("largest"), F.ceil(blocks * F.col("stray_share"))
-    own = F.when(is_stray, _block_among(stray_blocks)).otherwise(stray_blocks + _block_among(blocks))
-    others = F.sequence(F.lit(0), stray_blocks + F.when(is_stray, blocks).otherwise(0) - 1)
-    placed = labelled.join(divided.where("stray_share > 0"), "group").withColumns({"block": own, "others": others})
+    cores = labelled.groupBy("group", "label").count().groupBy("group").agg(largest)
+    placed = _around_cores(attach_lookup(labelled, cores, ["group"], ["set_id"]), F.col("label") != F.col("largest"))
     return connected_components(components.union(search(placed).select("set_id", "root")))
 
 
@@ -173,6 +220,28 @@ def _placed(members: DataFrame, others: Column) -> DataFrame:
     return members.withColumn("block", _block_among(F.col("blocks"))).withColumn("others", others)
 
 
+def _with_group_totals(members: DataFrame, *totals: Column) -> DataFrame:
+    return attach_lookup(members, members.groupBy("group").agg(*totals), ["group"], ["set_id"])
+
+
+def _around_cores(members: DataFrame, is_stray: Column) -> DataFrame:
+    """Place the members so that a group's strays meet one another and its core, but the core never meets itself."""
+    share = F.col("stray_share")
+    stray_blocks, core_blocks = (F.ceil(F.col("blocks") * part) for part in (share, 1 - share))
+    own = F.when(is_stray, _block_among(stray_blocks)).otherwise(stray_blocks + _block_among(core_blocks))
+    others = F.sequence(F.lit(0), stray_blocks + F.when(is_stray, core_blocks).otherwise(0) - 1)
+    divided = _with_group_totals(members, F.avg(is_stray.cast("int")).alias("stray_share")).where(share > 0)
+    return divided.withColumns({"block": own, "others": others})
+
+
+def _similarities(sets: Sequence[np.ndarray], centre: bytes) -> np.ndarray:
+    """The Jaccard similarity of each set with the one whose features are the bytes ``centre``."""
+    features = np.concatenate(sets)
+    central, sizes = np.frombuffer(centre, features.dtype), np.array([len(one) for one in sets])
+    shared = np.bincount(np.repeat(np.arange(len(sets)), sizes)[np.isin(features, central)], minlength=len(sets))
+    return shared / np.maximum(sizes + len(central) - shared, 1)
+
+
 def _compared(tiles: pa.RecordBatch, sets: Sequence[np.ndarray], threshold: float) -> pa.RecordBatch:
     ids, sides, copies = (tiles[name].to_numpy() for name in ("set_id", "side", "copies"))
     roots, links = ids.copy(), np.zeros(len(ids), np.int64)

@@ -43,6 +43,21 @@ def test_large_groups_chains_and_odd_texts_across_tiles(spark, monkeypatch, neve
     assert_equals_brute_force(joined, dict(enumerate(texts)), threshold)
 
 
+def test_links_within_a_crowd_of_near_copies_are_counted_in_linear_work(spark, monkeypatch):
+    monkeypatch.setattr(set_matching, "BLOCK_SETS", 10)
+    tiled, rows_sent = set_matching.tiled, []
+
+    def counting(rows, *columns):
+        rows_sent.append(tiled(rows, *columns).count())
+        return tiled(rows, *columns)
+
+    monkeypatch.setattr(set_matching, "tiled", counting)
+    close = [edited(prose(0, 300), seed, 1 + seed % 2) for seed in range(300)]
+    texts = [*close, *close[:20], *(edited(prose(0, 300), seed, seed) for seed in range(4, 10))]
+    assert_equals_brute_force(jaccard_join(documents(spark, texts)), dict(enumerate(texts)))
+    assert 0 < sum(rows_sent) < 3 * len(texts)
+
+
 def test_pairs_right_at_the_threshold_meet_with_the_target_recall():
     forest, chance = Forest(threshold=0.8, recall=0.8, trees=4), np.random.default_rng(0)
     unions = chance.integers(0, 2**64, (3000, 100), np.uint64)
