@@ -5,15 +5,18 @@ query visits the files of its own nearest pivots. In each, the entries are ranke
 distance between the two orders, and the best are reranked by their exact inner product. How many files to
 visit and how many entries to rerank is tuned against brute force on a sample of the queries.
 
-Files and their visitors are both cut into blocks of bounded size, so a crowded pivot is shared by many tasks.
+Small files of neighbouring pivots share a *shelf*. A vector or query travels to a shelf once, however many of its
+files stand there, and a shelf gives one answer per query. Shelves and their visitors are both cut into blocks of
+bounded size, so a crowded pivot is shared by many tasks.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.arrays import constant_array
 from clickmill.functions.hashing import random_order
-from clickmill.llm.batches import bounds_of, list_array
+from clickmill.llm.batches import bounds_of, list_array, run_bounds
 from clickmill.session import materialized
 
 logger = logging.getLogger("clickmill")
@@ -31,9 +34,10 @@ MAX_PIVOTS = 4_096
 # A vector is represented by this many nearest pivots, and posted in the files of this many.
 ORDER_LENGTH = 48
 FILES_PER_VECTOR = 4
-# A task compares at most about this many entries with this many queries at a time.
-BLOCK_ENTRIES = 4_096
-BLOCK_QUERIES = 4_096
+# A task holds at most about this many postings and this many visits, and fewer of vectors wider than this.
+BLOCK_ENTRIES = 32_768
+BLOCK_QUERIES = 32_768
+BLOCK_WIDTH = 64
 
 _CELLS_AT_ONCE = 1_000_000
 _FOUND = "query_id long, vec_ids array<long>, scores array<double>"
@@ -90,7 +94,7 @@ class PermutationIndex:
         sample = _matrix(_sampled(vectors, count, max_sample, seed)["embedding"], width or 1)
         pivots = _fit_pivots(_unit(sample), min(MAX_PIVOTS, 2 * math.isqrt(count))) if count else np.ones((1, 1))
         entries = materialized(vectors.withColumn("order", _nearest_pivots(pivots, ORDER_LENGTH)))
-        return cls(pivots, entries, _per_pivot(_posted(entries, FILES_PER_VECTOR), len(pivots)))
+        return cls(pivots, entries, _per_pivot(entries, FILES_PER_VECTOR, len(pivots)))
 
     def search(self, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
         """The result of :func:`nearest_neighbours` for usable ``queries``, at a given effort."""
@@ -98,18 +102,26 @@ class PermutationIndex:
         enough = np.searchsorted(np.cumsum(np.sort(self.file_sizes)), FILES_PER_VECTOR * (k + 1)) + 1
         files = int(max(effort.files, enough))
         ordered = materialized(queries.withColumn("order", _nearest_pivots(self.pivots, max(files, ORDER_LENGTH))))
-        visits = _posted(ordered, files)
-        entry_blocks = _blocks(self.file_sizes, BLOCK_ENTRIES)
-        query_blocks = _blocks(_per_pivot(visits, len(self.pivots)), BLOCK_QUERIES)
         n_pivots, width = self.pivots.shape
+        scale = min(1, BLOCK_WIDTH / width)
+        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shelves = _shelves(self.file_sizes, min(scale * BLOCK_ENTRIES, self.file_sizes.sum() / tasks))
+        entry_blocks = _blocks(shelves, self.file_sizes, scale * BLOCK_ENTRIES)
+        query_blocks = _blocks(shelves, _per_pivot(ordered, files, n_pivots), scale * BLOCK_QUERIES)
 
         def search_block(entries: pa.Table, visitors: pa.Table) -> pa.Table:
-            shortlist = max(2 * (k + 1), math.ceil(effort.rerank_share * entries.num_rows))
-            return _searched(entries, visitors, k, shortlist, n_pivots, width)
-
-        tile = ("pivot", "entry_block", "query_block")
-        entries = _dealt(_posted(self.entries, FILES_PER_VECTOR), entry_blocks, query_blocks, *tile[1:])
-        visitors = _dealt(visits, query_blocks, entry_blocks, *tile[:0:-1])
+            entries, visitors = entries.combine_chunks(), visitors.combine_chunks()
+            posted, visiting = _rows_by_pivot(entries), _rows_by_pivot(visitors)
+            answers = []
+            for pivot in posted.keys() & visiting.keys():
+                shortlist = max(2 * (k + 1), math.ceil(effort.rerank_share * len(posted[pivot])))
+                file, its_visitors = entries.take(posted[pivot]), visitors.take(visiting[pivot])
+                answers += _searched(file, its_visitors, k, shortlist, n_pivots, width)
+            return pa.table(_merged(answers, k))
+
+        tile = ("shelf", "entry_block", "query_block")
+        entries = _dealt(_shelved(self.entries, FILES_PER_VECTOR, shelves), entry_blocks, query_blocks, *tile[1:])
+        visitors = _dealt(_shelved(ordered, files, shelves), query_blocks, entry_blocks, *tile[:0:-1])
         return _ranked(entries.groupBy(*tile).cogroup(visitors.groupBy(*tile)).applyInArrow(search_block, _FOUND), k)
 
     def brute_force(self, queries: pa.Table, k: int) -> DataFrame:
@@ -118,7 +130,7 @@ class PermutationIndex:
 
         def search_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from _searched(pa.table(batch), queries, k, batch.num_rows, n_pivots, width).to_batches()
+                yield from _searched(pa.table(batch), queries, k, batch.num_rows, n_pivots, width)
 
         return _ranked(self.entries.drop("order").mapInArrow(search_all, _FOUND), k)
 
@@ -180,7 +192,17 @@ def _fit_pivots(sample: np.ndarray, count: int, steps: int = 4) -> np.ndarray:
         sums = np.zeros_like(pivots)
         np.add.at(sums, nearest, sample)
         pivots = _unit(np.where(sums.any(axis=1, keepdims=True), sums, pivots))
-    return pivots
+    return _neighbours_together(pivots)
+
+
+def _neighbours_together(pivots: np.ndarray) -> np.ndarray:
+    """Order the pivots by halving them again and again across the direction in which they spread most."""
+    if len(pivots) < 3:
+        return pivots
+    centred = pivots - pivots.mean(axis=0)
+    widest = np.linalg.svd(centred, full_matrices=False)[2][0]
+    halves = np.array_split(pivots[np.argsort(centred @ widest)], 2)
+    return np.concatenate([_neighbours_together(half) for half in halves])
 
 
 def _pivot_orders(embeddings: pa.Array, pivots: np.ndarray, length: int) -> np.ndarray:
@@ -196,19 +218,55 @@ def _nearest_pivots(pivots: np.ndarray, length: int) -> Column:
     return F.arrow_udf(order, "array<short>")("embedding")
 
 
-def _posted(rows: DataFrame, files: int) -> DataFrame:
-    pivot = F.explode(F.slice("order", 1, files)).alias("pivot")
-    return rows.select("vec_id", "embedding", F.slice("order", 1, ORDER_LENGTH).alias("order"), pivot)
+def _per_pivot(rows: DataFrame, files: int, n_pivots: int) -> np.ndarray:
+    """For each pivot, the number of rows that have it among their first ``files``."""
+    counts = dict(rows.select(F.explode(F.slice("order", 1, files)).alias("pivot")).groupBy("pivot").count().collect())
+    return np.array([counts.get(pivot, 0) for pivot in range(n_pivots)])
 
 
-def _per_pivot(posted: DataFrame, n_pivots: int) -> np.ndarray:
-    counts = dict(posted.groupBy("pivot").count().collect())
-    return np.array([counts.get(pivot, 0) for pivot in range(n_pivots)])
+def _shelves(file_sizes: np.ndarray, capacity: float) -> np.ndarray:
+    """The shelf of each pivot's file. They are filled in turn, and a file beyond the capacity gets one to itself."""
+    shelves, shelf, load = [], 0, 0
+    for size in file_sizes:
+        if load and load + size > capacity:
+            shelf, load = shelf + 1, 0
+        shelves.append(shelf)
+        load += size
+    return np.array(shelves)
+
+
+def _shelved(rows: DataFrame, files: int, shelves: np.ndarray) -> DataFrame:
+    """One copy of a row for each ``shelf`` with any of its first ``files``, and those files' ``pivots``."""
+    table = constant_array(shelves.tolist(), "int")
 
+    def shelf_of(pivot: Column) -> Column:
+        return F.get(table, pivot.cast("int"))
+
+    pivots = F.slice("order", 1, files)
+    return rows.withColumn("shelf", F.explode(F.array_distinct(F.transform(pivots, shelf_of)))).select(
+        "shelf",
+        "vec_id",
+        "embedding",
+        F.slice("order", 1, ORDER_LENGTH).alias("order"),
+        F.filter(pivots, lambda pivot: shelf_of(pivot) == F.col("shelf")).alias("pivots"),
+    )
+
+
+def _rows_by_pivot(block: pa.Table) -> dict[int, np.ndarray]:
+    """The inverted files of one block: for each pivot, the places of the rows that name it."""
+    if not block.num_rows:
+        return {}
+    lists = block["pivots"].combine_chunks()
+    pivots = lists.flatten().to_numpy()
+    order = np.argsort(pivots, kind="stable")
+    rows = np.repeat(np.arange(len(lists)), lists.value_lengths())[order]
+    return {pivots[order[start]]: rows[start:stop] for start, stop in pairwise(run_bounds(pivots[order]))}
 
-def _blocks(sizes: np.ndarray, block_size: int) -> Column:
-    """The number of blocks of the row's pivot."""
-    return F.get(constant_array(np.ceil(sizes / block_size).astype(int).tolist(), "int"), F.col("pivot").cast("int"))
+
+def _blocks(shelves: np.ndarray, per_pivot: np.ndarray, block_size: float) -> Column:
+    """The number of blocks of the row's shelf."""
+    counts = np.ceil(np.bincount(shelves, per_pivot) / block_size).astype(int)
+    return F.get(constant_array(counts.tolist(), "int"), "shelf")
 
 
 def _dealt(rows: DataFrame, own_blocks: Column, other_blocks: Column, own: str, other: str) -> DataFrame:
@@ -230,33 +288,49 @@ def footrule(entry_orders: np.ndarray, query_orders: np.ndarray, n_pivots: int)
     return length * (length + 1) - 2 * overlap.T.astype(np.int64)
 
 
-def _searched(entries: pa.Table, queries: pa.Table, k: int, shortlist: int, n_pivots: int, width: int) -> pa.Table:
+def _searched(
+    entries: pa.Table, queries: pa.Table, k: int, shortlist: int, n_pivots: int, width: int
+) -> Iterator[pa.RecordBatch]:
     """Each query's best ``k`` of the ``shortlist`` entries nearest by footrule. Both kinds of tie go to smaller ids."""
     entries = entries.sort_by("vec_id")
     ids, query_ids = entries["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
     vectors, query_vectors = _matrix(entries["embedding"], width), _matrix(queries["embedding"], width)
     shortlist = min(shortlist, len(ids))
-    chosen = np.broadcast_to(np.arange(shortlist), (len(query_ids), shortlist))
-    if shortlist < len(ids):
-        length = min(ORDER_LENGTH, n_pivots)
-        orders, query_orders = (_matrix(side["order"], length, np.int16) for side in (entries, queries))
-        chosen = np.empty(chosen.shape, np.int32)
-        for rows in _stretches(len(query_ids), len(ids)):
-            distances = footrule(orders, query_orders[rows], n_pivots) * len(ids) + np.arange(len(ids))
-            chosen[rows] = np.sort(np.partition(distances, shortlist - 1, axis=1)[:, :shortlist] % len(ids), axis=1)
-
-    scores = np.empty(chosen.shape)
-    for rows in _stretches(len(query_ids), shortlist * width):
-        # Unlike a matrix product, this sums every pair in the same order, so equal vectors get equal scores.
-        scores[rows] = np.einsum("qed,qd->qe", vectors[chosen[rows]], query_vectors[rows])
     # The query's own id, and each repeat of an id, may take up one of the best places.
     places = k + 1 + np.count_nonzero(ids[1:] == ids[:-1])
-    least = -np.partition(-scores, places - 1, axis=1)[:, [places - 1]] if places < shortlist else -np.inf
-    query, entry = np.nonzero(scores >= least)
-    return _best(query_ids[query], ids[chosen[query, entry]], scores[query, entry], k)
-
-
-def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> pa.Table:
+    for rows, chosen in _shortlists(entries, queries, shortlist, n_pivots):
+        scores = np.empty(chosen.shape)
+        for part in _stretches(len(chosen), shortlist * width):
+            # Unlike a matrix product, this sums every pair in the same order, so equal vectors get equal scores.
+            scores[part] = np.einsum("qed,qd->qe", vectors[chosen[part]], query_vectors[rows][part])
+        least = -np.partition(-scores, places - 1, axis=1)[:, [places - 1]] if places < shortlist else -np.inf
+        query, entry = np.nonzero(scores >= least)
+        yield _best(query_ids[rows][query], ids[chosen[query, entry]], scores[query, entry], k)
+
+
+def _shortlists(entries: pa.Table, queries: pa.Table, length: int, n_pivots: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """For one stretch of the queries after another, the places of each one's ``length`` nearest entries."""
+    count = entries.num_rows
+    stretches = _stretches(queries.num_rows, max(count, n_pivots))
+    if length == count:
+        yield from ((rows, np.tile(np.arange(count), (queries[rows].num_rows, 1))) for rows in stretches)
+        return
+    orders, wanted = (_matrix(side["order"], min(ORDER_LENGTH, n_pivots), np.int16) for side in (entries, queries))
+    for rows in stretches:
+        distances = footrule(orders, wanted[rows], n_pivots) * count + np.arange(count)
+        yield rows, np.sort(np.partition(distances, length - 1, axis=1)[:, :length] % count, axis=1)
+
+
+def _merged(answers: Sequence[pa.RecordBatch], k: int) -> pa.RecordBatch:
+    """One answer per query, from any number of partial ones."""
+    if not answers:
+        return _best(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), k)
+    joined = pa.concat_batches(answers)
+    query_ids = np.repeat(joined["query_id"].to_numpy(), joined["vec_ids"].value_lengths())
+    return _best(query_ids, *(joined[name].flatten().to_numpy() for name in ("vec_ids", "scores")), k)
+
+
+def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:
     """One row per query, ascending, with its best ``k`` distinct ids other than its own, best first."""
     order = np.lexsort((-scores, ids, query_ids))
     is_first = np.ones(len(order), bool)
@@ -266,7 +340,7 @@ def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) ->
     queries, starts, counts = np.unique(query_ids[order], return_index=True, return_counts=True)
     order = order[np.arange(len(order)) - np.repeat(starts, counts) < k]
     lists = (pa.ListArray.from_arrays(bounds_of(np.minimum(counts, k)), values[order]) for values in (ids, scores))
-    return pa.table([queries, *lists], ["query_id", "vec_ids", "scores"])
+    return pa.record_batch([queries, *lists], ["query_id", "vec_ids", "scores"])
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -275,12 +349,9 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
         for batch in batches:
-            parts = [*unfinished, batch]
-            query_ids = [np.repeat(part["query_id"], part["vec_ids"].value_lengths()) for part in parts]
-            ids, scores = (np.concatenate([part[name].flatten() for part in parts]) for name in ("vec_ids", "scores"))
-            merged = _best(np.concatenate(query_ids), ids, scores, k)
-            yield from merged[:-1].to_batches()
-            unfinished = merged[-1:].to_batches()
+            answers = _merged([*unfinished, batch], k)
+            yield answers[:-1]
+            unfinished = [answers[-1:]]
         yield from unfinished
 
     merged = found.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(merge, _FOUND)

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from clickmill.llm import jobs, permutation_index
-from clickmill.llm.permutation_index import PermutationIndex, footrule, nearest_neighbours
+from clickmill.llm.permutation_index import Effort, PermutationIndex, footrule, nearest_neighbours
 from clickmill.session import small_table
 from tests.helpers import frame, table
 
@@ -53,6 +53,14 @@ def test_clustered_vectors_need_few_files(spark):
     assert effort.measured_recall >= 0.95 and effort.files <= len(index.pivots) / 20
 
 
+def test_sharing_shelves_changes_no_answer(spark, monkeypatch):
+    vectors = as_table(spark, np.random.default_rng(0).normal(size=(2000, 16)))
+    index, queries, effort = PermutationIndex.build(vectors), vectors.where("vec_id % 20 = 0"), Effort(8, 0.25)
+    shared = sorted(index.search(queries, 20, effort).collect())
+    monkeypatch.setattr(permutation_index, "_shelves", lambda file_sizes, _: np.arange(len(file_sizes)))
+    assert len(shared) == 100 * 20 and shared == sorted(index.search(queries, 20, effort).collect())
+
+
 def test_footrule_sums_the_moves_of_the_pivots():
     chance = np.random.default_rng(0)
     orders = np.array([chance.permutation(12)[:5] for _ in range(9)])
