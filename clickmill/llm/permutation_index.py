@@ -78,6 +78,10 @@ class Effort:
     rerank_share: float
     measured_recall: float | None = None
 
+    def shortlist(self, k: int, file_size: np.ndarray | int) -> np.ndarray | int:
+        """How many entries of a file are reranked."""
+        return np.maximum(2 * (k + 1), np.ceil(self.rerank_share * file_size).astype(int))
+
 
 @dataclass(frozen=True)
 class PermutationIndex:
@@ -114,7 +118,7 @@ class PermutationIndex:
             posted, visiting = _rows_by_pivot(entries), _rows_by_pivot(visitors)
             answers = []
             for pivot in posted.keys() & visiting.keys():
-                shortlist = max(2 * (k + 1), math.ceil(effort.rerank_share * len(posted[pivot])))
+                shortlist = effort.shortlist(k, len(posted[pivot]))
                 file, its_visitors = entries.take(posted[pivot]), visitors.take(visiting[pivot])
                 answers += _searched(file, its_visitors, k, shortlist, n_pivots, width)
             return pa.table(_merged(answers, k))
@@ -138,25 +142,54 @@ class PermutationIndex:
         """The effort at which at most ``max_queries`` sampled queries find ``recall`` of their true neighbours.
 
         The files visited may lose half of what is allowed. The share reranked is doubled until the target is met.
+        One pass finds where the true neighbours rank in their files, so no trial has to shuffle the index.
         """
         sample = _sampled(queries, queries.count(), max_queries, seed)
         truth = self.brute_force(sample, k).select("query_id", "vec_id").collect()
         if not truth:
             return Effort(len(self.pivots), 1.0)
         neighbours = self.entries.where(f"vec_id IN ({', '.join(str(neighbour) for _, neighbour in truth)})")
-        files_of = dict(neighbours.groupBy("vec_id").agg(F.min(F.slice("order", 1, FILES_PER_VECTOR))).collect())
-        orders = _pivot_orders(sample["embedding"], self.pivots, len(self.pivots))
-        places = dict(zip(sample["vec_id"].to_pylist(), np.argsort(orders, axis=1), strict=True))
-        needed = [places[query][files_of[neighbour]].min() + 1 for query, neighbour in truth]
-
-        effort = Effort(int(np.quantile(needed, (1 + recall) / 2, method="higher")), 1 / 4)
+        order_of = dict(neighbours.groupBy("vec_id").agg(F.min("order")).collect())
+        row_of = {query: row for row, query in enumerate(sample["vec_id"].to_pylist())}
+        asker, ids = np.array([(row_of[query], neighbour) for query, neighbour in truth]).T
+        orders = np.array([order_of[neighbour] for neighbour in ids], np.int16)
+        query_orders = _pivot_orders(sample["embedding"], self.pivots, len(self.pivots))
+
+        visited_as = np.argsort(query_orders, axis=1)[asker[:, None], orders[:, :FILES_PER_VECTOR]] + 1
+        files = int(np.quantile(visited_as.min(axis=1), (1 + recall) / 2, method="higher"))
+        pair, place = np.nonzero(visited_as <= files)
+        met_in = orders[pair, place]
+        ahead = self._entries_ahead(met_in, query_orders[asker[pair], :ORDER_LENGTH], orders[pair], ids[pair])
+        effort = Effort(files, 1 / 4)
         while True:
-            found = self.search(queries.sparkSession.createDataFrame(sample), k, effort).select("query_id", "vec_id")
-            effort = replace(effort, measured_recall=len(set(found.collect()) & set(truth)) / len(truth))
-            if effort.measured_recall >= recall or effort.rerank_share >= 1:
-                return effort
+            found = np.unique(pair[ahead < effort.shortlist(k, self.file_sizes[met_in])])
+            if len(found) / len(truth) >= recall or effort.rerank_share >= 1:
+                return replace(effort, measured_recall=len(found) / len(truth))
             effort = replace(effort, rerank_share=2 * effort.rerank_share)
 
+    def _entries_ahead(
+        self, pivots: np.ndarray, query_orders: np.ndarray, orders: np.ndarray, ids: np.ndarray
+    ) -> np.ndarray:
+        """For a few meetings of a query and an entry in a pivot's file: how many entries the footrule ranks higher."""
+        n_pivots = len(self.pivots)
+        pairs = _stretches(len(ids), len(ids))
+        own = np.concatenate([footrule(orders[some], query_orders[some], n_pivots).diagonal().copy() for some in pairs])
+
+        def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ahead = np.zeros(len(ids), np.int64)
+            for batch in batches:
+                rival_orders, rivals = _matrix(batch["order"], orders.shape[1], np.int16), batch["vec_id"].to_numpy()
+                for pivot, rows in _rows_by_pivot(pa.table(batch)).items():
+                    meetings = np.flatnonzero(pivots == pivot)
+                    for some in (meetings[part] for part in _stretches(len(meetings), max(len(rows), n_pivots))):
+                        lead = own[some, None] - footrule(rival_orders[rows], query_orders[some], n_pivots)
+                        ahead[some] += np.where(lead == 0, rivals[rows] < ids[some, None], lead > 0).sum(axis=1)
+            yield pa.record_batch({"meeting": np.arange(len(ids)), "ahead": ahead})
+
+        posted = self.entries.select("vec_id", "order", F.slice("order", 1, FILES_PER_VECTOR).alias("pivots"))
+        totals = posted.mapInArrow(count, "meeting long, ahead long").groupBy("meeting").agg(F.sum("ahead"))
+        return np.array([total for _, total in sorted(totals.collect())])
+
 
 def _sampled(rows: DataFrame, count: int, limit: int, seed: int) -> pa.Table:
     """The first ``limit`` of ``count`` rows in a seeded order. Only about twice as many leave their tasks."""

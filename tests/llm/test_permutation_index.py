@@ -61,6 +61,15 @@ def test_sharing_shelves_changes_no_answer(spark, monkeypatch):
     assert len(shared) == 100 * 20 and shared == sorted(index.search(queries, 20, effort).collect())
 
 
+def test_the_tuned_recall_is_that_of_a_real_search(spark):
+    matrix = np.random.default_rng(0).normal(size=(4000, 32))
+    vectors = as_table(spark, matrix)
+    index, queries = PermutationIndex.build(vectors), vectors.where("vec_id % 20 = 0")
+    effort = index.tune(queries, 20, 0.9)
+    assert 0.9 <= effort.measured_recall < 1
+    assert checked_recall(frame(index.search(queries, 20, effort)), matrix) == pytest.approx(effort.measured_recall)
+
+
 def test_footrule_sums_the_moves_of_the_pivots():
     chance = np.random.default_rng(0)
     orders = np.array([chance.permutation(12)[:5] for _ in range(9)])
