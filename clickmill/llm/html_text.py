@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from string import digits
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,16 +42,23 @@ _ENDED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
-# Words in a class, id or role that name the furniture around an article, and those that name the article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright dialog discussion foot footer gdpr masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies reply share sharing side sidebar
-    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+# Words in an element's names that mark adverts, the other furniture around an article, and the article.
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement adverts sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS.union(
+    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
+    copyright dialog discussion foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager
+    pagination popup promo related replies reply share sharing side sidebar signup social sponsor subscribe toolbar
+    topbar widget""".split()
 )
+_HEADER_WORDS = frozenset("head header".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
+# Headings that can only announce what readers wrote. A bare "Comments" may well be a chapter.
+_COMMENTS_HEADING = re.compile(
+    r"\d+ (?:comments?|repl(?:y|ies))|comments \(\d+\)|(?:readers?'?|user) comments|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 # Classes such as "has-sidebar" and "tag-social" speak of something other than the element itself.
 _ASIDE_REMARK = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -89,6 +97,7 @@ class _Amounts:
     linked: int = 0
     punctuation: int = 0
     headlines: int = 0
+    article_headlines: int = 0
 
     def add(self, other: _Amounts) -> None:
         self.blocks += other.blocks
@@ -96,6 +105,7 @@ class _Amounts:
         self.linked += other.linked
         self.punctuation += other.punctuation
         self.headlines += other.headlines
+        self.article_headlines += other.article_headlines
 
 
 @dataclass(eq=False)
@@ -111,20 +121,27 @@ class _Path:
     own: _Amounts = field(default_factory=_Amounts)
     below: _Amounts = field(default_factory=_Amounts)
 
-    def child(self, tag: str, attributes: dict[str, str | None]) -> _Path:
-        # A heading's id repeats its words, and says nothing about the layout.
-        naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
-        names = _ASIDE_REMARK.sub("", " ".join(attributes.get(name) or "" for name in naming))
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
-        is_header = tag == "header" or bool(words & {"head", "header"})
-        is_furniture = (
+    def takes_for_furniture(self, tag: str, words: set[str]) -> bool:
+        """Whether a child element with these words in its names is furniture."""
+        is_header = tag == "header" or bool(words & _HEADER_WORDS)
+        return (
             tag in _FURNITURE_TAGS
             or bool(words & _FURNITURE_WORDS)
             or (is_header and not (self.in_main or self.in_article or words & _ARTICLE_WORDS))
             or (tag == "article" and self.in_article)
         )
-        in_main = self.in_main or "main" in (tag, attributes.get("role"))
-        return _Path(tag, self, in_main, self.in_article or tag == "article", is_furniture)
+
+
+def _name_words(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """The words in all that an element is called, without the numbers at their ends."""
+    # A heading's id repeats its words, and so may the label of an article. Neither says anything about the layout.
+    naming = ("class", "role", "itemprop") if tag in _HEADINGS else ("class", "role", "itemprop", "id")
+    names = [value for name, value in attributes.items() if value and name in naming]
+    if (label := attributes.get("aria-label")) and label.isalpha():
+        names.append(label)
+    if "-" in tag:
+        names.append(tag)
+    return {word.lower().rstrip(digits) for name in names for word in _NAME_WORD.findall(_ASIDE_REMARK.sub("", name))}
 
 
 class _PageReader(HTMLParser):
@@ -139,6 +156,8 @@ class _PageReader(HTMLParser):
         self._open_tags = Counter()
         self._pieces: list[str] = []
         self._linked = 0
+        # After a heading that announces comments: the depth of the element around it, whose rest is furniture.
+        self._comments_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _NO_STEP:
@@ -149,17 +168,18 @@ class _PageReader(HTMLParser):
             self.handle_endtag(self._open[-1][1].tag)
         _, path, is_hidden = self._open[-1]
         attributes = dict(attrs)
+        words = _name_words(tag, attributes)
         is_hidden |= tag in _UNSHOWN or "hidden" in attributes
         is_hidden |= bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-        if tag in _BLOCKS:
+        if tag in _BLOCKS or ("-" in tag and path.takes_for_furniture(tag, words)):
             self.end_block()
             # Only their place tells containers without a class apart, so each gets a path of its own.
             name = attributes.get("class") or (len(self.paths) if tag in _CONTAINERS and tag != "section" else None)
-            step = (path, tag, name, None if name else attributes.get("id"))
-            if step not in self.paths:
-                self.paths[step] = path.child(tag, attributes)
-            path = self.paths[step]
-            path.elements += 1
+            is_furniture = self._comments_depth > 0 or path.takes_for_furniture(tag, words)
+            is_main = "main" in (tag, attributes.get("role"))
+            path = self._step(path, tag, name or attributes.get("id"), is_main, is_furniture)
+        elif words & _ADVERT_WORDS:
+            is_hidden = True
         elif tag == "a" and "href" not in attributes:
             return
         self._open.append((tag, path, is_hidden))
@@ -167,12 +187,14 @@ class _PageReader(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         while self._open_tags[tag]:
-            if self._open[-1][0] in _BLOCKS:
-                if tag not in _BLOCKS and tag not in _UNSHOWN:
+            if self._open[-1][1] is not self._open[-2][1]:
+                if tag not in _BLOCKS and tag not in _UNSHOWN and "-" not in tag:
                     return
                 self.end_block()
             closed = self._open.pop()[0]
             self._open_tags[closed] -= 1
+            if len(self._open) < self._comments_depth:
+                self._comments_depth = 0
             if closed == tag:
                 return
 
@@ -188,11 +210,28 @@ class _PageReader(HTMLParser):
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             path = self._open[-1][1]
-            linked = 0 if path.tag in _HEADINGS else min(self._linked, len(text))
-            path.own.add(_Amounts(1, len(text), linked, sum(map(text.count, _PUNCTUATION)), path.tag == "h1"))
-            self.blocks.append((path, text))
+            is_headline = path.tag == "h1"
+            if path.tag in _HEADINGS and not is_headline and _COMMENTS_HEADING.fullmatch(text):
+                # As a link or right under a title, it only counts the comments, and the article is still to come.
+                follows_prose = self.blocks and self.blocks[-1][0].tag not in _HEADINGS
+                if follows_prose and not (self._linked or self._comments_depth):
+                    self._comments_depth = [entry[1] for entry in self._open].index(path)
+            else:
+                linked = 0 if path.tag in _HEADINGS else min(self._linked, len(text))
+                punctuation = sum(map(text.count, _PUNCTUATION))
+                path.own.add(_Amounts(1, len(text), linked, punctuation, is_headline, is_headline and path.in_article))
+                self.blocks.append((path, text))
         self._pieces, self._linked = [], 0
 
+    def _step(self, parent: _Path, tag: str, name: str | int | None, is_main: bool, is_furniture: bool) -> _Path:
+        """Count an element on its path. Furniture never shares one with content, however alike they are called."""
+        step = (parent, tag, name, is_main, is_furniture)
+        if step not in self.paths:
+            in_main, in_article = parent.in_main or is_main, parent.in_article or tag == "article"
+            self.paths[step] = _Path(tag, parent, in_main, in_article, is_furniture)
+        self.paths[step].elements += 1
+        return self.paths[step]
+
 
 def _main_text(source: str, threshold: float) -> str:
     reader = _PageReader()
@@ -205,7 +244,11 @@ def _main_text(source: str, threshold: float) -> str:
 
 
 def _outside_furniture(paths: list[_Path]) -> list[_Path]:
-    """The paths that pass through no furniture. A frame around the headline and most of the text is none."""
+    """The paths that pass through no furniture.
+
+    Whatever it is called, a frame is none: it holds a headline and most of the text, or is a plain container
+    around the article with the page's only headline.
+    """
     for path in reversed(paths):
         path.below.add(path.own)
         if path.parent:
@@ -213,7 +256,9 @@ def _outside_furniture(paths: list[_Path]) -> list[_Path]:
     root, *others = paths
     kept = {root: None}
     for path in others:
+        holds_article = path.below.article_headlines == root.below.headlines == 1 and not path.in_article
         is_frame = path.below.headlines and path.below.length > root.below.length / 2
+        is_frame = is_frame or (holds_article and path.tag not in _FURNITURE_TAGS)
         if path.parent in kept and (is_frame or not path.is_furniture):
             kept[path] = None
     return list(kept)
@@ -230,6 +275,8 @@ def _path_scores(paths: list[_Path]) -> dict[_Path, float]:
     for path in others:
         around = container[path.parent]
         is_container = path.tag in _CONTAINERS and (path.below.blocks > path.elements or around is root)
+        # Away from the headline, list items that hold whole paragraphs are texts of their own, as comments are.
+        is_container |= path.tag == "li" and not (path.own.blocks or around is root or around.below.headlines)
         stands_alone = path.tag in ("article", "main") or (is_container and not path.in_article)
         container[path] = path if stands_alone else around
 

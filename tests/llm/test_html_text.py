@@ -34,6 +34,20 @@ LAYOUTS = {
     "headline apart": "<div class=a><h1>A new harbour</h1>" + f"<div class=b>{BODY.partition('</h1>')[2]}</div></div>",
     "misleading names": f"<a name=top><div class='has-sidebar tag-social'>{BODY.replace('<h2>', '<h2 id=share>')}</div>"
     f"<aside>{CHATTER * 9}</aside>",
+    "adverts inside a line": BODY.replace("May.", "May.<span class=ad> Salt!</span><ins class=adsbygoogle>Ad</ins>"),
+    "custom elements": f"<site-header>The Post, daily.</site-header><cookie-banner><p>{CHATTER}</cookie-banner>"
+    f"{BODY.replace('spring', '<the-season>spring</the-season>')}<app-footer><p>{CHATTER}</p></app-footer>",
+    "one class, several ids": f"<div class=box id=sidebar><p>{CHATTER}<p>{CHATTER}</div>"
+    f"<div class=box id=content>{BODY}</div><div class=box id=comments><p>{CHATTER}<p>{CHATTER}</div>",
+    "roles, labels and microdata": f"<article><p role=alert>We use cookies.</p>{BODY}"
+    f"<div aria-label=Advertisement>{CHATTER}</div><div itemprop=comment>{CHATTER}</div></article>",
+    "numbered names": f"<article>{BODY}<div class=ad2>{CHATTER}</div><div id=comment17>{CHATTER}</div></article>",
+    "comments under a heading": "<article>"
+    + BODY.replace("<h2>", f"<section><h3><b>2 Comments</b></h3><p>{CHATTER}<p>{CHATTER}</section><section><h2>"),
+    "comment count under the headline": BODY.replace("</h1>", "</h1><h4>3 comments</h4>"),
+    "comments as a long list": f"<div class=a>{BODY}</div><div class=b><ol>" + f"<li><p>{CHATTER * 2}</li>" * 12,
+    "frame named after its sidebar": f"<div class=sidebar-right><article>{BODY}</article></div>"
+    f"<div class=comments><p>{CHATTER * 9}</div>",
     "bare": BODY,
 }
 
