@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickmill.jobs import job
 from clickmill.operators import metrics
 from clickmill.operators.profiling import SUMMARY_COLUMNS, approx_quartiles, describe
+from clickmill.operators.slicing import slice_groups
 from clickmill.sources.score_files import OOF_SCORE, model_scores
 from clickmill.sources.tables import LABEL, read_table
 
@@ -15,14 +16,13 @@ from clickmill.sources.tables import LABEL, read_table
 @job
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact AUC and Gini coefficient of each out-of-fold file."""
-    per_file = metrics.roc_auc(read_table(spark, data_dir, "oof_scores").distinct(), ["path"], score=OOF_SCORE)
-    return per_file.withColumn("gini", metrics.gini(F.col("auc")))
+    return _exact_auc(read_table(spark, data_dir, "oof_scores"), "path").withColumn("gini", metrics.gini(F.col("auc")))
 
 
 @job
 def auc_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact AUC of each fold of each out-of-fold file, beside the file's mean over its folds."""
-    per_fold = metrics.roc_auc(read_table(spark, data_dir, "oof_scores").distinct(), ["path", "fold"], score=OOF_SCORE)
+    per_fold = _exact_auc(read_table(spark, data_dir, "oof_scores"), "path", "fold")
     return per_fold.withColumn("mean_auc", F.avg("auc").over(Window.partitionBy("path")))
 
 
@@ -44,3 +44,7 @@ def describe_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_score_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submission's exact count and extremes, and its quartiles to a rank error of 0.01%."""
     return approx_quartiles(read_table(spark, data_dir, "submissions").distinct(), ["path"], LABEL)
+
+
+def _exact_auc(lines: DataFrame, *keys: str) -> DataFrame:
+    return metrics.roc_auc(lines.distinct(), keys, score=OOF_SCORE, slices=slice_groups(lines, keys, [OOF_SCORE]))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.arrays import constant_array
+from clickmill.operators.slicing import SLICE, Slices
 from clickmill.sources.tables import LABEL
 
 # Each class is summarised by this many quantiles of this accuracy. The AUC is then off by at most
@@ -19,7 +20,12 @@ _TOTALS = ("n_positives", "n_negatives", "wins")
 
 
 def roc_auc(
-    rows: DataFrame, keys: Sequence[str] = (), label: str = LABEL, score: str = "score", copies: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str] = (),
+    label: str = LABEL,
+    score: str = "score",
+    copies: str | None = None,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """Per group: ``n_positives``, ``n_negatives`` and the exact ``auc``, ties counting half.
 
@@ -27,18 +33,23 @@ def roc_auc(
     before the shuffle. The tallies are range-partitioned, each range is reduced to three numbers, and
     only those meet in one place, so neither a huge group nor a heavy tie lands in one task. The column
     ``copies``, if named, tells how many rows each row stands for.
+
+    Stored scores are cheap to sample. Their ``slices``, cut along the score, serve as ranges and save a shuffle.
     """
     amount = F.when(F.isnull(score), 0).otherwise(F.col(copies) if copies else 1)
     tallies = _tally(rows, keys, label, score, amount)
-    ranged = tallies.repartitionByRange(*keys, score).withColumn("_range", F.spark_partition_id())
-    lower = Window.partitionBy(*keys, "_range").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    if slices is None:
+        ranged = tallies.repartitionByRange(*keys, score).withColumn(SLICE, F.spark_partition_id())
+    else:
+        ranged = slices.assign(tallies)
+    lower = Window.partitionBy(*keys, SLICE).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     beaten = F.coalesce(F.sum("n_negatives").over(lower), F.lit(0))
     per_range = (
         ranged.withColumn("wins", F.col("wins") + _pairs(F.col("n_positives"), beaten))
-        .groupBy(*keys, "_range")
+        .groupBy(*keys, SLICE)
         .agg(*(F.sum(name).alias(name) for name in _TOTALS))
     )
-    return _combine(per_range, keys, "_range")
+    return _combine(per_range, keys, SLICE)
 
 
 def overall_auc(rows: DataFrame) -> float | None:

@@ -6,6 +6,7 @@ from clickmill.operators.ensembles import rank_blend, weighted_blend
 from clickmill.operators.metrics import approx_roc_auc, overall_auc, roc_auc
 from clickmill.operators.narrowing import narrowed
 from clickmill.operators.profiling import describe, describe_columns, profile_group_sizes
+from clickmill.operators.slicing import slice_groups
 from clickmill.session import small_table
 from tests.helpers import frame, pairwise_auc, table
 
@@ -39,6 +40,23 @@ def test_exact_and_estimated_auc_against_all_pairs(spark, uncoalesced):
         assert estimated[path] == pytest.approx(exact[path], abs=0.0005)
 
 
+def test_auc_over_slices_against_all_pairs(spark, always_slice):
+    labels, files = difficult_scores()
+    files[None] = files["plain"][::-1]
+    rows = [(path, *pair) for path in files for pair in zip(labels.tolist(), files[path].tolist(), strict=True)]
+    scored = small_table(spark, [*rows, *[("tied", 1, None)] * 3_000, ("few", 0, 0.2), ("few", 1, 0.2)], SCORED)
+    slices = slice_groups(scored, ["path"], ["score"])
+    assert len(slices.hot_groups) == len(files)
+    expected = {"few": 0.5} | {path: pairwise_auc(labels, scores) for path, scores in files.items()}
+    found = dict(roc_auc(scored, ["path"], slices=slices).select("path", "auc").collect())
+    assert found == pytest.approx(expected, abs=1e-12)
+
+
+def test_the_auc_job_shuffles_its_tallies_once(spark, tiny_dir, always_slice):
+    plan = evaluation.roc_auc(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan and plan.count("Exchange") == 4
+
+
 def test_estimated_auc_job_counts_repeated_lines_once(spark, awkward_dir):
     exact, estimated = (
         frame(job(spark, awkward_dir)).set_index("path").sort_index()
