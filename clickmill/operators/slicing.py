@@ -24,8 +24,10 @@ MIN_ROWS_PER_TASK = 5_000
 MIN_ROWS_PER_QUEUED_TASK = 100_000
 
 # Groups are cut for this range of task counts, which bounds the sample and the cut points for any table.
+# The session can raise the upper end, at the price of more cut points in the plan.
 MIN_TASKS = 8
-MAX_TASKS = 16_384
+MAX_TASKS_SETTING = "spark.clickmill.maxSlicedTasks"
+DEFAULT_MAX_TASKS = 16_384
 SLICES_PER_TASK = 4
 SAMPLED_ROWS_PER_SLICE = 32
 # A group this small cannot hold up a stage, so it is never cut.
@@ -107,7 +109,8 @@ def slice_groups(
     n_rows = rows.count() if n_rows is None else n_rows
     if n_rows == 0 or (keys and n_rows <= SMALL_GROUP_ROWS):
         return Slices()
-    tasks = min(MAX_TASKS, max(min_tasks, task_count(rows.sparkSession, n_rows)))
+    max_tasks = int(rows.sparkSession.conf.get(MAX_TASKS_SETTING, str(DEFAULT_MAX_TASKS)))
+    tasks = min(max_tasks, max(min_tasks, task_count(rows.sparkSession, n_rows)))
     sample_size = min(n_rows, tasks * SLICES_PER_TASK * SAMPLED_ROWS_PER_SLICE)
     stride = math.ceil(sample_size / (tasks * SLICES_PER_TASK))
     hot_size = max(stride * SLICES_PER_TASK, SMALL_GROUP_ROWS * sample_size // n_rows) if keys else 0
