@@ -108,6 +108,13 @@ def scratch_scope() -> Iterator[None]:
             discard(table)
 
 
+def materialized_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that ``build`` returns, and discard the tables that it materialized on its way."""
+    caller = copy_context()
+    with scratch_scope():
+        return caller.run(materialized, build())
+
+
 def materialized_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialized`, with the number of rows, which the files' footers give."""
     table = materialized(rows)
