@@ -23,6 +23,7 @@ from clickmill.functions.arrays import bind
 from clickmill.llm.batches import Words, bounds_of, chained, list_array, numpy_lists, per_text, sorted_set
 from clickmill.llm.rows import or_empty
 from clickmill.llm.set_matching import DistinctSets
+from clickmill.operators.lookups import attach_lookup
 from clickmill.session import materialized
 
 # The commonest articles, prepositions, conjunctions and auxiliaries of English, French, German and Spanish.
@@ -133,17 +134,23 @@ def _candidate_groups(summaries: DataFrame, threshold: float) -> DataFrame:
     The inverted index is pruned twice. A set is posted only under its rarest signatures, as many as a match
     cannot wholly lack. And it is posted only in its own partition of lengths and the next: each partition starts
     at ``1 / threshold`` times the one before, so sets that lie further apart cannot match.
+
+    A signature from boilerplate may be in most sets, so what is known per signature is attached as a salted lookup.
     """
-    postings = summaries.dropDuplicates(["set_id"]).select("set_id", "size", F.explode("summary").alias("signature"))
+    sets = materialized(summaries.dropDuplicates(["set_id"]))
+    postings = sets.select("set_id", "size", F.explode("summary").alias("signature"))
     frequencies = postings.groupBy("signature").count().where(F.col("count") > 1)
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), F.desc("signature"))
     partition = F.floor(F.log("size") / (1e-9 - math.log(threshold)))
     index = materialized(
-        postings.join(frequencies, "signature")
+        attach_lookup(postings, frequencies, ["signature"], ["set_id"])
+        .where(F.col("count").isNotNull())
         .withColumn("rank", F.row_number().over(commonest_first))
         .where(F.col("rank") / F.col("size") >= threshold)
         .select("set_id", "signature", F.explode(F.array(partition, partition + 1)).alias("partition"))
     )
     # Near copies meet in many lists. Naming a list by its smallest id merges those into one group.
-    lists = index.groupBy("signature", "partition").agg(F.min("set_id").alias("group"), F.count("*").alias("sets"))
-    return index.join(lists.where(F.col("sets") > 1), ["signature", "partition"]).select("group", "set_id").distinct()
+    key = ["signature", "partition"]
+    lists = index.groupBy(*key).agg(F.min("set_id").alias("group"), F.count("*").alias("sets"))
+    listed = attach_lookup(index, lists.where(F.col("sets") > 1).drop("sets"), key, ["set_id"])
+    return listed.where(F.col("group").isNotNull()).select("group", "set_id").distinct()

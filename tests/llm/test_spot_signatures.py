@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from clickmill.llm import jobs, set_matching
 from clickmill.llm.spot_signatures import COMMON_WORDS, Spots, fingerprint, likeness, match_fingerprints
+from clickmill.operators import lookups
+from clickmill.operators.slicing import slice_groups
 from clickmill.session import small_table
 from tests.helpers import table
 from tests.llm.helpers import brute_force_classes, by_id, documents, edited, jaccard, prose, with_clashing_columns
@@ -69,5 +71,19 @@ def test_no_match_is_lost_between_length_partitions_or_tiles(spark, monkeypatch,
     assert_equals_brute_force(match_fingerprints(rows, threshold), dict(enumerate(texts)), threshold)
 
 
+def test_a_signature_in_every_text_is_salted_and_loses_no_match(spark, monkeypatch, always_slice, never_broadcast):
+    salted = set()
+
+    def watched(rows, keys, order):
+        slices = slice_groups(rows, keys, order)
+        salted.update(keys if slices.hot_groups else ())
+        return slices
+
+    monkeypatch.setattr(lookups, "slice_groups", watched)
+    texts = [f"the same footer of w{number // 2} one and w{number} two" for number in range(200)]
+    assert_equals_brute_force(match_fingerprints(documents(spark, texts), 0.5), dict(enumerate(texts)), 0.5)
+    assert "signature" in salted
+
+
 def test_no_documents_give_no_rows(spark):
     assert match_fingerprints(documents(spark, [])).collect() == []
