@@ -7,6 +7,7 @@ return the columns that they were given, whatever those are called, and no rows
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from clickmill.llm.packing import pack_documents
 from clickmill.llm.rows import packed, unpacked
 from clickmill.llm.secret_scan import redact_secrets
 from clickmill.llm.token_ids import tokenizer_file
-from clickmill.session import build_session, materialized
+from clickmill.session import build_session, discard, materialized_result
 from clickmill.sources.workspace import Workspace
 
 
@@ -64,10 +65,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each is written to the shared folder and read again."""
+    """Apply the stages to the table ``documents``. Each is written to the shared folder and read again.
+
+    A finished stage frees its own intermediate tables and the result of the stage before it, so the folder holds
+    at most two stages' results at a time.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir))
+        result = materialized_result(partial(stage, spark, docs, sf_dir))
+        discard(docs)
+        docs = result
     return docs
 
 

@@ -1,10 +1,11 @@
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
-from clickmill.session import materialized
+from clickmill.session import materialized, shared_folder
 from tests.helpers import frame, table
 from tests.llm.helpers import documents, edited, with_clashing_columns
 
@@ -44,9 +45,15 @@ def test_every_stage_takes_effect(spark, tiny_dir):
     assert Counter(sequences.doc_id[sequences.start == 0]) == Counter(mixed.doc_id)
 
 
-def test_no_documents_give_no_sequences(spark, tmp_path):
+def scratch_tables(spark):
+    return set(Path(shared_folder(spark)).glob("clickmill-scratch-*/*"))
+
+
+def test_no_documents_give_no_sequences_and_leave_one_table(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    before = scratch_tables(spark)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert len(scratch_tables(spark) ^ before) == 1 and (tmp_path / "documents.parquet").exists()
 
 
 def test_without_labels_only_texts_without_letters_go(spark):
