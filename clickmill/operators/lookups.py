@@ -7,12 +7,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from clickmill.operators.slicing import slice_groups
-from clickmill.session import materialized_with_count
+from clickmill.session import materialized_with_count, stored_bytes
 
 BROADCAST_SETTING = "spark.clickmill.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# A row count does not bound texts or lists, so a table with such columns must also be stored in few enough bytes.
+BROADCAST_BYTES_SETTING = "spark.clickmill.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 << 20
 
 _SALT = "_salt"
 
@@ -42,10 +46,9 @@ class Lookup:
 
         Unless a known bound ``max_keys`` already proves it small, the table is computed once and counted.
         """
-        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-        if max_keys is None or max_keys > limit:
+        if max_keys is None or not _is_small(table, max_keys):
             table, max_keys = materialized_with_count(table)
-        return cls(table, tuple(keys), None if max_keys <= limit else slice_groups(rows, keys, ()).is_split())
+        return cls(table, tuple(keys), None if _is_small(table, max_keys) else slice_groups(rows, keys, ()).is_split())
 
     def attach(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Add the table's values to every row; rows with an unknown key get nulls.
@@ -67,3 +70,12 @@ class Lookup:
 def attach_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Left-join a table with one row per key to ``rows``, which ``spread_by`` tells apart."""
     return Lookup.prepare(rows, table, keys).attach(rows, spread_by)
+
+
+def _is_small(table: DataFrame, n_rows: int) -> bool:
+    settings = table.sparkSession.conf
+    if n_rows > int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS))):
+        return False
+    if all(isinstance(field.dataType, NumericType | BooleanType) for field in table.schema):
+        return True
+    return stored_bytes(table) <= int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))

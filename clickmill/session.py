@@ -121,6 +121,11 @@ def materialized_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, table.count()
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the files behind a table that is read from storage, as far as it needs their columns."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _new_scratch_path(spark: SparkSession) -> str:
     """An unused name in this process's own folder for intermediate files, which is removed when the JVM exits."""
     folder = f"{shared_folder(spark)}/{_SCRATCH_NAME}"
