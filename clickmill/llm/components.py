@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges, labels = _downward(edges.toDF("node", "component")), None
     while True:
-        roots = _flattened(edges.groupBy("node").agg(F.min("component").alias("component")))
+        roots = flattened(edges.groupBy("node").agg(F.min("component").alias("component")))
         labels = roots if labels is None else materialized(relabelled(labels, "component", roots).unionByName(roots))
         edges = materialized(_downward(relabelled(relabelled(edges, "node", roots), "component", roots)).distinct())
         if edges.isEmpty():
@@ -47,7 +47,8 @@ def _downward(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("node") != F.col("component")).select(F.greatest(*ends), F.least(*ends)).toDF(*ends)
 
 
-def _flattened(parents: DataFrame) -> DataFrame:
+def flattened(parents: DataFrame) -> DataFrame:
+    """Point every ``node`` of a forest, whose parent is its ``component``, at its root."""
     while True:
         parents = materialized(parents)
         if parents.select(F.col("component").alias("node")).distinct().join(parents, "node", "left_semi").isEmpty():
