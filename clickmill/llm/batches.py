@@ -26,10 +26,14 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 PerText = Callable[[pa.Array], pa.Array]
 
 
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Where each slice of whole texts starts and stops."""
+    return pairwise(run_bounds(np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // slice_bytes))
+
+
 def in_slices(compute: PerText, texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> pa.Array:
     """``compute(texts)``, done one bounded slice at a time."""
-    slice_numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // slice_bytes
-    return pa.concat_arrays([compute(texts[start:stop]) for start, stop in pairwise(run_bounds(slice_numbers))])
+    return pa.concat_arrays([compute(texts[start:stop]) for start, stop in text_slices(texts, slice_bytes)])
 
 
 def per_text(compute: PerText, result_type: str, text: Column, slice_bytes: int = SLICE_BYTES) -> Column:
@@ -63,6 +67,35 @@ def bounds_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The ``lengths[i]`` whole numbers from each ``starts[i]`` on, laid end to end."""
+    bounds = bounds_of(lengths)
+    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+
+
+def laid_out(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of non-null texts end to end, and where each text starts, followed by where the last one ends."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def regrouped(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes, none of them empty."""
+    waiting, n_bytes = [], 0
+    for batch in batches:
+        step = max(1, len(batch) * size // (4 * batch.nbytes + 1))
+        for start in range(0, len(batch), step):
+            waiting.append(batch[start : start + step])
+            n_bytes += waiting[-1].nbytes
+            if n_bytes >= size:
+                yield pa.concat_batches(waiting)
+                waiting, n_bytes = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by ``key`` so that no group straddles two. Groups must be of bounded size."""
     unfinished = []
