@@ -16,8 +16,11 @@ from clickmill.llm.lsh_forest import jaccard_join
 from clickmill.llm.mixing import plan_mix, word_count
 from clickmill.llm.packing import binary_pieces, bucket_sequences
 from clickmill.llm.permutation_index import nearest_neighbours
+from clickmill.llm.resampling import importance_ranks
 from clickmill.llm.secret_scan import find_secrets
+from clickmill.llm.spelling import group_spellings, word_occurrences
 from clickmill.llm.spot_signatures import match_fingerprints
+from clickmill.llm.substring_dedup import remove_repeats
 from clickmill.llm.token_ids import tokenizer_file
 from clickmill.operators.ordering import with_position
 from clickmill.session import materialized
@@ -139,6 +142,28 @@ def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFram
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k)
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of the corpus with the commoner form, one edit away, of which it may be a misspelling."""
+    return group_spellings(word_occurrences(read_corpus_table(spark, data_dir, "documents")))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str, length: int = 100) -> DataFrame:
+    """How much of every document repeats earlier text, with a digest of what is left without it."""
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents"), length).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_like_draw(spark: SparkSession, data_dir: str, share: float = 0.25) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank if a draw in proportion to that takes it."""
+    documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return importance_ranks(documents, benchmark, share)
+
+
 JOBS = (
     page_texts,
     similar_documents,
@@ -150,4 +175,7 @@ JOBS = (
     fingerprint_matches,
     secret_report,
     nearest_vectors,
+    spelling_variants,
+    repeated_passages,
+    benchmark_like_draw,
 )

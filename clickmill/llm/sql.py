@@ -20,3 +20,90 @@ SELECT conv_id, perspective, part, string_agg(block, '' ORDER BY place) AS text,
     coalesce(string_agg((stop - length(content)) || ':' || stop, ',' ORDER BY place) FILTER (is_own), '') AS loss_spans
 FROM placed GROUP BY conv_id, perspective, part
 """
+
+# The unsigned CRC-32 of the UTF-8 bytes of a column ``spelled``, one bit at a time.
+CRC32_OF_SPELLED = r"""
+xor(4294967295, list_reduce(
+    flatten([[(('0x' || pair)::BIGINT >> bit) & 1 FOR bit IN range(8)]
+        FOR pair IN regexp_extract_all(hex(encode(spelled)), '..')]),
+    lambda crc, bit: xor(crc >> 1, 3988292384 * xor(crc & 1, bit)), 4294967295::BIGINT))
+"""
+
+LOWER_CASED_TEXT = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+WORD_OCCURRENCES = f"SELECT doc_id, unnest(regexp_extract_all({LOWER_CASED_TEXT}, '[a-zÀ-ÿ]+')) AS word FROM documents"
+
+# Reads a table ``occurrences`` with a column ``word``.
+SPELLING_GROUPS = """
+WITH RECURSIVE words AS (
+    SELECT word, count(*) AS n FROM occurrences WHERE length(word) >= 5 GROUP BY word HAVING count(*) >= 3
+), gaps AS (
+    SELECT word, place, left(word, place) || substring(word, place + 2) AS rest
+    FROM (SELECT word, unnest(range(length(word))) AS place FROM words)
+), near AS (
+    SELECT one.word, other.word AS other FROM gaps AS one JOIN gaps AS other USING (place, rest)
+    WHERE one.word <> other.word
+    UNION SELECT gaps.word, rest FROM gaps JOIN words ON rest = words.word
+    UNION SELECT rest, gaps.word FROM gaps JOIN words ON rest = words.word
+), best AS (
+    SELECT near.word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS other, max(n) AS other_n
+    FROM near JOIN words ON other = words.word GROUP BY near.word
+), linked AS (
+    SELECT word, n, coalesce(n_near, 0) AS n_near, if(other_n >= 2 * n, other, NULL) AS form,
+        if(other_n >= 2 * n, other_n, NULL) AS form_n
+    FROM words LEFT JOIN best USING (word)
+), walked AS (
+    SELECT word, word AS reached, form AS next FROM linked
+    UNION ALL SELECT walked.word, next, form FROM walked JOIN linked ON next = linked.word
+)
+SELECT word, form, reached AS root, n, n_near, form_n FROM linked JOIN walked USING (word) WHERE next IS NULL
+"""
+
+SPELLING_VARIANTS = f"WITH occurrences AS ({WORD_OCCURRENCES}) FROM ({SPELLING_GROUPS})"
+
+REPEATED_PASSAGES = """
+WITH places AS (
+    SELECT doc_id, place, bytes[place:place] AS byte, bytes[place:place + 99] AS string
+    FROM (SELECT doc_id, encode(text) AS bytes, unnest(generate_series(1, strlen(text))) AS place FROM documents)
+), judged AS (
+    SELECT doc_id, place, byte,
+        octet_length(string) = 100 AND row_number() OVER (PARTITION BY string ORDER BY doc_id, place) > 1 AS repeats
+    FROM places
+), covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 99 PRECEDING) AS goes FROM judged
+), marked AS (
+    SELECT *, goes AND NOT lag(goes, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens FROM covered
+)
+SELECT doc_id, count(place) AS n_bytes, count(*) FILTER (goes) AS n_removed, count(*) FILTER (opens) AS n_spans,
+    sha256(unhex(coalesce(string_agg(hex(byte), '' ORDER BY place) FILTER (NOT goes), ''))) AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
+"""
+
+BENCHMARK_LIKE_DRAW = rf"""
+WITH split AS (
+    SELECT doc_id, in_corpus, regexp_extract_all({LOWER_CASED_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id, true AS in_corpus, text FROM documents UNION ALL SELECT NULL, false, text FROM benchmark)
+), spelled_out AS (
+    SELECT doc_id, in_corpus, unnest(words) AS spelled FROM split
+    UNION ALL SELECT doc_id, in_corpus, unnest(words[:-2]) || ' ' || unnest(words[2:]) FROM split
+), features AS (
+    SELECT doc_id, in_corpus, bucket
+    FROM spelled_out JOIN (SELECT spelled, {CRC32_OF_SPELLED} % 10000 AS bucket
+        FROM (SELECT DISTINCT spelled FROM spelled_out)) USING (spelled)
+), counted AS (
+    SELECT bucket, count_if(in_corpus)::DOUBLE AS s, count_if(NOT in_corpus)::DOUBLE AS t FROM features GROUP BY bucket
+), gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM counted
+), weighed AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(floor(sum(gain) / count(gain)), 0)::BIGINT AS weight,
+        count(gain) >= 2 * 20 - 1 AS is_long, ('0x' || sha256('7:' || doc_id)[:8])::BIGINT::DOUBLE AS draw
+    FROM documents LEFT JOIN features USING (doc_id) LEFT JOIN gains USING (bucket) GROUP BY doc_id
+), scored AS (
+    SELECT *, weight + floor(-1000 * ln(-ln((draw + 0.5) / 4294967296)))::BIGINT AS score FROM weighed
+), placed AS (
+    SELECT *, row_number() OVER (ORDER BY is_long DESC, score DESC, doc_id) AS place FROM scored
+)
+SELECT doc_id, n_features, weight, score, if(place <= 25 * count_if(is_long) OVER () // 100, place, NULL) AS rank
+FROM placed
+"""
