@@ -21,9 +21,6 @@ from clickmill.operators.lookups import Lookup, join_on_keys
 from clickmill.operators.ordering import with_position
 from clickmill.session import materialized
 
-# The knapsack fits at least this much of a budget. What lies before it is drawn from all lengths alike.
-KNAPSACK_WINDOW = 1 << 16
-
 _CELL = ["source", "size"]
 
 
@@ -92,53 +89,61 @@ def source_targets(sources: DataFrame, budget_share: float, max_repeats: int) ->
 
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many of the ``counts`` documents of each of the ascending ``lengths`` to take for a sum near ``budget``.
+    """How many of the ``counts`` documents of each of the ascending ``lengths`` give the sum nearest to ``budget``.
 
-    A budget within the knapsack's window gets the nearest sum there is. Of a larger one, all but the window is
-    first drawn from every length in proportion, which bounds the work and keeps the source's mix of lengths.
+    To keep the source's mix of lengths, as much as possible is drawn from all lengths in proportion, and the knapsack
+    fits the rest. That rest grows until the sum is provably the nearest: no nearer multiple of the lengths' common
+    divisor exists, or the knapsack has had the whole budget to itself.
     """
-    taken = np.zeros_like(counts)
-    bulk = budget - max(KNAPSACK_WINDOW, 2 * int(lengths[-1]))
-    if bulk > 0:
+    total, divisor = int(lengths @ counts), max(int(np.gcd.reduce(lengths)), 1)
+    budget, window = min(budget, total), 2 * int(lengths[-1])
+    while True:
         # Rounding down along the longest first carries fractions to shorter lengths, so the sum stays below.
-        longest_first = np.floor(np.cumsum(counts[::-1]) * (bulk / int(lengths @ counts))).astype(counts.dtype)
-        taken = np.minimum(np.diff(longest_first, prepend=0)[::-1], counts)
-    return taken + _knapsack(lengths, counts - taken, budget - int(lengths @ taken))
+        longest_first = np.floor(np.cumsum(counts[::-1]) * (max(budget - window, 0) / max(total, 1)))
+        taken = np.minimum(np.diff(longest_first.astype(counts.dtype), prepend=0)[::-1], counts)
+        taken += _knapsack(lengths, counts - taken, budget - int(lengths @ taken))
+        if window >= budget or -divisor <= 2 * (int(lengths @ taken) - budget) < divisor:
+            return taken
+        window *= 4
 
 
 def _knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """Bounded subset sum by dynamic programming. Each reachable sum remembers the bundle that first reached it."""
-    limit = budget + min(budget, int(lengths[-1]))
-    bundles = [
-        (at, documents)
-        for at in np.random.default_rng(0).permutation(len(lengths))
-        if lengths[at]
-        for documents in _doubling(int(min(counts[at], limit // lengths[at])))
-    ]
-    is_reached, reached_by = np.arange(limit + 1) == 0, np.zeros(limit + 1, np.int32)
-    for number, (at, documents) in enumerate(bundles):
-        if is_reached[budget]:
-            break
-        amount = documents * lengths[at]
-        sums = np.flatnonzero(is_reached[:-amount] & ~is_reached[amount:]) + amount
-        is_reached[sums], reached_by[sums] = True, number
-
-    reachable = np.flatnonzero(is_reached)
-    remaining = reachable[np.argmin(np.abs(reachable - budget))]
-    taken = np.zeros_like(counts)
-    while remaining:
-        at, documents = bundles[reached_by[remaining]]
-        taken[at] += documents
-        remaining -= documents * lengths[at]
+    """The choice with the nearest sum, by dynamic programming over bundles of ..., 4, 2 and 1 equal documents.
+
+    While bundles of 2^k are added, sums are counted in units of 2^k, and those too low for the smaller bundles to
+    make up are dropped. So the table never outgrows a few times the sum of the distinct lengths, whatever the budget.
+    """
+    slack = min(budget, int(lengths[-1]))
+    usable = np.minimum(counts, (budget + slack) // np.maximum(lengths, 1)) * (lengths > 0)
+    unused, sums, tables = int(lengths @ usable), np.zeros(1, np.int64), []
+    for power, members in reversed(list(enumerate(_bundles(usable)))):
+        sums = 2 * sums[(sums << power + 1) + unused >= budget - slack]
+        low, high = sums[0], min(sums[-1] + lengths[members].sum(), (budget + slack) >> power)
+        is_reached, reached_by = np.zeros(high - low + 1, bool), np.full(high - low + 1, -1, np.int32)
+        is_reached[sums - low] = True
+        for at in members:
+            if power == 0 and low <= budget <= high and is_reached[budget - low]:
+                break
+            new = np.flatnonzero(is_reached[: -lengths[at]] > is_reached[lengths[at] :]) + lengths[at]
+            is_reached[new], reached_by[new] = True, at
+        sums, unused = low + np.flatnonzero(is_reached), unused - (int(lengths[members].sum()) << power)
+        tables.append((low, reached_by))
+
+    taken, remaining = np.zeros_like(counts), sums[np.argmin(np.abs(sums - budget))]
+    for power, (low, reached_by) in enumerate(reversed(tables)):
+        while (at := reached_by[remaining - low]) >= 0:
+            taken[at] += 1 << power
+            remaining -= lengths[at]
+        remaining //= 2
     return taken
 
 
-def _doubling(count: int) -> Iterator[int]:
-    """Bundles of 1, 2, 4, ... and a rest, from which every number up to ``count`` can be made."""
-    bundle = 1
-    while count > 0:
-        yield min(bundle, count)
-        count, bundle = count - bundle, 2 * bundle
+def _bundles(counts: np.ndarray) -> Iterator[np.ndarray]:
+    """For bundles of 1, 2, 4, ...: the lengths that have one or two. They can make every number up to a count."""
+    while counts.any():
+        bundles = np.minimum(counts, 2 - counts % 2)
+        yield np.random.default_rng(0).permutation(np.repeat(np.arange(len(counts)), bundles))
+        counts = (counts - bundles) // 2
 
 
 def _planned(

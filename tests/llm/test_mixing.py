@@ -4,7 +4,7 @@ from itertools import product
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from clickmill.llm import jobs
@@ -39,6 +39,22 @@ def test_the_knapsack_finds_the_nearest_sum(histogram, share):
     assert lengths @ taken == min(sums, key=lambda total: (abs(total - budget), total))
 
 
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.dictionaries(st.integers(1, 20_000), st.integers(1, 60), min_size=1, max_size=3), st.floats(0, 1))
+@example({17_610: 24, 19_403: 21}, 453_121.5 / 830_103)
+def test_the_sum_is_the_nearest_for_budgets_of_many_long_documents(histogram, share):
+    lengths, counts = (np.array(column) for column in zip(*sorted(histogram.items()), strict=True))
+    budget = int(share * (lengths @ counts))
+    sums = np.unique(np.indices(counts + 1).T @ lengths)
+    taken = fit_budget(lengths, counts, budget)
+    assert ((taken >= 0) & (taken <= counts)).all() and lengths @ taken == sums[np.argmin(np.abs(sums - budget))]
+
+
+def test_billions_of_copies_of_two_documents_meet_a_budget_exactly():
+    lengths, budget = np.array([170_611, 194_003]), 123_456_789_012_345
+    assert lengths @ fit_budget(lengths, np.array([10**9, 10**9]), budget) == budget
+
+
 def test_a_huge_budget_is_met_exactly_and_keeps_the_mix_of_lengths():
     lengths = np.arange(3, 50_000)
     counts = 10**11 // lengths**2 + 1
