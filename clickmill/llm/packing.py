@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.arrays import bind, constant_array
+from clickmill.llm.rows import carried, packed, unpacked
 from clickmill.llm.token_ids import ID_TYPE, token_ids
-from clickmill.operators.lookups import attach_lookup
-from clickmill.operators.ordering import with_running_totals
-from clickmill.operators.slicing import Slices
+from clickmill.operators.ordering import with_position
 from clickmill.session import materialized
 
 
@@ -60,20 +59,24 @@ def binary_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, max_le
 def bucket_sequences(pieces: DataFrame, seed: int = 0) -> DataFrame:
     """Add ``sequence_id``, which runs from 0 without gaps, and ``offset``, the piece's place in its sequence: 0.
 
-    Each length takes one unbroken range of ids, longest first. Within it the pieces are in a seeded random
-    order that does not depend on partitioning; equal pieces of a repeated document get consecutive ids.
+    Each length takes one unbroken range of ids, longest first. Within it the pieces are in a seeded random order
+    that does not depend on partitioning, and in which each copy of a repeated document has a place of its own.
+    No rows give none. Other columns are kept; one with the name of a result column is replaced.
 
-    A bucket may hold most of the corpus, so it is never sorted whole. The leading bits of the random draw
-    deal it into even slots, each slot numbers its own pieces, and the slots' sizes give their first ids.
+    A bucket may hold most of the corpus, so the ids are dealt on a narrow table, in slices. They then meet their
+    pieces in the one shuffle that those go through.
     """
-    slot_bits = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 2
     draw = F.xxhash64(F.lit(seed), "doc_id", "start")
-    slotted = materialized(pieces, "zstd").withColumns(
-        {"bucket": -F.col("length"), "draw": draw, "slot": F.shiftright(draw, 64 - slot_bits)}
-    )
-    slot = ["bucket", "slot"]
-    slots = with_running_totals(slotted.groupBy(*slot).count(), {"pieces": F.col("count")}, slot, slices=Slices())
-    in_slot = F.row_number().over(Window.partitionBy(*slot).orderBy("draw", *pieces.columns)) - 1
-    return attach_lookup(slotted, slots.select(*slot, "pieces_before"), slot, ["draw"]).select(
-        *pieces.columns, (F.col("pieces_before") + in_slot).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
-    )
+    rows = packed(materialized(pieces, "zstd"), bucket=-F.col("length"), draw=draw)
+    copy = F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))).alias("copy")
+    places = rows.groupBy("bucket", "draw").count().select("bucket", "draw", copy)
+    places = materialized(places).withColumn("place", F.xxhash64("draw", "copy"))
+    ids = with_position(places, ["bucket", "place", "draw", "copy"], name="sequence_id").drop("place", "copy")
+
+    alike = Window.partitionBy("draw", "bucket")
+    nth = F.row_number().over(alike.orderBy("sequence_id", *(carried(name) for name in pieces.columns)))
+    # A group holds its n pieces and then its n ids, so the remainder pairs them off.
+    paired = rows.unionByName(ids, allowMissingColumns=True).withColumn("copy", 2 * nth % F.count("*").over(alike))
+    found = {"sequence_id": F.max("sequence_id").over(Window.partitionBy("draw", "bucket", "copy"))}
+    numbered = paired.withColumns(found | {"is_piece": F.isnull("sequence_id"), "offset": F.lit(0).cast("long")})
+    return unpacked(numbered.where("is_piece"), "sequence_id", "offset")

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from clickmill.llm import jobs, token_ids
-from clickmill.llm.packing import pack_documents
+from clickmill.llm.packing import bucket_sequences, pack_documents
 from clickmill.llm.token_ids import Encoder, tokenizer_file
 from tests.helpers import frame, table
 from tests.llm.helpers import documents, prose, with_clashing_columns
@@ -78,3 +78,11 @@ def test_repeated_and_null_ids_and_no_rows(spark):
     assert pack_documents(rows.limit(0), path, 1).collect() == []
     with pytest.raises(ValueError, match="power of two"):
         pack_documents(rows, path, 1, max_length=1000)
+
+
+def test_copies_of_a_document_are_scattered_and_a_callers_columns_stay(spark):
+    pieces = spark.range(900).selectExpr("id div 3 AS doc_id", "0 AS start", "8 AS length", "'mine' AS bucket")
+    found = frame(bucket_sequences(pieces.selectExpr("*", "bucket AS slot", "bucket AS draw", "bucket AS offset")))
+    assert sorted(found.sequence_id) == list(range(900)) and set(found.offset) == {0}
+    assert (found.sort_values("sequence_id").doc_id.diff() == 0).sum() < 10
+    assert (found[["bucket", "slot", "draw"]] == "mine").all(axis=None)
