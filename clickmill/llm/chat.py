@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.arrays import bind, scan
 from clickmill.llm.rows import fields_of, or_empty
-from clickmill.operators.lookups import attach_lookup
-from clickmill.operators.ordering import with_position
+from clickmill.operators.lookups import attach_lookup, join_on_keys
+from clickmill.operators.ordering import with_position, with_running_totals
 from clickmill.session import materialized
 
 TURN_START = "<|im_start|>"
@@ -41,8 +41,10 @@ def rotate_perspectives(
     """One row per conversation, participant and part.
 
     Every speaker but ``system`` is a participant. A conversation of more than ``max_turns`` turns goes on in
-    further parts, so that no task has to hold it whole; joined in order, they give the whole dialogue. The
-    columns are ``conversation``, ``perspective``, ``part`` (from 0), and:
+    further parts, so that no task has to hold it whole. Each part is an example in its own right: it opens with the
+    latest system turn before it, and is rendered for those who speak in it. Every turn of a participant is thus
+    trained on exactly once, under its system prompt, however the conversation is cut. The columns are
+    ``conversation``, ``perspective``, ``part`` (from 0), and:
 
     - ``messages``: the turns as ``(role, name, content)``. The loss mask is ``role = 'assistant'``.
     - ``text``: the rendering. Names are URL-encoded and the bars of a turn marker inside a turn become
@@ -66,24 +68,29 @@ def rotate_perspectives(
     # Turns are numbered without their texts, and only those beyond a first part need to look their part up.
     key = ["dialogue", *_ORDER]
     numbered = with_position(rows.select(*key).distinct(), _ORDER, ["dialogue"])
-    outline = materialized(numbered.select(*key, F.floor(F.col("position") / max_turns).alias("part")))
+    outline = materialized(numbered.select(*key, "position", F.floor(F.col("position") / max_turns).alias("part")))
+    own_turns = attach_lookup(rows, outline.where(F.col("part") > 0).drop("position"), key, ["digest"])
+    prompts = rows.where(F.col("speaker") == SYSTEM).distinct()
     parts = (
-        attach_lookup(rows, outline.where(F.col("part") > 0), key, ["digest"])
+        own_turns.unionByName(join_on_keys(prompts, _prompts_in_force(outline, max_turns), key, "inner"))
         .groupBy("dialogue", F.coalesce("part", F.lit(0)).alias("part"))
         .agg(F.sort_array(F.collect_set(F.struct(*_ORDER, "content"))).alias("turns"))
     )
+    participants = F.explode(F.array_remove(F.array_distinct("turns.speaker"), SYSTEM))
     messages = F.transform("turns", lambda turn: _message(turn, F.col("perspective")))
-    return parts.join(_perspectives(outline), ["dialogue", "part"]).select(
+    return parts.withColumn("perspective", participants).select(
         F.col("dialogue.id").alias(conversation), "perspective", "part", fields_of(bind(messages, _rendered))
     )
 
 
-def _perspectives(outline: DataFrame) -> DataFrame:
-    """Every participant beside every part of their conversation, so that a long one joins part by part."""
-    participants = outline.where(F.col("speaker") != SYSTEM).select("dialogue", F.col("speaker").alias("perspective"))
-    lengths = outline.groupBy("dialogue").agg(F.max("part").alias("last_part"))
-    every_part = F.explode(F.sequence(F.lit(0), "last_part")).alias("part")
-    return participants.distinct().join(lengths, "dialogue").select("dialogue", "perspective", every_part)
+def _prompts_in_force(outline: DataFrame, max_turns: int) -> DataFrame:
+    """For each later ``part``, the latest system turn before it: the one with as many system turns up to itself."""
+    is_prompt, opens_part = F.col("speaker") == SYSTEM, (F.col("position") % max_turns == 0) & (F.col("part") > 0)
+    marks = outline.where(is_prompt | opens_part)
+    counted = with_running_totals(marks, {"prompts": is_prompt.cast("int")}, ["position"], ["dialogue"])
+    prompts = counted.where(is_prompt).select("dialogue", *_ORDER, (F.col("prompts_before") + 1).alias("prompt_no"))
+    openings = counted.where(opens_part).select("dialogue", "part", F.col("prompts_before").alias("prompt_no"))
+    return openings.join(prompts, ["dialogue", "prompt_no"]).drop("prompt_no")
 
 
 def _message(turn: Column, perspective: Column) -> Column:

@@ -5,13 +5,16 @@ WITH turns AS (
     SELECT *, row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, speaker, md5(said)) - 1 AS place
     FROM (SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS speaker, coalesce(text, '') AS said
         FROM conversations)
+), people AS (
+    SELECT DISTINCT conv_id, place // 256 AS part, speaker AS perspective FROM turns WHERE speaker <> 'system'
 ), seen AS (
-    SELECT turns.conv_id, perspective, place, place // 256 AS part, speaker = perspective AS is_own,
+    SELECT turns.conv_id, perspective, place, part, speaker = perspective AS is_own,
         regexp_replace(said, '<\|(im_start|im_end)\|>', '<_\1_>', 'g') || '<|im_end|>' AS content,
         '<|im_start|>' || CASE speaker WHEN 'system' THEN 'system' WHEN perspective THEN 'assistant'
             ELSE 'user name=' || replace(url_encode(speaker), '%20', '+') END || chr(10) || content || chr(10) AS block
-    FROM turns JOIN (SELECT DISTINCT conv_id, speaker AS perspective FROM turns WHERE speaker <> 'system') AS people
-        ON turns.conv_id IS NOT DISTINCT FROM people.conv_id
+    FROM turns JOIN people ON turns.conv_id IS NOT DISTINCT FROM people.conv_id
+    QUALIFY place // 256 = part OR place = max(place) FILTER (speaker = 'system' AND place < 256 * part)
+        OVER (PARTITION BY turns.conv_id, perspective, part)
 ), placed AS (
     SELECT *, sum(length(block)) OVER (PARTITION BY conv_id, perspective, part ORDER BY place) - 1 AS stop FROM seen
 )
