@@ -8,6 +8,7 @@ a part of the sample that the fit never saw. Predicting is one pass over whole t
 from __future__ import annotations
 
 import random
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise, product
@@ -28,7 +29,7 @@ DIMENSIONS = 16
 LONGEST_SUBWORD = 4
 MAX_LANGUAGES = 1_000
 
-# Each sampled document gives one training passage of each of these numbers of characters.
+# A sampled document is learned whole. So that short texts are too, it also gives a passage of each of these lengths.
 PASSAGE_LENGTHS = (12, 40, 120, 400)
 # One sampled document in this many is set aside for calibration.
 CALIBRATION_STRIDE = 5
@@ -112,43 +113,47 @@ def fit_language_model(
     epochs: int = 3,
     seed: int = 0,
 ) -> LanguageModel:
-    """Fit a model on passages from at most ``max_documents`` rows, shared evenly between the languages.
+    """Fit a model on the whole texts of at most ``max_documents`` rows, shared evenly between the languages.
 
+    Tasks reduce each text to the counts of its subword buckets, whose size is bounded however long it is.
     The model rejects answers whose calibrated probability is below ``min_score``. Rows without a label or a
     letter teach nothing, and a repeated text counts once. Without any other row, the model knows no language.
     The model does not depend on how the rows are partitioned.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("string").alias("label")).dropna()
-    sample = _sample_passages(rows.where(F.col("text").rlike(r"\p{L}")), max_documents, seed)
+    sample = _sample(rows.where(F.col("text").rlike(r"\p{L}")), max_documents, seed)
     languages = tuple(sorted(sample))
-    fitting, calibration = [], []
+    whole_texts, fitting, calibration = [], [], []
     for number, language in enumerate(languages):
-        for place, passages in enumerate(sample[language], 1):
+        for place, (counts, passages) in enumerate(sample[language], 1):
             (fitting if place % CALIBRATION_STRIDE else calibration).extend((passage, number) for passage in passages)
-    model = _descend(languages, fitting, epochs, np.random.default_rng(seed))
+            whole_texts += [(counts, number)] if place % CALIBRATION_STRIDE else []
+    model = _descend(languages, fitting, whole_texts, epochs, np.random.default_rng(seed))
     return replace(_calibrated(model, calibration) if calibration else model, min_score=min_score)
 
 
-def _sample_passages(rows: DataFrame, max_documents: int, seed: int) -> dict[str, list[list[str]]]:
-    """Per language, the passages of each sampled document."""
+def _sample(rows: DataFrame, max_documents: int, seed: int) -> dict[str, list[tuple[bytes, list[str]]]]:
+    """Per language, the packed subword counts and the passages of each sampled document."""
     sizes = rows.groupBy("label").agg(F.approx_count_distinct("text").alias("texts")).limit(MAX_LANGUAGES + 1).toArrow()
     if sizes.num_rows > MAX_LANGUAGES:
         raise ValueError(f"the label column holds more than {MAX_LANGUAGES} languages")
 
     def cut(texts: pa.Array) -> pa.Array:
-        return pa.array([_passages(text, seed) for text in texts.to_pylist()], pa.list_(pa.string()))
+        counts = pa.array([_packed(*bag) for bag in _bags(texts)], pa.binary())
+        passages = pa.array([_passages(text, seed) for text in texts.to_pylist()], pa.list_(pa.string()))
+        return pa.StructArray.from_arrays([counts, passages], ["counts", "passages"])
 
     draw = F.xxhash64(F.lit(seed), "text") / 2.0**64 + 0.5
     drawn = (
         rows.join(F.broadcast(rows.sparkSession.createDataFrame(sizes)), "label")
         .withColumn("place", draw * F.col("texts"))
         .where(F.col("place") <= max_documents / max(sizes.num_rows, 1))
-        .select("place", "label", per_text(cut, "array<string>", F.col("text")).alias("passages"))
+        .select("place", "label", per_text(cut, "counts binary, passages array<string>", F.col("text")))
         .distinct()
     )
     sample = {}
-    for _, language, passages in drawn.orderBy("place", "label").limit(max_documents).collect():
-        sample.setdefault(language, []).append(passages)
+    for _, language, reduced in drawn.orderBy("place", "label").limit(max_documents).collect():
+        sample.setdefault(language, []).append(reduced)
     return sample
 
 
@@ -183,23 +188,34 @@ def _subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(spellers), np.concatenate(buckets)
 
 
-def _bags(passages: Sequence[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per passage, its distinct buckets and the share of its subwords in each."""
-    words = Words.of(pa.array(passages, pa.string()))
+def _bags(texts: pa.Array) -> list[np.ndarray]:
+    """Per text, a row of its distinct buckets and a row of how many of its subwords fall into each."""
+    words = Words.of(texts)
     spellers, buckets = _subwords(words.vocabulary)
     lengths = np.bincount(spellers, minlength=len(words.vocabulary))
     per_word = numpy_lists(pa.ListArray.from_arrays(bounds_of(lengths), buckets[np.argsort(spellers, kind="stable")]))
     bags = []
     for start, stop in pairwise(words.bounds):
         found = np.concatenate([buckets[:0], *(per_word[code] for code in words.codes[start:stop])])
-        distinct, counts = np.unique(found, return_counts=True)
-        bags.append((distinct, (counts / max(len(found), 1)).astype(np.float32)))
+        bags.append(np.array(np.unique(found, return_counts=True), np.int32))
     return bags
 
 
+def _packed(buckets: np.ndarray, counts: np.ndarray) -> bytes:
+    """A bag in about two bytes per bucket: the gaps between buckets and the counts, with like bytes together."""
+    numbers = np.append(np.diff(buckets, prepend=0), counts).astype("<u4")
+    return zlib.compress(numbers.view("u1").reshape(-1, 4).tobytes("F"), 1)
+
+
+def _unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    gaps, counts = np.frombuffer(zlib.decompress(packed), "u1").reshape(4, -1).T.copy().view("<u4").reshape(2, -1)
+    return np.cumsum(gaps, dtype=np.int64), counts
+
+
 def _descend(
     languages: tuple[str, ...],
-    examples: Sequence[tuple[str, int]],
+    passages: Sequence[tuple[str, int]],
+    whole_texts: Sequence[tuple[bytes, int]],
     epochs: int,
     chance: np.random.Generator,
     first_rate: float = 0.5,
@@ -209,12 +225,13 @@ def _descend(
     embeddings = np.zeros((BUCKETS, DIMENSIONS), np.float32)
     weights = chance.normal(0, 1, (DIMENSIONS, len(languages))).astype(np.float32)
     is_known = np.zeros(BUCKETS, bool)
-    bags = _bags([passage for passage, _ in examples])
+    bags, examples = _bags(pa.array([passage for passage, _ in passages], pa.string())), [*passages, *whole_texts]
     passes = max(epochs, min_steps // len(examples)) if examples else 1
     order = np.concatenate([chance.permutation(len(examples)) for _ in range(passes)])
     for step, example in enumerate(order):
-        (buckets, shares), language = bags[example], examples[example][1]
-        rows = embeddings[buckets]
+        content, language = examples[example]
+        buckets, counts = bags[example] if example < len(bags) else _unpacked(content)
+        shares, rows = (counts / max(counts.sum(), 1)).astype(np.float32), embeddings.take(buckets, axis=0)
         mean = shares @ rows
         error = _softmax(mean @ weights)
         trust = (1 - FOREIGN_SHARE) * error[language] / _label_chance(error[language], len(languages))
