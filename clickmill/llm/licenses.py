@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from clickmill.functions.arrays import constant_array
 from clickmill.llm.batches import per_text
-from clickmill.llm.license_terms import TERMS, evaluate, terms_of, to_postfix
+from clickmill.llm.license_terms import PRECEDENCE, TERMS, evaluate, terms_of, to_postfix
 from clickmill.llm.rows import with_fields
 
 # Wordings of common license notices, and the label that each stands for.
@@ -50,11 +50,12 @@ NOTICES = {
 TAG = "spdx license identifier"
 
 # How sure each kind of finding makes it that a text states its license.
-_CERTAINTY = {"tag": 1.0, "notice": 0.9, "broken tag": 0.5}
+_CERTAINTY = {"tag": 1.0, "notice": 0.9, "unknown tag": 0.6, "broken tag": 0.5}
 
 _FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 _WORD = re.compile(rb"[^ ]+")
-_TOKEN = re.compile(rb"[ \t:]*([()]|[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?\+?)")
+_COLON = re.compile(rb"[\"']?[ \t]*:[ \t]*[\"']?")
+_TOKEN = re.compile(rb"[ \t]*([()]|[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?\+?)")
 _FINDING = "kind: string, phrase: string, word: long, labels: array<string>, terms: string, certainty: double"
 _RESULT = f"n_words long, findings array<struct<{_FINDING}>>"
 
@@ -67,7 +68,8 @@ def scan_licenses(documents: DataFrame, text: str = "text", notices: Mapping[str
 
     - ``n_words``.
     - ``findings``: every notice and tag in text order, overlapping ones too, each with the number of its
-      first word, its labels and its terms. A tag whose expression is malformed has ``unknown`` terms.
+      first word, its labels and its terms. A tag needs its colon. One whose expression is malformed, or names
+      no known license, has ``unknown`` terms and is less certain.
     - ``labels``: the findings' distinct labels, sorted.
     - ``terms``: the most restrictive terms found, as they all apply; null without a finding.
     - ``score``: the certainty of the surest finding; 0 without one.
@@ -114,7 +116,10 @@ def _scanned(content: bytes, automaton: ahocorasick.Automaton) -> dict[str, Any]
         place = end
         if label is None:
             word_ends = word_ends or [word.end() for word in _WORD.finditer(folded)]
-            kind, labels, terms = _read_tag(content, word_ends[words_passed - 1])
+            colon = _COLON.match(content, word_ends[words_passed - 1])
+            if colon is None:
+                continue
+            kind, labels, terms = _read_tag(content, colon.end())
         else:
             kind, labels, terms = "notice", [label], terms_of(label)
         findings.append((kind, phrase, words_passed - length, labels, terms, _CERTAINTY[kind]))
@@ -123,12 +128,17 @@ def _scanned(content: bytes, automaton: ahocorasick.Automaton) -> dict[str, Any]
 
 def _read_tag(content: bytes, start: int) -> tuple[str, list[str], str]:
     try:
-        return "tag", *evaluate(to_postfix(_tokens(content, start)))
+        labels, terms = evaluate(to_postfix(_tokens(content, start)))
     except ValueError:
         return "broken tag", [], "unknown"
+    return "tag" if any(terms_of(label) != "unknown" for label in labels) else "unknown tag", labels, terms
 
 
 def _tokens(content: bytes, start: int) -> Iterator[str]:
+    """The tokens of an expression. A lower-case conjunction before a plain word that is no license starts prose."""
     while token := _TOKEN.match(content, start):
+        if token[1].decode() in PRECEDENCE and (following := _TOKEN.match(content, token.end())):
+            if following[1].isalpha() and terms_of(following[1].decode().lower()) == "unknown":
+                return
         yield token[1].decode().lower()
         start = token.end()
