@@ -1,14 +1,17 @@
 """Find the main text of web pages by tag-path ratios, after Wu et al., "Web news extraction via path ratios".
 
 Blocks of text that sit on the same root-to-leaf tag path play the same part in a page. So text length and
-punctuation are summed per path, smoothed over the paths of one container, and fused into a score. The paths
-that come close to the best score hold the article. Pages are independent, so nothing is shuffled.
+punctuation are summed per path, smoothed over the paths of one container and of neighbouring ones, and fused with
+what the path's names suggest into a score. The paths that come close to the best score hold the article. Pages are
+independent, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from string import digits
@@ -22,7 +25,7 @@ from clickmill.llm.rows import with_fields
 
 # HTML elements by the part they play in a layout.
 _CONTAINERS = frozenset("article center div form main section td".split())
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = (_CONTAINERS | _FURNITURE_TAGS | _HEADINGS).union(
     "address blockquote caption dd details dl dt fieldset figcaption figure header hgroup".split(),
@@ -45,18 +48,21 @@ _ENDED_BY = {
 # Words in an element's names that mark adverts, the other furniture around an article, and the article.
 _ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement adverts sponsored".split())
 _FURNITURE_WORDS = _ADVERT_WORDS.union(
-    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
-    copyright dialog discussion foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo related replies reply share sharing side sidebar signup social sponsor subscribe toolbar
-    topbar widget""".split()
+    """breadcrumb breadcrumbs comment comments contentinfo footer masthead nav navbar newsletter pager pagination popup
+    promo replies sidebar signup subscribe toolbar topbar""".split()
+)
+# These also name furniture, but can just as well be what a chapter is about.
+_DOUBTFUL_WORDS = frozenset(
+    """alert banner complementary consent cookie cookies copyright dialog discussion foot gdpr menu modal navigation
+    notice related reply share sharing side social sponsor widget""".split()
 )
 _HEADER_WORDS = frozenset("head header".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
-# Headings that can only announce what readers wrote. A bare "Comments" may well be a chapter.
+# Headings that announce what readers wrote. A bare "Comments" is a chapter instead if another chapter follows it.
 _COMMENTS_HEADING = re.compile(
-    r"\d+ (?:comments?|repl(?:y|ies))|comments \(\d+\)|(?:readers?'?|user) comments|leave a (?:comment|reply)",
+    r"\d+ (?:comments?|repl(?:y|ies))|comments \(\d+\)|(?:readers?'? |user )?comments|leave a (?:comment|reply)",
     re.IGNORECASE,
 )
 # Classes such as "has-sidebar" and "tag-social" speak of something other than the element itself.
@@ -68,6 +74,9 @@ _PUNCTUATION = ".,;:!?。，、！？"
 MAX_LINK_SHARE = 2 / 3
 # A container's score is multiplied by this for each sign of the article: <main>, <article> and the headline.
 MARKUP_BONUS = 5
+# What is left of a path's score under a doubtful name, and under one that is only the anchor of a chapter.
+DOUBTED = 0.05
+ANCHORED = 0.8
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", threshold: float = 0.5) -> DataFrame:
@@ -96,6 +105,7 @@ class _Amounts:
     length: int = 0
     linked: int = 0
     punctuation: int = 0
+    headings: int = 0
     headlines: int = 0
     article_headlines: int = 0
 
@@ -104,43 +114,65 @@ class _Amounts:
         self.length += other.length
         self.linked += other.linked
         self.punctuation += other.punctuation
+        self.headings += other.headings
         self.headlines += other.headlines
         self.article_headlines += other.article_headlines
 
 
+@dataclass(eq=False)
+class _Comments:
+    """What follows a ``heading`` that announces comments, up to the end of the element at ``depth`` around it."""
+
+    heading: str
+    depth: int
+    is_sure: bool
+    is_chapter: bool = False
+
+
 @dataclass(eq=False)
 class _Path:
-    """A tag path: how many elements lie on it, the text directly on it, and all text on or below it."""
+    """A tag path: how many elements lie on it, the text directly on it, and all text on or below it.
+
+    ``trust`` is the share of its score that its own tag and names leave it, from 0 to 1.
+    """
 
     tag: str
     parent: _Path | None = None
     in_main: bool = False
     in_article: bool = False
-    is_furniture: bool = False
+    trust: float = 1.0
+    has_doubtful_id: bool = False
+    comments: _Comments | None = None
     elements: int = 0
     own: _Amounts = field(default_factory=_Amounts)
     below: _Amounts = field(default_factory=_Amounts)
 
-    def takes_for_furniture(self, tag: str, words: set[str]) -> bool:
-        """Whether a child element with these words in its names is furniture."""
-        is_header = tag == "header" or bool(words & _HEADER_WORDS)
-        return (
+    def trust_in(self, tag: str, words: set[str], id_words: set[str]) -> float:
+        """The trust of a child element with these words in its names and in its id."""
+        every_word = words | id_words
+        is_header = tag == "header" or bool(every_word & _HEADER_WORDS)
+        is_furniture = (
             tag in _FURNITURE_TAGS
-            or bool(words & _FURNITURE_WORDS)
-            or (is_header and not (self.in_main or self.in_article or words & _ARTICLE_WORDS))
+            or bool(every_word & _FURNITURE_WORDS)
+            or (is_header and not (self.in_main or self.in_article or every_word & _ARTICLE_WORDS))
             or (tag == "article" and self.in_article)
         )
+        return 0.0 if is_furniture else DOUBTED if tag == "form" or words & _DOUBTFUL_WORDS else 1.0
 
 
-def _name_words(tag: str, attributes: dict[str, str | None]) -> set[str]:
-    """The words in all that an element is called, without the numbers at their ends."""
+def _name_words(tag: str, attributes: dict[str, str | None]) -> tuple[set[str], set[str]]:
+    """The words in all that an element is called, and apart from them those in its id."""
     # A heading's id repeats its words, and so may the label of an article. Neither says anything about the layout.
-    naming = ("class", "role", "itemprop") if tag in _HEADINGS else ("class", "role", "itemprop", "id")
-    names = [value for name, value in attributes.items() if value and name in naming]
+    names = [value for name, value in attributes.items() if value and name in ("class", "role", "itemprop")]
     if (label := attributes.get("aria-label")) and label.isalpha():
         names.append(label)
     if "-" in tag:
         names.append(tag)
+    return _words_in(names), _words_in([] if tag in _HEADINGS else [attributes.get("id") or ""])
+
+
+def _words_in(names: list[str]) -> set[str]:
+    """Lower-cased, and without the numbers at their ends."""
     return {word.lower().rstrip(digits) for name in names for word in _NAME_WORD.findall(_ASIDE_REMARK.sub("", name))}
 
 
@@ -156,8 +188,7 @@ class _PageReader(HTMLParser):
         self._open_tags = Counter()
         self._pieces: list[str] = []
         self._linked = 0
-        # After a heading that announces comments: the depth of the element around it, whose rest is furniture.
-        self._comments_depth = 0
+        self._comments: _Comments | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _NO_STEP:
@@ -168,17 +199,17 @@ class _PageReader(HTMLParser):
             self.handle_endtag(self._open[-1][1].tag)
         _, path, is_hidden = self._open[-1]
         attributes = dict(attrs)
-        words = _name_words(tag, attributes)
+        words, id_words = _name_words(tag, attributes)
         is_hidden |= tag in _UNSHOWN or "hidden" in attributes
         is_hidden |= bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-        if tag in _BLOCKS or ("-" in tag and path.takes_for_furniture(tag, words)):
+        if tag in _BLOCKS or ("-" in tag and path.trust_in(tag, words, id_words) < 1):
             self.end_block()
             # Only their place tells containers without a class apart, so each gets a path of its own.
             name = attributes.get("class") or (len(self.paths) if tag in _CONTAINERS and tag != "section" else None)
-            is_furniture = self._comments_depth > 0 or path.takes_for_furniture(tag, words)
+            doubts = path.trust_in(tag, words, id_words), bool(id_words & _DOUBTFUL_WORDS), self._comments
             is_main = "main" in (tag, attributes.get("role"))
-            path = self._step(path, tag, name or attributes.get("id"), is_main, is_furniture)
-        elif words & _ADVERT_WORDS:
+            path = self._step(path, tag, name or attributes.get("id"), is_main, *doubts)
+        elif (words | id_words) & _ADVERT_WORDS:
             is_hidden = True
         elif tag == "a" and "href" not in attributes:
             return
@@ -193,8 +224,8 @@ class _PageReader(HTMLParser):
                 self.end_block()
             closed = self._open.pop()[0]
             self._open_tags[closed] -= 1
-            if len(self._open) < self._comments_depth:
-                self._comments_depth = 0
+            if self._comments and len(self._open) < self._comments.depth:
+                self._comments = None
             if closed == tag:
                 return
 
@@ -210,25 +241,34 @@ class _PageReader(HTMLParser):
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             path = self._open[-1][1]
-            is_headline = path.tag == "h1"
-            if path.tag in _HEADINGS and not is_headline and _COMMENTS_HEADING.fullmatch(text):
-                # As a link or right under a title, it only counts the comments, and the article is still to come.
-                follows_prose = self.blocks and self.blocks[-1][0].tag not in _HEADINGS
-                if follows_prose and not (self._linked or self._comments_depth):
-                    self._comments_depth = [entry[1] for entry in self._open].index(path)
-            else:
-                linked = 0 if path.tag in _HEADINGS else min(self._linked, len(text))
+            is_heading, is_headline = path.tag in _HEADINGS, path.tag == "h1"
+            if path := self._heading_path(path, text) if is_heading and not is_headline else path:
+                linked = 0 if is_heading else min(self._linked, len(text))
                 punctuation = sum(map(text.count, _PUNCTUATION))
-                path.own.add(_Amounts(1, len(text), linked, punctuation, is_headline, is_headline and path.in_article))
+                titles = is_heading, is_headline, is_headline and path.in_article
+                path.own.add(_Amounts(1, len(text), linked, punctuation, *titles))
                 self.blocks.append((path, text))
         self._pieces, self._linked = [], 0
 
-    def _step(self, parent: _Path, tag: str, name: str | int | None, is_main: bool, is_furniture: bool) -> _Path:
+    def _heading_path(self, path: _Path, text: str) -> _Path | None:
+        """Note where comments begin and end. Returns the path of the heading's own text, if that can be content."""
+        comments, is_bare = self._comments, text.lower() == "comments"
+        if not _COMMENTS_HEADING.fullmatch(text):
+            if comments and not comments.is_sure and path.tag <= comments.heading and path.parent.comments is None:
+                comments.is_chapter, self._comments = True, None
+            return path
+        # As a link or right under a title, it only counts the comments, and the article is still to come.
+        if comments or self._linked or not self.blocks or self.blocks[-1][0].tag in _HEADINGS:
+            return None
+        self._comments = _Comments(path.tag, [entry[1] for entry in self._open].index(path), not is_bare)
+        return self._step(path.parent, path.tag, None, False, path.trust, False, self._comments)
+
+    def _step(self, parent: _Path, tag: str, name: str | int | None, is_main: bool, *doubts: object) -> _Path:
         """Count an element on its path. Furniture never shares one with content, however alike they are called."""
-        step = (parent, tag, name, is_main, is_furniture)
+        step = (parent, tag, name, is_main, *doubts)
         if step not in self.paths:
             in_main, in_article = parent.in_main or is_main, parent.in_article or tag == "article"
-            self.paths[step] = _Path(tag, parent, in_main, in_article, is_furniture)
+            self.paths[step] = _Path(tag, parent, in_main, in_article, *doubts)
         self.paths[step].elements += 1
         return self.paths[step]
 
@@ -238,39 +278,54 @@ def _main_text(source: str, threshold: float) -> str:
     reader.feed(re.sub(r"&#\d{100,};?", "�", source))
     reader.close()
     reader.end_block()
-    scores = _path_scores(_outside_furniture(list(reader.paths.values())))
-    least = threshold * max(scores.values(), default=0)
+    paths = list(reader.paths.values())
+    trust = _overall_trust(paths)
+    scores = _path_scores(paths, trust)
+    least = threshold * max((score for path, score in scores.items() if trust[path] > DOUBTED), default=math.inf)
     return "\n".join(text for path, text in reader.blocks if scores.get(path, -1) >= least)
 
 
-def _outside_furniture(paths: list[_Path]) -> list[_Path]:
-    """The paths that pass through no furniture.
+def _overall_trust(paths: list[_Path]) -> dict[_Path, float]:
+    """The product of the trust along each path, where any is left.
 
-    Whatever it is called, a frame is none: it holds a headline and most of the text, or is a plain container
-    around the article with the page's only headline.
+    Whatever it is called, a frame is trusted: it holds a headline and most of the text, or is a plain container
+    around the article with the page's only headline. Where no heading is trusted, any heading makes a frame of a
+    doubted element, such as a form around the whole page.
     """
     for path in reversed(paths):
         path.below.add(path.own)
         if path.parent:
             path.parent.below.add(path.below)
     root, *others = paths
-    kept = {root: None}
-    for path in others:
-        holds_article = path.below.article_headlines == root.below.headlines == 1 and not path.in_article
-        is_frame = path.below.headlines and path.below.length > root.below.length / 2
-        is_frame = is_frame or (holds_article and path.tag not in _FURNITURE_TAGS)
-        if path.parent in kept and (is_frame or not path.is_furniture):
-            kept[path] = None
-    return list(kept)
 
-
-def _path_scores(paths: list[_Path]) -> dict[_Path, float]:
-    """Score every path that holds prose.
+    def own_trust(path: _Path, lacks_title: bool) -> float:
+        holds_article = path.below.article_headlines == root.below.headlines == 1 and not path.in_article
+        is_titled = path.below.headlines or (lacks_title and path.trust and path.below.headings)
+        is_frame = is_titled and path.below.length > root.below.length / 2
+        if is_frame or (holds_article and path.tag not in _FURNITURE_TAGS):
+            return 1.0
+        if path.comments and not path.comments.is_chapter:
+            return 0.0
+        is_chapter = path.tag == "section" or (path.in_article and path.below.headings)
+        return min(path.trust, ANCHORED if is_chapter else DOUBTED) if path.has_doubtful_id else path.trust
+
+    for lacks_title in (False, True):
+        trust = {root: 1.0}
+        for path in others:
+            if overall := trust.get(path.parent, 0) * own_trust(path, lacks_title):
+                trust[path] = overall
+        if any(path.own.headings and overall > DOUBTED for path, overall in trust.items()):
+            break
+    return trust
+
+
+def _path_scores(paths: list[_Path], trust: dict[_Path, float]) -> dict[_Path, float]:
+    """Score every path that has some trust and holds prose.
 
     Smoothing pools the amounts of all paths in one container, and lets an inner container share the score of
     the one around it. That is how short headings, list items and cells stay with their paragraphs.
     """
-    root, *others = paths
+    root, *others = trust
     container = {root: root}
     for path in others:
         around = container[path.parent]
@@ -278,9 +333,9 @@ def _path_scores(paths: list[_Path]) -> dict[_Path, float]:
         # Away from the headline, list items that hold whole paragraphs are texts of their own, as comments are.
         is_container |= path.tag == "li" and not (path.own.blocks or around is root or around.below.headlines)
         stands_alone = path.tag in ("article", "main") or (is_container and not path.in_article)
-        container[path] = path if stands_alone else around
+        container[path] = path if stands_alone or trust[path] <= DOUBTED < trust[around] else around
 
-    prose = [path for path in paths if path.own.blocks and path.own.linked <= MAX_LINK_SHARE * path.own.length]
+    prose = [path for path in trust if path.own.blocks and path.own.linked <= MAX_LINK_SHARE * path.own.length]
     pooled = {path: _Amounts() for path in container.values()}
     for path in prose:
         pooled[container[path]].add(path.own)
@@ -291,9 +346,30 @@ def _path_scores(paths: list[_Path]) -> dict[_Path, float]:
         is_titled = bool(amounts.headlines or (around is not root and pooled[around].headlines))
         scores[path] = _fused(amounts, path.elements) * MARKUP_BONUS ** (path.in_main + path.in_article + is_titled)
         if around is not root:
-            best_inside[around] = max(best_inside[around], scores[path])
+            best_inside[around] = max(best_inside[around], scores[path] * trust[path])
             scores[path] = max(scores[path], scores[around])
-    return {path: max(scores[container[path]], best_inside[container[path]] * (path.tag == "h1")) for path in prose}
+    continued = list(_continuations(paths, pooled.keys() & {path for path in trust if trust[path] > DOUBTED}))
+    backwards = [(later, earlier, likeness) for earlier, later, likeness in reversed(continued)]
+    for source, target, likeness in continued + backwards:
+        scores[target] = max(scores[target], scores[source] * likeness)
+    return {
+        path: trust[path] * max(scores[container[path]], best_inside[container[path]] * (path.tag == "h1"))
+        for path in prose
+    }
+
+
+def _continuations(paths: list[_Path], containers: set[_Path]) -> Iterator[tuple[_Path, _Path, float]]:
+    """Sibling containers of paragraphs that only furniture or a picture parts, and how alike their paragraphs are."""
+    ratios = {path.parent: _fused(path.own, path.elements) for path in paths if path.tag == "p" and path.own.blocks}
+    latest: dict[_Path | None, tuple[_Path | None, bool]] = {}
+    for path in paths:
+        earlier, is_parted = latest.get(path.parent, (None, False))
+        if path in containers and ratios.get(path):
+            if earlier and is_parted and earlier.tag == path.tag:
+                yield earlier, path, min(ratios[earlier], ratios[path]) / max(ratios[earlier], ratios[path])
+            latest[path.parent] = path, False
+        else:
+            latest[path.parent] = earlier if path.trust < 1 or not path.below.length else None, True
 
 
 def _fused(amounts: _Amounts, elements: int) -> float:

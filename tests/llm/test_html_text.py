@@ -1,6 +1,7 @@
 """All pages written here are made up for the tests."""
 
 import html
+import random
 import re
 
 import pytest
@@ -49,6 +50,15 @@ LAYOUTS = {
     "frame named after its sidebar": f"<div class=sidebar-right><article>{BODY}</article></div>"
     f"<div class=comments><p>{CHATTER * 9}</div>",
     "bare": BODY,
+    "chapters with furniture words as anchors": f"<article><h1>A new harbour</h1><section id=discussion><p>{FIRST}"
+    "</section><div id=side-effects><h2>Later</h2><ul><li>salt<li>wool</ul></div>"
+    f"<section id=related-work><p>{SECOND}<p>Yes.</section><div id=share>{CHATTER}</div></article>",
+    "form around a lesser title": f"<header><h1>The Post</h1></header><form>{BODY.replace('h1', 'h2')}</form>"
+    "<div>Printed in town, 1901.</div>",
+    "parted by an advert": "<div class=lead>"
+    + BODY.replace(f"<p>{SECOND}", f"</div><div class=ad>Buy salt, now!</div><div class=rest><p>{SECOND}")
+    + "</div><div class=ad>Buy wool!</div><div class=end><p>Printed in town</div>",
+    "comments under a bare heading": f"<div>{BODY}<h3>Comments</h3><p>{CHATTER}<div><h3>bo</h3><p>No.</div></div>",
 }
 
 
@@ -65,6 +75,26 @@ def test_only_the_article_is_kept(spark, layout):
     assert texts_of(spark, [f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}</body></html>"]) == [ARTICLE]
 
 
+def test_a_chapter_may_be_called_comments(spark):
+    source = f"<article><h1>Code</h1><p>{FIRST}<h2>Comments</h2><p>{SECOND}<h2>Strings</h2><p>Yes.</article>"
+    assert texts_of(spark, [source]) == [f"Code\n{FIRST}\nComments\n{SECOND}\nStrings\nYes."]
+
+
+def test_without_telling_markup_plain_ratios_decide(spark):
+    chance = random.Random(0)
+
+    def paragraph():
+        return " ".join(chance.choices(["salt", "wool,", "tide."], [9, chance.random(), 1], k=chance.randint(1, 60)))
+
+    def fused(box):
+        return (sum(map(len, box)) * (1 + len(re.findall("[,.]", "".join(box))))) ** 0.5
+
+    pages = [[[paragraph() for _ in range(chance.randint(1, 5))] for _ in range(6)] for _ in range(50)]
+    sources = ["".join(f"<div class=c{at}><p>{'<p>'.join(box)}</div>" for at, box in enumerate(page)) for page in pages]
+    kept = [[text for box in page if fused(box) >= max(map(fused, page)) / 2 for text in box] for page in pages]
+    assert texts_of(spark, sources) == list(map("\n".join, kept))
+
+
 def test_references_white_space_and_inline_markup(spark):
     source = "<p> a&amp;b &lt;i&gt;\n\t&#x1F600; un<b>broken</b> <!-- no --><a href=x>link</a> here.<br>next</p>"
     assert texts_of(spark, [source]) == ["a&b <i> 😀 unbroken link here.\nnext"]
@@ -75,6 +105,7 @@ def test_odd_pages(spark):
         (None, ""),
         ("", ""),
         (f"<nav>{LINKS}</nav><footer>{CHATTER}</footer>", ""),
+        (f"<div class=notice>{CHATTER}</div><form><p>{CHATTER}</form>", ""),
         ("just text", "just text"),
         ("</div></p><![odd[ x ]]><p><b>open<p>ends", "open\nends"),
         ("<p>&#" + "9" * 5000 + ";</p>", "�"),
