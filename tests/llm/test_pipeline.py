@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from clickmill.session import materialized, shared_folder
 from tests.helpers import frame, table
-from tests.llm.helpers import documents, edited, with_clashing_columns
+from tests.llm.helpers import documents, edited, prose, with_clashing_columns
 
 
 def staged(spark, docs):
@@ -45,6 +45,14 @@ def test_every_stage_takes_effect(spark, tiny_dir):
     assert Counter(sequences.doc_id[sequences.start == 0]) == Counter(mixed.doc_id)
 
 
+def test_a_very_long_text_passes_every_stage_whole(spark):
+    # The password is made up for the test.
+    long = prose(0, 100_000)
+    *_, mixed, sequences = staged(spark, documents(spark, [f"{long} password=madeup1"] * 2)).values()
+    assert mixed.text.item().startswith(long) and "madeup1" not in mixed.text.item()
+    assert sequences.length.sum() == sequences.doc_tokens.max() > 100_000
+
+
 def scratch_tables(spark):
     return set(Path(shared_folder(spark)).glob("clickmill-scratch-*/*"))
 
