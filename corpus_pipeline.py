@@ -1,7 +1,8 @@
 """From raw documents to training sequences: ``python corpus_pipeline.py DATA_DIR OUT_DIR``.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last
-return the columns that they were given, whatever those are called, and no rows give no rows.
+return the columns that they were given, whatever those are called, and no rows give no rows. Every stage reads
+a text whole, however long it is.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from the labelled documents, and drop the documents that the model rejects.
 
     Null texts and texts without a letter always go. Where there is no label to learn from, only they do.
+    A tie between languages is too unsure to stay, and repeated rows share one fate.
     """
     model = fit_language_model(docs.where(~is_held_out()))
     if not model.languages:
@@ -46,12 +48,18 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until the sources, null among them, weigh 5, 2, 1, 5, ... in as many words."""
+    """Drop and repeat documents until the sources, null among them, weigh 5, 2, 1, 5, ... in as many words.
+
+    Of two sums equally near a target the smaller wins, and a hash of the id chooses among documents of one length.
+    """
     return mix_sources(docs, repeating_weights(docs))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row, repeats too, into sequences of token ids, each with a checksum of its ids."""
+    """Cut every row, repeats too, into sequences of token ids, each with a checksum of its ids.
+
+    Sequences of equal length come in a seeded random order, with the copies of a document apart.
+    """
     return pack_documents(docs, tokenizer_file(TOKENIZER), END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
