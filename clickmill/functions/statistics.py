@@ -20,6 +20,8 @@ NEGLIGIBLE_SKEW = 1e-7
 # 2^14 registers: a standard error of 0.8% in at most 16 KB per key.
 SKETCH_BITS = 14
 
+_EXACT = "decimal(28, 0)"
+
 
 def over(aggregate: Column, window: WindowSpec | None) -> Column:
     return aggregate if window is None else aggregate.over(window)
@@ -83,6 +85,14 @@ def scaled_rate(positives: Column, clicks: Column, divisor: float = math.log(FUL
     return F.try_divide(positives, clicks) * F.least(F.lit(1.0), F.log(clicks) / divisor)
 
 
+def variance_from_sums(n: Column, total: Column, squares: Column) -> Column:
+    """The sample variance from exact sums. They are centred before they are rounded, so no digits cancel."""
+    centre = F.rint(F.try_divide(total.cast("double"), n)).cast("long")
+    excess = total - centre.cast(_EXACT) * n
+    spread = (squares - centre * (total + excess)).cast("double") - F.try_divide(excess.cast("double") ** 2, n)
+    return F.when(n > 1, spread / (n - 1))
+
+
 def _is_constant(value: Column) -> Column:
     """Merging partial moments leaves rounding noise even for equal values. A window never merges."""
     return F.min(value) == F.max(value)
@@ -100,3 +110,18 @@ STATISTICS: dict[str, Statistic] = {
 }
 # Over a window these would copy their large state into every row, so they are better looked up.
 BULKY_STATISTICS = ("approx_nunique",)
+
+# Sums that add up across groups. All but the first are meant for whole numbers of at most 32 bits.
+MOMENTS: dict[str, Callable[[Column], Column]] = {
+    "n": F.count,
+    "total": lambda value: F.sum(value.cast("double")),
+    "exact_total": lambda value: F.sum(value.cast(_EXACT)),
+    "exact_squares": lambda value: F.sum((value.cast("long") * value).cast(_EXACT)),
+}
+# The statistics that follow from some of those, and how.
+FROM_MOMENTS: dict[str, tuple[tuple[str, ...], Callable[..., Column]]] = {
+    "count": (("n",), lambda n: n),
+    "mean": (("total", "n"), F.try_divide),
+    "confrate": (("total", "n"), scaled_rate),
+    "var": (("n", "exact_total", "exact_squares"), variance_from_sums),
+}

@@ -3,26 +3,30 @@
 However many features there are, the rows are shuffled once:
 
 * Most key sets contain one busy column, the *shuffle key* (``ip``). Rows are partitioned by it once,
-  and every such feature is a window over that partitioning.
+  and every such feature is a window over that partitioning. Key sets that contain one another share a sort.
+* A distinct count marks one row of each pair of group and value, and counts the marks.
 * A value of the shuffle key that holds too many rows for one task is cut into slices of time. What a
   slice cannot see (its groups' totals, the clicks before and after it, the next click's time) is
-  pre-aggregated and travels into the slice as extra *carrier* rows in the same shuffle. The windows
-  pick the values up and the carriers are dropped. This needs neither a join nor a broadcast.
-* Key sets without the shuffle key (app, channel, ...) have few and huge groups. They are aggregated
-  map-side, all in one pass, and attached as lookups. Only one that is too large to broadcast adds a shuffle.
+  rolled up from partial counts and moments, and travels into the slice as extra *carrier* rows in the same
+  shuffle. The windows pick the values up and the carriers are dropped. This needs neither a join nor a broadcast.
+* Key sets without the shuffle key (app, channel, ...) have few and huge groups. They are rolled up
+  too, and attached as lookups. Only one that is too large to broadcast adds a shuffle.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickmill.functions.statistics import BULKY_STATISTICS, STATISTICS, Statistic
+from clickmill.operators import rollups
 from clickmill.operators.lookups import Lookup
+from clickmill.operators.rollups import KEY_SET
 from clickmill.operators.slicing import SLICE, Slices, slice_groups, task_count
 from clickmill.session import map_concurrently, materialized_with_count, run_together
 
@@ -33,8 +37,10 @@ NO_NEXT_CLICK = 3_000_000_000
 
 SEQUENCE_STATISTICS = ("cumcount", "futurecount", "nextclick", "nextclick_filled")
 
-_CARRIER = "_carrier"
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
+_stacked = partial(DataFrame.unionByName, allowMissingColumns=True)
+
+Keys = tuple[str, ...]
 
 
 @dataclass(frozen=True)
@@ -80,6 +86,16 @@ class Feature:
         """This feature without its spelling: features with equal definitions have equal values."""
         return replace(self, keys=self.key_set, column=None if self.is_sequence else self.column, alias=None)
 
+    @property
+    def pair_set(self) -> Keys | None:
+        """For a distinct count, the finer key set whose groups it counts."""
+        counts_pairs = self.statistic == "nunique" and self.column not in (None, *self.keys)
+        return tuple(sorted((*self.keys, self.column))) if counts_pairs else None
+
+    def rolls_up(self, types: Mapping[str, str]) -> bool:
+        """Whether it follows from partial results for parts of its group, given the ``types`` of the columns."""
+        return self.is_sequence or rollups.rolls_up(self.statistic, types.get(self.column, "int"))
+
     def value(self) -> Column:
         return F.col(self.column) if self.column else F.lit(1)
 
@@ -147,28 +163,28 @@ def by_key_set(features: Iterable[Feature]) -> dict[tuple[str, ...], list[Featur
 
 
 def _lookups(
-    rows: DataFrame, learn_from: DataFrame, groups: Mapping[tuple[str, ...], Sequence[Feature]], n_learned: int
+    rows: DataFrame, learn_from: DataFrame, groups: Mapping[Keys, Sequence[Feature]], n_learned: int
 ) -> list[Lookup]:
-    """A lookup for ``rows`` per key set, all from one pass over the ``n_learned`` rows of ``learn_from``."""
+    """Lookups for ``rows`` that hold all features, from one query over the ``n_learned`` rows of ``learn_from``."""
     if len(groups) < 2:
         return [Lookup.prepare(rows, group_table(learn_from, group), keys, n_learned) for keys, group in groups.items()]
-    # Unlike grouping sets, this hides each value from the other key sets, so a distinct count is paid for only once.
-    number, numbered = F.col("_key_set"), list(enumerate(groups.items()))
-    blanked = (
-        F.when(number.isin([at for at, (keys, _) in numbered if key in keys]), F.col(key)).alias(key)
-        for key in sorted(set().union(*groups))
-    )
-    values = (
-        feature.aggregate(F.when(number == at, feature.value())).alias(feature.name)
-        for at, (_, group) in numbered
-        for feature in group
-    )
-    copies = learn_from.withColumn("_key_set", F.explode(F.lit(list(range(len(groups))))))
-    table, n_groups = materialized_with_count(copies.groupBy(number, *blanked).agg(*values))
-    return [
-        Lookup.prepare(rows, table.where(number == at).select(*keys, *(one.name for one in group)), keys, n_groups)
-        for at, (keys, group) in numbered
-    ]
+    types, features = dict(learn_from.dtypes), [feature for group in groups.values() for feature in group]
+    rolled = dict(enumerate(by_key_set(one for one in features if one.rolls_up(types)).values()))
+    apart = dict(enumerate(by_key_set(one for one in features if not one.rolls_up(types)).values(), len(rolled)))
+
+    tables = [group_table(learn_from, group).withColumn(KEY_SET, F.lit(number)) for number, group in apart.items()]
+    for family in rollups.families({number: group[0].key_set for number, group in rolled.items()}):
+        served = {one.name: (one.statistic, one.column) for number in family for one in rolled[number]}
+        moments = rollups.moments(served.values())
+        values = {name: rollups.from_moments(*statistic) for name, statistic in served.items()}
+        tables.append(rollups.rolled_up(learn_from, family, moments).withColumns(values).drop(*moments))
+    table, n_groups = materialized_with_count(reduce(_stacked, tables))
+
+    def lookup(number: int, group: Sequence[Feature]) -> Lookup:
+        own = table.where(F.col(KEY_SET) == number).select(*group[0].key_set, *(feature.name for feature in group))
+        return Lookup.prepare(rows, own, group[0].key_set, n_groups)
+
+    return [lookup(number, group) for number, group in (rolled | apart).items()]
 
 
 def _with_windows(
@@ -184,25 +200,63 @@ def _with_windows(
     placed = rows
     if slices.cuts:
         placed = slices.assign(rows)
-        for carried in carriers.tables(placed.where(slices.is_split()), time=order[0]):
-            placed = placed.unionByName(carried, allowMissingColumns=True)
-
+        placed = reduce(_stacked, carriers.tables(placed.where(slices.is_split()), time=order[0]), placed)
     # Clicks compress so well that adaptive execution, which goes by bytes, would leave cores idle here.
-    placed = placed.repartition(tasks, *placement)
-    for keys, group in by_key_set(features).items():
-        window = Window.partitionBy(*placement, *(key for key in keys if key not in shuffle_keys))
-        if any(feature.is_sequence for feature in group):
-            window = window.orderBy(~carriers.is_click(), *order) if carriers else window.orderBy(*order)
-        # One key set at a time, so that its intermediate columns are gone before the next sort.
-        placed = placed.withColumns({one.name: _window_column(one, window, carriers, order[0]) for one in group})
-    return placed.where(carriers.is_click()).select(*rows.columns, *(feature.name for feature in features))
+    featured = _windows_in_place(placed.repartition(tasks, *placement), features, placement, order, carriers)
+    return featured.where(carriers.is_click()).select(*rows.columns, *(feature.name for feature in features))
+
+
+def _windows_in_place(
+    rows: DataFrame, features: Sequence[Feature], placement: Sequence[str], order: Sequence[str], carriers: _Carriers
+) -> DataFrame:
+    """Add the features to rows that are partitioned by ``placement``, with one sort per chain of key sets."""
+    groups, pair_sets = by_key_set(features), {feature.pair_set for feature in features}
+    in_time = [~carriers.is_click(), *order] if carriers else list(order)
+    for chain in _sort_chains(features):
+        columns = list(dict.fromkeys([*placement, *(key for keys in reversed(chain) for key in keys)]))
+        # Row numbers demand an order even where any will do, and repeating a key costs nothing.
+        sort = [*columns, *(in_time if any(feature.is_sequence for feature in groups[chain[0]]) else columns[-1:])]
+        rows = rows.sortWithinPartitions(*sort)
+        for keys in chain:
+            width = len({*placement, *keys})
+            window = Window.partitionBy(*sort[:width]).orderBy(*sort[width:])
+            added = {feature.name: _window_column(feature, window, carriers, order[0]) for feature in groups[keys]}
+            if keys in pair_sets:
+                added[_mark(keys)] = F.row_number().over(window) == 1
+            rows = rows.withColumns(added)
+    return rows
+
+
+def _sort_chains(features: Sequence[Feature]) -> list[list[Keys]]:
+    """Deal the key sets into chains in which each contains the next, so that one sort serves a whole chain.
+
+    Only a chain's first key set can have its rows in time order, and pairs are marked before they are counted.
+    """
+    groups, chains = by_key_set(features), []
+    pair_sets = [feature.pair_set for feature in features if feature.pair_set]
+    for keys in sorted(dict.fromkeys([*groups, *pair_sets]), key=len, reverse=True):
+        counted = {feature.pair_set for feature in groups[keys]}
+        earliest = max((at for at, chain in enumerate(chains) if counted.intersection(chain)), default=0)
+        fitting = [chain for chain in chains[earliest:] if set(keys) < set(chain[-1])]
+        if fitting and not any(feature.is_sequence for feature in groups[keys]):
+            fitting[0].append(keys)
+        else:
+            chains.append([keys])
+    return chains
+
+
+def _mark(pair_set: Keys) -> str:
+    return "_".join(("_first_of", *pair_set))
 
 
 def _window_column(feature: Feature, window: WindowSpec, carriers: _Carriers, time: str) -> Column:
     if feature.is_sequence:
         return _sequence_column(feature, window, carriers, F.col(time))
     whole = window.rowsBetween(*_WHOLE)
-    local = feature.aggregate(feature.value(), whole)
+    if feature.pair_set:
+        local = F.count(F.when(F.col(_mark(feature.pair_set)), feature.value())).over(whole)
+    else:
+        local = feature.aggregate(feature.value(), whole)
     if not carriers:
         return local
     return F.when(F.col(SLICE) == 0, local).otherwise(carriers.read(feature, carriers.column_of(feature), whole))
@@ -226,10 +280,9 @@ def _sequence_column(feature: Feature, window: WindowSpec, carriers: _Carriers,
 class _Carriers:
     """Builds and reads the carrier rows: one per slice, key set and group that occurs in the slice.
 
-    A carrier has its group's keys, a number that tells which features it serves, and the carried values.
-    Statistics of the same kind and input type share a value column, which keeps the shuffled rows narrow and
-    lets one aggregation serve them all. So a key set needs a further carrier only for its sequence features,
-    or for a second statistic of one kind.
+    A carrier has its group's keys, a number in :data:`KEY_SET` that tells which features it serves, and the carried
+    values. Statistics of the same kind and input type share a value column, which keeps the shuffled rows narrow. So a
+    key set needs a further carrier only for statistics that do not roll up, or for a second statistic of one kind.
     """
 
     def __init__(self, features: Sequence[Feature], types: dict[str, str]):
@@ -240,77 +293,82 @@ class _Carriers:
         self._number_of = {}
         for feature in self._served:
             uses[feature.key_set, self._kind(feature)] += 1
-            carrier = feature.key_set, feature.is_sequence, uses[feature.key_set, self._kind(feature)]
+            carrier = feature.key_set, feature.rolls_up(types), uses[feature.key_set, self._kind(feature)]
             self._number_of[feature] = carriers.setdefault(carrier, len(carriers))
 
     def __bool__(self) -> bool:
         return bool(self._served)
 
     def is_click(self) -> Column:
-        return F.col(_CARRIER).isNull() if self else F.lit(True)
+        return F.col(KEY_SET).isNull() if self else F.lit(True)
 
     def column_of(self, feature: Feature) -> str:
         return f"_carried_{self._kinds.index(self._kind(feature))}"
 
     def read(self, feature: Feature, column: str, whole: WindowSpec) -> Column:
         """The value that the group's carrier brought into this slice, or null."""
-        return F.max(F.when(self._serves([feature]), F.col(column))).over(whole) if self else F.lit(None)
+        return F.max(F.when(self._serves(feature), F.col(column))).over(whole) if self else F.lit(None)
 
     def tables(self, split_rows: DataFrame, time: str) -> list[DataFrame]:
-        statistics = [feature for feature in self._served if not feature.is_sequence]
-        sequences = [feature for feature in self._served if feature.is_sequence]
-        tables = [self._totals(split_rows, statistics)] if statistics else []
-        return tables + ([self._neighbours(split_rows, sequences, time)] if sequences else [])
-
-    def _totals(self, split_rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
-        sharing = defaultdict(list)
-        for feature in features:
-            sharing[self.column_of(feature)].append(feature)
-        totals = [
-            group[0].aggregate(F.coalesce(*(F.when(self._serves([one]), one.value()) for one in group))).alias(column)
-            for column, group in sharing.items()
-        ]
+        rolled = [feature for feature in self._served if feature.rolls_up(self._types)]
+        others = [feature for feature in self._served if feature not in rolled]
+        tables = [self._rolled_up(split_rows, rolled, time)] if rolled else []
+        return tables + ([self._aggregated(split_rows, others)] if others else [])
+
+    def _rolled_up(self, split_rows: DataFrame, features: Sequence[Feature], time: str) -> DataFrame:
+        """Sum each group's part of each slice, and then look along the group's slices, whose number is bounded."""
+        statistics = [feature for feature in features if not feature.is_sequence]
+        key_sets = self._key_sets(features)
+        slices = Window.partitionBy(KEY_SET, *rollups.blanked_keys(key_sets)).orderBy(SLICE)
+        partials = rollups.moments((feature.statistic, feature.column) for feature in statistics)
+        totals, neighbours = {name: F.sum(name).over(slices.rowsBetween(*_WHOLE)) for name in partials}, {}
+        if len(statistics) < len(features):
+            partials |= {"_rows": (F.count("*"), F.sum), "_first": (F.min(time), F.min)}
+            so_far = F.sum("_rows").over(slices.rowsBetween(Window.unboundedPreceding, 0))
+            neighbours = {
+                "_before": so_far - F.col("_rows"),
+                "_after": F.sum("_rows").over(slices.rowsBetween(*_WHOLE)) - so_far,
+                "_next": F.lead("_first").over(slices),
+            }
+        per_slice = rollups.rolled_up(split_rows, {at: (*keys, SLICE) for at, keys in key_sets.items()}, partials)
+        values = {
+            column: self._for_each(group, lambda one: rollups.from_moments(one.statistic, one.column))
+            for column, group in self._by_column(statistics).items()
+        }
+        return per_slice.withColumns(totals | neighbours).withColumns(values).drop(*partials)
+
+    def _aggregated(self, split_rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
+        """For statistics that need the values themselves. Distinct counts need each only once."""
+        key_sets = self._key_sets(features)
+        keys = rollups.blanked_keys(key_sets)
+        if all(feature.pair_set for feature in features):
+            split_rows = split_rows.select(*sorted({*keys, *(one.column for one in features)}), SLICE).distinct()
+        totals = (
+            group[0].aggregate(self._for_each(group, Feature.value)).alias(column)
+            for column, group in self._by_column(features).items()
+        )
         return (
-            self._copied_for(split_rows, features)
-            .groupBy(_CARRIER, *self._keys(features).values())
+            rollups.copied_for(split_rows, key_sets)
+            .groupBy(KEY_SET, *keys.values())
             .agg(F.collect_set(SLICE).alias(SLICE), *totals)
             .withColumn(SLICE, F.explode(SLICE))
         )
 
-    def _neighbours(self, split_rows: DataFrame, features: Sequence[Feature], time: str) -> DataFrame:
-        keys = self._keys(features)
-        slices = Window.partitionBy(_CARRIER, *keys).orderBy(SLICE)
-        so_far = F.sum("_rows").over(slices.rowsBetween(Window.unboundedPreceding, 0))
-        return (
-            self._copied_for(split_rows, features)
-            .groupBy(_CARRIER, *keys.values(), SLICE)
-            .agg(F.count("*").alias("_rows"), F.min(time).alias("_first"))
-            .select(
-                _CARRIER,
-                *keys,
-                SLICE,
-                (so_far - F.col("_rows")).alias("_before"),
-                (F.sum("_rows").over(slices.rowsBetween(*_WHOLE)) - so_far).alias("_after"),
-                F.lead("_first").over(slices).alias("_next"),
-            )
-        )
-
-    def _copied_for(self, rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
-        return rows.withColumn(_CARRIER, F.explode(F.lit(self._numbers(features))))
+    def _by_column(self, features: Sequence[Feature]) -> dict[str, list[Feature]]:
+        sharing = defaultdict(list)
+        for feature in features:
+            sharing[self.column_of(feature)].append(feature)
+        return sharing
 
-    def _keys(self, features: Sequence[Feature]) -> dict[str, Column]:
-        """Every key column, blanked in the copies made for features that do not group by it."""
-        names = sorted({key for feature in features for key in feature.keys})
-        return {
-            key: F.when(self._serves([feature for feature in features if key in feature.keys]), F.col(key)).alias(key)
-            for key in names
-        }
+    def _for_each(self, features: Sequence[Feature], value: Callable[[Feature], Column]) -> Column:
+        """In every row, the value for the one of these features that the row serves."""
+        return F.coalesce(*(F.when(self._serves(feature), value(feature)) for feature in features))
 
-    def _serves(self, features: Sequence[Feature]) -> Column:
-        return F.col(_CARRIER).isin(self._numbers(features))
+    def _key_sets(self, features: Sequence[Feature]) -> dict[int, Keys]:
+        return {self._number_of[feature]: feature.key_set for feature in features}
 
-    def _numbers(self, features: Sequence[Feature]) -> list[int]:
-        return sorted({self._number_of[self._served_as(feature)] for feature in features})
+    def _serves(self, feature: Feature) -> Column:
+        return F.col(KEY_SET) == self._number_of[self._served_as(feature)]
 
     def _kind(self, feature: Feature) -> tuple:
         return feature.statistic, self._types.get(feature.column, "int")

@@ -11,7 +11,7 @@ from clickmill.functions.clock import with_clock_fields
 from clickmill.jobs.features import approx_distinct_features
 from clickmill.operators import slicing
 from clickmill.operators.group_features import Feature, with_group_features
-from clickmill.plans.feature_sets import BEHAVIOURAL, DIVERSITY, HOURLY_POOLED, per
+from clickmill.plans.feature_sets import BEHAVIOURAL, DIVERSITY, HOURLY_POOLED, WEEKDAY, per
 from clickmill.session import small_table
 from clickmill.sources.tables import read_pool
 from tests.helpers import frame, plan_of
@@ -110,6 +110,32 @@ def test_distinct_counts_copy_no_sets_and_all_lookups_share_one_pass(spark, tiny
     assert "HashAggregate" not in plan_of(features)
 
 
+@pytest.mark.parametrize(("feature_set", "sorts"), [(DIVERSITY, 7), (BEHAVIOURAL, 9), (WEEKDAY, 5)])
+def test_nested_key_sets_share_their_sorts(spark, tiny_dir, feature_set, sorts):
+    assert plan_of(feature_set.build(read_pool(spark, tiny_dir))).count("- Sort ") == sorts
+
+
+@pytest.mark.parametrize("feature_set", [DIVERSITY, BEHAVIOURAL])
+def test_hot_rows_are_reduced_before_anything_is_copied_per_key_set(spark, awkward_dir, always_slice, feature_set):
+    plan = plan_of(with_group_features(with_clock_fields(read_pool(spark, awkward_dir)), feature_set.features()))
+    operators = [line for line in plan.splitlines() if "- Project" not in line and "- Filter" not in line]
+    copied = [below for line, below in pairwise(operators) if "- Generate" in line]
+    assert copied and all("HashAggregate" in operator for operator in copied)
+
+
+def test_rolled_up_variances_lose_no_digits_around_a_huge_mean(spark, always_slice):
+    rows = spark.range(3_000).selectExpr(
+        "id", "int(id % 5 > 0) AS ip", "int(id % 3) AS app", "int(id % 2) AS os", "2147483647 - int(id % 600 = 1) AS x"
+    )
+    groupings = (["ip"], ["ip", "app"], ["app"], ["app", "os"])
+    features = [per(" ".join(keys), statistic, "x") for keys in groupings for statistic in ("var", "mean")]
+    found = frame(with_group_features(rows, features, order=["id"]))
+    for feature in features:
+        offsets = (found.x - 2147483647).groupby([found[key] for key in feature.keys])
+        expected = offsets.transform(feature.statistic) + 2147483647 * (feature.statistic == "mean")
+        assert list(found[feature.name]) == pytest.approx(list(expected), rel=1e-12, abs=0)
+
+
 def test_no_clicks_give_no_rows_and_the_full_schema(spark, tiny_dir):
     clicks = read_pool(spark, tiny_dir)
     empty = DIVERSITY.build(clicks.where("id < 0"))
