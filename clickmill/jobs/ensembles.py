@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.jobs import job
-from clickmill.learning.boosting import fit_trees
 from clickmill.learning.cross_validation import CrossValidation, fold_report, with_fold_scores
 from clickmill.learning.inputs import Predictors
 from clickmill.learning.stacking import fit_logistic, logistic_score
@@ -86,7 +85,8 @@ def stack_trees(
 ) -> DataFrame:
     """Stack every model that has both score files with boosted trees.
 
-    Training clicks get three-fold out-of-fold scores; test clicks are scored by a refit on all of them.
+    Training clicks get three-fold out-of-fold scores; test clicks are scored by a refit on all of them, for the
+    number of rounds at which the folds' mean AUC was best.
     """
     workspace = Workspace(spark, out_dir)
     scores = _model_scores(spark, data_dir)
@@ -97,12 +97,10 @@ def stack_trees(
     train, test = unpool(rows)
     folds = CrossValidation(train, predictors, n_folds=3)
     settings = presets.STACKER.within(rounds)
-    [fold_models], refitted = run_together(
-        spark, lambda: folds.fit([settings]), lambda: fit_trees(train, predictors, settings)
-    )
+    training = folds.train(settings)
 
-    scored = with_fold_scores(train.withColumn("fold", folds.fold_number), fold_models)
-    scored = scored.unionByName(refitted.score(test), allowMissingColumns=True)
+    scored = with_fold_scores(train.withColumn("fold", folds.fold_number), training.best_models)
+    scored = scored.unionByName(folds.refit(settings, training).score(test), allowMissingColumns=True)
     scored = materialized(scored.select(*CLICK_KEY, LABEL, "fold", "score"))
     workspace.report("stack_trees", models=models, **fold_report(scored))
     save_submission(workspace, f"stack_trees_{len(models)}_models", submission_of(scored), decimals=3)

@@ -1,4 +1,4 @@
-"""Boosted trees on MLlib's ``GBTClassifier``, with early stopping on AUC and training that can resume.
+"""Boosted trees on MLlib's ``GBTClassifier``, with training that can pause and resume.
 
 ``GBTClassifier`` cannot start from an existing model. A model here is therefore a series of *legs*,
 each an ordinary ``GBTClassificationModel``, whose log-odds add up. A new leg is fitted with every row
@@ -10,31 +10,25 @@ The rows' log-odds are stored between legs, so a leg costs the same however many
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import re
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.arrays import array_sum, constant_array, running_sums
 from clickmill.functions.weights import class_weight, sigmoid
 from clickmill.learning.inputs import MAX_COARSE_BINS, ColumnLayout, Examples, Layout, Predictors
-from clickmill.operators.metrics import roc_auc
-from clickmill.session import discard, materialized, scratch_path, shared_folder, small_table
+from clickmill.session import discard, materialized, shared_folder, small_table
 from clickmill.sources.tables import LABEL
 from clickmill.sources.workspace import Workspace
 
 MAX_DEPTH = 30
 # Every tree level is a Spark job, so partitions smaller than this cost more to schedule than to process.
 MIN_ROWS_PER_TASK = 64_000
-# With validation, training pauses to look at the curve when it could first have stalled, within these limits.
-MIN_LEG_ROUNDS = 25
-MAX_LEG_ROUNDS = 125
-# One unlucky round on a few watched rows can look like convergence, so no model is taken to converge before this.
-MIN_CONVERGED_ROUNDS = 10
 # Every task carries all trees since the last checkpoint, so deep trees are checkpointed more often.
 CHECKPOINT_EVERY_LEVELS = 30
 
@@ -43,9 +37,8 @@ CHECKPOINT_EVERY_LEVELS = 30
 class TreeSettings:
     """How trees are grown. ``rounds`` is an upper limit.
 
-    With validation, training stops after ``patience`` rounds without a new best AUC. Without, it stops when a
-    round lowers the loss on a watched tenth of the rows by less than the share ``tolerance``. If that is ``None``,
-    it runs all rounds.
+    Training stops once ``patience`` rounds in a row have raised the best held-out AUC by no more than ``tolerance``.
+    Without a patience it runs all rounds.
     ``min_leaf_weight`` and ``min_gain`` are in units of row weight, whatever the size of the table.
     """
 
@@ -53,7 +46,7 @@ class TreeSettings:
     depth: int = 4
     rounds: int = 100
     patience: int | None = None
-    tolerance: float | None = None
+    tolerance: float = 0.0
     bins: int = 100
     min_leaf_rows: int = 1
     min_leaf_weight: float = 0.0
@@ -103,16 +96,20 @@ class Leg:
     @cached_property
     def steps(self) -> Column:
         """What each round adds to the log-odds of a row with ``_leaves``, which is twice MLlib's margin."""
-        spark = SparkSession.active()
-        with scratch_path(spark) as path:
-            self.trees.save(path)
-            leaves = _nodes(spark, path, self.rounds).where(F.col("leftChild") < 0)
-            found = sorted(leaves.select("treeID", "id", "prediction").collect())
-        weights, values = self.tree_weights, [[] for _ in range(self.rounds)]
-        for tree, _, prediction in found:
-            values[tree].append(2 * weights[tree] * prediction)
+        trees = re.split(r"\n +Tree ", self.trees.toDebugString)[1:]
+        # A tree's description lists its leaves in the order of their numbers, at full precision.
+        values = [
+            [2 * weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
+            for weight, tree in zip(self.tree_weights, trees, strict=False)
+        ]
         return F.zip_with(constant_array(values, "array<double>"), "_leaves", lambda tree, leaf: tree[leaf.cast("int")])
 
+    def by_round(self, vectors: DataFrame) -> DataFrame:
+        """The examples' ``score`` after each ``step`` of this leg, from 0. Rows that reach the same leaves are one."""
+        alike = self.with_leaves(vectors).groupBy(LABEL, "_log_odds", "_leaves").agg(F.sum("copies").alias("copies"))
+        so_far = F.posexplode_outer(running_sums(self.steps, F.col("_log_odds"))).alias("step", "score")
+        return alike.select(LABEL, "copies", so_far)
+
     def added_to(self, vectors: DataFrame) -> DataFrame:
         """Add this leg's share to the column ``_log_odds``."""
         if self.first_weight == 1 and self.rounds == self.trees.getNumTrees:
@@ -154,14 +151,8 @@ class BoostedTrees:
         scored = self._with_legs_from(0, vectors.withColumn("_log_odds", F.lit(0.0)))
         return scored.select(*vectors.columns, sigmoid(F.col("_log_odds")).alias(name))
 
-    def extended(
-        self, examples: Examples, settings: TreeSettings, rounds: int, tolerance: float | None = None
-    ) -> BoostedTrees:
-        """This model, unchanged, followed by ``rounds`` more rounds fitted on ``examples`` of its layout.
-
-        With a ``tolerance``, the watched examples are not fitted, and training ends before the first round that
-        lowers their loss by less than that share.
-        """
+    def extended(self, examples: Examples, settings: TreeSettings, rounds: int) -> BoostedTrees:
+        """This model, unchanged, followed by ``rounds`` more rounds fitted on ``examples`` of its layout."""
         if rounds <= 0 or examples.n_vectors == 0:
             return self
         # MLlib cuts the lineage of its running predictions only if the session has a checkpoint folder.
@@ -169,12 +160,7 @@ class BoostedTrees:
         weight = F.col("copies") * class_weight(F.col(LABEL), settings.positive_weight)
         if self.legs:
             weight = weight * F.abs(F.col(LABEL) - sigmoid(F.col("_log_odds")))
-        vectors = self._with_legs_from(examples.legs_added, examples.vectors)
-        if tolerance is not None:
-            sides = F.posexplode(F.array(F.col("copies") - F.col("watched"), "watched")).alias("side", "copies")
-            vectors = vectors.select("features", LABEL, "_log_odds", sides).where(F.col("copies") > 0)
-            vectors = vectors.withColumn("is_watched", F.col("side") == 1)
-        weighted = vectors.withColumn("weight", weight)
+        weighted = self._with_legs_from(examples.legs_added, examples.vectors).withColumn("weight", weight)
         total_weight = examples.n_negatives + examples.n_positives * settings.positive_weight
         if self.legs and (settings.min_leaf_weight or settings.min_gain):
             total_weight = weighted.agg(F.sum("weight")).first()[0]
@@ -193,26 +179,12 @@ class BoostedTrees:
             checkpointInterval=max(2, CHECKPOINT_EVERY_LEVELS // max(settings.depth, 1)),
             seed=settings.seed + self.rounds,
         )
-        if tolerance is not None:
-            learner.setParams(validationIndicatorCol="is_watched", validationTol=tolerance)
         trees = learner.fit(weighted.coalesce(math.ceil(examples.n_vectors / MIN_ROWS_PER_TASK)))
-        return replace(self, legs=(*self.legs, Leg(trees, trees.getNumTrees, settings.rate if self.legs else 1.0)))
+        return self.followed_by(trees, settings)
 
-    def converged(self, examples: Examples, settings: TreeSettings, refit: bool = True) -> BoostedTrees:
-        """This model, trained on until its loss has converged or the round limit is reached.
-
-        The examples' watched tenth tells how many rounds that takes, and then all examples are fitted for so
-        many. A search that only compares settings can save itself that ``refit``.
-        """
-        rounds = settings.rounds - self.rounds
-        if settings.tolerance is None or rounds <= MIN_CONVERGED_ROUNDS:
-            return self.extended(examples, settings, rounds)
-        can_watch = 0 < examples.n_watched < examples.n_rows
-        probe = self.extended(examples, settings, rounds, settings.tolerance) if can_watch else self
-        needed = probe.rounds - self.rounds
-        if needed >= MIN_CONVERGED_ROUNDS and not refit:
-            return probe
-        return self.extended(examples, settings, max(needed, MIN_CONVERGED_ROUNDS))
+    def followed_by(self, trees: GBTClassificationModel, settings: TreeSettings) -> BoostedTrees:
+        """This model with one more leg, which :meth:`extended` has fitted for it."""
+        return replace(self, legs=(*self.legs, Leg(trees, trees.getNumTrees, settings.rate if self.legs else 1.0)))
 
     def carried_into(self, examples: Examples) -> Examples:
         """The examples with this model's log-odds stored. The table that they were last stored in is freed."""
@@ -222,26 +194,13 @@ class BoostedTrees:
         discard(examples.vectors)
         return replace(examples, vectors=stored, legs_added=len(self.legs))
 
-    def auc_by_round(self, examples: Examples) -> list[float | None]:
-        """The exact AUC of the model cut after each round of the legs that the examples do not hold yet."""
-        # The projection is a new DataFrame, so that the caller's stored table is not freed along the way.
-        aucs, current = [], replace(examples, vectors=examples.vectors.select("*"))
-        for index, leg in enumerate(self.legs[examples.legs_added :], examples.legs_added):
-            current = replace(self, legs=self.legs[:index]).carried_into(current)
-            alike = leg.with_leaves(current.vectors).groupBy(LABEL, "_log_odds", "_leaves")
-            so_far = F.posexplode_outer(running_sums(leg.steps, F.col("_log_odds"))).alias("step", "score")
-            staged = alike.agg(F.sum("copies").alias("copies")).select(LABEL, "copies", so_far)
-            by_step = {row.step: row.auc for row in roc_auc(staged, ["step"], copies="copies").collect()}
-            aucs += [by_step.get(step) for step in range(leg.rounds)]
-        discard(current.vectors)
-        return aucs
-
     def save(self, workspace: Workspace, name: str) -> None:
         def write(path: str) -> None:
             for index, leg in enumerate(self.legs):
                 leg.trees.save(f"{path}/leg-{index}")
             legs = [{"rounds": leg.rounds, "first_weight": leg.first_weight} for leg in self.legs]
-            workspace.write_json(f"{path}/model.json", {"layout": self.layout.to_json(), "legs": legs})
+            workspace.write_json(f"{path}/model.json", {"legs": legs})
+            self.layout.write(workspace, path)
 
         workspace.publish(f"models/{name}", write)
 
@@ -253,7 +212,7 @@ class BoostedTrees:
             return None
         saved = workspace.read_json(f"{path}/model.json")
         legs = (Leg(GBTClassificationModel.load(f"{path}/leg-{at}"), **leg) for at, leg in enumerate(saved["legs"]))
-        return cls(ColumnLayout.from_json(saved["layout"]), tuple(legs))
+        return cls(ColumnLayout.read(workspace, path), tuple(legs))
 
     def _with_legs_from(self, first_leg: int, vectors: DataFrame) -> DataFrame:
         for leg in self.legs[first_leg:]:
@@ -261,56 +220,6 @@ class BoostedTrees:
         return vectors
 
 
-@dataclass(frozen=True)
-class Curve:
-    """Validation AUC after each round, from round 1."""
-
-    aucs: tuple[float | None, ...] = ()
-
-    @property
-    def best_round(self) -> int:
-        """The earliest round with the highest AUC; round 1 when no AUC is defined."""
-        return max(range(len(self.aucs)), key=lambda index: self.aucs[index] or 0.0, default=0) + 1
-
-    @property
-    def best_auc(self) -> float | None:
-        return self.aucs[self.best_round - 1] if self.aucs else None
-
-    def has_stalled(self, patience: int | None) -> bool:
-        return patience is not None and len(self.aucs) - self.best_round >= patience
-
-    def continued(self, aucs: Sequence[float | None], patience: int | None) -> Curve:
-        """Take further rounds until ``patience`` of them in a row bring no new best."""
-        curve = self
-        for auc in aucs:
-            if curve.has_stalled(patience):
-                break
-            curve = Curve((*curve.aucs, auc))
-        return curve
-
-
-def fit_trees(rows: DataFrame, predictors: Predictors, settings: TreeSettings) -> BoostedTrees:
-    """Fit on all rows, without validation."""
-    start = BoostedTrees.untrained(rows, predictors, settings)
-    return start.converged(start.layout.examples(rows), settings)
-
-
-def fit_until_stalled(
-    start: BoostedTrees, fit: Examples, valid: Examples, settings: TreeSettings
-) -> tuple[BoostedTrees, Curve]:
-    """Add rounds to ``start`` while validation AUC improves. The model has as many rounds as the curve."""
-    model, curve = start, Curve(tuple(start.auc_by_round(valid)))
-    while fit.n_vectors and model.rounds < settings.rounds and not curve.has_stalled(settings.patience):
-        patience = settings.patience or MAX_LEG_ROUNDS
-        wanted = curve.best_round + patience - model.rounds + min(patience, MIN_LEG_ROUNDS) - 1
-        fit, valid = model.carried_into(fit), model.carried_into(valid)
-        model = model.extended(fit, settings, min(wanted, MAX_LEG_ROUNDS, settings.rounds - model.rounds))
-        curve = curve.continued(model.auc_by_round(valid), settings.patience)
-    discard(fit.vectors)
-    discard(valid.vectors)
-    return model.cut_after(len(curve.aucs)), curve
-
-
 def saved_importances(workspace: Workspace, name: str, model: BoostedTrees) -> DataFrame:
     """Rank the predictors of the model saved as ``name`` by their share of the loss that its splits remove.
 
@@ -320,8 +229,8 @@ def saved_importances(workspace: Workspace, name: str, model: BoostedTrees) -> D
     names = model.layout.predictors.names
     n_splits, gains = dict.fromkeys(names, 0), dict.fromkeys(names, 0.0)
     for index, leg in enumerate(model.legs):
-        nodes = _nodes(workspace.spark, f"{workspace.require(f'models/{name}')}/leg-{index}", leg.rounds)
-        splits = nodes.where(F.col("leftChild") >= 0)
+        nodes = workspace.spark.read.parquet(f"{workspace.require(f'models/{name}')}/leg-{index}/data")
+        splits = nodes.select("treeID", "nodeData.*").where((F.col("treeID") < leg.rounds) & (F.col("leftChild") >= 0))
         tree_weight = constant_array(leg.tree_weights, "double")[F.col("treeID")]
         gain = F.sum(tree_weight * F.col("gain") * F.col("impurityStats")[0])
         for predictor, n, total in splits.groupBy("split.featureIndex").agg(F.count("*"), gain).collect():
@@ -334,8 +243,3 @@ def saved_importances(workspace: Workspace, name: str, model: BoostedTrees) -> D
         [(predictor, n_splits[predictor], shares[predictor], rank) for rank, predictor in enumerate(ranked, 1)],
         "predictor string, n_splits bigint, gain_share double, importance_rank int",
     )
-
-
-def _nodes(spark: SparkSession, path: str, rounds: int) -> DataFrame:
-    """The nodes of the first trees of a saved MLlib model. Ids run depth first, so they order the leaves too."""
-    return spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").where(F.col("treeID") < rounds)

@@ -1,4 +1,16 @@
-"""Describe every value of a category by its smoothed conversion rate, however rare the value is."""
+"""Make categories with any number of values usable by models, through a table with one row per value.
+
+The table holds each value's counts, its smoothed log-odds for networks, and its *level* for trees, which can split
+only a few dozen. It stays distributed: it is saved with a model and joined at scoring. Levels are decided on a
+histogram of fixed size, so a billion addresses need no more on the submitting machine than a dozen hours do.
+
+* Frequent values are sorted by conversion rate, and neighbours are merged where that costs the least AUC.
+* A value with a large share of all clicks stays alone, so that trees can learn how it interacts.
+* A rare value is banded by its smoothed rate if chance cannot explain that. Otherwise its level would merely repeat
+  its rows' own labels, so it gets level 0, as unseen values do.
+
+Only a value's two counts decide its level, never its code.
+"""
 
 from __future__ import annotations
 
@@ -7,96 +19,154 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from clickmill.functions.arrays import constant_array
+from clickmill.operators.lookups import Lookup
+from clickmill.session import discard, materialized, small_table
 from clickmill.sources.tables import LABEL
-
-# Every 16-bit code has a slot of its own, and null has one more. Larger codes, such as ips, share slots by their
-# remainder. This bounds what is collected and what a model has to carry.
-CODE_SLOTS = 2**16
+from clickmill.sources.workspace import Workspace
+
+LEVELS_SCHEMA = "predictor string, value bigint, n_clicks bigint, n_positives bigint, lift double, level int"
+MAX_LEVELS = 100
+FREQUENT_CLICKS = 100
+# Frequent values share a level only if their rates differ by no more than this, given at least 16 levels.
+MAX_RATE_GAP = 0.25
+RATE_CELLS = 4_096
 # A value's conversion rate is drawn towards the overall rate as if by this many average clicks.
 SMOOTHING_CLICKS = 100
-# Values are banded by the log-odds of their rate against the overall rate, up to this far either way.
+# Rare values are banded by the log-odds of their rate against the overall rate, up to this far either way.
 MAX_LIFT = 4.0
 MAX_BANDS = 17
 
-# A value for each slot, as the slots at which runs of equal values start and the values of those runs.
-CodeTable = tuple[Sequence[int], Sequence[float]]
-
 
 @dataclass(frozen=True)
-class CodeCounts:
-    """The rows and the positives in every slot of one category."""
-
-    rows: np.ndarray
-    positives: np.ndarray
-
-    def lifts(self) -> np.ndarray:
-        """Per slot, the log-odds of its smoothed rate less those of the overall rate; 0 for an unseen one."""
-        rate = self._rate()
-        smoothed = (self.positives + SMOOTHING_CLICKS * rate) / (self.rows + SMOOTHING_CLICKS)
-        return np.where(self.rows > 0, np.log(smoothed / (1 - smoothed) * (1 - rate) / rate), 0.0)
-
-    def stands_out(self) -> np.ndarray:
-        """Per slot, whether chance cannot explain its rate, even given how many values there are to choose from."""
-        outcomes = ((self.positives, self._rate()), (self.rows - self.positives, 1 - self._rate()))
-        evidence = sum(n * np.log(np.maximum(n, 1) / (np.maximum(self.rows, 1) * share)) for n, share in outcomes)
-        return evidence > math.log(1 + np.count_nonzero(self.rows))
-
-    def levels(self, limit: int, min_rows: int) -> np.ndarray:
-        """Per slot, one of at most ``limit`` levels, numbered without gaps.
-
-        The commonest values with ``min_rows`` each have a level to themselves. Every other value shares one
-        with the values of a similar rate. Below ``min_rows``, a rate is believed only if it stands out, or the
-        level would merely repeat the rows' own labels.
-        """
-        reach = min(MAX_BANDS, limit // 2) // 2
-        lifts = self.lifts() * ((self.rows >= min_rows) | self.stands_out())
-        levels = np.rint(np.clip(lifts / MAX_LIFT, -1, 1) * reach)
-        commonest = np.argsort(-self.rows, kind="stable")[: limit - 2 * reach - 1]
-        commonest = commonest[self.rows[commonest] >= min_rows]
-        levels[commonest] = reach + 1 + np.arange(len(commonest))
-        return np.unique(levels, return_inverse=True)[1]
-
-    def _rate(self) -> float:
-        return (self.positives.sum() + 1) / (self.rows.sum() + 2)
-
-
-def code_counts(rows: DataFrame, columns: Sequence[str]) -> dict[str, CodeCounts]:
-    """Count all the columns of labelled ``rows`` in one pass."""
-    counts = {column: CodeCounts(np.zeros(CODE_SLOTS + 1), np.zeros(CODE_SLOTS + 1)) for column in columns}
-    if columns:
-        slots = rows.select(LABEL, F.posexplode(F.array(*map(_slot, columns))))
-        tallies = slots.groupBy("pos", "col").agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).toArrow()
-        place, slot, n_rows, n_positives = (column.to_numpy() for column in tallies.columns)
-        for index, found in enumerate(counts.values()):
-            own = place == index
-            found.rows[slot[own]], found.positives[slot[own]] = n_rows[own], n_positives[own]
-    return counts
-
-
-def code_table(per_slot: np.ndarray) -> CodeTable:
-    starts = np.flatnonzero(np.diff(per_slot, prepend=np.inf))
-    return starts.tolist(), per_slot[starts].tolist()
-
-
-def with_looked_up(rows: DataFrame, tables: Mapping[str, CodeTable], prefix: str) -> DataFrame:
-    """Add ``<prefix><column>``, the table's value for each column's code. It is a binary search, and needs no join."""
-    if not tables:
-        return rows
-    slots = {f"_slot_{column}": _slot(column) for column in tables}
-    runs = [f"_run_{column}" for column in tables]
-    splits = [[*map(float, starts), CODE_SLOTS + 1.0, math.inf] for starts, _ in tables.values()]
-    values = (
-        F.get(constant_array(table[1], "double"), F.col(run).cast("int")).alias(prefix + column)
-        for run, (column, table) in zip(runs, tables.items(), strict=True)
-    )
-    located = Bucketizer(splitsArray=splits, inputCols=list(slots), outputCols=runs).transform(rows.withColumns(slots))
-    return located.select(*rows.columns, *values)
-
-
-def _slot(column: str) -> Column:
-    return F.coalesce(F.pmod(column, F.lit(CODE_SLOTS)), F.lit(CODE_SLOTS)).cast("int")
+class CategoryLevels:
+    """What was learned about the values of some whole-number columns. Null is a value like any other.
+
+    Attributes:
+        table: one row per predictor and value, in :data:`LEVELS_SCHEMA`.
+        level_sizes: for each predictor, how many values each of its levels holds.
+    """
+
+    table: DataFrame
+    level_sizes: Mapping[str, Sequence[int]]
+
+    @classmethod
+    def learn(cls, rows: DataFrame, columns: Sequence[str], limit: int = MAX_LEVELS) -> CategoryLevels:
+        """Count all ``columns`` of the labelled ``rows`` in one pass, and give each at most ``limit`` levels."""
+        spark = rows.sparkSession
+        if not columns:
+            return cls(small_table(spark, [], LEVELS_SCHEMA), {})
+        if limit < 2:
+            raise ValueError(f"a category needs at least two levels, not {limit}")
+        tallies = F.count("*").alias("n_clicks"), F.count_if(F.col(LABEL) == 1).alias("n_positives")
+        counts = materialized(rows.select(LABEL, each_value(columns)).groupBy("predictor", "value").agg(*tallies))
+        n_clicks, n_positives = ((total or 0) // len(columns) for total in counts.agg(*_summed_counts()).first())
+        overall_rate = (n_positives + 1) / (n_clicks + 2)
+        described = counts.withColumn("lift", _lift(overall_rate)).withColumns(_cell(overall_rate, n_clicks, limit))
+
+        rate = F.col("n_positives") / F.col("n_clicks")
+        spread = F.count("*").alias("n_values"), F.min(rate).alias("low"), F.max(rate).alias("high")
+        histogram = described.groupBy("predictor", "kind", "cell").agg(*_summed_counts(), *spread).collect()
+        chosen, level_sizes = [], {}
+        for column in columns:
+            cells = sorted((cell for cell in histogram if cell.predictor == column), key=lambda cell: (cell.low, cell))
+            levels = _levels_of(cells, limit)
+            chosen += [(*cell[:3], level) for cell, level in zip(cells, levels.tolist(), strict=True)]
+            level_sizes[column] = np.bincount(levels, [cell.n_values for cell in cells], 1).astype(int).tolist()
+        of_cell = small_table(spark, chosen, "predictor string, kind string, cell array<bigint>, level int")
+        table = described.join(F.broadcast(of_cell), ["predictor", "kind", "cell"])
+        table = materialized(table.select(*counts.columns, "lift", "level"))
+        discard(counts)
+        return cls(table, level_sizes)
+
+    def with_levels(self, rows: DataFrame, prefix: str = "level_") -> DataFrame:
+        """Add ``<prefix><predictor>``, the level of each predictor's value; 0 for an unseen one."""
+        return self._joined(rows, "level", prefix, {name: sum(sizes[1:]) for name, sizes in self.level_sizes.items()})
+
+    def with_lifts(self, rows: DataFrame, prefix: str = "lift_") -> DataFrame:
+        """Add ``<prefix><predictor>``: the log-odds of the value's smoothed rate less those of the overall rate."""
+        return self._joined(rows, "lift", prefix, {name: sum(sizes) for name, sizes in self.level_sizes.items()})
+
+    def write(self, workspace: Workspace, path: str) -> None:
+        """Store everything in a new folder, such as one inside a model's."""
+        self.table.write.parquet(path)
+        workspace.write_json(f"{path}/_level_sizes.json", self.level_sizes)
+
+    @classmethod
+    def read(cls, workspace: Workspace, path: str) -> CategoryLevels:
+        table = workspace.spark.read.schema(LEVELS_SCHEMA).parquet(path)
+        return cls(table, workspace.read_json(f"{path}/_level_sizes.json"))
+
+    def _joined(self, rows: DataFrame, learned: str, prefix: str, n_values: Mapping[str, int]) -> DataFrame:
+        """Values that get the default 0 stay out of the join. For levels, that is most addresses."""
+        joined, spread_by = rows, ["id"] if "id" in rows.columns else rows.columns
+        for column, n_keys in n_values.items():
+            own = self.table.where((F.col("predictor") == column) & (F.col(learned) != 0))
+            own = own.select(F.col("value").try_cast(rows.schema[column].dataType).alias(column), learned)
+            own = own.where(F.isnull("value") | F.isnotnull(column)).withColumnRenamed(learned, prefix + column)
+            joined = Lookup.prepare(rows, own, [column], n_keys).attach(joined, spread_by)
+        return joined.fillna({prefix + column: 0 for column in n_values}) if n_values else rows
+
+
+def each_value(columns: Sequence[str]) -> Column:
+    """Makes a row of ``predictor`` and ``value`` from each of the columns."""
+    pairs = (F.struct(F.lit(name).alias("predictor"), F.col(name).cast("long").alias("value")) for name in columns)
+    return F.inline(F.array(*pairs))
+
+
+def _summed_counts() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("n_clicks", "n_positives")]
+
+
+def _lift(overall_rate: float) -> Column:
+    smoothed = (F.col("n_positives") + SMOOTHING_CLICKS * overall_rate) / (F.col("n_clicks") + SMOOTHING_CLICKS)
+    return F.log(smoothed / (1 - smoothed) * (1 - overall_rate) / overall_rate)
+
+
+def _cell(overall_rate: float, all_clicks: int, limit: int) -> dict[str, Column]:
+    """The ``kind`` of a value and its ``cell`` in the histogram. Values in one cell get one level."""
+    clicks, positives = F.col("n_clicks"), F.col("n_positives")
+    outcomes = ((positives, overall_rate), (clicks - positives, 1 - overall_rate))
+    evidence = sum(n * F.log(F.greatest(n, F.lit(1)) / (clicks * share)) for n, share in outcomes)
+    # There are at most as many values as clicks, so hardly one of them reaches this by chance.
+    stands_out = evidence > math.log(1 + all_clicks)
+    reach = (min(MAX_BANDS, limit // 2) - 1) // 2
+    band = F.rint(F.least(F.greatest(F.col("lift") / MAX_LIFT, F.lit(-1)), F.lit(1)) * reach)
+    is_rare, is_dominant = clicks < FREQUENT_CLICKS, clicks * (limit // 3) >= all_clicks
+    return {
+        "kind": F.when(is_rare, "rare").when(is_dominant, "dominant").otherwise("frequent"),
+        "cell": F.when(is_rare, F.array(F.when(stands_out, band).otherwise(0).cast("long")))
+        .when(is_dominant, F.array(clicks, positives))
+        .otherwise(F.array(F.floor(F.sqrt(positives / clicks) * RATE_CELLS))),
+    }
+
+
+def _levels_of(cells: Sequence[Row], limit: int) -> np.ndarray:
+    """A level for each cell of one predictor, given in order of rate."""
+    is_rare = np.array([cell.kind == "rare" for cell in cells], bool)
+    bands = [cell.cell[0] for cell in cells if cell.kind == "rare"]
+    numbered = [0, *sorted(set(bands) - {0})]
+    levels = np.zeros(len(cells), int)
+    levels[is_rare] = [numbered.index(band) for band in bands]
+    if frequent := [cell for cell in cells if cell.kind != "rare"]:
+        levels[~is_rare] = len(numbered) + _merged_neighbours(frequent, limit - len(numbered))
+    return levels
+
+
+def _merged_neighbours(cells: Sequence[Row], limit: int) -> np.ndarray:
+    """Number at most ``limit`` groups of neighbouring cells. Each merge cuts the smallest corner off the ROC curve."""
+    clicks, positives, low, high, is_dominant = np.array(
+        [(cell.n_clicks, cell.n_positives, cell.low, cell.high, cell.kind == "dominant") for cell in cells], float
+    ).T
+    shares = [counts / max(counts.sum(), 1) for counts in (positives, clicks - positives)]
+    starts = np.arange(len(cells))
+    while len(starts) > limit:
+        converting, others, dominants = (np.add.reduceat(values, starts) for values in (*shares, is_dominant))
+        highest = np.maximum.reduceat(high, starts)
+        lost_auc = np.abs(converting[:-1] * others[1:] - converting[1:] * others[:-1]) / 2
+        is_too_wide = np.maximum(highest[:-1], highest[1:]) - low[starts[:-1]] > MAX_RATE_GAP
+        # A loss of AUC is below 1, so the two rules give way only where a small limit leaves no choice.
+        starts = np.delete(starts, 1 + np.argmin(lost_auc + (dominants[:-1] + dominants[1:] > 0) + 2 * is_too_wide))
+    return np.searchsorted(starts, np.arange(len(cells)), "right") - 1

@@ -1,65 +1,38 @@
-"""Stratified cross-validation of boosted trees, with the folds' models fitted side by side."""
+"""Stratified cross-validation of boosted trees. The folds of a trial advance in step, and trials run side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import partial, reduce
-from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.learning.boosting import BoostedTrees, TreeSettings, fit_until_stalled
-from clickmill.learning.inputs import Examples, Predictors
+from clickmill.learning.boosting import BoostedTrees, TreeSettings
+from clickmill.learning.early_stopping import Fold, Training, fit_in_step, refitted
+from clickmill.learning.inputs import Predictors
+from clickmill.learning.ledger import Trial, TrialLedger, mean_of_known
+from clickmill.learning.neural import Network
 from clickmill.operators.metrics import roc_auc
 from clickmill.operators.sampling import fold_number
 from clickmill.session import map_concurrently, run_together
 from clickmill.sources.tables import LABEL
+from clickmill.sources.workspace import Workspace
 
+# While one trial pauses to measure its curves, the others keep the cluster busy.
+CONCURRENT_TRIALS = 3
 
-def mean_of_known(values: Iterable[float | None]) -> float | None:
-    known = [value for value in values if value is not None]
-    return fmean(known) if known else None
-
-
-@dataclass(frozen=True)
-class Trial:
-    """One choice of settings and its AUC per fold, on the held-out fold and, if asked for, on the others."""
-
-    settings: TreeSettings
-    valid_aucs: list[float | None]
-    train_aucs: list[float | None]
-
-    @property
-    def auc(self) -> float | None:
-        return mean_of_known(self.valid_aucs)
-
-    @property
-    def train_auc(self) -> float | None:
-        return mean_of_known(self.train_aucs)
-
-
-@dataclass(frozen=True)
-class Fold:
-    """An untrained model, the examples that it is fitted on, and those held out from it."""
-
-    start: BoostedTrees
-    fit: Examples
-    valid: Examples
-
-    def fitted(self, settings: TreeSettings, refit: bool) -> BoostedTrees:
-        if settings.patience is None:
-            return self.start.converged(self.fit, settings, refit)
-        model, curve = fit_until_stalled(self.start, self.fit, self.valid, settings)
-        return model.cut_after(curve.best_round)
+Model = BoostedTrees | Network
 
 
 class CrossValidation:
     """Fixed, class-balanced folds of labelled ``rows``, which should be cheap to read again.
 
-    MLlib's ``CrossValidator`` reports neither the folds' own metrics nor out-of-fold scores. Rows that have
-    been dealt into folds before keep them if ``given_folds`` is their fold number.
+    Model k is fitted on all rows outside fold k. The held-out labels choose only the one round at which all
+    models are cut. MLlib's ``CrossValidator`` can do neither that nor report the folds' own results.
+
+    Rows that have been dealt into folds before keep them if ``given_folds`` is their fold number. With a
+    ``workspace``, every fit is kept in its ``ledger`` and never repeated.
     """
 
     def __init__(
@@ -69,13 +42,15 @@ class CrossValidation:
         n_folds: int = 5,
         seed: int = 1,
         given_folds: Column | None = None,
+        workspace: Workspace | None = None,
     ):
         self.fold_number = fold_number(rows, "id", n_folds, seed, by=LABEL) if given_folds is None else given_folds
         self._rows = rows.withColumn("fold", self.fold_number)
+        self.ledger = TrialLedger(workspace, self._rows, predictors) if workspace else None
         self._predictors = predictors
         self._n_folds = n_folds
         self._folds: dict[tuple[int, bool], list[Fold]] = {}
-        self._trials: dict[tuple[TreeSettings, bool], Trial] = {}
+        self._trials: dict[TreeSettings, Trial] = {}
 
     def folds(self, settings: TreeSettings) -> list[Fold]:
         """The folds' examples. They are prepared once for all settings that bin the rows alike."""
@@ -90,38 +65,53 @@ class CrossValidation:
                 self._folds[binning] = self._prepared(self._rows, held_out, settings)
         return self._folds[binning]
 
-    def fit(self, candidates: Sequence[TreeSettings], refit: bool = True) -> list[list[BoostedTrees]]:
-        """For each candidate its models in fold order; model k has not seen fold k."""
-        fits = [partial(fold.fitted, settings, refit) for settings in candidates for fold in self.folds(settings)]
-        models = run_together(self._rows.sparkSession, *fits)
-        return [models[start : start + self._n_folds] for start in range(0, len(models), self._n_folds)]
+    def train(self, settings: TreeSettings, with_train: bool = False) -> Training:
+        """The folds' models and curves. ``with_train`` also measures every round on the fitted rows."""
+        stored = {"extend": self.ledger.extended} if self.ledger else {}
+        return fit_in_step(self.folds(settings), settings, with_train, **stored)
+
+    def refit(self, settings: TreeSettings, training: Training) -> BoostedTrees:
+        """One model fitted on all folds, for the number of rounds that ``training`` found best."""
+        start = BoostedTrees.untrained(self._rows, self._predictors, settings)
+        longest = max(training.best_models, key=lambda model: model.rounds)
+        return refitted(start, start.layout.examples(self._rows), settings, like=longest)
 
-    def evaluate(self, candidates: Sequence[TreeSettings], with_train: bool = False) -> list[Trial]:
+    def evaluate(self, candidates: Sequence[TreeSettings]) -> list[Trial]:
         """Cross-validate the candidates. Settings that were tried before are not fitted again."""
-        new = [settings for settings in dict.fromkeys(candidates) if (settings, with_train) not in self._trials]
-        fitted = zip(new, self.fit(new, refit=False), strict=True)
-        for trial in map_concurrently(self._rows.sparkSession, lambda pair: self._judge(*pair, with_train), fitted):
-            self._trials[trial.settings, with_train] = trial
-        return [self._trials[settings, with_train] for settings in candidates]
+        if self.ledger:
+            self._trials |= {settings: trial for settings in candidates if (trial := self.ledger.find(settings))}
+        new = [settings for settings in dict.fromkeys(candidates) if settings not in self._trials]
+        for settings in new:
+            self.folds(settings)
+        trials = map_concurrently(self._rows.sparkSession, self._tried, new, CONCURRENT_TRIALS)
+        self._trials |= {trial.settings: trial for trial in trials}
+        return [self._trials[settings] for settings in candidates]
 
     def _prepared(self, layout_rows: DataFrame, held_out: Sequence[Column], settings: TreeSettings) -> list[Fold]:
-        start = BoostedTrees.untrained(layout_rows, self._predictors, settings)
-        examples = start.layout.examples_of(self._rows, [part for flag in held_out for part in (~flag, flag)])
-        return [Fold(start, *pair) for pair in zip(examples[::2], examples[1::2], strict=True)]
-
-    def _judge(self, settings: TreeSettings, models: Sequence[BoostedTrees], with_train: bool) -> Trial:
-        parts = []
-        for number, (fold, model) in enumerate(zip(self.folds(settings), models, strict=True)):
-            for side, examples in {"valid": fold.valid, **({"fit": fold.fit} if with_train else {})}.items():
-                scored = model.score_vectors(examples.vectors)
-                parts.append(scored.withColumns({"fold": F.lit(number), "side": F.lit(side)}))
-        measured = roc_auc(reduce(DataFrame.unionByName, parts), ["fold", "side"], copies="copies")
-        aucs = {(row.side, row.fold): row.auc for row in measured.collect()}
-        valid, fit = ([aucs.get((side, number)) for number in range(self._n_folds)] for side in ("valid", "fit"))
-        return Trial(settings, valid, fit)
-
-
-def with_fold_scores(rows: DataFrame, models: Sequence[BoostedTrees]) -> DataFrame:
+        return held_out_folds(BoostedTrees.untrained(layout_rows, self._predictors, settings), self._rows, held_out)
+
+    def _tried(self, settings: TreeSettings) -> Trial:
+        training = self.train(settings)
+        scored = (
+            model.score_vectors(fold.fit.vectors).withColumn("fold", F.lit(number))
+            for number, (fold, model) in enumerate(zip(self.folds(settings), training.best_models, strict=True))
+        )
+        measured = roc_auc(reduce(DataFrame.unionByName, scored), ["fold"], copies="copies")
+        on_fitted, best = dict(measured.select("fold", "auc").collect()), training.curve.best_round
+        train_aucs = [on_fitted.get(number) for number in range(self._n_folds)]
+        trial = Trial(settings, training.valid_aucs[best - 1], train_aucs, best, len(training.curve.aucs))
+        if self.ledger:
+            self.ledger.record(trial)
+        return trial
+
+
+def held_out_folds(start: BoostedTrees, rows: DataFrame, held_out: Sequence[Column]) -> list[Fold]:
+    """For each filter, a fold in which the untrained model ``start`` fits all other rows."""
+    examples = start.layout.examples_of(rows, [part for flag in held_out for part in (~flag, flag)])
+    return [Fold(start, *pair) for pair in zip(examples[::2], examples[1::2], strict=True)]
+
+
+def with_fold_scores(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Score rows with a ``fold`` by the model that left it out, and rows without one by all models.
 
     The latter get the models' probabilities as ``fold_scores`` and their mean as ``score``.
@@ -133,7 +123,7 @@ def with_fold_scores(rows: DataFrame, models: Sequence[BoostedTrees]) -> DataFra
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def with_mean_score(rows: DataFrame, models: Sequence[BoostedTrees], names: Sequence[str]) -> DataFrame:
+def with_mean_score(rows: DataFrame, models: Sequence[Model], names: Sequence[str]) -> DataFrame:
     """Add each model's probability under its name, and their mean as ``score``, in one pass."""
     for model, name in zip(models, names, strict=True):
         rows = model.score(rows, name)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.learning.boosting import BoostedTrees, Curve, TreeSettings, fit_until_stalled
+from clickmill.learning.boosting import BoostedTrees, TreeSettings
+from clickmill.learning.early_stopping import Curve, Fold, fit_in_step
 from clickmill.learning.inputs import Predictors
 from clickmill.operators.metrics import roc_auc
-from clickmill.session import map_concurrently
 from clickmill.sources.tables import LABEL
 from clickmill.sources.workspace import Workspace
 
@@ -24,7 +24,7 @@ def with_role(rows: DataFrame, validates: Column | None) -> DataFrame:
 
 
 def fit_and_valid(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return rows.where(F.col("role").isin(*FITTED_ROLES)), rows.where(F.col("role") == "valid")
+    return tuple(map(rows.where, _sides()))
 
 
 def fit_by_role(
@@ -42,12 +42,12 @@ def fit_by_role(
     """
     start = BoostedTrees.load(workspace, name) if resume else None
     start = start or BoostedTrees.untrained(fit_and_valid(rows)[0], predictors, settings)
-    fit, valid = map_concurrently(workspace.spark, start.layout.examples, fit_and_valid(rows))
-    if valid.n_rows:
-        model, curve = fit_until_stalled(start, fit, valid, settings)
-        model = model.cut_after(curve.best_round)
+    fit, valid = start.layout.examples_of(rows.where(F.col("role") != "test"), _sides())
+    if settings.patience is None and not valid.n_rows:
+        model, curve = start.extended(fit, settings, settings.rounds - start.rounds), Curve()
     else:
-        model, curve = start.converged(fit, settings), Curve()
+        training = fit_in_step([Fold(start, fit, valid)], settings)
+        [model], curve = training.best_models, training.curve
     model.save(workspace, name)
     sizes = dict(rows.groupBy("role").count().collect())
     workspace.report(name, rows=sizes, resumed_rounds=start.rounds, best_round=model.rounds, valid_auc=curve.best_auc)
@@ -61,3 +61,7 @@ def held_out_scores(scored: DataFrame) -> DataFrame:
 
 def auc_by_role(scored: DataFrame) -> dict[str, float | None]:
     return {row.role: row.auc for row in roc_auc(scored.where(F.col("split") == "train"), ["role"]).collect()}
+
+
+def _sides() -> tuple[Column, Column]:
+    return F.col("role").isin(*FITTED_ROLES), F.col("role") == "valid"

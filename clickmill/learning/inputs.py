@@ -13,14 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.arrays import constant_array
-from clickmill.learning.categories import CodeTable, code_counts, code_table, with_looked_up
+from clickmill.learning.categories import CategoryLevels
 from clickmill.session import materialized
 from clickmill.sources.tables import LABEL
+from clickmill.sources.workspace import Workspace
 
 # Codes, counts, gaps and variances are never negative, so a tree can split this value off.
 MISSING_NUMBER = -1.0
-# A value with fewer rows shares a level with values of a similar rate; alone it would only fit noise.
-MIN_LEVEL_ROWS = 100
 # With bins this coarse every border matters, so they are found on all rows rather than on MLlib's sample.
 MAX_COARSE_BINS = 32
 BIN_EDGE_ACCURACY = 1_000
@@ -57,7 +56,6 @@ class Predictors:
 class Examples:
     """What a learner fits: ``n_vectors`` rows of ``features`` and label, each standing for ``copies`` rows.
 
-    Of those, ``watched`` belong to a random tenth that can tell when to stop, ``n_watched`` in all.
     The column ``_log_odds`` holds what the first ``legs_added`` legs of the model in training say of the row.
     """
 
@@ -65,7 +63,6 @@ class Examples:
     n_vectors: int
     n_positives: int
     n_negatives: int
-    n_watched: int
     legs_added: int = 0
 
     @property
@@ -86,21 +83,16 @@ class Layout:
 
     def examples_of(self, rows: DataFrame, parts: Sequence[Column]) -> list[Examples]:
         """The examples for each of several row filters, such as folds, prepared together."""
-        is_watched = F.pmod(F.xxhash64(*rows.columns), F.lit(10)) == 0
-        names = [(f"_copies_{index}", f"_watched_{index}") for index in range(len(parts))]
-        flags = {}
-        for (copies, watched), part in zip(names, parts, strict=True):
-            flags |= {copies: part, watched: part & is_watched}
+        flags = {f"_copies_{index}": part for index, part in enumerate(parts)}
         table = self._tally(rows, flags)
 
-        def totals(copies: Column, watched: Column) -> Column:
+        def totals(copies: Column) -> Column:
             positives = F.sum(copies * F.col(LABEL))
-            return F.array(F.count_if(copies > 0), positives, F.sum(copies) - positives, F.sum(watched))
+            return F.array(F.count_if(copies > 0), positives, F.sum(copies) - positives)
 
         examples = []
-        found = table.agg(*(totals(*map(F.col, pair)) for pair in names)).first()
-        for (copies, watched), sizes in zip(names, found, strict=True):
-            columns = {"copies": F.col(copies), "watched": F.col(watched), "_log_odds": F.lit(0.0)}
+        for copies, sizes in zip(flags, table.agg(*(totals(F.col(name)) for name in flags)).first(), strict=True):
+            columns = {"copies": F.col(copies), "_log_odds": F.lit(0.0)}
             vectors = table.where(F.col(copies) > 0).withColumns(columns).select("features", LABEL, *columns)
             examples.append(Examples(vectors, *(size or 0 for size in sizes)))
         return examples
@@ -120,38 +112,42 @@ class ColumnLayout(Layout):
     """
 
     predictors: Predictors
-    levels: Mapping[str, CodeTable]
+    categories: CategoryLevels
     edges: Mapping[str, Sequence[float]] | None = None
     merges: bool = False
 
     @classmethod
     def learn(cls, rows: DataFrame, predictors: Predictors, bins: int, merge_alike: bool = False) -> ColumnLayout:
-        counts = code_counts(rows, predictors.categorical)
-        levels = {column: code_table(found.levels(bins, MIN_LEVEL_ROWS)) for column, found in counts.items()}
         edges = _bin_edges(rows, predictors.numeric, bins) if merge_alike or bins <= MAX_COARSE_BINS else None
-        return cls(predictors, levels, edges, merge_alike)
+        return cls(predictors, CategoryLevels.learn(rows, predictors.categorical, bins), edges, merge_alike)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         return self._with_entries(rows).select(*rows.columns, self._vector())
 
-    def to_json(self) -> dict[str, Any]:
-        return asdict(self)
+    def write(self, workspace: Workspace, path: str) -> None:
+        """Store the layout, with its table of levels, in a model's folder."""
+        self.categories.write(workspace, f"{path}/levels")
+        described = {"predictors": asdict(self.predictors), "edges": self.edges, "merges": self.merges}
+        workspace.write_json(f"{path}/layout.json", described)
 
     @classmethod
-    def from_json(cls, saved: Mapping[str, Any]) -> ColumnLayout:
+    def read(cls, workspace: Workspace, path: str) -> ColumnLayout:
+        saved = workspace.read_json(f"{path}/layout.json")
         predictors = Predictors(**{kind: tuple(names) for kind, names in saved["predictors"].items()})
-        return cls(predictors, saved["levels"], saved["edges"], saved["merges"])
+        return cls(predictors, CategoryLevels.read(workspace, f"{path}/levels"), saved["edges"], saved["merges"])
 
     def _tally(self, rows: DataFrame, flags: Mapping[str, Column]) -> DataFrame:
-        if not self.merges:
-            return super()._tally(rows, flags)
-        copies = (F.count_if(flag).alias(name) for name, flag in flags.items())
-        merged = self._with_entries(rows).groupBy(*map(_entry, self.predictors.names), LABEL).agg(*copies)
-        return materialized(merged).select(self._vector(), LABEL, *flags)
+        """The entries are stored, so that no later pass joins the levels again."""
+        entries, keys = self._with_entries(rows), [*map(_entry, self.predictors.names), LABEL]
+        if self.merges:
+            table = entries.groupBy(*keys).agg(*(F.count_if(flag).alias(name) for name, flag in flags.items()))
+        else:
+            table = entries.select(*keys, *(flag.cast("int").alias(name) for name, flag in flags.items()))
+        return materialized(table).select(self._vector(), LABEL, *flags)
 
     def _with_entries(self, rows: DataFrame) -> DataFrame:
         numeric = self.predictors.numeric
-        rows = with_looked_up(rows, self.levels, _ENTRY)
+        rows = self.categories.with_levels(rows, _ENTRY)
         if not self.edges:
             return rows.withColumns({_entry(column): _number(column) for column in numeric})
         numbers = {f"_number_{column}": _number(column) for column in numeric}
@@ -161,7 +157,7 @@ class ColumnLayout(Layout):
 
     def _vector(self) -> Column:
         entries = F.array(*(F.col(_entry(column)).cast("double") for column in self.predictors.names))
-        metadata = self.predictors.metadata({column: max(levels) + 1 for column, (_, levels) in self.levels.items()})
+        metadata = self.predictors.metadata({name: len(sizes) for name, sizes in self.categories.level_sizes.items()})
         return array_to_vector(entries).alias("features", metadata=metadata)
 
 

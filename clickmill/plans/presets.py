@@ -1,7 +1,7 @@
 """Tuned settings for the boosted models.
 
-A preset's ``rounds`` is the most it should ever run. It ends sooner by its patience where rows validate, and
-otherwise when its loss has converged. A job's ``rounds`` parameter can set a lower limit for a trial run.
+A preset's ``rounds`` is the most it should ever run. It ends sooner when its patience runs out on held-out rows.
+A job's ``rounds`` parameter can set a lower limit for a trial run.
 """
 
 from __future__ import annotations
@@ -10,10 +10,11 @@ from dataclasses import replace
 
 from clickmill.learning.boosting import TreeSettings, depth_for_leaves
 
-_BASE = TreeSettings(tolerance=0.002)
+# For the models that are fitted by the dozen: ten rounds in a row must add two thousandths of AUC.
+_BASE = TreeSettings(patience=10, tolerance=0.002)
 
 # Trees that treat codes as categories.
-_CATEGORICAL = replace(_BASE, rounds=1000, patience=50, bins=100, min_leaf_rows=100, row_share=0.7, column_share=0.7)
+_CATEGORICAL = TreeSettings(rounds=1000, patience=50, bins=100, min_leaf_rows=100, row_share=0.7, column_share=0.7)
 
 HOURLY = replace(_CATEGORICAL, rate=0.1, depth=4, positive_weight=99.7)
 DIVERSITY = replace(_CATEGORICAL, rate=0.2, depth=3, column_share=0.9, positive_weight=200, patience=30)
@@ -21,13 +22,15 @@ BASIC = replace(_CATEGORICAL, rate=0.1, depth=8, positive_weight=99)
 WORKBENCH = replace(_CATEGORICAL, rate=0.3, depth=4, positive_weight=201)
 
 # Trees that treat codes as numbers.
-_NUMERIC = replace(_BASE, rate=0.3, bins=16, row_share=0.9, column_share=0.7, seed=99)
+_NUMERIC = TreeSettings(rate=0.3, bins=16, row_share=0.9, column_share=0.7, seed=99)
 # MLlib has no L1 penalty to silence tiny leaves, so deep trees get a least leaf weight instead.
 _DEEP = replace(_NUMERIC, depth=depth_for_leaves(1400), min_leaf_weight=400)
 
 IP_CALENDAR = replace(_DEEP, positive_weight=9, rounds=200, patience=25)
 WORKBENCH_DEEP = replace(_DEEP, positive_weight=99, rounds=1000, patience=50)
 GINI = replace(_NUMERIC, depth=5, positive_weight=9, rounds=20_000, patience=100)
+# A search also tries stumps, whose AUC can creep up for very long. Its hundred rounds must add that much too.
+RANGE_SEARCH = replace(GINI, tolerance=_BASE.tolerance)
 
 # Trees on other models' scores, and on word counts.
 STACKER = replace(_BASE, rate=0.1, depth=depth_for_leaves(31), rounds=100, min_leaf_rows=20, positive_weight=403)

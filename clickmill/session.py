@@ -150,15 +150,17 @@ def file_system(spark: SparkSession, path: str) -> JavaObject:
     return hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run independent Spark actions side by side, so that none leaves the cluster idle.
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], limit: int = CONCURRENT_JOBS
+) -> list[Result]:
+    """Run up to ``limit`` independent Spark actions side by side, so that none leaves the cluster idle.
 
     The results keep the order of ``items``. Job groups and scheduler pools carry over.
     """
     items = list(items)
     if len(items) < 2:
         return [action(item) for item in items]
-    with ThreadPoolExecutor(min(len(items), CONCURRENT_JOBS)) as pool:
+    with ThreadPoolExecutor(min(len(items), limit)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]
 

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 LABEL = "is_attributed"
 CODES = ("ip", "app", "device", "os", "channel")
 CLICK_COLUMNS = (*CODES, "click_time")
 CLICK_KEY = ("split", "id")
 
-_CLICK_FIELDS = "ip bigint, app int, device int, os int, channel int, click_time timestamp_ntz"
+CLICK_FIELDS = "ip bigint, app int, device int, os int, channel int, click_time timestamp_ntz"
 
 SCHEMAS = {
-    "train_log": f"row_id bigint, {_CLICK_FIELDS}, attributed_time timestamp_ntz, is_attributed int, chunk_no int",
-    "test_log": f"click_id bigint, {_CLICK_FIELDS}, chunk_no int",
+    "train_log": f"row_id bigint, {CLICK_FIELDS}, attributed_time timestamp_ntz, is_attributed int, chunk_no int",
+    "test_log": f"click_id bigint, {CLICK_FIELDS}, chunk_no int",
     "log_lines": "path string, line_no bigint, line string",
     "oof_scores": "row_id bigint, path string, fold int, is_attributed int, is_attributed_oof double",
     "oof_test_scores": "click_id bigint, path string, is_attributed double",
@@ -27,7 +28,12 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+
+
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Exactly the columns of ``schema``, even where the names of subfolders would add others."""
+    return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
 
 
 def as_clicks(log: DataFrame) -> DataFrame:
@@ -65,3 +71,11 @@ def read_pool(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpool(clicks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Take pooled clicks apart again: the training side, and the test side without its label."""
     return clicks.where(F.col("split") == "train"), clicks.where(F.col("split") == "test").drop(LABEL)
+
+
+def content_digest(rows: DataFrame) -> str:
+    """A short name for the content of distinct ``rows``, whatever their order."""
+    # XXH64 skips nulls, so the null flags are what tells (null, 1) from (1, null).
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    n_rows, combined = rows.agg(F.count("*"), F.hex(F.bit_xor(row_hash))).first()
+    return f"{n_rows}-{combined}"

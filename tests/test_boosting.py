@@ -6,19 +6,15 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from clickmill.learning.boosting import (
-    MIN_CONVERGED_ROUNDS,
-    BoostedTrees,
-    Curve,
-    TreeSettings,
-    depth_for_leaves,
-    fit_trees,
-    fit_until_stalled,
-)
-from clickmill.learning.cross_validation import CrossValidation, Trial
+from clickmill.learning import early_stopping
+from clickmill.learning.boosting import BoostedTrees, TreeSettings, depth_for_leaves
+from clickmill.learning.cross_validation import CrossValidation
+from clickmill.learning.early_stopping import Curve, Fold, fit_in_step, fit_trees
 from clickmill.learning.inputs import ColumnLayout, Predictors
-from clickmill.learning.search import expected_improvement, grid_settings, staged_search
+from clickmill.learning.ledger import Trial
+from clickmill.learning.search import expected_improvement, grid_settings, guided_search, staged_search
 from clickmill.learning.words import WordLayout, with_word_counts
+from clickmill.operators.metrics import roc_auc
 from clickmill.plans import presets, recipes
 from clickmill.sources.tables import as_clicks, read_table
 from tests.helpers import assert_near_share, auc_of, frame, plan_of
@@ -42,6 +38,19 @@ def resumed(clicks, first):
     return first.extended(first.layout.examples(clicks), SETTINGS, 2)
 
 
+@pytest.fixture
+def fits(monkeypatch):
+    """The rows and the rounds of every leg that is fitted."""
+    found, extended = [], BoostedTrees.extended
+
+    def counted(model, examples, settings, rounds):
+        found.append((examples.n_rows, rounds))
+        return extended(model, examples, settings, rounds)
+
+    monkeypatch.setattr(BoostedTrees, "extended", counted)
+    return found
+
+
 def scores(model, clicks):
     return frame(model.score(clicks)).sort_values("id")
 
@@ -76,12 +85,15 @@ def test_a_new_leg_scores_no_earlier_leg_again(clicks, resumed):
     carried = resumed.carried_into(resumed.layout.examples(clicks))
     assert "UDF" not in plan_of(carried.vectors)
     longer = resumed.extended(carried, SETTINGS, 1)
-    assert longer.auc_by_round(carried) == pytest.approx([auc_of(scores(longer, clicks))], abs=1e-9)
+    last_round = roc_auc(longer.legs[-1].by_round(carried.vectors), copies="copies").first().auc
+    assert last_round == pytest.approx(auc_of(scores(longer, clicks)), abs=1e-9)
 
 
 def test_the_curve_is_the_auc_of_the_model_cut_after_each_round(clicks, resumed):
     expected = [auc_of(scores(resumed.cut_after(rounds), clicks)) for rounds in range(1, 6)]
-    assert resumed.auc_by_round(resumed.layout.examples(clicks)) == pytest.approx(expected, abs=1e-9)
+    examples = resumed.layout.examples(clicks)
+    training = fit_in_step([Fold(resumed, examples, examples)], replace(SETTINGS, rounds=5))
+    assert list(training.curve.aucs) == pytest.approx(expected, abs=1e-9)
 
 
 def test_a_reloaded_model_scores_alike_also_for_unseen_and_null_values(clicks, resumed, workspace):
@@ -126,19 +138,17 @@ def test_a_signal_spread_over_many_words_is_learned(spark):
     assert auc_of(frame(model.score(rows).drop("word_counts"))) > 0.9
 
 
-def test_without_validation_fitting_ends_when_the_loss_has_converged(clicks):
-    settings = TreeSettings(depth=1, rounds=1_000, tolerance=0.005)
-    start = BoostedTrees.untrained(clicks, PREDICTORS, settings)
-    examples = start.layout.examples(clicks)
-    probe, model = (start.converged(examples, settings, refit) for refit in (False, True))
-    assert_near_share(examples.n_watched, examples.n_rows, 0.1)
-    assert MIN_CONVERGED_ROUNDS < probe.rounds == model.rounds < 100
-    assert not model.legs[0].trees.isDefined("validationIndicatorCol")
+def test_without_validation_a_patience_and_no_floor_ends_fitting(clicks, fits):
+    model = fit_trees(clicks, PREDICTORS, TreeSettings(depth=1, rounds=1_000, patience=4))
+    on_all_rows = sum(rounds for n_rows, rounds in fits if n_rows == clicks.count())
+    assert_near_share(fits[0][0], clicks.count(), 0.9)
+    assert sum(rounds for _, rounds in fits) - on_all_rows == model.rounds + 4
+    assert on_all_rows == model.rounds < 10
 
 
 def test_the_fixed_round_modes_run_their_full_length():
     fixed = [recipe.settings(validate=False) for recipe in (recipes.HOURLY, recipes.BASIC, recipes.IP_CALENDAR)]
-    assert [(settings.rounds, settings.tolerance) for settings in fixed] == [(680, None), (390, None), (30, None)]
+    assert [(settings.rounds, settings.patience) for settings in fixed] == [(680, None), (390, None), (30, None)]
 
 
 def test_a_curve_ends_when_patience_runs_out():
@@ -148,18 +158,81 @@ def test_a_curve_ends_when_patience_runs_out():
     assert Curve((None, None)).best_round == 1
 
 
-def test_fitting_stops_early_when_validation_stalls(clicks):
+def test_a_curve_goes_on_past_flat_rounds_and_ignores_gains_within_its_tolerance():
+    assert Curve().continued([0.7, 0.7, 0.7, 0.8, 0.8, 0.8, 0.8, 0.9], patience=3).best_round == 4
+    creeping = [0.7 + step / 10_000 for step in range(50)]
+    assert len(Curve().continued(creeping, 5, tolerance=0.001).aucs) == 6
+    assert len(Curve().continued(creeping, 20, tolerance=0.001).aucs) == 50
+
+
+def test_fitting_stops_when_validation_stalls_and_fits_no_round_beyond(clicks, fits):
     settings = replace(SETTINGS, rounds=1_000, patience=2)
     fit, valid = clicks.where("id % 2 = 0"), clicks.where("id % 2 = 1")
     start = BoostedTrees.untrained(fit, PREDICTORS, settings)
-    model, curve = fit_until_stalled(start, start.layout.examples(fit), start.layout.examples(valid), settings)
-    assert model.rounds == len(curve.aucs) == curve.best_round + 2
+    training = fit_in_step([Fold(start, start.layout.examples(fit), start.layout.examples(valid))], settings)
+    assert training.models[0].rounds == len(training.curve.aucs) == training.curve.best_round + 2
+    assert sum(rounds for _, rounds in fits) == len(training.curve.aucs)
+
+
+def test_folds_in_step_have_their_own_curves_and_stop_on_the_mean(clicks, monkeypatch):
+    queries = Mock(wraps=roc_auc)
+    monkeypatch.setattr(early_stopping, "roc_auc", queries)
+    folds = CrossValidation(clicks, PREDICTORS, n_folds=2)
+    training = folds.train(replace(SETTINGS, rounds=1_000, patience=2), with_train=True)
+    assert list(training.curve.aucs) == pytest.approx(np.mean(training.valid_aucs, axis=1))
+    assert {model.rounds for model in training.models} == {training.curve.best_round + 2}
+    assert queries.call_count == len(training.models[0].legs)
+    for number, model in enumerate(training.models):
+        for rounds in (1, model.rounds):
+            scored = scores(model.cut_after(rounds), clicks.withColumn("fold", folds.fold_number))
+            found = training.valid_aucs[rounds - 1][number], training.train_aucs[rounds - 1][number]
+            held_out = scored.fold == number
+            assert found == pytest.approx([auc_of(scored[held_out]), auc_of(scored[~held_out])])
+
+
+def test_no_leg_outgrows_what_a_task_should_carry(clicks, monkeypatch):
+    monkeypatch.setattr(early_stopping, "MAX_LEG_NODES", 16)
+    monkeypatch.setattr(early_stopping, "MIN_LEG_ROUNDS", 1)
+    start = BoostedTrees.untrained(clicks, PREDICTORS, SETTINGS)
+    examples = start.layout.examples(clicks)
+    [model] = fit_in_step([Fold(start, examples, examples)], replace(SETTINGS, rounds=4)).models
+    assert model.rounds == 4 and all(leg.trees.totalNumNodes <= 16 for leg in model.legs)
+
+
+def test_every_trial_fits_all_rows_of_its_other_folds(clicks, fits):
+    folds = CrossValidation(clicks, Predictors(numeric=("app", "ip")), n_folds=2)
+    folds.evaluate([TreeSettings(depth=depth, rounds=1_000, patience=2, bins=16, row_share=0.8) for depth in (1, 2)])
+    assert all(abs(n_rows - clicks.count() / 2) <= 1 for n_rows in {n_rows for n_rows, _ in fits})
+
+
+def test_a_restarted_search_refits_nothing(clicks, workspace, fits, monkeypatch):
+    def search(rows, *candidates):
+        folds = CrossValidation(rows, Predictors(numeric=("app", "ip")), n_folds=2, workspace=workspace)
+        return folds.evaluate(candidates), folds.ledger
+
+    shallow, deeper = (replace(SETTINGS, depth=depth, rounds=2) for depth in (1, 3))
+    [first], _ = search(clicks, shallow)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(early_stopping, "roc_auc", Mock(side_effect=OSError("made-up crash")))
+        search(clicks, shallow, deeper)
+    assert len(fits) == 4
+
+    trials, ledger = search(clicks.repartition(3), shallow, deeper)
+    assert len(fits) == 4 and trials[0] == first and trials[1].auc > first.auc
+    assert sorted(frame(ledger.fits()).valid_auc) == sorted(auc for trial in trials for auc in trial.valid_aucs)
+    search(clicks.withColumn("app", F.when(F.col("id") % 999 > 0, F.col("app"))), shallow)
+    assert len(fits) == 6
+
+
+def test_a_fold_without_rows_or_without_a_class_has_no_auc(clicks):
+    [trial] = CrossValidation(clicks.orderBy("id").limit(1), PREDICTORS, 2).evaluate([replace(SETTINGS, patience=1)])
+    assert (trial.valid_aucs, trial.auc, trial.best_round, trial.fitted_rounds) == ([None, None], None, 1, 2)
 
 
 def test_a_held_out_fold_is_never_fitted(clicks):
     noise = clicks.withColumns({"is_attributed": F.pmod(F.xxhash64("id"), F.lit(2)).cast("int"), "serial": F.col("id")})
     folds = CrossValidation(noise, Predictors(numeric=("serial", "ip", "app")), n_folds=3)
-    [trial] = folds.evaluate([TreeSettings(depth=14, rounds=1)], with_train=True)
+    [trial] = folds.evaluate([TreeSettings(depth=14, rounds=1)])
     assert trial.train_auc > 0.7
     assert trial.auc == pytest.approx(0.5, abs=0.05)
 
@@ -190,3 +263,10 @@ def test_expected_improvement_prefers_the_neighbourhood_of_the_better_trial():
     tried, results = np.array([[0.1], [0.9]]), np.array([0.6, 0.8])
     near_worse, near_better, repeat = expected_improvement(tried, results, np.array([[0.25], [0.75], [0.9]]))
     assert near_better > max(near_worse, repeat)
+
+
+def test_guided_trials_run_in_pairs_and_shun_a_cost_that_nothing_speaks_for():
+    folds = Mock(**{"evaluate.side_effect": lambda tried: [Trial(one, [0.9 - one.depth / 100], []) for one in tried]})
+    history = guided_search(folds, lambda depth: replace(SETTINGS, depth=depth), [(1, 30)], 2, 3, seed=0, together=2)
+    assert [len(call.args[0]) for call in folds.evaluate.call_args_list] == [2, 2, 1]
+    assert len({point for point, _ in history}) == 5 and all(depth <= 10 for (depth,), _ in history[2:])
