@@ -7,13 +7,15 @@ copy; the readers here count it once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.session import map_concurrently, small_table
-from clickmill.sources.csv_tables import save_csv, submission_of
+from clickmill.sources.csv_tables import read_csv, save_csv, submission_of
 from clickmill.sources.tables import LABEL, unpool
 from clickmill.sources.workspace import Workspace
 
@@ -80,6 +82,17 @@ def save_model_scores(workspace: Workspace, model: str, scored: DataFrame, decim
     save_csv(workspace, OOF_TEST.file_of(model), submission_of(scored), decimals=decimals)
 
 
+def read_model_scores(workspace: Workspace, models: Sequence[str]) -> DataFrame:
+    """The files that :func:`save_model_scores` published for some models, as one long table."""
+    schemas = {OOF: f"row_id bigint, {LABEL} int, {OOF_SCORE} double", OOF_TEST: f"click_id bigint, {LABEL} double"}
+
+    def read(folder: ScoreFolder, model: str) -> DataFrame:
+        lines = read_csv(workspace.spark, workspace.require(folder.file_of(model)), schemas[folder])
+        return folder.in_long_form(lines.withColumn("path", F.lit(folder.file_of(model))))
+
+    return reduce(DataFrame.union, (read(folder, model) for folder in schemas for model in models))
+
+
 def export_score_folders(workspace: Workspace, name: str, oof: DataFrame, oof_test: DataFrame) -> Workspace:
     """Write two score tables as CSV by ``path``, and return the place that holds both folders.
 

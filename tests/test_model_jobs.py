@@ -7,11 +7,12 @@ import inspect
 import re
 import shutil
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from clickmill.jobs import catalog, ensembles, models, multilabel, predictions, tuning, workbench
+from clickmill.jobs import catalog, ensembles, models, multilabel, predictions, stacked_models, tuning, workbench
 from clickmill.learning.boosting import BoostedTrees
 from clickmill.learning.neural import Network
 from clickmill.sources.feature_store import load_feature_table
@@ -219,6 +220,13 @@ def test_the_planted_predictor_is_the_most_important(spark, awkward_dir):
     assert ((found.n_splits == 0) == (found.gain_share == 0)).all()
 
 
+def test_importances_come_from_a_model_of_at_most_390_rounds(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(models, "fit_trees", fit := Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        models.feature_importance(spark, awkward_dir)
+    assert (fit.call_args.args[2].rounds, fit.call_args.args[2].patience) == (390, 50)
+
+
 def test_out_of_fold_scores(spark, awkward_dir, workspace):
     found = frame(models.out_of_fold_scores(spark, awkward_dir, workspace.root, rounds=2))
     train, test = found[found.split == "train"], found[found.split == "test"]
@@ -266,6 +274,19 @@ def test_cross_validation_reports_gap_and_gini(spark, awkward_dir):
     np.testing.assert_allclose(found.gini, 2 * found.valid_auc.mean() - 1)
 
 
+def test_all_folds_stop_together_when_their_mean_has_stalled(spark, awkward_dir, workspace):
+    found = frame(tuning.cross_validate_rounds(spark, awkward_dir, workspace.root, {"depth": 3, "patience": 3}))
+    [best] = found[found.is_best].itertuples()
+    assert list(found.round_no) == list(range(1, best.round_no + 4)) and best.Index == found.mean_valid_auc.idxmax()
+    for side in ("train", "valid"):
+        aucs = np.stack(found[f"{side}_aucs"])
+        assert aucs.shape[1] == 5 and aucs[best.Index].min() > GOOD_AUC
+        np.testing.assert_allclose(found[[f"mean_{side}_auc", f"std_{side}_auc"]].T, [aucs.mean(1), aucs.std(1)])
+    report = workspace.read_report("cross_validate_rounds")
+    assert (report["best_round"], report["valid_gini"]) == (best.round_no, 2 * best.mean_valid_auc - 1)
+    assert report["gap"] == best.mean_train_auc - best.mean_valid_auc
+
+
 def test_grid_search_takes_any_grid(spark, awkward_dir, workspace):
     found = frame(tuning.grid_search(spark, awkward_dir, workspace.root, {"depth": (0, 4), "rate": (0.5,)}, rounds=1))
     assert found[["depth", "rate", "is_best"]].values.tolist() == [[0, 0.5, False], [4, 0.5, True]]
@@ -301,16 +322,45 @@ def test_range_search_tries_different_points(spark, awkward_dir, workspace):
     assert len(csv_rows(workspace.require("tuning/range_history"))) == 3
 
 
-def test_logistic_stacking_reaches_the_optimum(spark, awkward_dir, workspace):
-    lines = table(awkward_dir, "oof_scores").drop_duplicates()
-    train = lines.pivot(index=["row_id", "is_attributed"], columns="path", values="is_attributed_oof")
-    train = train[["oof/trees_oof.csv", "oof/net_oof.csv"]].dropna()
-    inputs, labels = np.c_[np.ones(len(train)), train], train.index.get_level_values(1).to_numpy()
-    weights, penalty = np.zeros(3), np.diag([0.0, 1, 1])
+def logistic_optimum(scores, labels):
+    inputs, weights, penalty = np.c_[np.ones(len(scores)), scores], np.zeros(3), np.diag([0.0, 1, 1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-inputs @ weights))
         hessian = inputs.T @ (inputs * (p * (1 - p))[:, None]) + penalty
         weights -= np.linalg.solve(hessian, inputs.T @ (p - labels) + penalty @ weights)
+    return weights
+
+
+def test_stacking_from_the_logs_and_a_restart_that_refits_nothing(spark, awkward_dir, workspace, monkeypatch):
+    def run():
+        return stacked_models.stack_from_logs(spark, awkward_dir, workspace.root, rounds=2, epochs=2).toArrow()
+
+    first = run()
+    found, base_scores = first.to_pandas(), ["trees_score", "net_score"]
+    train, report = found[found.split == "train"], workspace.read_report("stack_from_logs")
+    positives = table(awkward_dir, "train_log").is_attributed.sum()
+    assert (len(train), found.fold.isna().sum()) == (positives + (N_TRAIN - positives + 1) // 2, N_TEST)
+    assert_balanced_folds(train, 3)
+    for score in (*base_scores, "score"):
+        aucs = [auc_of(rows, score=score) for _, rows in train.groupby("fold")]
+        assert min(aucs) > GOOD_AUC and report[score]["fold_aucs"] == pytest.approx(aucs)
+    weights = logistic_optimum(train[base_scores], train.is_attributed.to_numpy())
+    np.testing.assert_allclose(found.score, 1 / (1 + np.exp(-weights[0] - found[base_scores] @ weights[1:])))
+    assert_submission(workspace, "stack_hourly_pooled_set20", decimals=3)
+    for model in ("trees_hourly_pooled_set20", "neural_hourly_pooled_set20"):
+        assert len(csv_rows(workspace.require(f"oof/{model}_oof.csv"))) == len(train)
+        assert len(csv_rows(workspace.require(f"oof_test/{model}_oof_test.csv"))) == N_TEST
+
+    monkeypatch.setattr(stacked_models, "fit_trees", None)
+    monkeypatch.setattr(stacked_models, "fit_network", None)
+    assert_same_rows(run(), first)
+
+
+def test_logistic_stacking_reaches_the_optimum(spark, awkward_dir, workspace):
+    lines = table(awkward_dir, "oof_scores").drop_duplicates()
+    train = lines.pivot(index=["row_id", "is_attributed"], columns="path", values="is_attributed_oof")
+    train = train[["oof/trees_oof.csv", "oof/net_oof.csv"]].dropna()
+    weights = logistic_optimum(train, train.index.get_level_values(1).to_numpy())
 
     found = frame(ensembles.stack_logistic(spark, awkward_dir, workspace.root))
     expected = 1 / (1 + np.exp(-(weights[0] + found[["x0", "x1"]] @ weights[1:])))
