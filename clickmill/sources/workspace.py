@@ -2,8 +2,8 @@
 
 Every write goes to a new folder ``<root>/<name>/v00001``, ``v00002``, ... and counts only once its
 marker file exists. Readers take the newest marked version. A job that stops midway therefore
-leaves the earlier version in force, a table can be rebuilt from itself, and nothing is deleted:
-how long old versions are kept is a matter for the storage's retention policy.
+leaves the earlier version in force, and a table can be rebuilt from itself. A workspace can take back only
+versions that it has published itself. Whatever it found is left to the storage's retention policy.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from functools import partial
 from typing import Any
 
@@ -37,6 +37,7 @@ class Workspace:
         self.root = str(root).rstrip("/") if root else f"{shared_folder(spark)}/clickmill-{uuid.uuid4().hex}"
         self._as_path = partial(hadoop_path, spark)
         self._files = file_system(spark, self.root)
+        self._own_versions: list[str] = []
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -62,8 +63,22 @@ class Workspace:
         path = self._version_path(name, max(self._versions(name), default=0) + 1)
         write(path)
         self._files.createNewFile(self._as_path(f"{path}/{_MARKER}"))
+        self._own_versions.append(path)
         return path
 
+    def retire(self, name: str, keep: Collection[str]) -> None:
+        """Delete the versions that this very object has published under the folder ``name``, but those in ``keep``."""
+        for path in [path for path in self._own_versions if path.startswith(self.path(f"{name}/"))]:
+            if path not in keep:
+                self._own_versions.remove(path)
+                # Without its marker, a version that is half deleted counts as never written.
+                self._files.delete(self._as_path(f"{path}/{_MARKER}"), False)
+                self._files.delete(self._as_path(path), True)
+
+    def size_of(self, path: str) -> int:
+        """The bytes of all files under ``path``."""
+        return self._files.getContentSummary(self._as_path(path)).getLength()
+
     def published(self, name: str) -> Iterator[str]:
         """The paths of the complete versions of ``name``, newest first."""
         for version in sorted(self._versions(name), reverse=True):
