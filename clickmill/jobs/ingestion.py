@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.jobs import job
-from clickmill.session import small_table
+from clickmill.sources.append_log import AppendLog
 from clickmill.sources.click_files import as_logs, ingest, number_data_lines, read_batches, read_lines
-from clickmill.sources.tables import SCHEMAS, read_logs, read_pool, read_table
+from clickmill.sources.tables import CLICK_FIELDS, SCHEMAS, read_logs, read_pool, read_table
 from clickmill.sources.workspace import Workspace
+from clickmill.streaming.deliveries import CsvDeliveries
+
+IMPORTED_TABLES = {
+    "train_log": SCHEMAS["train_log"],
+    "test_log": SCHEMAS["test_log"],
+    "set_aside": f"path string, line_no bigint, click_id bigint, {CLICK_FIELDS}, reason string",
+}
 
 
 @job
@@ -33,29 +40,41 @@ def import_click_logs(
 ) -> DataFrame:
     """Turn delivered CSV click files into the ``train_log`` and ``test_log`` tables that the other jobs read.
 
-    Reports the folder to pass to them as ``data_dir``, and returns both logs as read back from it. A rerun gives
-    new lines new ids and new chunks, and leaves every earlier click as it was. Valid lines that fit neither log
-    go to the table ``set_aside`` in the same folder, and are counted in the report.
+    Reports the folder to pass to them as ``data_dir``, and returns both logs as read back from it. A rerun appends
+    only the new lines, under new ids and new chunks, and leaves every earlier file as it was. Valid lines that fit
+    neither log go to the table ``set_aside`` in the same folder, and are counted in the report.
     """
     workspace = Workspace(spark, out_dir)
     clicks = ingest_click_files(spark, data_dir, workspace.root, csv_dir)
-    batches = list(workspace.published("ingested"))
-    logs = [small_table(spark, [], SCHEMAS[name]) for name in ("train_log", "test_log")]
-    if earlier := workspace.latest("logs"):
-        new_batches = batches[: -workspace.read_json(f"{earlier}/_import.json")["batches"]]
-        clicks, logs = read_batches(spark, new_batches, clicks.schema), read_logs(spark, earlier)
-
-    def write(folder: str) -> None:
-        for name, rows in zip(("train_log", "test_log", "set_aside"), as_logs(clicks, chunk_rows, *logs), strict=True):
-            if earlier:
-                rows = spark.read.schema(rows.schema).parquet(f"{earlier}/{name}.parquet").union(rows)
-            rows.write.parquet(f"{folder}/{name}.parquet")
-        workspace.write_json(f"{folder}/_import.json", {"batches": len(batches)})
-
-    imported = workspace.publish("logs", write)
-    set_aside = spark.read.parquet(f"{imported}/set_aside.parquet").groupBy("reason").count()
-    workspace.report("import_click_logs", data_dir=imported, set_aside=dict(set_aside.collect()))
-    return read_pool(spark, imported).drop("log_no")
+    log = AppendLog(workspace, "logs", IMPORTED_TABLES)
+    new_batches = list(workspace.published("ingested"))[::-1][log.totals["batches"] :]
+    added = as_logs(read_batches(spark, new_batches, clicks.schema), chunk_rows, *read_logs(spark, log.data_dir))
+    log.append(dict(zip(IMPORTED_TABLES, added, strict=True)), batches=len(new_batches))
+    set_aside = log.read("set_aside").groupBy("reason").count()
+    workspace.report("import_click_logs", data_dir=log.data_dir, set_aside=dict(set_aside.collect()))
+    return read_pool(spark, log.data_dir).drop("log_no")
+
+
+@job
+def stream_csv_deliveries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None, deliveries: int = 3
+) -> DataFrame:
+    """Stream CSV click files, each read by its own header, into append-only training and test logs.
+
+    The files are those that have arrived in ``csv_dir``. Without it, the table ``log_lines`` is laid out as files that
+    arrive in so many ``deliveries``. Run again with the same ``out_dir``, the job takes only files that are new.
+
+    Reports the folder to pass to other jobs as ``data_dir``. Returns every data line as read back: its place in its
+    file, its file's chunk, its status, its position in its log if it is ``train`` or ``test``, and its typed values.
+    """
+    workspace = Workspace(spark, out_dir)
+    stream = CsvDeliveries(workspace, inbox=csv_dir)
+    if csv_dir:
+        stream.catch_up()
+    else:
+        stream.replay(read_table(spark, data_dir, "log_lines"), deliveries)
+    workspace.report("stream_csv_deliveries", data_dir=stream.log.data_dir, **stream.log.totals)
+    return stream.lines()
 
 
 @job
