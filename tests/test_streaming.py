@@ -91,6 +91,24 @@ def test_token_weights_learn_each_chunk_once(run_with_a_crash, learned_by_hand):
     assert found.weight["XA9"] > 0 > found.weight["XA2"]
 
 
+def test_pair_factors_survive_a_crash_and_score_new_clicks(spark, awkward_dir, workspace, run_with_a_crash, tokenised):
+    model = frame(run_with_a_crash(streams.stream_fit_pair_factors)).set_index("token")
+    assert model.n_clicks.to_dict() == Counter(np.concatenate(tokenised.tokens[tokenised.split == "train"].to_list()))
+    places = model.index.get_indexer(np.stack(tokenised.tokens).ravel()).reshape(len(tokenised), -1)
+    factors = np.r_[np.stack(model.factors), np.zeros((1, 8))][places]
+    linear = model.bias.unique().item() + np.r_[model.weight, 0][places].sum(axis=1)
+    clicks = tokenised.assign(linear=linear, pairs=np.triu(factors @ factors.transpose(0, 2, 1), 1).sum(axis=(1, 2)))
+    train, test = (clicks[clicks.split == split].sort_values("id") for split in ("train", "test"))
+
+    def loss(log_odds):
+        return np.average(np.logaddexp(0, (1 - 2 * train.is_attributed) * log_odds), weights=row_weights(train))
+
+    assert auc_of(train, score="pairs") > 0.8 and loss(train.linear) > 1.01 * loss(train.linear + train.pairs)
+    scored = frame(streams.predict_pair_factors(spark, awkward_dir, workspace.root)).sort_values("click_id")
+    np.testing.assert_allclose(scored.score, 1 / (1 + np.exp(-test.linear - test.pairs)))
+    assert len(csv_rows(workspace.require("submissions/pair_factors"))) == N_TEST
+
+
 def test_online_scores_come_from_earlier_chunks_only(run_with_a_crash, learned_by_hand, workspace):
     _, clicks = learned_by_hand
     found = frame(run_with_a_crash(streams.predict_chunked_online)).replace({"split": {"valid": "train"}})
