@@ -89,11 +89,11 @@ def _narrow_type(column: str, kind: str) -> str:
 
 @job
 def feature_table_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save a feature table, then add two hourly counts to it without going back to the logs."""
+    """Save a feature table in buckets of ips, then add two hourly counts without the logs and without a shuffle."""
     workspace = Workspace(spark, out_dir)
     first_columns = FeatureSet("ip_app", (*CODES, "day", "hour", feature_sets.IP_APP_COUNT))
     name = feature_table_name("setfull", first_columns.name)
-    save_feature_table(workspace, name, first_columns.build(read_pool(spark, data_dir)))
+    save_feature_table(workspace, name, first_columns.build(read_pool(spark, data_dir)), bucket_by="ip")
     return backfill(workspace, name, [feature_sets.HOURLY_OS_COUNT, feature_sets.HOURLY_DEVICE_COUNT])
 
 

@@ -92,6 +92,10 @@ class Feature:
         counts_pairs = self.statistic == "nunique" and self.column not in (None, *self.keys)
         return tuple(sorted((*self.keys, self.column))) if counts_pairs else None
 
+    def is_windowed_by(self, shuffle_key: str) -> bool:
+        """Whether it is best computed as a window over rows that are partitioned by that column."""
+        return shuffle_key in self.keys and self.statistic not in BULKY_STATISTICS
+
     def rolls_up(self, types: Mapping[str, str]) -> bool:
         """Whether it follows from partial results for parts of its group, given the ``types`` of the columns."""
         return self.is_sequence or rollups.rolls_up(self.statistic, types.get(self.column, "int"))
@@ -121,7 +125,7 @@ def with_group_features(
     n_rows = rows.count() if n_rows is None else n_rows
     windowed, looked_up = defaultdict(list), defaultdict(list)
     for feature in features:
-        if shuffle_key in feature.keys and feature.statistic not in BULKY_STATISTICS:
+        if feature.is_windowed_by(shuffle_key):
             windowed[(shuffle_key,)].append(feature)
         else:
             (windowed if feature.is_sequence else looked_up)[feature.key_set].append(feature)
@@ -140,6 +144,14 @@ def with_group_features(
     return result.select(*rows.columns, *(feature.name for feature in features))
 
 
+def with_placed_features(
+    rows: DataFrame, features: Sequence[Feature], placement: Sequence[str], order: Sequence[str] = CLICK_ORDER
+) -> DataFrame:
+    """Add features without a shuffle to rows that are partitioned by ``placement``, which cuts none of their groups."""
+    featured = _windows_in_place(rows, features, placement, order, _Carriers((), {}))
+    return featured.select(*rows.columns, *(feature.name for feature in features))
+
+
 def group_table(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """One row per group, for statistics that share their keys."""
     values = (feature.aggregate(feature.value()).alias(feature.name) for feature in features)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickmill.functions.clock import with_clock_fields
-from clickmill.operators.group_features import Feature, by_key_set, group_table, with_group_features
+from clickmill.operators.group_features import (
+    Feature,
+    by_key_set,
+    group_table,
+    with_group_features,
+    with_learned_features,
+    with_placed_features,
+)
 from clickmill.operators.lookups import Lookup, join_on_keys
+from clickmill.operators.slicing import SLICE
 from clickmill.session import map_concurrently
+from clickmill.sources.buckets import Buckets
 from clickmill.sources.tables import CLICK_KEY
 from clickmill.sources.workspace import Workspace
 
@@ -22,33 +32,63 @@ def feature_table_name(dataset: str, feature_set: str) -> str:
     return f"features/{dataset}_{feature_set}"
 
 
-def save_feature_table(workspace: Workspace, name: str, features: DataFrame) -> DataFrame:
-    """Publish a train and a test table together, and return both as reloaded with their declared types."""
+def save_feature_table(workspace: Workspace, name: str, features: DataFrame, bucket_by: str | None = None) -> DataFrame:
+    """Publish a train and a test table together, and return both as reloaded with their declared types.
 
-    def write(path: str) -> None:
-        features.write.partitionBy("split").parquet(path)
-        workspace.write_json(f"{path}/_schema.json", features.schema.jsonValue())
-
-    workspace.publish(name, write)
-    return load_feature_table(workspace, name, features.columns)
+    They get a folder each, unless they are to be stored in buckets of the column ``bucket_by``. That costs a shuffle
+    now, and saves one in every :func:`backfill` of features keyed by that column.
+    """
+    buckets, rows = Buckets.deal(features, bucket_by, CLICK_KEY) if bucket_by else (None, features)
+    return _published(workspace, name, rows, buckets)
 
 
 def load_feature_table(workspace: Workspace, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read all of a saved feature table, or only some ``columns``, with the types that were saved with it."""
-    path = workspace.require(name)
-    schema = StructType.fromJson(workspace.read_json(f"{path}/_schema.json"))
+    path, schema, _ = _described(workspace, name)
     return workspace.spark.read.schema(schema).parquet(path).select(*(columns or schema.names))
 
 
 def backfill(workspace: Workspace, name: str, features: Sequence[Feature]) -> DataFrame:
-    """Add the features that a saved table lacks, from its own rows, and replace it in one step."""
-    table = load_feature_table(workspace, name)
-    missing = [feature for feature in features if feature.name not in table.columns]
+    """Add the features that a saved table lacks, from its own rows, and replace it in one step. Buckets are kept."""
+    path, schema, buckets = _described(workspace, name)
+    table, missing = load_feature_table(workspace, name), [one for one in features if one.name not in schema.names]
     if any(feature.is_sequence for feature in missing):
         raise ValueError("a feature table keeps no click times, so sequence features cannot be added to it")
     if not missing:
         return table
-    return save_feature_table(workspace, name, with_group_features(table, missing, order=CLICK_KEY))
+    if buckets is None:
+        return _published(workspace, name, with_group_features(table, missing, order=CLICK_KEY), None)
+    return _published(workspace, name, _filled(buckets.read(workspace.spark, path, schema), buckets, missing), buckets)
+
+
+def _filled(table: DataFrame, buckets: Buckets, features: Sequence[Feature]) -> DataFrame:
+    """Groups that lie whole in one bucket are windows over it. Sliced groups and all others are looked up."""
+    keyed = [feature for feature in features if feature.is_windowed_by(buckets.key)]
+    filled = with_placed_features(table.where(F.col(SLICE) == 0), keyed, buckets.columns, CLICK_KEY)
+    if buckets.has_slices:
+        sliced = table.where(F.col(SLICE) > 0)
+        filled = filled.unionByName(with_learned_features(sliced, sliced, keyed, CLICK_KEY))
+    filled = with_learned_features(filled, table, [one for one in features if one not in keyed], CLICK_KEY)
+    return filled.select(*table.columns, *(feature.name for feature in features))
+
+
+def _published(workspace: Workspace, name: str, rows: DataFrame, buckets: Buckets | None) -> DataFrame:
+    def write(path: str) -> None:
+        if buckets:
+            buckets.write(rows, path)
+        else:
+            rows.write.partitionBy("split").parquet(path)
+        described = {**rows.drop(SLICE).schema.jsonValue(), "buckets": buckets and asdict(buckets)}
+        workspace.write_json(f"{path}/_schema.json", described)
+
+    workspace.publish(name, write)
+    return load_feature_table(workspace, name)
+
+
+def _described(workspace: Workspace, name: str) -> tuple[str, StructType, Buckets | None]:
+    path = workspace.require(name)
+    saved = workspace.read_json(f"{path}/_schema.json")
+    return path, StructType.fromJson(saved), Buckets(**saved["buckets"]) if saved.get("buckets") else None
 
 
 class FeatureCache:
