@@ -13,9 +13,13 @@ import numpy as np
 import pytest
 
 from clickmill.jobs import catalog, ensembles, models, multilabel, predictions, stacked_models, tuning, workbench
+from clickmill.learning import token_models
 from clickmill.learning.boosting import BoostedTrees
 from clickmill.learning.neural import Network
+from clickmill.plans.tokens import with_tokens
+from clickmill.session import materialized
 from clickmill.sources.feature_store import load_feature_table
+from clickmill.sources.tables import as_clicks, read_table
 from tests.helpers import assert_same_rows, auc_of, csv_parts, csv_rows, frame, table
 from tests.made_up_tables import CONVERTING_APPS, N_TEST, N_TRAIN, ODD_MODEL, write_table
 
@@ -108,6 +112,19 @@ def test_factorization_machine(spark, awkward_dir, workspace):
     assert_submission(workspace, "factorization_machine")
 
 
+def test_the_factorization_machine_stops_when_its_coefficients_have_settled(spark, awkward_dir):
+    rows = materialized(with_tokens(as_clicks(read_table(spark, awkward_dir, "train_log"))).coalesce(1))
+
+    def fitted(steps):
+        model = token_models.fit_factorization_machine(rows, 2**10, steps).stages[-1]
+        return model.summary().totalIterations, np.r_[model.factors.values, model.linear.toArray(), model.intercept]
+
+    steps, final = fitted(token_models.MAX_STEPS)
+    assert 20 < steps < token_models.MAX_STEPS / 2
+    moved = np.linalg.norm(final - fitted(steps)[1]) / np.linalg.norm(final)
+    assert 0 < moved < token_models.FACTORIZATION_TOLERANCE
+
+
 def test_a_workbench_rerun_starts_from_the_saved_model(spark, awkward_dir, workspace):
     name = "trees_hourly_pooled_set20"
     found = frame(workbench.workbench_trees(spark, awkward_dir, workspace.root, rounds=2))
