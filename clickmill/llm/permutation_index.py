@@ -141,7 +141,8 @@ class PermutationIndex:
     def tune(self, queries: DataFrame, k: int, recall: float, max_queries: int = 200, seed: int = 0) -> Effort:
         """The effort at which at most ``max_queries`` sampled queries find ``recall`` of their true neighbours.
 
-        The files visited may lose half of what is allowed. The share reranked is doubled until the target is met.
+        The files visited may lose half of what is allowed. The shortlists start at about twice ``k``, whatever the
+        size of the files, and are doubled until the target is met.
         One pass finds where the true neighbours rank in their files, so no trial has to shuffle the index.
         """
         sample = _sampled(queries, queries.count(), max_queries, seed)
@@ -160,7 +161,7 @@ class PermutationIndex:
         pair, place = np.nonzero(visited_as <= files)
         met_in = orders[pair, place]
         ahead = self._entries_ahead(met_in, query_orders[asker[pair], :ORDER_LENGTH], orders[pair], ids[pair])
-        effort = Effort(files, 1 / 4)
+        effort = Effort(files, 1 / 2 ** int(self.file_sizes.max()).bit_length())
         while True:
             found = np.unique(pair[ahead < effort.shortlist(k, self.file_sizes[met_in])])
             if len(found) / len(truth) >= recall or effort.rerank_share >= 1:

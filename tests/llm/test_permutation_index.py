@@ -3,7 +3,7 @@ import pytest
 
 from clickmill.llm import jobs, permutation_index
 from clickmill.llm.permutation_index import Effort, PermutationIndex, footrule, nearest_neighbours
-from clickmill.session import small_table
+from clickmill.session import materialized, small_table
 from tests.helpers import frame, table
 
 VECTORS = "vec_id long, embedding array<float>"
@@ -53,6 +53,18 @@ def test_clustered_vectors_need_few_files(spark):
     assert effort.measured_recall >= 0.95 and effort.files <= len(index.pivots) / 20
 
 
+def test_exact_scores_per_query_hardly_grow_with_ten_times_the_clusters(spark):
+    def scores_per_query(clusters):
+        chance = np.random.default_rng(0)
+        matrix = chance.normal(size=(clusters, 32)).repeat(40, axis=0) + chance.normal(0, 0.2, (40 * clusters, 32))
+        index = PermutationIndex.build(materialized(as_table(spark, matrix)))
+        effort = index.tune(index.entries.drop("order"), 20, 0.95)
+        assert effort.measured_recall >= 0.95
+        return effort.files * np.average(effort.shortlist(20, index.file_sizes), weights=index.file_sizes)
+
+    assert scores_per_query(3_000) < 1.5 * scores_per_query(300)
+
+
 def test_sharing_shelves_changes_no_answer(spark, monkeypatch):
     vectors = as_table(spark, np.random.default_rng(0).normal(size=(2000, 16)))
     index, queries, effort = PermutationIndex.build(vectors), vectors.where("vec_id % 20 = 0"), Effort(8, 0.25)
