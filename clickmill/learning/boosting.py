@@ -9,11 +9,11 @@ The rows' log-odds are stored between legs, so a leg costs the same however many
 
 from __future__ import annotations
 
-import math
 import re
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, lru_cache
 
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -27,8 +27,6 @@ from clickmill.sources.tables import LABEL
 from clickmill.sources.workspace import Workspace
 
 MAX_DEPTH = 30
-# Every tree level is a Spark job, so partitions smaller than this cost more to schedule than to process.
-MIN_ROWS_PER_TASK = 64_000
 # Every task carries all trees since the last checkpoint, so deep trees are checkpointed more often.
 CHECKPOINT_EVERY_LEVELS = 30
 
@@ -38,7 +36,8 @@ class TreeSettings:
     """How trees are grown. ``rounds`` is an upper limit.
 
     Training stops once ``patience`` rounds in a row have raised the best held-out AUC by no more than ``tolerance``.
-    Without a patience it runs all rounds.
+    Without a patience it runs all rounds. A short patience makes many pauses to measure, which ``lookahead``
+    tree levels fitted in advance can save.
     ``min_leaf_weight`` and ``min_gain`` are in units of row weight, whatever the size of the table.
     """
 
@@ -47,6 +46,7 @@ class TreeSettings:
     rounds: int = 100
     patience: int | None = None
     tolerance: float = 0.0
+    lookahead: int = 0
     bins: int = 100
     min_leaf_rows: int = 1
     min_leaf_weight: float = 0.0
@@ -90,7 +90,7 @@ class Leg:
 
     def with_leaves(self, vectors: DataFrame) -> DataFrame:
         """Add ``_leaves``: the number of the leaf that the row reaches in each round."""
-        routed = self.trees.transform(vectors, {self.trees.leafCol: "_leaves"})
+        routed = self.trees.transform(vectors)
         return routed.select(*vectors.columns, F.slice(vector_to_array("_leaves"), 1, self.rounds).alias("_leaves"))
 
     @cached_property
@@ -107,8 +107,8 @@ class Leg:
     def by_round(self, vectors: DataFrame) -> DataFrame:
         """The examples' ``score`` after each ``step`` of this leg, from 0. Rows that reach the same leaves are one."""
         alike = self.with_leaves(vectors).groupBy(LABEL, "_log_odds", "_leaves").agg(F.sum("copies").alias("copies"))
-        so_far = F.posexplode_outer(running_sums(self.steps, F.col("_log_odds"))).alias("step", "score")
-        return alike.select(LABEL, "copies", so_far)
+        each_round = _scores_by_round(vectors.sparkSession.sparkContext)
+        return alike.withColumn("_steps", self.steps).select(LABEL, "copies", each_round)
 
     def added_to(self, vectors: DataFrame) -> DataFrame:
         """Add this leg's share to the column ``_log_odds``."""
@@ -167,6 +167,7 @@ class BoostedTrees:
         learner = GBTClassifier(
             labelCol=LABEL,
             weightCol="weight",
+            leafCol="_leaves",
             maxIter=rounds,
             stepSize=settings.rate,
             maxDepth=settings.depth,
@@ -179,8 +180,7 @@ class BoostedTrees:
             checkpointInterval=max(2, CHECKPOINT_EVERY_LEVELS // max(settings.depth, 1)),
             seed=settings.seed + self.rounds,
         )
-        trees = learner.fit(weighted.coalesce(math.ceil(examples.n_vectors / MIN_ROWS_PER_TASK)))
-        return self.followed_by(trees, settings)
+        return self.followed_by(learner.fit(weighted), settings)
 
     def followed_by(self, trees: GBTClassificationModel, settings: TreeSettings) -> BoostedTrees:
         """This model with one more leg, which :meth:`extended` has fitted for it."""
@@ -243,3 +243,9 @@ def saved_importances(workspace: Workspace, name: str, model: BoostedTrees) -> D
         [(predictor, n_splits[predictor], shares[predictor], rank) for rank, predictor in enumerate(ranked, 1)],
         "predictor string, n_splits bigint, gain_share double, importance_rank int",
     )
+
+
+@lru_cache(maxsize=1)
+def _scores_by_round(_: SparkContext) -> Column:
+    """Built once per context, because every leg of every fold needs it."""
+    return F.posexplode_outer(running_sums(F.col("_steps"), F.col("_log_odds"))).alias("step", "score")

@@ -76,29 +76,33 @@ class CrossValidation:
         longest = max(training.best_models, key=lambda model: model.rounds)
         return refitted(start, start.layout.examples(self._rows), settings, like=longest)
 
-    def evaluate(self, candidates: Sequence[TreeSettings]) -> list[Trial]:
-        """Cross-validate the candidates. Settings that were tried before are not fitted again."""
+    def evaluate(self, candidates: Sequence[TreeSettings], with_train: bool = False) -> list[Trial]:
+        """Cross-validate the candidates, ``with_train`` on the fitted rows too. Earlier trials are not run again."""
+
+        def is_done(settings: TreeSettings) -> bool:
+            return settings in self._trials and (not with_train or bool(self._trials[settings].train_aucs))
+
         if self.ledger:
             self._trials |= {settings: trial for settings in candidates if (trial := self.ledger.find(settings))}
-        new = [settings for settings in dict.fromkeys(candidates) if settings not in self._trials]
+        new = [settings for settings in dict.fromkeys(candidates) if not is_done(settings)]
         for settings in new:
             self.folds(settings)
-        trials = map_concurrently(self._rows.sparkSession, self._tried, new, CONCURRENT_TRIALS)
+        tried = partial(self._tried, with_train=with_train)
+        trials = map_concurrently(self._rows.sparkSession, tried, new, CONCURRENT_TRIALS)
         self._trials |= {trial.settings: trial for trial in trials}
         return [self._trials[settings] for settings in candidates]
 
     def _prepared(self, layout_rows: DataFrame, held_out: Sequence[Column], settings: TreeSettings) -> list[Fold]:
         return held_out_folds(BoostedTrees.untrained(layout_rows, self._predictors, settings), self._rows, held_out)
 
-    def _tried(self, settings: TreeSettings) -> Trial:
+    def _tried(self, settings: TreeSettings, with_train: bool) -> Trial:
+        def on_fitted_rows(fold: Fold, model: BoostedTrees) -> float | None:
+            return roc_auc(model.score_vectors(fold.fit.vectors), copies="copies").first().auc
+
         training = self.train(settings)
-        scored = (
-            model.score_vectors(fold.fit.vectors).withColumn("fold", F.lit(number))
-            for number, (fold, model) in enumerate(zip(self.folds(settings), training.best_models, strict=True))
-        )
-        measured = roc_auc(reduce(DataFrame.unionByName, scored), ["fold"], copies="copies")
-        on_fitted, best = dict(measured.select("fold", "auc").collect()), training.curve.best_round
-        train_aucs = [on_fitted.get(number) for number in range(self._n_folds)]
+        judged = zip(self.folds(settings), training.best_models, strict=True) if with_train else ()
+        train_aucs = run_together(self._rows.sparkSession, *(partial(on_fitted_rows, *pair) for pair in judged))
+        best = training.curve.best_round
         trial = Trial(settings, training.valid_aucs[best - 1], train_aucs, best, len(training.curve.aucs))
         if self.ledger:
             self.ledger.record(trial)

@@ -1,7 +1,8 @@
 """Train boosted trees until their held-out AUC stalls: one model, or several folds in step.
 
-Training pauses only where the patience could run out, so no round is fitted in vain. At each pause, one Spark query
-measures the exact AUC of every new round of every fold, and all folds stop together on their mean.
+Training pauses only where the patience could run out, so without a lookahead no round is fitted in vain.
+At each pause, one Spark query measures the exact AUC of every new round of every fold, and all folds
+stop together on their mean.
 """
 
 from __future__ import annotations
@@ -151,10 +152,13 @@ def refitted(start: BoostedTrees, examples: Examples, settings: TreeSettings, li
 
 
 def _next_leg_rounds(curve: Curve, settings: TreeSettings, folds: Sequence[Fold]) -> int:
-    """How many rounds are needed whatever they bring, as far as one leg can hold them; 0 when training is over."""
+    """The rounds until the patience could run out, as far as one leg can hold them; 0 when training is over."""
     last = settings.rounds
+    if curve.has_stalled(settings.patience, settings.tolerance):
+        return 0
     if settings.patience is not None:
-        last = min(last, curve.first_round_within(settings.tolerance) + settings.patience)
+        in_advance = settings.lookahead // max(settings.depth, 1)
+        last = min(last, curve.first_round_within(settings.tolerance) + settings.patience + in_advance)
     latest = [fold.model.legs[-1].trees for fold in folds if fold.model.legs]
     nodes = max((trees.totalNumNodes // trees.getNumTrees for trees in latest), default=2 ** (settings.depth + 1))
     return min(last - len(curve.aucs), MAX_LEG_ROUNDS, max(MIN_LEG_ROUNDS, MAX_LEG_NODES // nodes))

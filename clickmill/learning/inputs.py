@@ -23,6 +23,8 @@ MISSING_NUMBER = -1.0
 # With bins this coarse every border matters, so they are found on all rows rather than on MLlib's sample.
 MAX_COARSE_BINS = 32
 BIN_EDGE_ACCURACY = 1_000
+# Every tree level is a Spark job and every task carries the trees, so smaller partitions cost more than they save.
+MIN_ROWS_PER_TASK = 64_000
 
 _ENTRY = "_entry_"
 
@@ -94,7 +96,8 @@ class Layout:
         for copies, sizes in zip(flags, table.agg(*(totals(F.col(name)) for name in flags)).first(), strict=True):
             columns = {"copies": F.col(copies), "_log_odds": F.lit(0.0)}
             vectors = table.where(F.col(copies) > 0).withColumns(columns).select("features", LABEL, *columns)
-            examples.append(Examples(vectors, *(size or 0 for size in sizes)))
+            tasks = math.ceil(sizes[0] / MIN_ROWS_PER_TASK) or 1
+            examples.append(Examples(vectors.coalesce(tasks), *(size or 0 for size in sizes)))
         return examples
 
     def _tally(self, rows: DataFrame, flags: Mapping[str, Column]) -> DataFrame:

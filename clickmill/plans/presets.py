@@ -11,7 +11,7 @@ from dataclasses import replace
 from clickmill.learning.boosting import TreeSettings, depth_for_leaves
 
 # For the models that are fitted by the dozen: ten rounds in a row must add two thousandths of AUC.
-_BASE = TreeSettings(patience=10, tolerance=0.002)
+_BASE = TreeSettings(patience=10, tolerance=0.002, lookahead=24)
 
 # Trees that treat codes as categories.
 _CATEGORICAL = TreeSettings(rounds=1000, patience=50, bins=100, min_leaf_rows=100, row_share=0.7, column_share=0.7)

@@ -232,7 +232,7 @@ def test_a_fold_without_rows_or_without_a_class_has_no_auc(clicks):
 def test_a_held_out_fold_is_never_fitted(clicks):
     noise = clicks.withColumns({"is_attributed": F.pmod(F.xxhash64("id"), F.lit(2)).cast("int"), "serial": F.col("id")})
     folds = CrossValidation(noise, Predictors(numeric=("serial", "ip", "app")), n_folds=3)
-    [trial] = folds.evaluate([TreeSettings(depth=14, rounds=1)])
+    [trial] = folds.evaluate([TreeSettings(depth=14, rounds=1)], with_train=True)
     assert trial.train_auc > 0.7
     assert trial.auc == pytest.approx(0.5, abs=0.05)
 
@@ -266,7 +266,8 @@ def test_expected_improvement_prefers_the_neighbourhood_of_the_better_trial():
 
 
 def test_guided_trials_run_in_pairs_and_shun_a_cost_that_nothing_speaks_for():
-    folds = Mock(**{"evaluate.side_effect": lambda tried: [Trial(one, [0.9 - one.depth / 100], []) for one in tried]})
+    folds = Mock()
+    folds.evaluate.side_effect = lambda tried, with_train: [Trial(one, [0.9 - one.depth / 100], []) for one in tried]
     history = guided_search(folds, lambda depth: replace(SETTINGS, depth=depth), [(1, 30)], 2, 3, seed=0, together=2)
     assert [len(call.args[0]) for call in folds.evaluate.call_args_list] == [2, 2, 1]
     assert len({point for point, _ in history}) == 5 and all(depth <= 10 for (depth,), _ in history[2:])
