@@ -106,7 +106,9 @@ class Leg:
 
     def by_round(self, vectors: DataFrame) -> DataFrame:
         """The examples' ``score`` after each ``step`` of this leg, from 0. Rows that reach the same leaves are one."""
-        alike = self.with_leaves(vectors).groupBy(LABEL, "_log_odds", "_leaves").agg(F.sum("copies").alias("copies"))
+        keys = [LABEL, "_log_odds", "_leaves"]
+        # Spark would otherwise run a whole query on examples of one partition in one task, however much they multiply.
+        alike = self.with_leaves(vectors).groupBy(*keys).agg(F.sum("copies").alias("copies")).repartition(*keys)
         each_round = _scores_by_round(vectors.sparkSession.sparkContext)
         return alike.withColumn("_steps", self.steps).select(LABEL, "copies", each_round)
 

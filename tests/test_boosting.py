@@ -96,6 +96,12 @@ def test_the_curve_is_the_auc_of_the_model_cut_after_each_round(clicks, resumed)
     assert list(training.curve.aucs) == pytest.approx(expected, abs=1e-9)
 
 
+def test_the_curves_of_a_small_table_are_not_measured_in_one_task(clicks, first):
+    examples = first.layout.examples(clicks)
+    assert examples.vectors.rdd.getNumPartitions() == 1
+    assert "hashpartitioning(step" in plan_of(first.legs[0].by_round(examples.vectors).groupBy("step").count())
+
+
 def test_a_reloaded_model_scores_alike_also_for_unseen_and_null_values(clicks, resumed, workspace):
     assert BoostedTrees.load(workspace, "model") is None
     resumed.cut_after(4).save(workspace, "model")
