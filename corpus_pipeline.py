@@ -24,6 +24,16 @@ from clickmill.llm.token_ids import tokenizer_file
 from clickmill.session import build_session, discard, materialized_result
 from clickmill.sources.workspace import Workspace
 
+# A batch of texts lies in the executor and in its Python worker several times over, so Spark's 64 MB are too many.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches from now on, unless the session has its own setting."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the documents that the model rejects.
@@ -31,6 +41,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and texts without a letter always go. Where there is no label to learn from, only they do.
     A tie between languages is too unsure to stay, and repeated rows share one fate.
     """
+    limit_batches(spark)
     model = fit_language_model(docs.where(~is_held_out()))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -39,6 +50,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of copies, near copies and repeated rows, keep one row: the one with the smallest id."""
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -60,6 +72,7 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Sequences of equal length come in a seeded random order, with the copies of a document apart.
     """
+    limit_batches(spark)
     return pack_documents(docs, tokenizer_file(TOKENIZER), END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
