@@ -41,16 +41,19 @@ def with_clock_fields(clicks: DataFrame, time_column: str = "click_time") -> Dat
     ``wday`` and ``dow`` are two customary names for the weekday, counted from Monday as 0.
     """
     time = F.col(time_column)
+    # Spark's own clock functions would each build a calendar object per row.
+    in_day = F.pmod(epoch_seconds(time), F.lit(SECONDS_PER_DAY)).cast("int")
+    hour = (in_day / 3600).cast("int")
     return clicks.withColumns(
         {
             "day": F.dayofmonth(time),
-            "hour": F.hour(time),
-            "minute": F.minute(time),
-            "second": F.second(time),
+            "hour": hour,
+            "minute": (in_day / 60).cast("int") % 60,
+            "second": in_day % 60,
             "wday": F.weekday(time),
             "dow": F.weekday(time),
             "doy": F.dayofyear(time),
-            "in_test_hh": hour_band(F.hour(time)),
+            "in_test_hh": hour_band(hour),
             "epoch_seconds": epoch_seconds(time),
         }
     )

@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.statistics import BULKY_STATISTICS, STATISTICS, Statistic
 from clickmill.operators import rollups
-from clickmill.operators.lookups import Lookup
+from clickmill.operators.lookups import Lookup, is_small
 from clickmill.operators.rollups import KEY_SET
 from clickmill.operators.slicing import SLICE, Slices, slice_groups, task_count
-from clickmill.session import map_concurrently, materialized_with_count, run_together
+from clickmill.session import map_concurrently, materialized, run_together
 
 # Time order of pooled clicks: late rows take their place in time, and ties go to the training log.
 CLICK_ORDER = ("epoch_seconds", "log_no", "id")
@@ -133,12 +133,13 @@ def with_group_features(
     def cut(keys: tuple[str, ...]) -> Slices:
         return slice_groups(rows, keys, order, n_rows)
 
-    slicings, lookups = run_together(
-        spark, lambda: map_concurrently(spark, cut, windowed), lambda: _lookups(rows, rows, looked_up, n_rows)
-    )
-    result = rows
-    for (keys, group), slices in zip(windowed.items(), slicings, strict=True):
-        result = _with_windows(result, group, keys, order, slices, task_count(spark, n_rows))
+    def with_all_windows() -> DataFrame:
+        featured = rows
+        for (keys, group), slices in zip(windowed.items(), map_concurrently(spark, cut, windowed), strict=True):
+            featured = _with_windows(featured, group, keys, order, slices, task_count(spark, n_rows))
+        return featured
+
+    result, lookups = run_together(spark, with_all_windows, lambda: _lookups(rows, rows, looked_up, n_rows))
     for lookup in lookups:
         result = lookup.attach(result, spread_by=order)
     return result.select(*rows.columns, *(feature.name for feature in features))
@@ -190,13 +191,14 @@ def _lookups(
         moments = rollups.moments(served.values())
         values = {name: rollups.from_moments(*statistic) for name, statistic in served.items()}
         tables.append(rollups.rolled_up(learn_from, family, moments).withColumns(values).drop(*moments))
-    table, n_groups = materialized_with_count(reduce(_stacked, tables))
+    table = materialized(reduce(_stacked, tables))
+    n_groups = n_learned if is_small(table, n_learned) else table.count()
 
     def lookup(number: int, group: Sequence[Feature]) -> Lookup:
         own = table.where(F.col(KEY_SET) == number).select(*group[0].key_set, *(feature.name for feature in group))
         return Lookup.prepare(rows, own, group[0].key_set, n_groups)
 
-    return [lookup(number, group) for number, group in (rolled | apart).items()]
+    return run_together(rows.sparkSession, *(partial(lookup, *entry) for entry in (rolled | apart).items()))
 
 
 def _with_windows(
@@ -254,7 +256,10 @@ def _sort_chains(features: Sequence[Feature]) -> list[list[Keys]]:
             fitting[0].append(keys)
         else:
             chains.append([keys])
-    return chains
+    if pair_sets:
+        return chains
+    # Every window copies all earlier features, so the chains that add the fewest per window go first.
+    return sorted(chains, key=lambda chain: sum(len(groups[keys]) for keys in chain) / len(chain))
 
 
 def _mark(pair_set: Keys) -> str:

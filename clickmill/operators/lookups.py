@@ -46,9 +46,9 @@ class Lookup:
 
         Unless a known bound ``max_keys`` already proves it small, the table is computed once and counted.
         """
-        if max_keys is None or not _is_small(table, max_keys):
+        if max_keys is None or not is_small(table, max_keys):
             table, max_keys = materialized_with_count(table)
-        return cls(table, tuple(keys), None if _is_small(table, max_keys) else slice_groups(rows, keys, ()).is_split())
+        return cls(table, tuple(keys), None if is_small(table, max_keys) else slice_groups(rows, keys, ()).is_split())
 
     def attach(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Add the table's values to every row; rows with an unknown key get nulls.
@@ -72,7 +72,8 @@ def attach_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread
     return Lookup.prepare(rows, table, keys).attach(rows, spread_by)
 
 
-def _is_small(table: DataFrame, n_rows: int) -> bool:
+def is_small(table: DataFrame, n_rows: int) -> bool:
+    """Whether a table of at most ``n_rows`` rows may be broadcast."""
     settings = table.sparkSession.conf
     if n_rows > int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS))):
         return False

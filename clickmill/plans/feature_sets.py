@@ -11,7 +11,7 @@ from clickmill.operators.group_features import Feature, with_group_features
 from clickmill.operators.ordering import with_previous_value
 from clickmill.operators.slicing import slice_groups
 from clickmill.sources.feature_store import FeatureCache
-from clickmill.sources.tables import CLICK_KEY, CODES, LABEL
+from clickmill.sources.tables import CLICK_KEY, CODES, LABEL, with_split
 
 # The order in which pooled clicks arrived: the training log, then the test log.
 ARRIVAL_ORDER = ("log_no", "id")
@@ -51,14 +51,28 @@ class FeatureSet:
         clicks = with_clock_fields(clicks)
         n_rows = clicks.count()
         saved = [feature for feature in self.features() if cache and cache.holds(feature)]
-        result = with_group_features(clicks, [f for f in self.features() if f not in saved], n_rows=n_rows)
+        missing = [feature for feature in self.features() if feature not in saved]
+        result = with_group_features(clicks, _nested_in_hour_bands(missing), n_rows=n_rows)
         if saved:
             result = cache.attach(result, saved)
         for part in self.parts:
             if isinstance(part, PreviousRow):
                 slices = slice_groups(clicks, (), ARRIVAL_ORDER, n_rows)
                 result = with_previous_value(result, part.column, ARRIVAL_ORDER, part.name, slices)
-        return result.select(*CLICK_KEY, LABEL, *self.columns)
+        # What follows from another column is made anew, so that it need not travel through the shuffle and sorts.
+        return with_clock_fields(with_split(result)).select(*CLICK_KEY, LABEL, *self.columns)
+
+
+def _nested_in_hour_bands(features: list[Feature]) -> list[Feature]:
+    """An hour lies in one band, so naming its band too changes no group, and lets both share a sort."""
+    banded = [{*feature.keys, "hour"} - {"in_test_hh"} for feature in features if "in_test_hh" in feature.keys]
+
+    def nested(feature: Feature) -> Feature:
+        if "in_test_hh" in feature.keys or not any(keys.issubset(feature.keys) for keys in banded):
+            return feature
+        return replace(feature, keys=(*feature.keys, "in_test_hh"), alias=feature.name)
+
+    return [nested(feature) for feature in features]
 
 
 def per(keys: str, statistic: str, column: str | None = None, alias: str | None = None) -> Feature:

@@ -53,6 +53,11 @@ def as_clicks(log: DataFrame) -> DataFrame:
     )
 
 
+def with_split(clicks: DataFrame) -> DataFrame:
+    """Name each click's log as ``split``, going by its ``log_no``."""
+    return clicks.withColumn("split", F.when(F.col("log_no") == 0, "train").otherwise("test"))
+
+
 def pool(train: DataFrame, test: DataFrame) -> DataFrame:
     """Stack both logs, so that features see all traffic. Unlabelled clicks get a null label."""
     return as_clicks(train).unionByName(as_clicks(test))

@@ -110,11 +110,26 @@ def test_distinct_counts_copy_no_sets_and_all_lookups_share_one_pass(spark, tiny
     assert "HashAggregate" not in plan_of(features)
 
 
-@pytest.mark.parametrize(("feature_set", "sorts"), [(DIVERSITY, 7), (BEHAVIOURAL, 9), (WEEKDAY, 5)])
+@pytest.mark.parametrize(("feature_set", "sorts"), [(DIVERSITY, 7), (BEHAVIOURAL, 8), (WEEKDAY, 4)])
 def test_nested_key_sets_share_their_sorts(spark, tiny_dir, feature_set, sorts):
     assert plan_of(feature_set.build(read_pool(spark, tiny_dir))).count("- Sort ") == sorts
 
 
+def test_fields_that_follow_from_others_are_not_shuffled(spark, small_dir):
+    lines = plan_of(BEHAVIOURAL.build(read_pool(spark, small_dir))).splitlines()
+    shuffle = next(at for at, line in enumerate(lines) if "Exchange hashpartitioning(ip" in line)
+    shuffled = next(line for line in lines[shuffle:] if "- Project" in line)
+    assert "log_no#" in shuffled and not any(f"{name}#" in shuffled for name in ("split", "minute", "second"))
+
+
+def test_clock_fields_equal_the_calendar_before_and_after_1970(spark):
+    times = spark.range(-2_000, 2_000).selectExpr(
+        "timestampadd(SECOND, id * 999983, TIMESTAMP_NTZ '1970-01-01 00:00:00') AS click_time"
+    )
+    differs = " OR ".join(f"{field} != {field}(click_time)" for field in ("hour", "minute", "second"))
+    assert with_clock_fields(times).where(differs).isEmpty()
+
+
 @pytest.mark.parametrize("feature_set", [DIVERSITY, BEHAVIOURAL])
 def test_hot_rows_are_reduced_before_anything_is_copied_per_key_set(spark, awkward_dir, always_slice, feature_set):
     plan = plan_of(with_group_features(with_clock_fields(read_pool(spark, awkward_dir)), feature_set.features()))
