@@ -6,7 +6,8 @@
 3. Spark deals out the subtrees and sorts them. Each set walks away from its leaf while the matched prefix is
    long enough, and stops early once its subtree has nothing new to offer. Sets that meet with plausible
    signatures join one neighbourhood.
-4. Every neighbourhood is verified exactly, so no link is ever false.
+4. Every neighbourhood is verified exactly, so no link is ever false. In a large one, a set is sent only to the
+   blocks that hold other leaves of its subtrees.
 """
 
 from __future__ import annotations
@@ -50,8 +51,8 @@ def jaccard_join(
     shingle. Null, empty and blank texts are copies of one another. Rows without an id are left out, and rows
     that share an id are one document, with one of their texts. No rows give none. Other columns are ignored.
     """
-    sets, neighbourhoods = _searched(documents, Forest(threshold, recall, trees), shingle_words)
-    joined = sets.classes_and_links(neighbourhoods, threshold)
+    sets, leaves, neighbourhoods = _searched(documents, Forest(threshold, recall, trees), shingle_words)
+    joined = sets.classes_and_links(neighbourhoods, leaves.select(F.col("group").alias("meeting"), "set_id"), threshold)
     return joined.select("doc_id", "class_id", "n_links", F.col("set_id").alias("copy_of"))
 
 
@@ -62,7 +63,7 @@ def drop_near_duplicates(
 
     Rows without an id belong to no class and stay.
     """
-    sets, neighbourhoods = _searched(documents, Forest(threshold, recall, trees), shingle_words)
+    sets, _, neighbourhoods = _searched(documents, Forest(threshold, recall, trees), shingle_words)
     # Only the exceptions are looked up: the ids that go, and those that stay but have several rows.
     fates = sets.classes(neighbourhoods, threshold).withColumn("stays", F.col("doc_id") == F.col("class_id"))
     exceptions = fates.where(~F.col("stays") | (F.col("n_rows") > 1)).select("doc_id", "stays")
@@ -196,19 +197,24 @@ def _min_hashes(sets: Sequence[np.ndarray], count: int) -> np.ndarray:
     return minima.astype(np.uint64)
 
 
-def _searched(documents: DataFrame, forest: Forest, shingle_words: int) -> tuple[DistinctSets, DataFrame]:
+def _searched(documents: DataFrame, forest: Forest, shingle_words: int) -> tuple[DistinctSets, DataFrame, DataFrame]:
     sets = DistinctSets.of(documents, partial(shingle_sets, shingle_words=shingle_words), forest.summarise, _SUMMARY)
-    return sets, _neighbourhoods(sets.summaries, forest)
+    leaves = _shared_leaves(sets.summaries)
+    return sets, leaves, _neighbourhoods(sets.summaries, leaves, forest)
 
 
-def _neighbourhoods(summaries: DataFrame, forest: Forest) -> DataFrame:
-    """Disjoint groups of sets, ``group`` and ``set_id``, such that every link lies within one of them."""
+def _shared_leaves(summaries: DataFrame) -> DataFrame:
+    """The leaves that share their subtree: ``set_id``, ``tree``, the subtree's ``group`` and its ``blocks``."""
     # Most subtrees hold one leaf. They are sifted out as bare keys, before any signature is shuffled.
     leaves = summaries.select("set_id", F.posexplode("summary.subtrees").alias("tree", "group"))
     shared = leaves.groupBy("group").count().where(F.col("count") > 1)
     shared = shared.select("group", F.ceil(F.col("count") / set_matching.BLOCK_SETS).alias("blocks"))
     found = attach_lookup(leaves, shared, ["group"], ["set_id"])
-    members = materialized(found.where(F.col("blocks").isNotNull()).distinct())
+    return materialized(found.where(F.col("blocks").isNotNull()).distinct())
+
+
+def _neighbourhoods(summaries: DataFrame, leaves: DataFrame, forest: Forest) -> DataFrame:
+    """Disjoint groups of sets, ``group`` and ``set_id``, such that every link lies within one of them."""
 
     def climb(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(forest.climb, whole_groups(batches, "tile"))
@@ -224,5 +230,5 @@ def _neighbourhoods(summaries: DataFrame, forest: Forest) -> DataFrame:
         tries = tiled(signed, "path", "set_id", "size", "tree", "shortenings", "signature")
         return materialized(tries.mapInArrow(climb, "set_id long, root long").distinct())
 
-    joined = linked_components(members, search).toDF("set_id", "group")
+    joined = linked_components(leaves, search).toDF("set_id", "group")
     return joined.union(joined.select("group", "group").distinct())

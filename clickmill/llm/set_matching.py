@@ -6,11 +6,13 @@ of its own. A tile is compared as a matrix product and answers with one row per
 
 A crowded group has a *core*, whose members need not meet one another, so that even a huge group of near copies
 takes linear work. Where only classes are wanted, the core is what is already connected. Where links are counted,
-it is the sets so near the group's centre that the triangle inequality links every two of them.
+it is the sets so near the group's centre that the triangle inequality links every two of them. The other members
+travel as their differences from that centre, and only to the blocks in which they have a candidate.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -22,8 +24,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.llm.batches import PerText, in_slices, numpy_lists, per_text, run_bounds, whole_groups
+from clickmill.llm.batches import PerText, in_slices, list_array, numpy_lists, per_text, run_bounds, whole_groups
 from clickmill.llm.components import connected_components, merged_roots, relabelled
+from clickmill.llm.differences import compared_tiles, similarity
 from clickmill.llm.rows import fields_of
 from clickmill.operators.lookups import Lookup, attach_lookup
 from clickmill.session import discard, materialized
@@ -33,6 +36,10 @@ BLOCK_SETS = 1_000
 BLOCK_FEATURES = 500_000
 # A group of more blocks than this is crowded.
 CROWDED_BLOCKS = 3
+# A block of differences holds this many of them, if their features allow it.
+BLOCK_DIFFERENCES = 16_000
+# Candidates that are spread over more blocks than this are taken to be in all of them.
+MAX_LISTED_BLOCKS = 64
 # The size of the slabs in which a tile's table of sets by features is multiplied.
 SLAB_CELLS = 4_000_000
 
@@ -84,9 +91,12 @@ class DistinctSets:
         """
         return self._labelled(linked_components(self._sized(groups), partial(self._verified, threshold=threshold)))
 
-    def classes_and_links(self, groups: DataFrame, threshold: float) -> DataFrame:
-        """:meth:`classes` with the exact ``n_links``, for which the groups must be disjoint."""
-        found = self._counted(self._sized(groups), threshold)
+    def classes_and_links(self, groups: DataFrame, meetings: DataFrame, threshold: float) -> DataFrame:
+        """:meth:`classes` with the exact ``n_links``, for which the groups must be disjoint.
+
+        ``meetings`` are distinct rows of ``meeting`` and ``set_id``, and the two ends of every link must share one.
+        """
+        found = self._counted(self._sized(groups), meetings, threshold)
         links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
         classes = self._labelled(connected_components(found.select("set_id", "root")))
         counted = Lookup.prepare(self.members, links, ["set_id"]).attach(classes, ["doc_id"])
@@ -102,47 +112,51 @@ class DistinctSets:
         load = F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_FEATURES)
         return _with_group_totals(groups, F.least(F.ceil(load), F.count("*")).alias("blocks"))
 
-    def _counted(self, members: DataFrame, threshold: float) -> DataFrame:
+    def _counted(self, members: DataFrame, meetings: DataFrame, threshold: float) -> DataFrame:
         """Rows like those of :meth:`_verified` that count every link within a group exactly once for each end."""
-        crowded = members.where(F.col("blocks") > CROWDED_BLOCKS)
-        if crowded.isEmpty():
-            return self._verified(_placed(members, F.sequence(F.lit(0), F.col("blocks") - 1)), threshold)
-        cores = self._cores(crowded, threshold)
-        totalled = _with_group_totals(cores, F.min("set_id").alias("root"), F.sum("copies").alias("documents"))
-        within_cores = totalled.select("set_id", "root", (F.col("documents") - F.col("copies")).alias("links"))
-        marked = materialized(members.join(cores.select("set_id", F.lit(True).alias("in_core")), "set_id", "left"))
-        return self._verified(_around_cores(marked, F.isnull("in_core")), threshold).union(within_cores)
-
-    def _cores(self, members: DataFrame, threshold: float) -> DataFrame:
-        """The members whose Jaccard distance from their group's centre is under half of what a link allows.
-
+        is_crowded = F.col("blocks") > CROWDED_BLOCKS
+        every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
+        found = self._verified(_placed(members.where(~is_crowded), every_block), threshold)
+        if members.where(is_crowded).isEmpty():
+            return found
+        crowds = self._differences(members.where(is_crowded), threshold)
+        return found.union(_within_cores(crowds)).union(_beyond_cores(crowds, meetings, threshold))
+
+    def _differences(self, members: DataFrame, threshold: float) -> DataFrame:
+        """The members with their ``difference`` from their group's centre, and whether they are ``in_core``.
+
+        The core is the sets whose Jaccard distance from the centre is under half of what a link allows.
         The centre is what most sets of the first block have. Any centre gives exact results; a good one saves work.
         """
         placed = materialized(self._with_texts(members.withColumn("block", _block_among(F.col("blocks")))), "zstd")
         to_sets = self.to_sets
 
         def sets_of(block: pa.Table) -> list[np.ndarray]:
-            return numpy_lists(in_slices(to_sets, block["text"].combine_chunks()))
+            return [one.view(np.int64) for one in numpy_lists(in_slices(to_sets, block["text"].combine_chunks()))]
 
         def find_centre(block: pa.Table) -> pa.Table:
             features, holders = np.unique(np.concatenate(sets_of(block)), return_counts=True)
             centre = features[2 * holders > block.num_rows].tobytes()
             return block.select(["group", "blocks"])[:1].append_column("centre", pa.array([centre], pa.binary()))
 
-        def keep_core(block: pa.Table, centres: pa.Table) -> pa.Table:
-            rows = block.select(["group", "set_id", "copies"])
-            if not (block.num_rows and centres.num_rows):
-                return rows[:0]
-            return rows.filter(_similarities(sets_of(block), centres["centre"][0].as_py()) > (1 + threshold) / 2 + 1e-9)
+        def subtract_centre(block: pa.Table, centres: pa.Table) -> pa.Table:
+            centre = np.frombuffer(b"".join(centres["centre"].to_pylist()), np.int64)
+            differences = pa.array([], pa.list_(pa.int64()))
+            if block.num_rows:
+                differences = list_array([np.setxor1d(one, centre, assume_unique=True) for one in sets_of(block)])
+            nearness = similarity(block["size"].to_numpy() + len(centre), differences.value_lengths().to_numpy())
+            kept = {name: block[name] for name in ("group", "blocks", "set_id", "size", "copies")}
+            return pa.table(kept | {"difference": differences, "in_core": nearness > (1 + threshold) / 2 + 1e-9})
 
         every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
         first_blocks = placed.where(F.col("block") == 0).groupBy("group")
         centres = first_blocks.applyInArrow(find_centre, "group long, blocks long, centre binary")
         centres = materialized(centres).select("group", every_block, "centre")
         blocks = placed.groupBy("group", "block").cogroup(centres.groupBy("group", "block"))
-        cores = materialized(blocks.applyInArrow(keep_core, "group long, set_id long, copies long"))
+        fields = "group long, blocks long, set_id long, size long, copies long, difference array<long>, in_core boolean"
+        crowds = materialized(blocks.applyInArrow(subtract_centre, fields))
         discard(placed)
-        return cores
+        return crowds
 
     def _with_texts(self, rows: DataFrame) -> DataFrame:
         wanted = rows.select(F.col("set_id").alias("doc_id"), "set_id").distinct()
@@ -234,12 +248,45 @@ def _around_cores(members: DataFrame, is_stray: Column) -> DataFrame:
     return divided.withColumns({"block": own, "others": others})
 
 
-def _similarities(sets: Sequence[np.ndarray], centre: bytes) -> np.ndarray:
-    """The Jaccard similarity of each set with the one whose features are the bytes ``centre``."""
-    features = np.concatenate(sets)
-    central, sizes = np.frombuffer(centre, features.dtype), np.array([len(one) for one in sets])
-    shared = np.bincount(np.repeat(np.arange(len(sets)), sizes)[np.isin(features, central)], minlength=len(sets))
-    return shared / np.maximum(sizes + len(central) - shared, 1)
+def _within_cores(crowds: DataFrame) -> DataFrame:
+    """The links between the members of each core, which need no comparison."""
+    cores = crowds.where("in_core").select("group", "set_id", "copies")
+    totalled = _with_group_totals(cores, F.min("set_id").alias("root"), F.sum("copies").alias("documents"))
+    return totalled.select("set_id", "root", (F.col("documents") - F.col("copies")).alias("links"))
+
+
+def _beyond_cores(crowds: DataFrame, meetings: DataFrame, threshold: float) -> DataFrame:
+    """The links that have an end outside the core.
+
+    Each further block costs a copy of every member. So a crowd is cut only as finely as it takes to give every
+    task a tile, unless its differences need more blocks to fit in memory.
+    """
+    tasks = int(crowds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for_tasks = F.least(F.max("blocks"), F.lit(math.isqrt(2 * tasks)))
+    load = F.greatest(for_tasks, F.count("*") / BLOCK_DIFFERENCES, F.sum(F.size("difference")) / BLOCK_FEATURES)
+    recut = _with_group_totals(crowds, F.least(F.ceil(load), F.count("*")).alias("needed"))
+    placed = _around_cores(recut.withColumn("blocks", F.col("needed")), ~F.col("in_core"))
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tiles in whole_groups(batches, "tile"):
+            yield from compared_tiles(tiles, threshold)
+
+    tiles = tiled(_towards_candidates(placed, meetings), "size", "set_id", "copies", "difference")
+    return materialized(tiles.mapInArrow(compare, "set_id long, root long, links long"))
+
+
+def _towards_candidates(placed: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Of each member's ``others``, the blocks from 0 on, keep those that hold a set with which it shares a meeting."""
+    placed = placed.withColumn("others", F.size("others").cast("long"))
+    key = ["group", "meeting"]
+    attending = materialized(placed.select("group", "set_id", "block").join(meetings, "set_id"))
+    blocks = F.collect_set("block")
+    spread = attending.groupBy(*key).agg(F.when(F.size(blocks) <= MAX_LISTED_BLOCKS, blocks).alias("listed"))
+    all_listed = F.when(F.bool_and(F.isnotnull("listed")), F.array_distinct(F.flatten(F.collect_set("listed"))))
+    reached = attach_lookup(attending, spread, key, ["set_id"]).groupBy("set_id").agg(all_listed.alias("listed"))
+    allowed = F.filter("listed", lambda block: block < F.col("others"))
+    others = F.coalesce(allowed, F.sequence(F.lit(0), F.col("others") - 1))
+    return placed.join(reached.hint("merge"), "set_id").withColumn("others", others)
 
 
 def _compared(tiles: pa.RecordBatch, sets: Sequence[np.ndarray], threshold: float) -> pa.RecordBatch:

@@ -1,10 +1,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clickmill.llm import jobs, set_matching
+from clickmill.llm import differences, jobs, set_matching
 from clickmill.llm.components import connected_components
 from clickmill.llm.lsh_forest import Forest, drop_near_duplicates, jaccard_join
 from clickmill.session import materialized, small_table
@@ -58,6 +59,49 @@ def test_links_within_a_crowd_of_near_copies_are_counted_in_linear_work(spark, m
     assert 0 < sum(rows_sent) < 3 * len(texts)
 
 
+@pytest.fixture
+def differences_sent(monkeypatch):
+    """For each join, the rows and the features that are shuffled to verify its crowds."""
+    tiled, sent = set_matching.tiled, []
+
+    def counting(rows, *columns):
+        if "difference" in columns:
+            sent.append(tiled(rows, *columns).agg(F.count("*"), F.sum(F.size("difference"))).first())
+        return tiled(rows, *columns)
+
+    monkeypatch.setattr(set_matching, "tiled", counting)
+    return sent
+
+
+def test_a_loose_crowd_travels_as_a_few_copies_of_small_differences(spark, monkeypatch, differences_sent):
+    monkeypatch.setattr(set_matching, "BLOCK_SETS", 10)
+    monkeypatch.setattr(set_matching, "MAX_LISTED_BLOCKS", 2)
+    texts = [edited(prose(0, 300), seed, 4) for seed in range(400)]
+    texts += texts[:30]
+    assert_equals_brute_force(jaccard_join(documents(spark, texts)), dict(enumerate(texts)))
+    [(rows, features)] = differences_sent
+    assert rows <= 5 * 400 and features <= 45 * rows
+
+
+def test_a_long_chain_is_verified_only_where_it_has_candidates(spark, monkeypatch, differences_sent):
+    monkeypatch.setattr(set_matching, "BLOCK_FEATURES", 400)
+    story = prose(1, 4_100).split()
+    texts = [" ".join(story[start : start + 100]) for start in range(0, 4_000, 8)]
+    assert_equals_brute_force(jaccard_join(documents(spark, texts)), dict(enumerate(texts)))
+    [(rows, _)] = differences_sent
+    assert rows < 15 * len(texts)
+
+
+def test_overlaps_count_common_and_rare_features_alike(monkeypatch):
+    monkeypatch.setattr(differences, "PAIRS_AT_ONCE", 500)
+    chance = random.Random(0)
+    sets = [{*chance.sample(range(9), at % 5), *chance.sample(range(9, 900), at % 20)} for at in range(150)]
+    for near, far in [(sets[:50], sets[50:]), ([set()], sets), (sets, [set()])]:
+        sides = (pa.array(map(list, side), pa.list_(pa.int64())) for side in (near, far))
+        found = np.concatenate([shared for _, shared in differences.overlaps(*sides)])
+        assert found.tolist() == [[len(one & other) for other in far] for one in near]
+
+
 def test_pairs_right_at_the_threshold_meet_with_the_target_recall():
     forest, chance = Forest(threshold=0.8, recall=0.8, trees=4), np.random.default_rng(0)
     unions = chance.integers(0, 2**64, (3000, 100), np.uint64)
