@@ -10,12 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from queue import SimpleQueue
 from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.learning.boosting import BoostedTrees, TreeSettings
+from clickmill.learning.boosting import BoostedTrees, Leg, TreeSettings
 from clickmill.learning.inputs import Examples, Predictors
 from clickmill.operators.metrics import roc_auc
 from clickmill.operators.slicing import MAX_ROWS_PER_TASK, Slices
@@ -100,10 +101,12 @@ def fit_in_step(
     settings: TreeSettings,
     with_train: bool = False,
     extend: Extend = lambda number, model, *arguments: model.extended(*arguments),
+    on_pause: Callable[[list[BoostedTrees]], None] = lambda best_models: None,
 ) -> Training:
     """Add the same rounds to all folds' models, side by side, while their mean held-out AUC improves.
 
     The models may already have rounds, in legs of equal lengths. A fold without examples stays as it is.
+    After every leg, ``on_pause`` is given the models as of the best round so far.
     """
     spark = folds[0].fit.vectors.sparkSession
     sides = ("valid", "fit") if with_train else ("valid",)
@@ -121,6 +124,7 @@ def fit_in_step(
             measured = _leg_aucs(folds, n_legs, sides, rounds)
             history = {side: aucs + measured.get(side, []) for side, aucs in history.items()}
             curve = curve.continued(map(mean_auc, measured["valid"]), settings.patience, settings.tolerance)
+            on_pause([fold.model.cut_after(curve.best_round) for fold in folds])
             n_legs += 1
     kept = len(curve.aucs)
     models = [fold.model.cut_after(kept) for fold in folds]
@@ -130,22 +134,43 @@ def fit_in_step(
 def fit_trees(rows: DataFrame, predictors: Predictors, settings: TreeSettings) -> BoostedTrees:
     """Fit on all rows, without a validation set.
 
-    With a patience, a trial run on nine tenths of the rows finds the best round on the other tenth first.
+    With a patience, a trial run on nine tenths of the rows finds the best round on the other tenth. That round only
+    ever moves on, so the legs before it are sure to be needed, and are fitted on all rows while the trial goes on.
     """
     start = BoostedTrees.untrained(rows, predictors, settings)
     if settings.patience is None:
         return start.extended(start.layout.examples(rows), settings, settings.rounds)
     is_watched = F.pmod(F.xxhash64(*rows.columns), F.lit(10)) == 0
     everything, fit, watched = start.layout.examples_of(rows, [F.lit(True), ~is_watched, is_watched])
-    [probe] = fit_in_step([Fold(start, fit, watched)], settings).best_models
-    return refitted(start, everything, settings, like=probe)
+    needed: SimpleQueue[Leg | None] = SimpleQueue()
+    handed: list[Leg] = []
+
+    def hand_over(legs: Sequence[Leg]) -> None:
+        for leg in legs[len(handed) :]:
+            handed.append(leg)
+            needed.put(leg)
+
+    def try_out() -> None:
+        try:
+            folds = [Fold(start, fit, watched)]
+            training = fit_in_step(folds, settings, on_pause=lambda best: hand_over(best[0].legs[:-1]))
+            hand_over(training.best_models[0].legs)
+        finally:
+            needed.put(None)
+
+    follow = partial(_fitted_like, start, everything, settings, iter(needed.get, None))
+    return run_together(rows.sparkSession, try_out, follow)[1]
 
 
 def refitted(start: BoostedTrees, examples: Examples, settings: TreeSettings, like: BoostedTrees) -> BoostedTrees:
     """The untrained model ``start``, fitted on ``examples`` for the same rounds and in the same legs as ``like``."""
+    return _fitted_like(start, examples, settings, like.legs)
+
+
+def _fitted_like(start: BoostedTrees, examples: Examples, settings: TreeSettings, legs: Iterable[Leg]) -> BoostedTrees:
     model = start
     with scratch_scope():
-        for leg in like.legs:
+        for leg in legs:
             examples = model.carried_into(examples)
             model = model.extended(examples, settings, leg.rounds)
     return model
