@@ -20,6 +20,7 @@ from clickmill.sources.feature_store import (
     feature_table_name,
     load_feature_table,
     save_feature_table,
+    save_stored_features,
 )
 from clickmill.sources.tables import CLICK_KEY, CODES, LABEL, pool, read_logs, read_pool
 from clickmill.sources.workspace import Workspace
@@ -65,12 +66,15 @@ def feature_table_narrow(
     does not depend on which of them had to be widened.
     """
     workspace, full = Workspace(spark, out_dir), feature_sets.BEHAVIOURAL
-    features = materialized(full.build(read_pool(spark, data_dir)))
+    features = full.build(read_pool(spark, data_dir))
     usual = dict(features.drop(*CLICK_KEY).dtypes)
     types = types or {column: _narrow_type(column, kind) for column, kind in usual.items()}
+    # Only the integer types have to wait until the columns' extremes are known.
+    certain = {column: F.col(column).cast(kind) for column, kind in types.items() if kind not in INTEGER_BITS}
+    features = materialized(features.withColumns(certain))
     saved = safe_types(features, types)
     name = feature_table_name("setfull", f"{full.name}_narrow")
-    save_feature_table(workspace, name, features.withColumns({one: F.col(one).cast(saved[one]) for one in saved}))
+    save_stored_features(workspace, name, features.withColumns({one: F.col(one).cast(saved[one]) for one in saved}))
     discard(features)
     workspace.report("feature_types", types={one: {"mapped": types[one], "saved": saved[one]} for one in types})
 
