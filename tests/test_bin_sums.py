@@ -1,5 +1,7 @@
 """Several predictors are summed at once, and each still gets its own sums."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
@@ -21,3 +23,12 @@ def test_the_margins_of_joint_tables_are_the_sums_per_predictor(n_nodes, task_ro
             np.add.at(expected[kind, :, predictor], (nodes, codes[predictor, rows]), amounts[kind])
     assert len(sums.groups) == n_groups
     np.testing.assert_allclose(sums.result(), expected)
+
+
+@pytest.mark.parametrize(("weight", "passes"), [(1, 2), (201, 3)])
+def test_rows_of_weight_one_need_no_pass_for_their_weights(weight, passes, monkeypatch):
+    monkeypatch.setattr(np, "bincount", counting := Mock(wraps=np.bincount))
+    sums, amounts = DenseSums(np.array([3]), 1, 3), np.outer([1, weight, -0.5], [1, 2, 3])
+    sums.add(np.array([[2, 1, 0]], np.uint8), np.arange(3), np.zeros(3, int), amounts)
+    np.testing.assert_array_equal(sums.result()[:, 0, 0], amounts[:, ::-1])
+    assert counting.call_count == passes
