@@ -26,3 +26,18 @@ def test_ties_and_copies_count_and_only_merged_negatives_are_ordered(monkeypatch
     assert pairs == 2 * copies.sum() * rival_copies.sum()
     assert wins == copies @ (np.sign(scores[:, None] - rivals) + 1) @ rival_copies
     assert max(ordered) == (rival_copies > 1).sum()
+
+
+def test_tied_negatives_are_searched_once_as_one_score(monkeypatch):
+    searched, concatenate = [], np.concatenate
+
+    class Watched(np.ndarray):
+        def searchsorted(self, *arguments):
+            searched.append(len(self))
+            return np.asarray(self).searchsorted(*arguments)
+
+    scores, rivals = np.arange(-1, 7), np.arange(1_000) % 5
+    sides = ([block(label, side, np.ones(len(side), np.uint8))] for label, side in ((1, scores), (0, rivals)))
+    monkeypatch.setattr(np, "concatenate", lambda parts: concatenate(parts).view(Watched))
+    assert blocks._doubled_wins([[]], *sides)[1] == (np.sign(scores[:, None] - rivals) + 1).sum()
+    assert searched == [5]
