@@ -1,8 +1,11 @@
 """Sweeping whole lines near the root leads every row to the leaf that a walk down the tree finds."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
+from clickmill.learning import blocks
 from clickmill.learning.histogram_trees import MIN_SWEPT_ROWS, Tree
 
 
@@ -30,3 +33,18 @@ def test_large_and_small_blocks_reach_the_leaves_of_a_walk(depth, bins):
         expected = tree.left[expected] + turns[expected, codes[tree.predictor[expected], np.arange(MIN_SWEPT_ROWS)]]
     np.testing.assert_array_equal(tree.nodes_of(codes), expected)
     np.testing.assert_array_equal(tree.nodes_of(codes[:, :100]), expected[:100])
+
+
+def test_a_deep_tree_is_unpacked_once_for_all_blocks_of_a_class(monkeypatch):
+    def block(label, codes):
+        sums = {"log_odds": bytes(8 * codes.shape[1]), "progress": b""}
+        return {"label": label, "codes": codes.tobytes(), "copies": b"\1" * codes.shape[1], "sparse": False, **sums}
+
+    random = np.random.default_rng(0)
+    tree, codes = random_tree(random, 10, 100), random.integers(100, size=(2, 40_000), dtype=np.uint8)
+    monkeypatch.setattr(np, "unpackbits", unpacking := Mock(wraps=np.unpackbits))
+    negatives = [block(0, part) for part in np.split(codes, 10, axis=1)]
+    pairs, wins = blocks._doubled_wins([[(tree, 1.0)]], [block(1, codes)], negatives)
+    assert 2 * wins == pairs and unpacking.call_count == 2
+    in_parts = np.concatenate([tree.nodes_of(part) for part in np.split(codes, 10, axis=1)])
+    np.testing.assert_array_equal(tree.nodes_of(codes), in_parts)
