@@ -1,6 +1,7 @@
 """The Spark job of a tree level does little besides summing, and grows the trees that a single task would."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -52,3 +53,11 @@ def test_one_cache_of_the_blocks_serves_several_rounds(spark, rows, start, level
     monkeypatch.setattr(kind, "persist", lambda own, level: cached.append(own) or persist(own, level))
     assert_grown_as_in_one_task(start.extended(examples, DRAWING, DRAWING.rounds), start, examples)
     assert [own.is_cached for own in cached] == [False, False]
+
+
+def test_later_levels_carry_no_file_scan_and_leave_no_checkpoint(spark, rows, start, level_jobs):
+    examples, shared = start.layout.examples(rows), Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("rdd-*"))
+    start.extended(examples, DRAWING, DRAWING.rounds)
+    assert ["FileScanRDD" in lineage for lineage in level_jobs] == [True] + 11 * [False]
+    assert set(shared.rglob("rdd-*")) <= before
