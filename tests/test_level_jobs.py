@@ -5,10 +5,14 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickmill.learning import blocks
-from clickmill.learning.boosting import PackedTrees
+from clickmill.learning.boosting import PackedTrees, extended_together
+from clickmill.learning.cross_validation import held_out_folds
+from clickmill.learning.early_stopping import fit_in_step
 from clickmill.learning.inputs import PackedLayout
+from clickmill.learning.ledger import TrialLedger
 from tests.test_packed_trees import PREDICTORS, SETTINGS, made_up_rows
 
 DRAWING = replace(SETTINGS, depth=2, rounds=6, row_share=0.7, column_share=0.6)
@@ -61,3 +65,21 @@ def test_later_levels_carry_no_file_scan_and_leave_no_checkpoint(spark, rows, st
     start.extended(examples, DRAWING, DRAWING.rounds)
     assert ["FileScanRDD" in lineage for lineage in level_jobs] == [True] + 11 * [False]
     assert set(shared.rglob("rdd-*")) <= before
+
+
+def test_folds_share_a_job_per_level_and_get_the_trees_that_they_would_alone(rows, start, level_jobs, workspace):
+    folds = held_out_folds(start, rows, [F.col("id") % 3 == fold for fold in range(3)])
+    ledger = TrialLedger(workspace, rows.withColumn("fold", F.col("id") % 3), PREDICTORS)
+    together = fit_in_step(folds, DRAWING, extend=ledger.extended)
+    restarted = fit_in_step(folds, DRAWING, extend=ledger.extended)
+    auc_jobs = 2 * len(folds)
+    assert len(level_jobs) - auc_jobs == DRAWING.rounds * DRAWING.depth and restarted.valid_aucs == together.valid_aucs
+    for fold, model in zip(folds, together.models, strict=True):
+        assert_grown_as_in_one_task(model, start, fold.fit)
+
+
+def test_trees_that_end_early_leave_the_shared_jobs(rows, start, level_jobs):
+    fits = {0: (start, start.layout.examples(rows.where("is_attributed = 0"))), 1: (start, start.layout.examples(rows))}
+    models = extended_together(fits, DRAWING, DRAWING.rounds)
+    assert {tree.depth for tree in models[0].legs[0].trees} == {0}
+    assert_grown_as_in_one_task(models[1], *fits[1])
