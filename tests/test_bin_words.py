@@ -1,6 +1,7 @@
 """The bins of many predictors travel as a few 64-bit columns, and arrive unchanged."""
 
 from collections import Counter
+from dataclasses import replace
 from unittest.mock import Mock
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from clickmill.learning import blocks, inputs
 from clickmill.learning.categories import CategoryLevels
 from tests.helpers import frame, plan_of
+from tests.test_tree_routing import random_tree
 
 NAMES = tuple(f"x{number}" for number in range(20))
 
@@ -32,3 +34,14 @@ def test_twenty_predictors_are_merged_as_three_columns_in_one_shuffle(rows, monk
     assert sorted(found) == sorted(Counter(frame(rows).itertuples(index=False, name=None)).items())
     [merged] = storing.call_args.args
     assert len(merged.columns) == 5 and plan_of(merged).count("Exchange") == 1
+
+
+def test_twenty_predictors_are_scored_from_three_columns(rows, monkeypatch):
+    scorers, arrow_udf = [], blocks.F.arrow_udf
+    monkeypatch.setattr(blocks.F, "arrow_udf", lambda *own: scorers.append(Mock(wraps=arrow_udf(*own))) or scorers[-1])
+    tree = random_tree(np.random.default_rng(0), 7, 256)
+    numbers = np.arange(len(tree.left))
+    tree = replace(tree, predictor=numbers % len(NAMES), value=numbers.astype(float))
+    scored = frame(rows.withColumn("log_odds", blocks.log_odds_of([(tree, 2.0)], NAMES)))
+    np.testing.assert_array_equal(scored.log_odds / 2, tree.nodes_of(scored[list(NAMES)].to_numpy(np.uint8).T))
+    assert len(scorers[0].call_args.args) == 3
